@@ -53,7 +53,7 @@ class RunningSum:
         return F.sum(F.sum(self.column)).over(chunks.rowsBetween(Window.unboundedPreceding, -1))
 
     def combine(self, within: Column, across: Column | None) -> Column:
-        return within if across is None else within + F.coalesce(across, F.lit(0))
+        return within if across is None else F.coalesce(within + across, within, across)
 
 
 @dataclass(frozen=True)
