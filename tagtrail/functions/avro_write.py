@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,11 +10,7 @@ MAX_LENGTH_BYTES = 5
 
 def encode_length(length: Column) -> Column:
     """A length or count as the shortest zigzag varint: seven bits per byte, the lowest bits first."""
-    zigzag = F.shiftleft(length.cast("bigint"), 1)
-    encoded = F.when(zigzag < 0x80, zigzag)
-    for width in range(2, MAX_LENGTH_BYTES + 1):
-        encoded = encoded.when(zigzag < 1 << 7 * width, _varint_of_width(zigzag, width))
-    return F.unhex(F.hex(encoded))
+    return _varint(length.cast("bigint") * 2, MAX_LENGTH_BYTES)
 
 
 def encode_string(text: Column) -> Column:
@@ -33,11 +27,12 @@ def encode_string_list(items: Column) -> Column:
     return F.when(F.size(items) > 0, filled).otherwise(end_mark)
 
 
-def _varint_of_width(value: Column, width: int) -> Column:
-    """The bytes of a varint of known width, read as one big-endian number."""
-    continuation_bits = int.from_bytes(b"\x80" * (width - 1) + b"\x00", "big")
-    groups = [
-        F.shiftleft(F.shiftright(value, 7 * index).bitwiseAND(0x7F), 8 * (width - 1 - index))
-        for index in range(width)
-    ]
-    return reduce(Column.bitwiseOR, groups, F.lit(continuation_bits))
+def _varint(value: Column, max_bytes: int) -> Column:
+    if max_bytes == 1:
+        return _byte(value)
+    continued = F.concat(_byte(value % 0x80 + 0x80), _varint(F.shiftright(value, 7), max_bytes - 1))
+    return F.when(value < 0x80, _byte(value)).otherwise(continued)
+
+
+def _byte(value: Column) -> Column:
+    return F.unhex(F.hex(value))

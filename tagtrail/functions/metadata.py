@@ -1,4 +1,4 @@
-"""Read named fields out of the free-form metadata of an event.
+"""Find named fields in the free-form metadata of an event, once that is stripped of padding.
 
 Producers write JSON, ``name=value`` pairs or a lone token, and the text is often cut off. The rules are
 therefore searches, not parsers: they work at any depth and on broken JSON, and they unescape nothing.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagtrail.functions.text import literal_pattern, null_if_blank, strip_padding
+from tagtrail.functions.text import literal_pattern
 
 # The two ways in which a field is written. %s stands for its name; the group is its value.
 JSON_FIELD = r'"%s"\s*:\s*"?([^",}]+)"?'
@@ -20,39 +20,23 @@ JSON_NAME = r'"([A-Za-z_][A-Za-z0-9_]*)"\s*:'
 PAIR_NAME = r"(?:^|[&;,\s])([A-Za-z_][A-Za-z0-9_]*)\s*[:=]"
 
 
-def json_value(text: Column, name: str) -> Column:
-    """The value of the first ``"name": value`` in stripped metadata. The name's case matters."""
-    return F.when(text.contains(f'"{name}"'), _first_value(text, JSON_FIELD, name))
+def json_match(text: Column, name: str) -> Column:
+    """The raw value of the first ``"name": value``; null or empty if there is none. The name's case matters."""
+    return F.when(text.contains(f'"{name}"'), F.regexp_extract(text, JSON_FIELD % literal_pattern(name), 1))
 
 
-def pair_value(text: Column, name: str) -> Column:
-    """The value of the first ``name=value`` or ``name:value`` in stripped metadata, in any ASCII case."""
-    return _first_value(text, PAIR_FIELD, name)
+def pair_match(text: Column, name: str) -> Column:
+    """The raw value of the first ``name=value`` or ``name:value``, in any ASCII case; empty if there is none."""
+    return F.regexp_extract(text, PAIR_FIELD % literal_pattern(name), 1)
 
 
 def bare_value(text: Column) -> Column:
-    """Stripped metadata that names no field at all. It is taken as the value of every field."""
+    """The text itself if it names no field at all. It is then taken as the value of every field."""
     return F.when((text != "") & ~text.contains("=") & ~text.contains(":"), text)
 
 
-def field_value(text: Column, name: str) -> Column:
-    """The field's value in stripped metadata: its JSON form, else its pair form, else a bare token."""
-    return F.coalesce(json_value(text, name), pair_value(text, name), bare_value(text))
-
-
 def field_names(text: Column) -> Column:
-    """The distinct ``(form, field_name)`` structs in stripped metadata. Pair names are lower-cased."""
-    in_json = F.transform(
-        F.regexp_extract_all(text, F.lit(JSON_NAME)),
-        lambda name: F.struct(F.lit("json").alias("form"), name.alias("field_name")),
-    )
-    in_pairs = F.transform(
-        F.regexp_extract_all(text, F.lit(PAIR_NAME)),
-        lambda name: F.struct(F.lit("pair").alias("form"), F.lower(name).alias("field_name")),
-    )
-    return F.array_union(in_json, in_pairs)
-
-
-def _first_value(text: Column, form: str, name: str) -> Column:
-    """Only the first match counts: if its value is blank, the form yields nothing."""
-    return strip_padding(null_if_blank(F.regexp_extract(text, form % literal_pattern(name), 1)))
+    """A map from each form, json and pair, to the distinct field names written in it. Pair names are lower-cased."""
+    in_json = F.regexp_extract_all(text, F.lit(JSON_NAME))
+    in_pairs = F.transform(F.regexp_extract_all(text, F.lit(PAIR_NAME)), F.lower)
+    return F.create_map(F.lit("json"), F.array_distinct(in_json), F.lit("pair"), F.array_distinct(in_pairs))

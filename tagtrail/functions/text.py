@@ -1,4 +1,7 @@
-"""Text helpers shared by the event type test and the metadata extraction."""
+"""Text helpers shared by the event type test and the metadata extraction.
+
+The column functions refer to their argument several times, so pass them a column rather than a computation.
+"""
 
 from __future__ import annotations
 
@@ -9,19 +12,22 @@ from pyspark.sql import functions as F
 PADDING = "".join(chr(code) for code in range(0x21))
 
 
-def strip_padding(text: Column | str) -> Column:
+def strip_padding(text: Column) -> Column:
     """Remove control characters and spaces from both ends. No-break and other Unicode spaces stay."""
-    return F.btrim(text, F.lit(PADDING))
-
+    return F.when(_is_clean(text), text).otherwise(F.btrim(text, F.lit(PADDING)))
 
-def null_if_blank(text: Column) -> Column:
-    """Null for text that is empty or all Unicode white space, else the text itself.
 
-    Unlike ``when(text.rlike(...), text)`` this evaluates ``text`` once, which matters when it is a search.
-    """
-    return F.get(F.regexp_extract_all(text, F.lit(r"(?s)\A\p{javaWhitespace}*+.+"), 0), 0)
+def strip_unless_blank(text: Column) -> Column:
+    """Null for text that is empty or all Unicode white space; else the text without padding, possibly empty."""
+    is_filled = (text != "") & text.rlike(r"\P{javaWhitespace}")
+    return F.when(_is_clean(text), text).when(is_filled, F.btrim(text, F.lit(PADDING)))
 
 
 def literal_pattern(text: str) -> str:
     """A Java regular expression that matches exactly ``text``."""
     return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"
+
+
+def _is_clean(text: Column) -> Column:
+    """A quick test that nearly all text passes: it starts with visible ASCII and does not end in padding."""
+    return text.between("!", "~") & (F.substring(text.cast("binary"), -1, 1) > F.lit(b" "))

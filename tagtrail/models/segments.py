@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.analytics.demand import leading_tags
+from tagtrail.functions.literals import typed_literal
+from tagtrail.functions.tags import each_tag
 from tagtrail.sources.scratch import materialize
 
 MAX_ITERATIONS = 100
@@ -21,10 +23,9 @@ def segment_customers(lookups: DataFrame, segments: int, tag_count: int) -> Data
     A customer's vector holds the share of their lookups that carry each of the ``tag_count`` leading tags.
     """
     lookups = materialize(lookups.select("customer_id", "tags"), "customer-lookups")
-    carrying = [F.count_if(F.array_contains("tags", tag)) for tag in leading_tags(lookups, tag_count)]
-    shares = F.transform(F.array(*carrying or [F.lit(0)]), lambda carried: carried / F.count("*"))
-    customers = lookups.groupBy("customer_id").agg(F.count("*").alias("lookups"), shares.alias("shares"))
-    customers = materialize(customers, "customer-vectors")
+    # A vector needs an axis even if no lookup has a tag.
+    tags = leading_tags(lookups, tag_count) or [""]
+    customers = materialize(_tag_shares(lookups, tags), "customer-vectors")
 
     if customers.isEmpty():
         assigned = customers.withColumn("segment", F.lit(0))
@@ -32,9 +33,25 @@ def segment_customers(lookups: DataFrame, segments: int, tag_count: int) -> Data
         learner = KMeans(k=segments, predictionCol="segment", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED)
         featured = customers.withColumn("features", array_to_vector(F.col("shares")))
         assigned = learner.fit(featured).transform(featured)
-    mean = F.array(*[F.avg(F.col("shares")[axis]) for axis in range(max(len(carrying), 1))])
+    mean = F.array(*[F.avg(F.col("shares")[axis]) for axis in range(len(tags))])
     # One row per segment, so the broadcast is as small as the model.
     means = F.broadcast(assigned.groupBy("segment").agg(mean.alias("mean")))
     squares = F.zip_with("shares", "mean", lambda share, centre: (share - centre) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return assigned.join(means, "segment").select("customer_id", "lookups", "segment", distance.alias("distance"))
+
+
+def _tag_shares(lookups: DataFrame, tags: list[str]) -> DataFrame:
+    """Each customer's ``lookups``, and as ``shares`` the part of them that carries each of the tags."""
+    axes = typed_literal(tags, "array<string>")
+    totals = lookups.groupBy("customer_id").agg(F.count("*").alias("lookups"))
+    carried = (
+        lookups.select("customer_id", each_tag())
+        .where(F.col("tag").isin(tags))
+        .groupBy("customer_id", "tag")
+        .count()
+        .groupBy("customer_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("tag", "count"))).alias("carried"))
+    )
+    shares = F.transform(axes, lambda tag: F.coalesce(F.col("carried")[tag], F.lit(0)) / F.col("lookups"))
+    return totals.join(carried, "customer_id", "left").select("customer_id", "lookups", shares.alias("shares"))

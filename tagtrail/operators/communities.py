@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tagtrail.operators.graphs import both_directions, connected_components, follow_labels, relabel
 from tagtrail.sources import scratch
 from tagtrail.sources.scratch import materialize
 
-SWEEPS_PER_LEVEL = 6
+SWEEPS_PER_LEVEL = 4
+# The search ends with a level that neither gains this much modularity nor halves the number of communities.
 MIN_GAIN = 0.01
 
 
@@ -40,17 +41,19 @@ def _louvain(edges: DataFrame) -> DataFrame:
     with scratch.scope():
         graph, nodes = _summed(both_directions(edges))
         total = nodes.agg(F.sum("degree")).first()[0] or 1
-        labels, reached = nodes.select("node", "label"), _modularity(nodes, total)
+        labels, best = nodes.select("node", "label"), _assess(nodes, total)
         for level in count():
             for sweep in range(SWEEPS_PER_LEVEL):
                 nodes = _move_half(graph, nodes, total, level * SWEEPS_PER_LEVEL + sweep)
             graph, merged = _summed(relabel(graph, nodes))
-            gain = _modularity(merged, total) - reached
-            if gain > 0:
-                labels = follow_labels(labels, nodes)
-            if gain < MIN_GAIN:
-                return materialize(labels, "labels", path)
-            nodes, reached = merged, reached + gain
+            split = _assess(merged, total)
+            if split.modularity <= best.modularity:
+                break
+            labels = follow_labels(labels, nodes)
+            if split.modularity < best.modularity + MIN_GAIN and split.communities > best.communities / 2:
+                break
+            nodes, best = merged, split
+        return materialize(labels, "labels", path)
 
 
 def _summed(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,8 +64,10 @@ def _summed(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return graph, materialize(nodes.withColumn("label", F.col("node")), "nodes")
 
 
-def _modularity(nodes: DataFrame, total: float) -> float:
-    return nodes.agg(F.sum(F.col("inner") / total - (F.col("degree") / total) ** 2)).first()[0] or 0.0
+def _assess(nodes: DataFrame, total: float) -> Row:
+    """The ``modularity`` and the number of ``communities`` if each node is one."""
+    modularity = F.coalesce(F.sum(F.col("inner") / total - (F.col("degree") / total) ** 2), F.lit(0.0))
+    return nodes.agg(modularity.alias("modularity"), F.count("*").alias("communities")).first()
 
 
 def _move_half(graph: DataFrame, nodes: DataFrame, total: float, sweep: int) -> DataFrame:

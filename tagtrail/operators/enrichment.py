@@ -11,7 +11,7 @@ from tagtrail.functions.event_types import LOOKUP
 from tagtrail.functions.tags import tag_list
 from tagtrail.functions.times import log_date, shifted
 from tagtrail.operators import changelog, ordered
-from tagtrail.operators.events import of_type, rekey_by_product, with_ids, with_lookup_flags
+from tagtrail.operators.events import in_a_session, of_type, rekey_by_product, with_ids, with_lookup_flags
 from tagtrail.operators.timeline import Timeline
 from tagtrail.sources.schemas import ENVELOPE, ENVELOPE_SCHEMA, POSITION
 from tagtrail.sources.scratch import materialize
@@ -93,7 +93,7 @@ def enriched_lookups(events: DataFrame, changes: DataFrame, *columns: str) -> Da
 
 def session_lookups(events: DataFrame, changes: DataFrame) -> DataFrame:
     """The enriched lookups that belong to a session."""
-    return enriched_lookups(events, changes, "session_id").where(F.col("session_id") != "")
+    return in_a_session(enriched_lookups(events, changes, "session_id"))
 
 
 def customer_lookups(events: DataFrame, changes: DataFrame, *columns: str) -> DataFrame:
@@ -176,10 +176,10 @@ def racing_lookups(events: DataFrame, changes: DataFrame, distance: timedelta) -
         changes_after=ordered.RunningSum("after"),
         near_deletes=ordered.RunningSum("deletes"),
     )
-    contested = Timeline(levels.where(F.col("changes_before") + F.col("changes_after") > 0), ["product_id"])
     counts = ["changes_before", "changes_after", (F.col("near_deletes") > 0).alias("near_delete")]
     lookups = rekey_by_product(events).select(*ENVELOPE, "product_id")
-    return contested.join(lookups, "record_ts", counts).drop("record_ts").distinct()
+    counted = Timeline(levels, ["product_id"]).join(lookups, "record_ts", counts)
+    return counted.where(F.col("changes_before") + F.col("changes_after") > 0).drop("record_ts").distinct()
 
 
 def corrections(stored: DataFrame, target: DataFrame) -> DataFrame:

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions import metadata
 from tagtrail.functions.event_types import LOOKUP, has_type, matched_type
-from tagtrail.functions.text import strip_padding
+from tagtrail.functions.text import strip_padding, strip_unless_blank
 from tagtrail.sources.schemas import ENVELOPE
 
 LOOKUP_COLUMNS = (*ENVELOPE, "product_id", "session_id", "customer_id", "event_time")
 
+# The forms of a metadata field, in the order in which they are tried.
+FORMS = ("json", "pair", "bare")
+SEARCHES = {"json": metadata.json_match, "pair": metadata.pair_match}
+
 
 def of_type(events: DataFrame, *event_types: str) -> DataFrame:
     """The events of the given types, unchanged."""
@@ -30,38 +34,45 @@ def drop_key(records: DataFrame) -> DataFrame:
     return records.withColumn("record_key", F.lit(None).cast(records.schema["record_key"].dataType))
 
 
-def evaluated_once(value: Column) -> Column:
-    """The value as a one-row generator. A filter on a plain column is pushed below it and computes it again."""
-    return F.explode(F.array(value))
-
+def with_fields(
+    events: DataFrame, names: Sequence[str], forms: Sequence[str] = FORMS, wanted: Column | None = None
+) -> DataFrame:
+    """Add two columns per metadata field: its value in the first form that has one, and that ``<name>_form``.
 
-def with_fields(events: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add two columns per metadata field: its value, and as ``<name>_form`` json, pair or bare."""
-    text = F.col("_text")
-    rows = events.withColumn("_text", strip_padding("metadata")).withColumn("_bare", metadata.bare_value(text))
+    Only the first match of a form counts; if its value is blank, the next form is tried. Where ``wanted`` is
+    given, the metadata of other rows is not searched.
+    """
+    stripped = strip_padding(F.col("metadata"))
+    rows = events.withColumn("_text", stripped if wanted is None else F.when(wanted, stripped))
     for name in names:
-        rows = rows.withColumn("_json", metadata.json_value(text, name))
-        rows = rows.withColumn("_pair", F.when(F.col("_json").isNull(), metadata.pair_value(text, name)))
-        forms = [F.when(F.col(f"_{form}").isNotNull(), form) for form in ("json", "pair", "bare")]
-        rows = rows.withColumns({name: F.coalesce("_json", "_pair", "_bare"), f"{name}_form": F.coalesce(*forms)})
-    return rows.drop("_text", "_json", "_pair", "_bare")
+        values: dict[str, Column] = {}
+        text = F.col("_text")
+        for form in forms:
+            if form in SEARCHES:
+                rows = rows.withColumn(f"_{form}", SEARCHES[form](text, name))
+                rows = rows.withColumn(f"_{form}", strip_unless_blank(F.col(f"_{form}")))
+                values[form] = F.col(f"_{form}")
+            else:
+                values[form] = metadata.bare_value(text)
+            text = F.when(values[form].isNull(), text)
+        found_as = F.coalesce(*[F.when(value.isNotNull(), form) for form, value in values.items()])
+        rows = rows.withColumns({name: F.coalesce(*values.values()), f"{name}_form": found_as})
+    return rows.drop("_text", "_json", "_pair")
 
 
 def with_ids(events: DataFrame, wanted: Column | None = None) -> DataFrame:
     """Add the ``product_id`` named in the metadata, or null, and the ``session_id``, which is never null.
 
-    An event that names no session is counted to its customer. Where ``wanted`` is given, the metadata of other
-    rows is not searched.
+    An event that names no session is counted to its customer. ``wanted`` is as for ``with_fields``.
     """
-    text = strip_padding("metadata") if wanted is None else F.when(wanted, strip_padding("metadata"))
-    session_id = F.coalesce(metadata.field_value(F.col("_text"), "session_id"), "customer_id", F.lit(""))
-    product_id = evaluated_once(metadata.field_value(F.col("_text"), "product_id"))
-    return (
-        events.withColumn("_text", text)
-        .withColumn("product_id", product_id)
-        .withColumn("session_id", session_id)
-        .drop("_text")
-    )
+    named = with_fields(events, ["product_id", "session_id"], wanted=wanted)
+    resolved = named.withColumn("session_id", F.coalesce("session_id", "customer_id", F.lit("")))
+    return computed_once(resolved.drop("product_id_form", "session_id_form"), "product_id")
+
+
+def in_a_session(events: DataFrame) -> DataFrame:
+    """The events whose ``session_id`` is not empty."""
+    return computed_once(events, "session_id").where(F.col("session_id") != "")
 
 
 def rekey_by_product(events: DataFrame, event_type: str = LOOKUP) -> DataFrame:
@@ -73,3 +84,8 @@ def with_lookup_flags(events: DataFrame) -> DataFrame:
     """Keep all rows, and add ``is_lookup``, a lookup's ids, and ``is_lost`` for lookups that name no product."""
     flagged = with_ids(events.withColumn("is_lookup", has_type(LOOKUP)), wanted=F.col("is_lookup"))
     return flagged.withColumn("is_lost", F.col("is_lookup") & F.col("product_id").isNull())
+
+
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """Pass a column through a one-row generator, so that a filter on it is not pushed down to search again."""
+    return rows.withColumn(column, F.explode(F.array(column)))

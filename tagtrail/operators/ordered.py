@@ -18,6 +18,7 @@ from tagtrail.functions.literals import typed_literal
 
 MIN_CHUNK_ROWS_SETTING = "spark.tagtrail.minChunkRows"
 DEFAULT_MIN_CHUNK_ROWS = 50_000
+STORED_BYTES_PER_ROW = 16
 CHUNKS_PER_PARTITION = 8
 MAX_CUTS = 16_384
 PROBES_PER_CHUNK = 16
@@ -98,18 +99,18 @@ def scan(
     The order columns are non-null integers or timestamps that tell a group's rows apart. ``rows`` is read up
     to three times, so it should be cheap to compute or materialized.
     """
-    chunked, is_hot = _cut_hot_groups(rows, keys, order)
+    chunked, has_cuts = _cut_hot_groups(rows, keys, order)
     window = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     scanned = chunked.withColumns({name: measure.within(window) for name, measure in measures.items()})
     carried = dict.fromkeys(measures)
-    if is_hot is not None:
-        chunks = Window.partitionBy(*keys, "_group").orderBy("_chunk")
+    if has_cuts:
+        chunks = Window.partitionBy(*keys).orderBy("_chunk")
         across = [measure.across(order, chunks).alias(name) for name, measure in measures.items()]
-        summary = chunked.where(is_hot).groupBy(*keys, "_group", "_chunk").agg(*across)
+        summary = chunked.where("_is_cut").groupBy(*keys, "_chunk").agg(*across)
         scanned = _attach_carry(scanned, summary, keys, F.struct(*measures))
         carried = {name: F.col("_carry")[name] for name in measures}
     results = {name: measure.combine(F.col(name), carried[name]) for name, measure in measures.items()}
-    return scanned.withColumns(results).drop("_group", "_chunk", "_carry")
+    return scanned.withColumns(results).drop("_is_cut", "_chunk", "_carry")
 
 
 def with_recent(
@@ -123,19 +124,19 @@ def with_recent(
     def last_values(values: Column) -> Column:
         return F.slice(values, F.greatest(F.size(values) - depth + 1, F.lit(1)), depth)
 
-    chunked, is_hot = _cut_hot_groups(rows, keys, order)
+    chunked, has_cuts = _cut_hot_groups(rows, keys, order)
     window = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     lagged = [F.lag(column, distance).over(window) for distance in range(depth, 0, -1)]
     scanned = chunked.withColumn(name, F.array_compact(F.array(*lagged)))
-    if is_hot is not None:
-        chunk_keys = [*keys, "_group", "_chunk"]
-        ends = top_per_group(chunked.where(is_hot), chunk_keys, [F.desc(part) for part in order], depth, "_rank")
+    if has_cuts:
+        chunk_keys = [*keys, "_chunk"]
+        ends = top_per_group(chunked.where("_is_cut"), chunk_keys, [F.desc(part) for part in order], depth, "_rank")
         tail = F.sort_array(F.collect_list(F.struct("_rank", column)), asc=False)[column]
-        earlier = Window.partitionBy(*keys, "_group").orderBy("_chunk").rowsBetween(-depth, -1)
+        earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(-depth, -1)
         carry = last_values(F.flatten(F.collect_list("_tail").over(earlier)))
         scanned = _attach_carry(scanned, ends.groupBy(*chunk_keys).agg(tail.alias("_tail")), keys, carry)
         scanned = scanned.withColumn(name, F.coalesce(last_values(F.concat("_carry", name)), name))
-    return scanned.drop("_group", "_chunk", "_carry")
+    return scanned.drop("_is_cut", "_chunk", "_carry")
 
 
 def top_per_group(
@@ -157,25 +158,24 @@ def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return first_per_group(rows, keys, [F.desc(column) for column in order])
 
 
-def _cut_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Column | None]:
-    """Add ``_chunk``, which never falls along a group's order, and return the test for a cut group, if any."""
+def _cut_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Add ``_chunk``, which never falls along a group's order, and tell whether any group ``_is_cut``."""
     types = dict(rows.dtypes)
     numbers = [F.unix_micros(part) if types[part] == "timestamp" else F.col(part).cast("bigint") for part in order]
-    grouped = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
-    point = F.array("_group", *numbers)
-    cuts = _choose_cuts(grouped, point)
+    group = F.xxhash64(F.lit(0), *keys)
+    point = F.array(group, *numbers)
+    cuts = _choose_cuts(rows, point)
+    chunked = rows.withColumn("_chunk", F.lit(0))
     if not cuts:
-        return grouped.withColumn("_chunk", F.lit(0)), None
-
-    cut_at = typed_literal(cuts, "array<array<bigint>>")
-    halving_steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-    cuts_passed = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cut_at, passed + step - 1) <= point, passed + step).otherwise(passed),
-    )
-    is_hot = F.col("_group").isin(sorted({cut[0] for cut in cuts}))
-    return grouped.withColumn("_chunk", F.when(is_hot, cuts_passed).otherwise(0)), is_hot
+        return chunked, False
+
+    chunked = chunked.withColumns({"_point": point, "_is_cut": group.isin(sorted({cut[0] for cut in cuts}))})
+    # A binary search for the number of cuts that a row has passed. Each projection finds one more bit of it.
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = typed_literal(cuts[2**bit - 1 :: 2 ** (bit + 1)], "array<array<bigint>>")
+        has_passed = F.col("_is_cut") & (F.get(pivots, "_chunk") <= F.col("_point"))
+        chunked = chunked.withColumn("_chunk", 2 * F.col("_chunk") + F.when(has_passed, 1).otherwise(0))
+    return chunked.drop("_point"), True
 
 
 def _choose_cuts(rows: DataFrame, point: Column) -> list[list[int]]:
@@ -186,6 +186,8 @@ def _choose_cuts(rows: DataFrame, point: Column) -> list[list[int]]:
     """
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_CHUNK_ROWS_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
+    if _estimated_bytes(rows) < min_rows * STORED_BYTES_PER_ROW:
+        return []
     max_cuts = min(MAX_CUTS, CHUNKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
     stride = min(PROBES_PER_CHUNK, min_rows)
     draw = F.shiftrightunsigned(F.xxhash64("point"), 2)
@@ -200,6 +202,11 @@ def _choose_cuts(rows: DataFrame, point: Column) -> list[list[int]]:
     return [cut for _, points in by_group for cut in list(points)[stride::stride]]
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, by which it also decides on broadcasts. It is huge where the size is unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _attach_carry(rows: DataFrame, chunks: DataFrame, keys: Sequence[str], carry: Column) -> DataFrame:
     """Give each row its chunk's ``_carry``. A cut makes at most two chunks, which bounds the broadcast."""
     chunk = F.struct(*keys, "_chunk")

@@ -10,7 +10,7 @@ from tagtrail.functions.text import strip_padding
 from tagtrail.functions.times import client_time
 from tagtrail.operators.events import with_lookup_flags
 from tagtrail.operators.frames import is_encodable
-from tagtrail.sources.schemas import ENVELOPE, SESSION_EVENT
+from tagtrail.sources.schemas import SESSION_EVENT
 
 VALID = "valid"
 
@@ -19,7 +19,7 @@ def validate_events(events: DataFrame) -> DataFrame:
     """Each record that is no tombstone, once, with its parsed ``client_ts`` and its first fault as ``verdict``."""
     verdict = (
         F.when(~is_encodable(SESSION_EVENT), "null_field")
-        .when(strip_padding("event_type") == "", "blank_type")
+        .when(strip_padding(F.col("event_type")) == "", "blank_type")
         .when(F.col("client_ts").isNull(), "bad_time")
         .when(F.col("is_lost"), "no_product_id")
         .otherwise(VALID)
@@ -33,11 +33,12 @@ def validate_events(events: DataFrame) -> DataFrame:
 
 def field_census(events: DataFrame) -> DataFrame:
     """Per metadata field name and form: the records that hold it, and the lookups among them that get lost."""
-    records = events.where(~F.col("is_tombstone")).select(*ENVELOPE, "is_tombstone", "customer_id", "event_type", "metadata")
+    records = events.where(~F.col("is_tombstone")).drop("record_key", "event_time").distinct()
     return (
-        with_lookup_flags(records.distinct())
-        .select("record_ts", "is_lost", strip_padding("metadata").alias("text"))
-        .select("record_ts", "is_lost", F.inline(field_names(F.col("text"))))
+        with_lookup_flags(records)
+        .select("record_ts", "is_lost", strip_padding(F.col("metadata")).alias("text"))
+        .select("record_ts", "is_lost", F.explode(field_names(F.col("text"))).alias("form", "names"))
+        .withColumn("field_name", F.explode("names"))
         .groupBy("form", "field_name")
         .agg(
             F.count("*").alias("records"),

@@ -29,8 +29,8 @@ class Timeline:
     """Intervals stored for point-in-time joins.
 
     ``intervals`` has the string ``keys``, ``valid_from`` (inclusive), ``valid_to`` (exclusive), a ``sequence``
-    that numbers a key's intervals in time order, and any other columns. A null bound is open. The intervals of
-    a key must not overlap, but may be empty or leave gaps.
+    that counts a key's intervals from 1 in time order, and any other columns. A null bound is open. The
+    intervals of a key must not overlap, but may be empty or leave gaps.
     """
 
     def __init__(self, intervals: DataFrame, keys: Sequence[str]):
@@ -71,19 +71,14 @@ class Timeline:
             .agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
         )
 
-    def _measure_pages(self) -> dict[int, int]:
-        """The size in bytes of each level that has pages. A 64-bit sequence allows ten levels."""
-        page_by_level = F.array(*[F.shiftright("sequence", bits) for bits in range(PAGE_BITS, 63, PAGE_BITS)])
+    def _measure_pages(self) -> dict[int, float]:
+        """For each level that has pages, a bound on their size in bytes. Each level shrinks by a page's length."""
         entry_bytes = sum((F.octet_length(key) for key in self.keys), F.lit(PAGE_ENTRY_BYTES))
-        sizes = (
-            self.intervals.where(F.col("sequence") >= PAGE_SIZE)
-            .select(*self.keys, F.posexplode(page_by_level).alias("index", "page"))
-            .where(F.col("page") > 0)
-            .distinct()
-            .groupBy(F.col("index") + 1)
-            .agg(F.sum(entry_bytes))
-        )
-        return dict(sizes.collect())
+        starts_page = F.col("sequence") % PAGE_SIZE == 0
+        paged = self.intervals.where(F.col("sequence") >= PAGE_SIZE)
+        longest, size = paged.agg(F.max("sequence"), F.sum(F.when(starts_page, entry_bytes).otherwise(0))).first()
+        levels = ((longest or 1).bit_length() - 1) // PAGE_BITS
+        return {level: size / PAGE_SIZE ** (level - 1) for level in range(1, levels + 1)}
 
 
 def _bounds() -> list[Column]:

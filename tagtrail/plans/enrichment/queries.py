@@ -19,6 +19,7 @@ from tagtrail.sources.schemas import ENVELOPE, FRAMES, POSITION, TAGGED_LOOKUP
 from tagtrail.sources.scratch import materialize, new_path
 from tagtrail.sources.stored import new_commit
 from tagtrail.sources.tables import DataLocation, Tables
+from tagtrail.sources.topics import FolderTopic
 from tagtrail.streaming import periods, rescue
 from tagtrail.streaming.enrichment import Clock, enrich_events, enrich_frames, enrich_preloaded
 
@@ -35,6 +36,16 @@ def lookup_join(spark: SparkSession, data: DataLocation) -> DataFrame:
     return enrichment.enrich_from_catalog(tables.events, tables.changes).drop("record_key")
 
 
+def stream_table_join(
+    spark: SparkSession, data: DataLocation, *, output: str | None = None, deliveries: int = 1
+) -> DataFrame:
+    """Join the typed session stream to the changelog stream. In time order, this equals the batch replay."""
+    topic = streams.new_topic(spark, output, "tagged-lookups")
+    for run, sessions, products in streams.in_step(Tables(spark, data), deliveries):
+        enrich_events(spark, run, sessions=sessions, products=products, output=topic)
+    return topic.read(spark, TAGGED_LOOKUPS).drop("record_key")
+
+
 def enrich_topics_stream(spark: SparkSession, data: DataLocation, *, output: str | None = None) -> DataFrame:
     """Stream both binary topics through the enrichment, and return the binary output topic."""
     tables = Tables(spark, data)
@@ -55,15 +66,14 @@ def enrich_sessions_restart(
 ) -> DataFrame:
     """Stream both logs up to ``stop_at``, stop, resume for the rest, and tell which run wrote each record."""
     tables = Tables(spark, data)
-    folder = streams.new_folder(spark, output, "tagged-lookups")
+    all_runs = streams.new_topic(spark, output, "tagged-lookups")
     cuts = [epoch_micros(stop_at)]
     logs = streams.events_cut_at(tables.events, cuts), streams.changes_cut_at(tables.changes, cuts)
     for number, (run, sessions, products) in enumerate(streams.delivered(spark, 2, *logs), start=1):
-        topic = streams.new_topic(spark, f"{folder}/run={number}", "run")
+        topic = FolderTopic(f"{all_runs.path}/run={number}")
         enrich_events(spark, run, sessions=sessions, products=products, output=topic)
-    run_number = F.regexp_extract("_metadata.file_path", r".*/run=(\d+)/", 1).cast("int")
-    written = spark.read.schema(TAGGED_LOOKUPS).parquet(folder, recursiveFileLookup=True).withColumn("first_run", run_number)
-    return first_per_group(written.drop("record_key"), POSITION, ["first_run"])
+    written = all_runs.read(spark, f"{TAGGED_LOOKUPS}, run int").drop("record_key")
+    return first_per_group(written, POSITION, ["run"]).withColumnRenamed("run", "first_run")
 
 
 def enrich_late_events_stream(spark: SparkSession, data: DataLocation, *, output: str | None = None) -> DataFrame:
@@ -165,12 +175,12 @@ def stream_retry_unmatched(
     deliveries: int = 2,
 ) -> DataFrame:
     """Hold the lookups that arrive before their product, and tell which were rescued within ``grace``."""
-    folder = streams.new_topic(spark, output, "held-lookups")
-    rescued, expired = (streams.new_topic(spark, f"{folder.path}/{name}", name) for name in ("rescued", "expired"))
+    folder = streams.new_folder(spark, output, "held-lookups")
+    outputs = {name: streams.new_topic(spark, f"{folder}/{name}", name) for name in ("rescued", "expired")}
     for run, sessions, products in streams.in_step(Tables(spark, data), deliveries):
-        rescue.retry_unmatched(spark, run, sessions=sessions, products=products, rescued=rescued, expired=expired, grace=grace)
-    settled = folder.read(spark, rescue.SETTLED_LOOKUPS)
-    return settled.select(*POSITION, "session_id", "product_id", "outcome", "rescued_ts", "tags")
+        rescue.retry_unmatched(spark, run, sessions=sessions, products=products, **outputs, grace=grace)
+    rescued, expired = (topic.read(spark, rescue.SETTLED_LOOKUPS) for topic in outputs.values())
+    return rescued.union(expired).select(*POSITION, "session_id", "product_id", "outcome", "rescued_ts", "tags")
 
 
 def racing_lookups(spark: SparkSession, data: DataLocation, *, distance: timedelta = timedelta(minutes=5)) -> DataFrame:

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.functions import metadata
 from tagtrail.functions.event_types import CART, LOOKUP, PURCHASE, SEARCH, SIGN_IN
-from tagtrail.functions.text import strip_padding
 from tagtrail.operators import events, quality
 from tagtrail.sources.schemas import POSITION, SESSION_EVENT
 from tagtrail.sources.scratch import materialize
@@ -39,17 +37,17 @@ def extract_metadata_fields(
 
 def extract_json_field(spark: SparkSession, data: DataLocation, *, field: str = "product_id") -> DataFrame:
     """List the events whose metadata has a field in JSON form, with its value."""
-    return _events_with_value(spark, data, metadata.json_value(F.col("text"), field))
+    return _events_with_value(spark, data, field, "json")
 
 
 def extract_key_value_field(spark: SparkSession, data: DataLocation, *, field: str = "product_id") -> DataFrame:
     """List the events whose metadata has a field as a name and value pair, with its value."""
-    return _events_with_value(spark, data, metadata.pair_value(F.col("text"), field))
+    return _events_with_value(spark, data, field, "pair")
 
 
 def extract_bare_value(spark: SparkSession, data: DataLocation) -> DataFrame:
     """List the events whose metadata is a lone token, which is then taken as product and session id alike."""
-    return _events_with_value(spark, data, metadata.bare_value(F.col("text")))
+    return _events_with_value(spark, data, "value", "bare")
 
 
 def resolve_session_id(spark: SparkSession, data: DataLocation) -> DataFrame:
@@ -79,9 +77,10 @@ def _live_events(spark: SparkSession, data: DataLocation) -> DataFrame:
     return Tables(spark, data).events.where(~F.col("is_tombstone"))
 
 
-def _events_with_value(spark: SparkSession, data: DataLocation, value: Column) -> DataFrame:
-    texts = _live_events(spark, data).withColumn("text", strip_padding("metadata"))
-    return texts.select(*POSITION, events.evaluated_once(value).alias("value")).where(F.col("value").isNotNull())
+def _events_with_value(spark: SparkSession, data: DataLocation, field: str, form: str) -> DataFrame:
+    extracted = events.with_fields(_live_events(spark, data), [field], [form])
+    values = extracted.select(*POSITION, F.col(_quoted(field)).alias("value"))
+    return events.computed_once(values, "value").where(F.col("value").isNotNull())
 
 
 def _quoted(name: str) -> str:

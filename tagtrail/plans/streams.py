@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tagtrail.operators import changelog
 from tagtrail.sources import scratch
+from tagtrail.sources.files import Folder
 from tagtrail.sources.replay import Replay, equal_steps, step_of
 from tagtrail.sources.schemas import POSITION
 from tagtrail.sources.tables import Tables
 from tagtrail.sources.topics import FolderTopic, Topic
-from tagtrail.sources.files import Folder
 from tagtrail.streaming.runner import StreamRun
 
 
@@ -78,3 +78,5 @@ def delivered(spark: SparkSession, deliveries: int, *logs: Replay) -> Iterator[t
     run = first_run(spark)
     for number in range(deliveries):
         yield replace(run, end_of_input=number == deliveries - 1), *[log.deliver(number) for log in logs]
+    for log in logs:
+        log.discard()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.operators import frames
-from tagtrail.sources.schemas import POSITION, PRODUCT, SESSION_EVENT, RecordType
+from tagtrail.sources.schemas import FRAMES, POSITION, PRODUCT, SESSION_EVENT, RecordType
 from tagtrail.sources.scratch import materialize, new_path
 from tagtrail.sources.stored import new_commit
 from tagtrail.sources.tables import DataLocation, Tables
@@ -62,10 +62,9 @@ def _decode_both(tables: Tables) -> DataFrame:
 def _encode(log: DataFrame, record: RecordType, output: str | None) -> DataFrame:
     spark = log.sparkSession
     is_accepted = F.col("is_tombstone") | frames.is_encodable(record)
-    encoded = frames.encode(log.where(is_accepted), record)
     topic, commit = FolderTopic(output or new_path(spark, "encoded")), new_commit()
-    topic.append(encoded, commit)
-    written = frames.readable(spark.read.schema(encoded.schema).parquet(f"{topic.path}/{commit}"))
+    topic.append(frames.encode(log.where(is_accepted), record), commit)
+    written = frames.readable(topic.read(spark, f"{FRAMES}, commit string").where(F.col("commit") == commit))
     status = F.when(F.col("value_hex").isNull(), "tombstone").otherwise("encoded")
     rejected = log.where(~is_accepted).select(*POSITION, "record_key", F.lit("rejected").alias("status"))
     report = written.select(*POSITION, "record_key", status.alias("status"), "value_hex")

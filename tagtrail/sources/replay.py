@@ -20,8 +20,8 @@ class Replay:
     """A topic that receives the rows of ``log``, or their ``columns``, by their number ``delivery``."""
 
     def __init__(self, log: DataFrame, delivery: Column, columns: Sequence[str] = ("*",)):
-        folder = Folder(log.sparkSession, scratch.new_path(log.sparkSession, "replay"))
-        self._pending, self._delivered = folder / "pending", folder / "delivered"
+        self._folder = Folder(log.sparkSession, scratch.new_path(log.sparkSession, "replay"))
+        self._pending, self._delivered = self._folder / "pending", self._folder / "delivered"
         numbered = log.select(*columns, delivery.cast("int").alias("delivery"))
         numbered.write.parquet(self._pending.path, partitionBy="delivery")
         self._delivered.create()
@@ -30,9 +30,13 @@ class Replay:
         """Add one delivery, which may be empty, and return the topic."""
         part = self._pending / f"delivery={number}"
         if part.exists():
-            part.move_to(self._delivered / f"delivery-{number}")
+            part.move_to(self._delivered / f"delivery={number}")
         return FolderTopic(self._delivered.path)
 
+    def discard(self) -> None:
+        """Remove this replay's copy of the log."""
+        self._folder.remove()
+
 
 def equal_steps(log: DataFrame, value: Column, count: int) -> list[int]:
     """The cuts that divide the range of an integer ``value`` in ``log`` into ``count`` equal steps."""

@@ -7,17 +7,20 @@ execution can split. That is not possible when one side of the join comes straig
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail.sources.files import Folder
 
-_folders_in_scope: ContextVar[list[Folder] | None] = ContextVar("folders_in_scope", default=None)
+_folders_of_process: list[Folder] = []
+_folders_in_scope: ContextVar[list[Folder]] = ContextVar("folders_in_scope", default=_folders_of_process)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,11 +36,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_path(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that nothing has used yet."""
+    """An unused path under the shared folder. It lasts until the enclosing ``scope``, or the process, ends."""
     path = f"{shared_root(spark)}/tagtrail-scratch/{label}-{uuid.uuid4().hex}"
-    folders = _folders_in_scope.get()
-    if folders is not None:
-        folders.append(Folder(spark, path))
+    _folders_in_scope.get().append(Folder(spark, path))
     return path
 
 
@@ -60,3 +61,11 @@ def scope() -> Iterator[None]:
         _folders_in_scope.reset(token)
         for folder in folders:
             folder.remove()
+
+
+@atexit.register
+def _remove_folders_of_process() -> None:
+    """The JVM may be gone already, in which case the folders are left to the storage's own retention."""
+    with suppress(Py4JError, ConnectionError):
+        for folder in _folders_of_process:
+            folder.remove()

@@ -9,6 +9,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tagtrail.sources.files import Folder
 from tagtrail.sources.schemas import FRAMES
@@ -16,13 +17,13 @@ from tagtrail.sources.schemas import FRAMES
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A log kept as Parquet files, at any depth below ``path``, whose rows carry their log position."""
+    """A log kept as a Parquet table whose rows carry their log position. Any Parquet reader can open it."""
 
     path: str
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """All records written so far."""
-        return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+        return spark.read.schema(schema).parquet(self.path).select(*StructType.fromDDL(schema).names)
 
     def read_stream(self, spark: SparkSession, schema: str, batch_limit: int | None = None) -> DataFrame:
         """The records from the earliest on, with at most ``batch_limit`` files in a micro-batch."""
@@ -37,10 +38,10 @@ class FolderTopic:
 
     def append(self, records: DataFrame, commit: str) -> bool:
         """Append the records as a whole. Returns false, and does nothing, if this commit has already done so."""
-        folder = Folder(records.sparkSession, self.path)
-        if (folder / commit).exists():
+        folder, name = Folder(records.sparkSession, self.path), f"commit={commit}"
+        if (folder / name).exists():
             return False
-        folder.publish(commit, records)
+        folder.publish(name, records)
         return True
 
 

@@ -16,7 +16,7 @@ from tagtrail.functions.tags import each_tag
 from tagtrail.functions.times import micros, shifted
 from tagtrail.operators import changelog, offsets, ordered
 from tagtrail.operators.enrichment import attach_tags, product_timeline
-from tagtrail.operators.events import of_type, rekey_by_product, with_ids
+from tagtrail.operators.events import in_a_session, of_type, rekey_by_product, with_ids
 from tagtrail.operators.timeline import Timeline
 from tagtrail.sources.schemas import ENVELOPE, ENVELOPE_SCHEMA, EVENT_ORDER, POSITION, PRODUCT_CHANGES, SESSION_EVENTS
 from tagtrail.sources.scratch import materialize, scope
@@ -130,7 +130,7 @@ def match_carts(
         waiting.replace(lookups.where(~is_due), batch.commit)
 
     events = with_ids(of_type(consumer.read(sessions, SESSION_EVENTS), LOOKUP, CART))
-    named = events.where(F.col("product_id").isNotNull() & (F.col("session_id") != ""))
+    named = in_a_session(events.where(F.col("product_id").isNotNull()))
     consumer.process(named.select(*ENVELOPE, *INTEREST, has_type(CART).alias("is_cart")), settle, closes=True)
 
 

@@ -6,6 +6,7 @@ lookup without a live product is dropped. The jobs differ in which version of it
 
 from __future__ import annotations
 
+from dataclasses import replace
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,14 @@ class Clock(Enum):
 
 
 def enrich_frames(
-    spark: SparkSession, run: StreamRun, *, sessions: Topic, products: Topic, output: Topic, schemas: str
+    spark: SparkSession,
+    run: StreamRun,
+    *,
+    sessions: Topic,
+    products: Topic,
+    output: Topic,
+    schemas: str,
+    output_schema_id: int = TAGGED_LOOKUP.schema_id,
 ) -> None:
     """The main application: read both binary topics, and write each lookup with its product's tags as a frame.
 
@@ -52,7 +60,7 @@ def enrich_frames(
         lookups, changes = separate(lookups_and_changes(records))
         skipped.report()
         tagged = tagged_records(attach_tags(lookups, state.advance(changes, batch.commit, lookups)))
-        output.append(frames.encode(tagged, TAGGED_LOOKUP), batch.commit)
+        output.append(frames.encode(tagged, replace(TAGGED_LOOKUP, schema_id=output_schema_id)), batch.commit)
 
     topics = {SESSION_EVENT: consumer.read(sessions, layouts.FRAMES), PRODUCT: consumer.read(products, layouts.FRAMES)}
     consumer.process(frames.label_topics(topics), enrich)

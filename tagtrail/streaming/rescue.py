@@ -11,7 +11,7 @@ from tagtrail.functions.times import shifted
 from tagtrail.operators import ordered
 from tagtrail.operators.enrichment import attach_tags
 from tagtrail.operators.timeline import Timeline
-from tagtrail.sources.schemas import ENVELOPE, ENVELOPE_SCHEMA
+from tagtrail.sources.schemas import CHANGE_ORDER, ENVELOPE, ENVELOPE_SCHEMA
 from tagtrail.sources.scratch import materialize
 from tagtrail.sources.topics import Topic
 from tagtrail.streaming.enrichment import lookups_and_changes, read_typed_logs, separate
@@ -63,9 +63,10 @@ def _outcomes(held: DataFrame, lookups: DataFrame, products: Timeline, grace: ti
     """Match each held lookup with the next version of its product, and say whether its wait is over."""
     upserts = products.intervals.where(~F.col("is_tombstone") & ~F.col("is_applied"))
     waits = ordered.scan(
-        upserts.select("product_id", "sequence", "tags", F.col("effective_ts").alias("valid_to")),
+        upserts.select("product_id", *CHANGE_ORDER, "tags", F.col("effective_ts").alias("valid_to")),
         ["product_id"],
-        ["sequence"],
+        CHANGE_ORDER,
+        sequence=ordered.row_number(),
         valid_from=ordered.previous("valid_to"),
     )
     next_version = [F.col("valid_to").alias("rescued_ts"), "tags"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail.functions.event_types import LOOKUP
@@ -36,18 +38,20 @@ def route_frames(
     event_type: str = LOOKUP,
     drop_keys: bool = False,
     fail_on_corrupt: bool = False,
+    output_schema_id: int = SESSION_EVENT.schema_id,
 ) -> None:
     """Forward binary events of one type, written anew with the current session schema.
 
     Corrupt frames are logged and skipped, or fail the job before their batch is recorded as done. The schema
     table is read for every batch, so producers can roll out a schema while the job runs.
     """
+    written_as = replace(SESSION_EVENT, schema_id=output_schema_id)
 
     def forward(batch: Batch) -> None:
         decoded = frames.decode(batch.rows, FolderTopic(schemas).read(spark, WRITER_SCHEMAS), SESSION_EVENT)
         skipped = frames.SkippedFrames()
         sound = skipped.skip(frames.fail_on_corrupt(decoded) if fail_on_corrupt else decoded)
-        if output.append(frames.encode(_routed(sound, event_type, drop_keys), SESSION_EVENT), batch.commit):
+        if output.append(frames.encode(_routed(sound, event_type, drop_keys), written_as), batch.commit):
             skipped.report()
 
     consumer = Consumer(spark, _job_name("frames", event_type, drop_keys), run)
