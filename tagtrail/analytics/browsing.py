@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtrail.operators import ordered
 from tagtrail.operators.graphs import both_directions
 from tagtrail.sources.schemas import EVENT_ORDER
-from tagtrail.sources.scratch import materialize
+from tagtrail.sources.scratch import materialize, materialize_if_large
 
 
 def moves(lookups: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def moves(lookups: DataFrame) -> DataFrame:
 def transitions(lookups: DataFrame) -> DataFrame:
     """The ``moves`` with their ``probability`` among all moves out of their source."""
     edges = materialize(moves(lookups), "moves")
-    leaving = materialize(edges.groupBy("source").agg(F.sum("moves").alias("leaving")), "moves-out")
+    leaving = materialize_if_large(edges.groupBy("source").agg(F.sum("moves").alias("leaving")), "moves-out")
     probability = (F.col("moves") / F.col("leaving")).alias("probability")
     return edges.join(leaving, "source").select("source", "target", "moves", probability)
 

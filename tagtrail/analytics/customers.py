@@ -13,7 +13,7 @@ from tagtrail.operators import ordered
 from tagtrail.operators.events import with_fields
 from tagtrail.operators.graphs import connected_components
 from tagtrail.sources.schemas import POSITION
-from tagtrail.sources.scratch import materialize
+from tagtrail.sources.scratch import materialize, materialize_if_large
 
 
 def tag_affinity(lookups: DataFrame, now: Column, half_life: timedelta) -> DataFrame:
@@ -66,7 +66,7 @@ def stitch_identities(events: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("target"), F.count("*").alias("ids"))
         .where(F.col("ids") > 1)
     )
-    links = sightings.join(materialize(anchors, "anchors"), "session").select(F.col("node").alias("source"), "target")
+    links = sightings.join(materialize_if_large(anchors, "anchors"), "session").select(F.col("node").alias("source"), "target")
     return connected_components(sightings.select("node").distinct(), links).select(
         F.col("node").alias("customer_id"),
         F.col("component").alias("identity_id"),

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from tagtrail.functions.event_types import CART, PURCHASE, has_type
 from tagtrail.functions.tags import each_tag
 from tagtrail.functions.times import instant, log_date, utc_date, week_start
-from tagtrail.operators.events import of_type, with_ids
+from tagtrail.operators.events import rekey_by_product
 from tagtrail.operators.ordered import first_per_group, top_per_group
 from tagtrail.sources.schemas import EVENT_ORDER
 from tagtrail.sources.scratch import materialize
 
+ACTIONS = (CART, PURCHASE)
+
 
 def daily_demand(lookups: DataFrame) -> DataFrame:
     """Lookups, sessions and products per day and tag."""
@@ -79,7 +81,7 @@ def conversion_funnel(lookups: DataFrame, events: DataFrame) -> DataFrame:
     """Per tag, how many of a session's first lookups of a product led to a cart and then to a purchase."""
     pair = ["session_id", "product_id"]
     interests = first_per_group(lookups, pair, EVENT_ORDER).select(*pair, "tags", F.col("record_ts").alias("since"))
-    actions = with_ids(of_type(events, CART, PURCHASE)).select(*pair, "record_ts", has_type(CART).alias("is_cart"))
+    actions = rekey_by_product(events.withColumn("is_cart", has_type(CART)), ["session_id", "is_cart"], ACTIONS)
     action_ts = F.when(F.col("record_ts") >= F.col("since"), F.col("record_ts"))
     return (
         materialize(interests, "interests")

@@ -6,11 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_LENGTH_BYTES = 5
+CONTINUATION_MARKS = 0x80_80_80_80_80
 
 
 def encode_length(length: Column) -> Column:
     """A length or count as the shortest zigzag varint: seven bits per byte, the lowest bits first."""
-    return _varint(length.cast("bigint") * 2, MAX_LENGTH_BYTES)
+    zigzag = F.shiftleft(length.cast("bigint"), 1)
+    # All five bytes as one number, each marked as continued. The unused ones and the last mark are then cut off.
+    longest = F.lit(CONTINUATION_MARKS)
+    for index in range(MAX_LENGTH_BYTES):
+        group = F.shiftright(zigzag, 7 * index).bitwiseAND(0x7F)
+        longest = longest.bitwiseOR(F.shiftleft(group, 8 * (MAX_LENGTH_BYTES - 1 - index)))
+    unused_bytes = F.floor((7 * MAX_LENGTH_BYTES - F.length(F.bin(zigzag))) / 7).cast("int")
+    shortest = F.call_function("shiftright", longest, F.shiftleft(unused_bytes, 3)).bitwiseXOR(0x80)
+    return F.unhex(F.hex(F.when(zigzag < 0x80, zigzag).otherwise(shortest)))
 
 
 def encode_string(text: Column) -> Column:
@@ -25,14 +34,3 @@ def encode_string_list(items: Column) -> Column:
     block = F.array_join(F.transform(items, lambda item: encode_string(item).cast("string")), "")
     filled = F.concat(encode_length(F.size(items)), block.cast("binary"), end_mark)
     return F.when(F.size(items) > 0, filled).otherwise(end_mark)
-
-
-def _varint(value: Column, max_bytes: int) -> Column:
-    if max_bytes == 1:
-        return _byte(value)
-    continued = F.concat(_byte(value % 0x80 + 0x80), _varint(F.shiftright(value, 7), max_bytes - 1))
-    return F.when(value < 0x80, _byte(value)).otherwise(continued)
-
-
-def _byte(value: Column) -> Column:
-    return F.unhex(F.hex(value))

@@ -9,12 +9,12 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.functions.event_types import LOOKUP, PURCHASE
+from tagtrail.functions.event_types import PURCHASE
 from tagtrail.functions.literals import typed_literal
 from tagtrail.functions.tags import tag_set
 from tagtrail.functions.times import instant, shifted
 from tagtrail.operators.enrichment import attach_tags
-from tagtrail.operators.events import of_type, with_fields, with_ids
+from tagtrail.operators.events import of_type, rekey_by_product, with_fields, with_session_id
 from tagtrail.operators.ordered import first_per_group
 from tagtrail.operators.timeline import Timeline
 from tagtrail.sources.schemas import EVENT_ORDER
@@ -28,11 +28,11 @@ MAX_ITERATIONS = 20
 
 def label_sessions(events: DataFrame, products: Timeline, horizon: timedelta) -> DataFrame:
     """Each session's first enriched lookup, and whether the session bought anything within ``horizon`` of it."""
-    lookups = with_fields(with_ids(of_type(events, LOOKUP)), ["channel"])
+    lookups = with_fields(rekey_by_product(events, ["session_id", "metadata"]), ["channel"])
     tagged = attach_tags(lookups.select(*EVENT_ORDER, "product_id", "session_id", "channel"), products)
     firsts = first_per_group(tagged, ["session_id"], EVENT_ORDER)
     firsts = firsts.select("session_id", F.col("record_ts").alias("first_ts"), "channel", "tags")
-    purchases = with_ids(of_type(events, PURCHASE)).select("session_id", "record_ts")
+    purchases = with_session_id(of_type(events, PURCHASE)).select("session_id", "record_ts")
     is_in_time = F.col("record_ts").between(F.col("first_ts"), shifted("first_ts", horizon))
     return (
         materialize(firsts, "first-lookups")

@@ -9,7 +9,7 @@ from tagtrail.analytics.browsing import coviews
 from tagtrail.operators.ordered import top_per_group
 from tagtrail.operators.rankings import read_ranking
 from tagtrail.sources.schemas import EVENT_ORDER
-from tagtrail.sources.scratch import materialize
+from tagtrail.sources.scratch import materialize, materialize_if_large
 
 REACH = 5
 # Added to a product's audience, so that one chance co-view of a rare product does not look like a rule.
@@ -25,8 +25,8 @@ def recommend(lookups: DataFrame, count: int) -> DataFrame:
     """
     lookups = materialize(lookups.select("customer_id", *EVENT_ORDER, "product_id"), "training")
     seen = materialize(lookups.select("customer_id", "product_id").distinct(), "seen")
-    customers = materialize(seen.groupBy("customer_id").agg((F.count("*") + count).alias("depth")), "customers")
-    audiences = materialize(seen.groupBy("product_id").agg(F.count("*").alias("audience")), "audiences")
+    customers = materialize_if_large(seen.groupBy("customer_id").agg((F.count("*") + count).alias("depth")), "customers")
+    audiences = materialize_if_large(seen.groupBy("product_id").agg(F.count("*").alias("audience")), "audiences")
 
     interests = seen.join(customers, "customer_id").join(audiences, "product_id")
     rules = coviews(lookups, REACH, "customer_id").withColumnRenamed("source", "product_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.operators.graphs import both_directions, connected_components, follow_labels, relabel
 from tagtrail.sources import scratch
-from tagtrail.sources.scratch import materialize
+from tagtrail.sources.scratch import materialize, materialize_if_large
 
 SWEEPS_PER_LEVEL = 4
 # The search ends with a level that neither gains this much modularity nor halves the number of communities.
@@ -73,7 +73,7 @@ def _assess(nodes: DataFrame, total: float) -> Row:
 def _move_half(graph: DataFrame, nodes: DataFrame, total: float, sweep: int) -> DataFrame:
     """Let a random half of the nodes choose a community. The next sweep takes the other half."""
     is_moving = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), 2) == sweep % 2
-    volumes = materialize(nodes.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
+    volumes = materialize_if_large(nodes.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
     ties = (
         graph.withColumnRenamed("source", "node")
         .where(is_moving & (F.col("node") != F.col("target")))

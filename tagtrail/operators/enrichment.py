@@ -11,7 +11,7 @@ from tagtrail.functions.event_types import LOOKUP
 from tagtrail.functions.tags import tag_list
 from tagtrail.functions.times import log_date, shifted
 from tagtrail.operators import changelog, ordered
-from tagtrail.operators.events import in_a_session, of_type, rekey_by_product, with_ids, with_lookup_flags
+from tagtrail.operators.events import of_type, rekey_by_product, with_lookup_flags, with_product_id
 from tagtrail.operators.timeline import Timeline
 from tagtrail.sources.schemas import ENVELOPE, ENVELOPE_SCHEMA, POSITION
 from tagtrail.sources.scratch import materialize
@@ -83,7 +83,7 @@ def enrich_from_catalog(events: DataFrame, changes: DataFrame) -> DataFrame:
 
 def distinct_lookups(events: DataFrame, *columns: str) -> DataFrame:
     """Each lookup record once, with its position, time, product id and the further ``columns``."""
-    return rekey_by_product(events).select(*ENVELOPE, "product_id", *columns).distinct()
+    return rekey_by_product(events, columns).distinct()
 
 
 def enriched_lookups(events: DataFrame, changes: DataFrame, *columns: str) -> DataFrame:
@@ -93,7 +93,7 @@ def enriched_lookups(events: DataFrame, changes: DataFrame, *columns: str) -> Da
 
 def session_lookups(events: DataFrame, changes: DataFrame) -> DataFrame:
     """The enriched lookups that belong to a session."""
-    return in_a_session(enriched_lookups(events, changes, "session_id"))
+    return enriched_lookups(events, changes, "session_id").where(F.col("session_id") != "")
 
 
 def customer_lookups(events: DataFrame, changes: DataFrame, *columns: str) -> DataFrame:
@@ -112,7 +112,7 @@ def unmatched_lookups(events: DataFrame, changes: DataFrame) -> DataFrame:
         .when(F.col("is_deleted"), "deleted")
     )
     return (
-        products.join(with_ids(of_type(events, LOOKUP)), "record_ts", seen, "left")
+        products.join(with_product_id(of_type(events, LOOKUP)), "record_ts", seen, "left")
         .select(*events.columns, "product_id", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
         .distinct()
@@ -177,7 +177,7 @@ def racing_lookups(events: DataFrame, changes: DataFrame, distance: timedelta) -
         near_deletes=ordered.RunningSum("deletes"),
     )
     counts = ["changes_before", "changes_after", (F.col("near_deletes") > 0).alias("near_delete")]
-    lookups = rekey_by_product(events).select(*ENVELOPE, "product_id")
+    lookups = rekey_by_product(events, columns=())
     counted = Timeline(levels, ["product_id"]).join(lookups, "record_ts", counts)
     return counted.where(F.col("changes_before") + F.col("changes_after") > 0).drop("record_ts").distinct()
 

@@ -12,7 +12,7 @@ from tagtrail.functions.event_types import LOOKUP, has_type, matched_type
 from tagtrail.functions.text import strip_padding, strip_unless_blank
 from tagtrail.sources.schemas import ENVELOPE
 
-LOOKUP_COLUMNS = (*ENVELOPE, "product_id", "session_id", "customer_id", "event_time")
+LOOKUP_COLUMNS = ("session_id", "customer_id", "event_time")
 
 # The forms of a metadata field, in the order in which they are tried.
 FORMS = ("json", "pair", "bare")
@@ -42,50 +42,51 @@ def with_fields(
     Only the first match of a form counts; if its value is blank, the next form is tried. Where ``wanted`` is
     given, the metadata of other rows is not searched.
     """
-    stripped = strip_padding(F.col("metadata"))
+    stripped, text = strip_padding(F.col("metadata")), F.col("_text")
     rows = events.withColumn("_text", stripped if wanted is None else F.when(wanted, stripped))
     for name in names:
-        values: dict[str, Column] = {}
-        text = F.col("_text")
+        is_open = F.lit(True)
         for form in forms:
+            found = F.col(f"_{form}")
             if form in SEARCHES:
-                rows = rows.withColumn(f"_{form}", SEARCHES[form](text, name))
-                rows = rows.withColumn(f"_{form}", strip_unless_blank(F.col(f"_{form}")))
-                values[form] = F.col(f"_{form}")
+                rows = rows.withColumn(f"_{form}", F.when(is_open, SEARCHES[form](text, name)))
+                rows = rows.withColumn(f"_{form}", strip_unless_blank(found))
             else:
-                values[form] = metadata.bare_value(text)
-            text = F.when(values[form].isNull(), text)
-        found_as = F.coalesce(*[F.when(value.isNotNull(), form) for form, value in values.items()])
-        rows = rows.withColumns({name: F.coalesce(*values.values()), f"{name}_form": found_as})
-    return rows.drop("_text", "_json", "_pair")
+                rows = rows.withColumn(f"_{form}", metadata.bare_value(text))
+            is_open &= found.isNull()
+        value = F.coalesce(*[f"_{form}" for form in forms])
+        found_as = F.coalesce(*[F.when(F.col(f"_{form}").isNotNull(), form) for form in forms])
+        # A one-row generator stops filters on the field from being pushed down, where they would search again.
+        rows = rows.select("*", F.inline(F.array(F.struct(value.alias("_value"), found_as.alias("_form")))))
+        rows = rows.withColumns({name: F.col("_value"), f"{name}_form": F.col("_form")}).drop("_value", "_form")
+    return rows.drop("_text", *[f"_{form}" for form in forms])
 
 
-def with_ids(events: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """Add the ``product_id`` named in the metadata, or null, and the ``session_id``, which is never null.
+def with_product_id(events: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Add the ``product_id`` named in the metadata, or null. ``wanted`` is as for ``with_fields``."""
+    return with_fields(events, ["product_id"], wanted=wanted).drop("product_id_form")
 
-    An event that names no session is counted to its customer. ``wanted`` is as for ``with_fields``.
-    """
-    named = with_fields(events, ["product_id", "session_id"], wanted=wanted)
-    resolved = named.withColumn("session_id", F.coalesce("session_id", "customer_id", F.lit("")))
-    return computed_once(resolved.drop("product_id_form", "session_id_form"), "product_id")
 
+def with_session_id(events: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Add the ``session_id`` named in the metadata, or else the customer id, or else the empty string."""
+    named = with_fields(events, ["session_id"], wanted=wanted).drop("session_id_form")
+    return named.withColumn("session_id", F.coalesce("session_id", "customer_id", F.lit("")))
 
-def in_a_session(events: DataFrame) -> DataFrame:
-    """The events whose ``session_id`` is not empty."""
-    return computed_once(events, "session_id").where(F.col("session_id") != "")
 
+def rekey_by_product(
+    events: DataFrame, columns: Sequence[str] = LOOKUP_COLUMNS, event_types: Sequence[str] = (LOOKUP,)
+) -> DataFrame:
+    """The events of the given types that name a product: position, time, ``product_id`` and ``columns``.
 
-def rekey_by_product(events: DataFrame, event_type: str = LOOKUP) -> DataFrame:
-    """The events of one type that name a product, with their product and session ids."""
-    return with_ids(of_type(events, event_type)).where(F.col("product_id").isNotNull()).select(*LOOKUP_COLUMNS)
+    The metadata is searched a second time only if ``session_id`` is among the columns.
+    """
+    keyed = with_product_id(of_type(events, *event_types)).where(F.col("product_id").isNotNull())
+    if "session_id" in columns:
+        keyed = with_session_id(keyed)
+    return keyed.select(*ENVELOPE, "product_id", *columns)
 
 
 def with_lookup_flags(events: DataFrame) -> DataFrame:
-    """Keep all rows, and add ``is_lookup``, a lookup's ids, and ``is_lost`` for lookups that name no product."""
-    flagged = with_ids(events.withColumn("is_lookup", has_type(LOOKUP)), wanted=F.col("is_lookup"))
+    """Keep all rows, and add ``is_lookup``, a lookup's ``product_id``, and ``is_lost`` if it names none."""
+    flagged = with_product_id(events.withColumn("is_lookup", has_type(LOOKUP)), wanted=F.col("is_lookup"))
     return flagged.withColumn("is_lost", F.col("is_lookup") & F.col("product_id").isNull())
-
-
-def computed_once(rows: DataFrame, column: str) -> DataFrame:
-    """Pass a column through a one-row generator, so that a filter on it is not pushed down to search again."""
-    return rows.withColumn(column, F.explode(F.array(column)))

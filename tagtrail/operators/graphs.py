@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.sources import scratch
-from tagtrail.sources.scratch import materialize
+from tagtrail.sources.scratch import materialize, materialize_if_large
 
 EDGES_PER_SALT = 50_000
 ITERATIONS_PER_CHECKPOINT = 5
@@ -70,7 +70,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             labels = merge if labels is None else follow_labels(merge, labels)
         labels = materialize(labels, "labels")
         components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-        return materialize(labels.join(materialize(components, "sizes"), "label").drop("label"), "members", path)
+        return materialize(labels.join(materialize_if_large(components, "sizes"), "label").drop("label"), "members", path)
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def _with_pool(edges: DataFrame) -> DataFrame:
 def _salted(edges: DataFrame) -> DataFrame:
     """Spread each source's edges over salts from 1 up. Edges out of the pool tell their target's number of salts."""
     salts = edges.groupBy(F.col("source").alias("node")).agg(F.ceil(F.count("*") / EDGES_PER_SALT).alias("salts"))
-    salts = materialize(salts.where(F.col("salts") > 1), "salts")
+    salts = materialize_if_large(salts.where(F.col("salts") > 1), "salts")
     for end in ("source", "target"):
         edges = edges.join(salts, F.col(end).eqNullSafe(F.col("node")), "left")
         edges = edges.withColumn(f"{end}_salts", F.coalesce("salts", F.lit(1))).drop("node", "salts")

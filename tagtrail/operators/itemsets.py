@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.operators.ordered import top_per_group
 from tagtrail.sources import scratch
-from tagtrail.sources.scratch import materialize
+from tagtrail.sources.scratch import materialize, materialize_if_large
 
 ITEM_SET = ["prefix", "item"]
 WIDE_BASKET = 64
@@ -63,7 +63,7 @@ def _extend(occurrences: DataFrame, min_support: int) -> DataFrame:
         spared = top_per_group(in_wide, ITEM_SET, [F.desc("width"), "basket"], min_support - 1)
         spared = materialize(spared.select("basket", *ITEM_SET), "spared")
         proposed = paired(occurrences.join(spared, ["basket", *ITEM_SET], "anti"))
-        to_ask = materialize(spared.groupBy(*ITEM_SET).agg(F.collect_list("basket").alias("baskets")), "to-ask")
+        to_ask = materialize_if_large(spared.groupBy(*ITEM_SET).agg(F.collect_list("basket").alias("baskets")), "to-ask")
         confirmed = (
             proposed.groupBy(*ITEM_SET, "partner")
             .count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagtrail.functions.times import millis_between, shifted
 from tagtrail.operators import ordered
 from tagtrail.sources.schemas import ENVELOPE
-from tagtrail.sources.scratch import materialize
+from tagtrail.sources.scratch import materialize, materialize_if_large
 
 
 def last_commits(commits: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     groups = commits.agg(F.collect_set("consumer_group")).scalar()
     readers = partition_bounds(log).withColumn("groups", groups).withColumn("consumer_group", F.explode("groups"))
     points = materialize(resume_points(readers.drop("groups"), last_commits(commits)), "resume-points")
-    starts = materialize(points.groupBy("log_partition").agg(F.collect_set("resume_at").alias("starts")), "starts")
+    starts = materialize_if_large(points.groupBy("log_partition").agg(F.collect_set("resume_at").alias("starts")), "starts")
     segment = F.array_max(F.filter("starts", lambda start: start <= F.col("log_offset")))
     segments = (
         log.join(starts, "log_partition")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagtrail.functions.literals import typed_literal
+from tagtrail.sources.scratch import estimated_bytes
 
 MIN_CHUNK_ROWS_SETTING = "spark.tagtrail.minChunkRows"
 DEFAULT_MIN_CHUNK_ROWS = 50_000
@@ -186,7 +187,7 @@ def _choose_cuts(rows: DataFrame, point: Column) -> list[list[int]]:
     """
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_CHUNK_ROWS_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
-    if _estimated_bytes(rows) < min_rows * STORED_BYTES_PER_ROW:
+    if estimated_bytes(rows) < min_rows * STORED_BYTES_PER_ROW:
         return []
     max_cuts = min(MAX_CUTS, CHUNKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
     stride = min(PROBES_PER_CHUNK, min_rows)
@@ -202,11 +203,6 @@ def _choose_cuts(rows: DataFrame, point: Column) -> list[list[int]]:
     return [cut for _, points in by_group for cut in list(points)[stride::stride]]
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate, by which it also decides on broadcasts. It is huge where the size is unknown."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _attach_carry(rows: DataFrame, chunks: DataFrame, keys: Sequence[str], carry: Column) -> DataFrame:
     """Give each row its chunk's ``_carry``. A cut makes at most two chunks, which bounds the broadcast."""
     chunk = F.struct(*keys, "_chunk")

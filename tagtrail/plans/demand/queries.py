@@ -88,7 +88,7 @@ def approx_tag_audience_overlap(spark: SparkSession, data: DataLocation, *, tag_
 
 def approx_hot_products(spark: SparkSession, data: DataLocation, *, min_share: float = 0.01) -> DataFrame:
     """Spot each day's heavy product keys, which overload the join, in one pass with bounded memory."""
-    return sketches.hot_products(rekey_by_product(Tables(spark, data).events), min_share)
+    return sketches.hot_products(rekey_by_product(Tables(spark, data).events, columns=()), min_share)
 
 
 def forecast_tag_demand(spark: SparkSession, data: DataLocation, *, start: date = date(2025, 3, 24)) -> DataFrame:

@@ -52,12 +52,13 @@ def extract_bare_value(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 def resolve_session_id(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Give events of every type the session and the product that they are counted to."""
-    return events.with_ids(_live_events(spark, data)).select(*POSITION, "session_id", "product_id")
+    resolved = events.with_session_id(events.with_product_id(_live_events(spark, data)))
+    return resolved.select(*POSITION, "session_id", "product_id")
 
 
 def rekey_by_product(spark: SparkSession, data: DataLocation, *, event_type: str = LOOKUP) -> DataFrame:
     """Keep the lookups that name a product, with their product and session ids: the input of the join."""
-    return events.rekey_by_product(Tables(spark, data).events, event_type)
+    return events.rekey_by_product(Tables(spark, data).events, event_types=[event_type])
 
 
 def validate_session_events(spark: SparkSession, data: DataLocation, *, output: str | None = None) -> DataFrame:
@@ -79,8 +80,7 @@ def _live_events(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 def _events_with_value(spark: SparkSession, data: DataLocation, field: str, form: str) -> DataFrame:
     extracted = events.with_fields(_live_events(spark, data), [field], [form])
-    values = extracted.select(*POSITION, F.col(_quoted(field)).alias("value"))
-    return events.computed_once(values, "value").where(F.col("value").isNotNull())
+    return extracted.select(*POSITION, F.col(_quoted(field)).alias("value")).where(F.col("value").isNotNull())
 
 
 def _quoted(name: str) -> str:

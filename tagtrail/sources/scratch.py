@@ -50,6 +50,17 @@ def materialize(rows: DataFrame, label: str, path: str | None = None, partition_
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize`` the lookup side of a join, unless the planner knows it to be small enough to broadcast."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows if estimated_bytes(rows) <= threshold else materialize(rows, label)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which it derives from file sizes. It is huge where the size is unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends. DataFrames on them become unusable."""

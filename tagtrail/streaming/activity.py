@@ -16,7 +16,7 @@ from tagtrail.functions.tags import each_tag
 from tagtrail.functions.times import micros, shifted
 from tagtrail.operators import changelog, offsets, ordered
 from tagtrail.operators.enrichment import attach_tags, product_timeline
-from tagtrail.operators.events import in_a_session, of_type, rekey_by_product, with_ids
+from tagtrail.operators.events import rekey_by_product
 from tagtrail.operators.timeline import Timeline
 from tagtrail.sources.schemas import ENVELOPE, ENVELOPE_SCHEMA, EVENT_ORDER, POSITION, PRODUCT_CHANGES, SESSION_EVENTS
 from tagtrail.sources.scratch import materialize, scope
@@ -64,8 +64,7 @@ def count_tag_windows(
 
     with scope():
         timeline = product_timeline(changelog.keyed_changes(products.read(spark, PRODUCT_CHANGES)))
-        lookups = rekey_by_product(consumer.read(sessions, SESSION_EVENTS))
-        consumer.process(lookups.select(*ENVELOPE, "product_id"), count)
+        consumer.process(rekey_by_product(consumer.read(sessions, SESSION_EVENTS), columns=()), count)
 
 
 def visit_table(spark: SparkSession, path: str) -> StoredTable:
@@ -129,9 +128,9 @@ def match_carts(
         settled.merge(_next_carts(due, cart_log.read(spark, SESSION_LOOKUPS).where(is_in_reach), wait), batch.commit)
         waiting.replace(lookups.where(~is_due), batch.commit)
 
-    events = with_ids(of_type(consumer.read(sessions, SESSION_EVENTS), LOOKUP, CART))
-    named = in_a_session(events.where(F.col("product_id").isNotNull()))
-    consumer.process(named.select(*ENVELOPE, *INTEREST, has_type(CART).alias("is_cart")), settle, closes=True)
+    events = consumer.read(sessions, SESSION_EVENTS).withColumn("is_cart", has_type(CART))
+    keyed = rekey_by_product(events, ["session_id", "is_cart"], [LOOKUP, CART])
+    consumer.process(keyed.where(F.col("session_id") != ""), settle, closes=True)
 
 
 def recent_product_table(spark: SparkSession, path: str) -> StoredTable:
@@ -156,8 +155,8 @@ def track_recent_products(spark: SparkSession, run: StreamRun, *, sessions: Topi
         stored.merge(newest.groupBy("customer_id").agg(recent.alias("recent")), batch.commit)
 
     consumer = Consumer(spark, "recent-products", run)
-    stream = rekey_by_product(consumer.read(sessions, SESSION_EVENTS)).where(F.col("customer_id") != "")
-    consumer.process(stream.select("customer_id", *EVENT_ORDER, "product_id"), track)
+    keyed = rekey_by_product(consumer.read(sessions, SESSION_EVENTS), ["customer_id"])
+    consumer.process(keyed.where(F.col("customer_id") != ""), track)
 
 
 def _visit_pieces(events: DataFrame, gap: timedelta) -> DataFrame:

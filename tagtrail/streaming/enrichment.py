@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tagtrail.functions.event_types import LOOKUP, has_type
 from tagtrail.operators import changelog, frames, ordered
 from tagtrail.operators.enrichment import attach_catalog_tags, attach_tags, enrich_from_catalog, final_catalog, tagged_records
-from tagtrail.operators.events import with_ids
+from tagtrail.operators.events import with_product_id, with_session_id
 from tagtrail.sources import schemas as layouts
 from tagtrail.sources.schemas import ENVELOPE, PRODUCT, SESSION_EVENT, TAGGED_LOOKUP
 from tagtrail.sources.scratch import materialize, scope
@@ -139,10 +139,11 @@ def read_typed_logs(consumer: Consumer, sessions: Topic, products: Topic) -> Dat
 def lookups_and_changes(records: DataFrame, keep_other_events: bool = False) -> DataFrame:
     """Reduce the records of both logs to what the join needs. Other events, if kept, have no product id."""
     is_change = F.col("topic") == PRODUCT.topic
-    reduced = with_ids(records, wanted=has_type(LOOKUP))
+    names_product = F.col("product_id").isNotNull()
+    reduced = with_product_id(records, wanted=has_type(LOOKUP))
     if not keep_other_events:
-        reduced = reduced.where(is_change | F.col("product_id").isNotNull())
-    return reduced.select(
+        reduced = reduced.where(is_change | names_product)
+    return with_session_id(reduced, wanted=names_product).select(
         "topic",
         *ENVELOPE,
         F.when(is_change, F.col("record_key")).alias("record_key"),

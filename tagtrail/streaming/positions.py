@@ -14,7 +14,7 @@ from tagtrail.functions.event_types import LOOKUP, has_type
 from tagtrail.operators import frames, offsets, ordered
 from tagtrail.operators.events import drop_key, of_type
 from tagtrail.sources.schemas import ENVELOPE, SESSION_EVENT
-from tagtrail.sources.scratch import materialize, scope
+from tagtrail.sources.scratch import materialize, materialize_if_large, scope
 from tagtrail.sources.stored import StoredTable, new_commit
 from tagtrail.sources.topics import Topic
 
@@ -82,7 +82,7 @@ def _with_halts(decoded: DataFrame) -> DataFrame:
     records = materialize(flagged.select(*ENVELOPE, "record_key", "reason", "is_lookup", *payload).distinct(), "records")
     corrupt = records.where(F.col("reason").isNotNull())
     halts = ordered.first_per_group(corrupt, ["log_partition"], ["log_offset"])
-    halts = materialize(halts.select("log_partition", F.col("log_offset").alias("halted_at"), "reason"), "halts")
+    halts = materialize_if_large(halts.select("log_partition", F.col("log_offset").alias("halted_at"), "reason"), "halts")
     is_consumed = F.col("halted_at").isNull() | (F.col("log_offset") < F.col("halted_at"))
     return records.drop("reason").join(halts, "log_partition", "left").withColumn("is_consumed", is_consumed)
 
