@@ -66,7 +66,7 @@ def stitch_identities(events: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("target"), F.count("*").alias("ids"))
         .where(F.col("ids") > 1)
     )
-    links = sightings.join(materialize_if_large(anchors, "anchors"), "session").select(F.col("node").alias("source"), "target")
+    links = sightings.withColumnRenamed("node", "source").join(materialize_if_large(anchors, "anchors"), "session")
     return connected_components(sightings.select("node").distinct(), links).select(
         F.col("node").alias("customer_id"),
         F.col("component").alias("identity_id"),

@@ -82,15 +82,19 @@ def conversion_funnel(lookups: DataFrame, events: DataFrame) -> DataFrame:
     pair = ["session_id", "product_id"]
     interests = first_per_group(lookups, pair, EVENT_ORDER).select(*pair, "tags", F.col("record_ts").alias("since"))
     actions = rekey_by_product(events.withColumn("is_cart", has_type(CART)), ["session_id", "is_cart"], ACTIONS)
-    action_ts = F.when(F.col("record_ts") >= F.col("since"), F.col("record_ts"))
-    return (
-        materialize(interests, "interests")
-        .join(actions, pair, "left")
-        .groupBy(*pair, "tags")
+    interests = materialize(interests, "interests")
+    # Actions are summed up behind an inner join, because an outer join cannot split a hot key on its inner side.
+    outcomes = (
+        actions.join(interests, pair)
+        .where(F.col("record_ts") >= F.col("since"))
+        .groupBy(*pair)
         .agg(
-            F.min(F.when(F.col("is_cart"), action_ts)).alias("cart_ts"),
-            F.max(F.when(~F.col("is_cart"), action_ts)).alias("purchase_ts"),
+            F.min(F.when(F.col("is_cart"), F.col("record_ts"))).alias("cart_ts"),
+            F.max(F.when(~F.col("is_cart"), F.col("record_ts"))).alias("purchase_ts"),
         )
+    )
+    return (
+        interests.join(outcomes, pair, "left")
         .select("cart_ts", "purchase_ts", each_tag())
         .groupBy("tag")
         .agg(

@@ -45,7 +45,9 @@ STREAMS = {
         activity.track_recent_products,
     )
 }
-RUN_PARAMETERS = [each for each in inspect.signature(StreamRun, eval_str=True).parameters.values() if each.name != "stop"]
+RUN_PARAMETERS = [
+    parameter for name, parameter in inspect.signature(StreamRun, eval_str=True).parameters.items() if name != "stop"
+]
 DURATION_UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -123,7 +125,9 @@ def _add_commands(parser: argparse.ArgumentParser, functions: dict[str, Callable
         command = choices.add_parser(
             name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
         )
-        command.add_argument("--conf", type=assignment, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+        command.add_argument(
+            "--conf", type=assignment, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         _add_options(command, _keywords(function))
         commands.append(command)
     return commands

@@ -34,7 +34,8 @@ def embed_products(lookups: DataFrame, dimensions: int, min_lookups: int) -> Dat
     length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
     weighted_sums = [F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes]
     normalized = [(F.col(axis) / F.col("length")).alias(axis) for axis in axes]
-    vectors = products.select("product_id", *[(F.xxhash64("product_id", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes])
+    random_start = [(F.xxhash64("product_id", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes]
+    vectors = products.select("product_id", *random_start)
     for _ in range(SMOOTHING_STEPS):
         sums = links.join(vectors, "product_id").groupBy(F.col("target").alias("product_id")).agg(*weighted_sums)
         vectors = materialize(sums.withColumn("length", length).select("product_id", *normalized), "vectors")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.tags import each_tag
@@ -12,50 +12,47 @@ from tagtrail.functions.times import log_date
 from tagtrail.sources.scratch import materialize
 
 WEEK = 7
-HALF_LIFE_DAYS = 21
+HALF_LIFE_DAYS = 14
+# At this many lookups on a weekday, a tag's own weekly pattern counts as much as the shop's.
+PRIOR_LOOKUPS = 100
 
 
 def forecast_week(lookups: DataFrame, start: date) -> DataFrame:
     """A ``forecast`` for the seven days from ``start``, for every tag that was looked up before.
 
-    A tag's forecast is its share of the traffic, with recent days counting more, times the traffic that is
-    usual on that weekday. Most tags are too rare to show a weekly pattern of their own, so all share one. For
+    A busy tag is expected to get what it usually gets on that weekday, with recent weeks counting more. A rare
+    tag is too noisy for that, so its weekly pattern is drawn towards the pattern of the whole shop. For
     comparison, rows have the ``actual`` lookups and as a ``baseline`` those of a week earlier.
     """
     daily = lookups.select(log_date(), each_tag()).groupBy("tag", "log_date").agg(F.count("*").alias("lookups"))
     daily = materialize(daily, "daily-lookups")
-    training = daily.where(F.col("log_date") < F.lit(start)).withColumn("age", F.datediff(F.lit(start), "log_date"))
-    weighted = F.sum(F.col("lookups") * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)).alias("weighted")
-
-    weekdays = training.groupBy(F.pmod(-F.col("age"), WEEK).alias("ahead")).agg(weighted, F.max("age").alias("age"))
-    factors = _weekday_factors(weekdays)
-    week = F.array(
-        *[
-            F.struct(F.lit(start + timedelta(days=ahead)).alias("log_date"), (F.col("weighted") * factor).alias("forecast"))
-            for ahead, factor in enumerate(factors)
-        ]
-    )
-    week_later = daily.select("tag", F.date_add("log_date", WEEK).alias("log_date"), F.col("lookups").alias("baseline"))
+    week_later = daily.withColumn("log_date", F.date_add("log_date", WEEK))
     return (
-        training.groupBy("tag")
-        .agg(weighted)
-        .select("tag", F.inline(week))
+        _forecast(daily.where(F.col("log_date") < F.lit(start)), start)
         .join(daily.withColumnRenamed("lookups", "actual"), ["tag", "log_date"], "left")
-        .join(week_later, ["tag", "log_date"], "left")
+        .join(week_later.withColumnRenamed("lookups", "baseline"), ["tag", "log_date"], "left")
         .fillna(0, ["actual", "baseline"])
     )
 
 
-def _weekday_factors(weekdays: DataFrame) -> list[float]:
-    """For each day ahead, the weighted mean traffic of its weekday divided by all weighted traffic."""
-    rows = weekdays.take(WEEK)
-    factors = [0.0] * WEEK
-    total = sum(row.weighted for row in rows)
-    if not total:
-        return factors
-    weights = {age: 0.5 ** (age / HALF_LIFE_DAYS) for age in range(1, max(row.age for row in rows) + 1)}
-    traffic = {row.ahead: row.weighted for row in rows}
-    for ahead in range(WEEK):
-        exposure = sum(weight for age, weight in weights.items() if -age % WEEK == ahead)
-        factors[ahead] = traffic.get(ahead, 0.0) / exposure / total if exposure else 1 / sum(weights.values())
-    return factors
+def _forecast(training: DataFrame, start: date) -> DataFrame:
+    age = F.datediff(F.lit(start), "log_date")
+    weighted = F.col("lookups") * F.pow(0.5, age / HALF_LIFE_DAYS)
+    by_weekday = F.array(*[F.sum(F.when(F.pmod(-age, WEEK) == day, weighted).otherwise(0)) for day in range(WEEK)])
+    traffic = [F.sum(weighted).alias("total"), by_weekday.alias("by_weekday")]
+    shop = training.agg(*traffic, F.max(age).alias("days")).first()
+    weights = {days_ago: 0.5 ** (days_ago / HALF_LIFE_DAYS) for days_ago in range(1, (shop.days or 1) + 1)}
+
+    def forecast(day: int) -> Column:
+        exposure = sum(weight for days_ago, weight in weights.items() if -days_ago % WEEK == day)
+        if not exposure or not shop.total:
+            return F.col("total") / sum(weights.values())
+        expected = F.col("total") * (shop.by_weekday[day] / shop.total)
+        own_lift = (F.col("by_weekday")[day] + PRIOR_LOOKUPS) / (expected + PRIOR_LOOKUPS)
+        return expected * own_lift / exposure
+
+    week = [
+        F.struct(F.lit(start + timedelta(days=day)).alias("log_date"), forecast(day).alias("forecast"))
+        for day in range(WEEK)
+    ]
+    return training.groupBy("tag").agg(*traffic).select("tag", F.inline(F.array(*week)))

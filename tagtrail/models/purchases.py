@@ -30,17 +30,17 @@ def label_sessions(events: DataFrame, products: Timeline, horizon: timedelta) ->
     """Each session's first enriched lookup, and whether the session bought anything within ``horizon`` of it."""
     lookups = with_fields(rekey_by_product(events, ["session_id", "metadata"]), ["channel"])
     tagged = attach_tags(lookups.select(*EVENT_ORDER, "product_id", "session_id", "channel"), products)
-    firsts = first_per_group(tagged, ["session_id"], EVENT_ORDER)
+    firsts = first_per_group(tagged.where(F.col("session_id") != ""), ["session_id"], EVENT_ORDER)
     firsts = firsts.select("session_id", F.col("record_ts").alias("first_ts"), "channel", "tags")
-    purchases = with_session_id(of_type(events, PURCHASE)).select("session_id", "record_ts")
-    is_in_time = F.col("record_ts").between(F.col("first_ts"), shifted("first_ts", horizon))
-    return (
-        materialize(firsts, "first-lookups")
-        .where(F.col("session_id") != "")
-        .join(purchases, "session_id", "left")
-        .groupBy(*firsts.columns)
-        .agg((F.count_if(is_in_time) > 0).alias("purchased"))
+    firsts = materialize(firsts, "first-lookups")
+    buyers = (
+        with_session_id(of_type(events, PURCHASE))
+        .join(firsts, "session_id")
+        .where(F.col("record_ts").between(F.col("first_ts"), shifted("first_ts", horizon)))
+        .select("session_id", F.lit(True).alias("purchased"))
+        .distinct()
     )
+    return firsts.join(buyers, "session_id", "left").fillna(False, ["purchased"])
 
 
 def predict_purchases(sessions: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:

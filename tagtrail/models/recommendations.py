@@ -25,7 +25,8 @@ def recommend(lookups: DataFrame, count: int) -> DataFrame:
     """
     lookups = materialize(lookups.select("customer_id", *EVENT_ORDER, "product_id"), "training")
     seen = materialize(lookups.select("customer_id", "product_id").distinct(), "seen")
-    customers = materialize_if_large(seen.groupBy("customer_id").agg((F.count("*") + count).alias("depth")), "customers")
+    depth = (F.count("*") + count).alias("depth")
+    customers = materialize_if_large(seen.groupBy("customer_id").agg(depth), "customers")
     audiences = materialize_if_large(seen.groupBy("product_id").agg(F.count("*").alias("audience")), "audiences")
 
     interests = seen.join(customers, "customer_id").join(audiences, "product_id")

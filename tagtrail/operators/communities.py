@@ -60,7 +60,9 @@ def _summed(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A graph with parallel edges added up, and its nodes, each in a community of its own."""
     graph = materialize(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")), "graph")
     inner = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
-    nodes = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"), F.sum(inner).alias("inner"))
+    nodes = graph.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("degree"), F.sum(inner).alias("inner")
+    )
     return graph, materialize(nodes.withColumn("label", F.col("node")), "nodes")
 
 

@@ -36,7 +36,8 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         holds = np.zeros((len(names), len(batch)), bool)
         holds[items.indices.to_numpy(), batch["items"].value_parent_indices().to_numpy()] = True
         for top, left in combinations_with_replacement(range(0, len(names), ITEMS_PER_TILE), 2):
-            tile = holds[top : top + ITEMS_PER_TILE].astype(float) @ holds[left : left + ITEMS_PER_TILE].astype(float).T
+            first, second = (holds[start : start + ITEMS_PER_TILE].astype(float) for start in (top, left))
+            tile = first @ second.T
             rows, columns = np.nonzero(np.triu(tile, 1) if top == left else tile)
-            counts = tile[rows, columns].astype(np.int64)
-            yield pa.record_batch({"source": names.take(top + rows), "target": names.take(left + columns), "baskets": counts})
+            pairs = {"source": names.take(top + rows), "target": names.take(left + columns)}
+            yield pa.record_batch({**pairs, "baskets": tile[rows, columns].astype(np.int64)})

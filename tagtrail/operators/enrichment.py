@@ -37,6 +37,11 @@ def product_timeline(changes: DataFrame, reaches_back: Column | None = None) ->
     return Timeline(intervals.drop("record_key"), ["product_id"])
 
 
+def load_catalog(changes: DataFrame) -> DataFrame:
+    """The tags of the products that are live after all the changes, stored for joins."""
+    return materialize(changelog.current_products(changes).select("product_id", "tags"), "catalog")
+
+
 def final_catalog(products: Timeline) -> DataFrame:
     """The versions that are live at the end of a product timeline."""
     return products.intervals.where(F.col("valid_to").isNull() & ~F.col("is_tombstone"))
@@ -76,9 +81,8 @@ def enrich(events: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def enrich_from_catalog(events: DataFrame, changes: DataFrame) -> DataFrame:
-    """An output record for every lookup row, batch or stream, whose product is live after all the changes."""
-    catalog = materialize(changelog.current_products(changes).select("product_id", "tags"), "catalog")
-    return tagged_records(attach_catalog_tags(rekey_by_product(events), catalog))
+    """An output record for every lookup row whose product is live after all the changes."""
+    return tagged_records(attach_catalog_tags(rekey_by_product(events), load_catalog(changes)))
 
 
 def distinct_lookups(events: DataFrame, *columns: str) -> DataFrame:

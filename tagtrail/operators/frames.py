@@ -7,6 +7,7 @@ is a tombstone. Writer schemas come from a table that is joined to the frames, a
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -25,6 +26,7 @@ MAGIC = b"\x00"
 SCHEMA_ID_BYTES = 4
 HEADER_BYTES = len(MAGIC) + SCHEMA_ID_BYTES
 REASONS = ("short_frame", "bad_magic", "unknown_schema", "wrong_schema", "bad_body")
+REPORT_TIMEOUT_SECONDS = 30
 
 
 def label_topics(logs: Mapping[RecordType, DataFrame]) -> DataFrame:
@@ -96,13 +98,22 @@ class SkippedFrames:
         example = F.min(F.when(is_corrupt, describe_corrupt())).alias("example")
         return decoded.observe(self._observation, example, *counts).where(~is_corrupt)
 
-    def report(self) -> dict[str, int]:
-        """Log and return the number of skipped rows by reason. Call it after the action."""
+    def report(self) -> None:
+        """Log the number of skipped rows by reason. Call it after the action.
+
+        The counts come over Spark's listener bus, which drops events under load, so the wait is limited.
+        """
+        reporter = threading.Thread(target=self._log_counts, daemon=True)
+        reporter.start()
+        reporter.join(REPORT_TIMEOUT_SECONDS)
+        if reporter.is_alive():
+            log.warning("the number of corrupt frames skipped has not been reported")
+
+    def _log_counts(self) -> None:
         observed = self._observation.get
         counts = {reason: observed[reason] for reason in REASONS if observed.get(reason)}
         if counts:
             log.warning("skipped %d corrupt frames %s, such as %s", sum(counts.values()), counts, observed["example"])
-        return counts
 
 
 def fail_on_corrupt(decoded: DataFrame) -> DataFrame:

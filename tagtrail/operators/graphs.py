@@ -70,7 +70,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             labels = merge if labels is None else follow_labels(merge, labels)
         labels = materialize(labels, "labels")
         components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-        return materialize(labels.join(materialize_if_large(components, "sizes"), "label").drop("label"), "members", path)
+        members = labels.join(materialize_if_large(components, "sizes"), "label").drop("label")
+        return materialize(members, "members", path)
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -94,13 +95,14 @@ def _with_pool(edges: DataFrame) -> DataFrame:
     aggregation, with no total to fetch in between.
     """
     ends = both_directions(edges.withColumn("origin", F.col("source")))
-    nodes = materialize(ends.groupBy("target").agg(F.every(F.col("target") != F.col("origin")).alias("is_dead_end")), "nodes")
+    is_dead_end = F.every(F.col("target") != F.col("origin")).alias("is_dead_end")
+    nodes = materialize(ends.groupBy("target").agg(is_dead_end), "nodes")
     total, dead_ends = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if("is_dead_end")).first()
     pool = F.lit(None).cast(edges.schema["source"].dataType)
     into_dead_ends = edges.join(nodes.where("is_dead_end"), "target", "semi")
     return (
         edges.select("source", "target", "probability")
-        .union(into_dead_ends.select("source", pool, "probability"))
+        .union(into_dead_ends.groupBy("source").agg(pool, F.sum("probability")))
         .union(nodes.select(pool, "target", F.lit(1 / total)))
         .union(edges.sparkSession.range(1, numPartitions=1).select(pool, pool, F.lit(dead_ends / total)))
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.operators.ordered import top_per_group
@@ -38,7 +38,7 @@ def frequent_sets(baskets: DataFrame, min_support: int) -> DataFrame:
             if levels[-1].isEmpty():
                 break
             found = _extend(materialize(found.join(levels[-1], ITEM_SET, "semi"), "occurrences"), min_support)
-        sets = reduce(DataFrame.union, levels).select(F.array_append("prefix", F.col("item")).alias("items"), "support")
+        sets = reduce(DataFrame.union, levels).select(_whole_set().alias("items"), "support")
         return materialize(sets.where(F.size("items") > 1), "sets", path)
 
 
@@ -63,14 +63,18 @@ def _extend(occurrences: DataFrame, min_support: int) -> DataFrame:
         spared = top_per_group(in_wide, ITEM_SET, [F.desc("width"), "basket"], min_support - 1)
         spared = materialize(spared.select("basket", *ITEM_SET), "spared")
         proposed = paired(occurrences.join(spared, ["basket", *ITEM_SET], "anti"))
-        to_ask = materialize_if_large(spared.groupBy(*ITEM_SET).agg(F.collect_list("basket").alias("baskets")), "to-ask")
+        to_ask = spared.groupBy(*ITEM_SET).agg(F.collect_list("basket").alias("baskets"))
         confirmed = (
             proposed.groupBy(*ITEM_SET, "partner")
             .count()
-            .join(to_ask, ITEM_SET)
+            .join(materialize_if_large(to_ask, "to-ask"), ITEM_SET)
             .where(F.col("count") + F.size("baskets") >= min_support)
             .select(F.explode("baskets").alias("basket"), *ITEM_SET, "partner")
             .join(partners, ["basket", "prefix", "partner"], "semi")
         )
         pairs = proposed.unionByName(confirmed)
-    return pairs.select("basket", F.array_append("prefix", F.col("item")).alias("prefix"), F.col("partner").alias("item"))
+    return pairs.select("basket", _whole_set().alias("prefix"), F.col("partner").alias("item"))
+
+
+def _whole_set() -> Column:
+    return F.array_append("prefix", F.col("item"))

@@ -56,10 +56,10 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     groups = commits.agg(F.collect_set("consumer_group")).scalar()
     readers = partition_bounds(log).withColumn("groups", groups).withColumn("consumer_group", F.explode("groups"))
     points = materialize(resume_points(readers.drop("groups"), last_commits(commits)), "resume-points")
-    starts = materialize_if_large(points.groupBy("log_partition").agg(F.collect_set("resume_at").alias("starts")), "starts")
+    starts = points.groupBy("log_partition").agg(F.collect_set("resume_at").alias("starts"))
     segment = F.array_max(F.filter("starts", lambda start: start <= F.col("log_offset")))
     segments = (
-        log.join(starts, "log_partition")
+        log.join(materialize_if_large(starts, "starts"), "log_partition")
         .where(F.col("log_offset") >= F.array_min("starts"))
         .select(*ENVELOPE, segment.alias("segment"))
         .distinct()

@@ -31,7 +31,8 @@ def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     bar = Fraction(str(threshold))
-    items = materialize(items.where(F.size("elements") > 0).select("id", F.sort_array("elements").alias("elements")), "items")
+    items = items.select("id", F.sort_array("elements").alias("elements"))
+    items = materialize(items.where(F.size("elements") > 0), "items")
     sets = items.groupBy("elements").agg(F.min("id").alias("set_id"), F.count("*").alias("members"))
     sets = materialize(sets.withColumn("size", F.size("elements")), "sets")
 
@@ -42,7 +43,7 @@ def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
         .union(_sharing_a_rare_element(sets, bar, short_size))
         .where(F.col("set_id") != F.col("other_set_id"))
         .union(sets.where(F.col("members") > 1).select("set_id", "set_id"))
-        .select(F.least("set_id", "other_set_id").alias("set_id"), F.greatest("set_id", "other_set_id").alias("other_set_id"))
+        .select(*_smaller_first("set_id"))
         .distinct()
     )
     similar = (
@@ -64,7 +65,8 @@ def _sharing_a_subset(sets: DataFrame, bar: Fraction, short_size: int) -> DataFr
             if overlap == larger:
                 continue
             for role, size in ((as_smaller, smaller), (as_larger, larger)):
-                role[size] += [{"sizes": [smaller, larger], "picks": picks} for picks in combinations(range(size), overlap)]
+                for picks in combinations(range(size), overlap):
+                    role[size].append({"sizes": [smaller, larger], "picks": picks})
 
     def signatures(role: dict[int, list]) -> DataFrame:
         by_size = [role[size] for size in range(short_size + 1)]
@@ -93,7 +95,10 @@ def _sharing_a_rare_element(sets: DataFrame, bar: Fraction, short_size: int) ->
         .select("set_id", "size", F.explode("prefix").alias("element"))
     )
     long_prefixes = _as_other(prefixes.where(F.col("size") > short_size))
-    can_match = (F.col("element") == F.col("other_element")) & F.col("size").between(least_overlap("other_size"), F.col("other_size"))
+    can_match = [
+        F.col("element") == F.col("other_element"),
+        F.col("size").between(least_overlap("other_size"), F.col("other_size")),
+    ]
     return prefixes.join(long_prefixes, can_match).select("set_id", "other_set_id")
 
 
@@ -109,9 +114,14 @@ def _member_pairs(similar: DataFrame, members: DataFrame) -> DataFrame:
         .join(members, "set_id")
         .join(_as_other(members), ["other_set_id", "other_block"])
         .where((F.col("set_id") != F.col("other_set_id")) | (F.col("id") < F.col("other_id")))
-        .select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"), "shared", "similarity")
+        .select(*_smaller_first("id"), "shared", "similarity")
     )
 
 
+def _smaller_first(column: str) -> list[Column]:
+    other = f"other_{column}"
+    return [F.least(column, other).alias(column), F.greatest(column, other).alias(other)]
+
+
 def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[f"other_{column}" for column in rows.columns])

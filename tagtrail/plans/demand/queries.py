@@ -41,7 +41,8 @@ def catalog_demand_coverage(
 ) -> DataFrame:
     """Compare supply and demand per tag: the live products that carry it, and those that nobody looks up."""
     tables = Tables(spark, data)
-    return demand.catalog_coverage(changelog.current_products(tables.changes), distinct_lookups(tables.events), idle_since)
+    catalog = changelog.current_products(tables.changes)
+    return demand.catalog_coverage(catalog, distinct_lookups(tables.events), idle_since)
 
 
 def tag_conversion_funnel(spark: SparkSession, data: DataLocation) -> DataFrame:
@@ -69,7 +70,9 @@ def stream_tag_windows(
     tables = Tables(spark, data)
     table, products = new_folder(spark, output, "tag-windows"), tables.topic("product_changes")
     for run, events in in_order(tables, "session_events", F.unix_micros("record_ts"), deliveries):
-        activity.count_tag_windows(spark, run, sessions=events, products=products, table=table, length=length, slide=slide)
+        activity.count_tag_windows(
+            spark, run, sessions=events, products=products, table=table, length=length, slide=slide
+        )
     return activity.tag_window_table(spark, table).read()
 
 

@@ -17,8 +17,8 @@ def route_lookups_keyed(spark: SparkSession, data: DataLocation, *, output: str
     """Stream the binary session topic, copy its lookups with their keys to a second one, and return that."""
     tables = Tables(spark, data)
     topic = new_topic(spark, output, "keyed-lookups")
-    schemas = tables.location("writer_schemas")
-    routing.route_frames(spark, first_run(spark), sessions=tables.topic("session_frames"), output=topic, schemas=schemas)
+    sessions, schemas = tables.topic("session_frames"), tables.location("writer_schemas")
+    routing.route_frames(spark, first_run(spark), sessions=sessions, output=topic, schemas=schemas)
     return frames.readable(topic.read(spark, FRAMES))
 
 
@@ -31,7 +31,12 @@ def route_lookups_unkeyed(spark: SparkSession, data: DataLocation, *, output: st
 
 
 def route_lookups_strict(
-    spark: SparkSession, data: DataLocation, *, output: str | None = None, progress: str | None = None, fail: bool = False
+    spark: SparkSession,
+    data: DataLocation,
+    *,
+    output: str | None = None,
+    progress: str | None = None,
+    fail: bool = False,
 ) -> DataFrame:
     """Forward binary lookups up to each partition's first corrupt frame, and report where each one halted.
 

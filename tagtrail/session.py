@@ -6,9 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution splits the partition of a hot join key, but by default only where that costs no further
-# shuffle. One product can draw a third of the traffic, so the split is always worth it.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Adaptive execution splits the partition of a hot join key, but by default only if it is five times the usual
+# size and the split costs no further shuffle. One product can draw a third of the traffic, so split sooner.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+}
 
 # Parquet keeps no minimum and maximum for the default timestamp type, so time filters could skip no file.
 STORAGE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -17,7 +21,9 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Micro-batches and graph iterations build the same plans again and again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

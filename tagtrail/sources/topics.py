@@ -8,7 +8,6 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tagtrail.sources.files import Folder
@@ -32,12 +31,11 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def write_stream(self, records: DataFrame) -> DataStreamWriter:
-        """A sink that appends each record of the stream exactly once."""
-        return records.writeStream.format("parquet").option("path", self.path)
-
     def append(self, records: DataFrame, commit: str) -> bool:
-        """Append the records as a whole. Returns false, and does nothing, if this commit has already done so."""
+        """Append the records as a whole. Returns false, and does nothing, if this commit has already done so.
+
+        Any number of jobs may append to a topic. Spark's file sink would silently skip a second job's batches.
+        """
         folder, name = Folder(records.sparkSession, self.path), f"commit={commit}"
         if (folder / name).exists():
             return False
@@ -72,10 +70,6 @@ class KafkaTopic:
         _require_frames(schema == FRAMES)
         return from_kafka_rows(spark.readStream.format("kafka").options(**self.reader_options(batch_limit)).load())
 
-    def write_stream(self, records: DataFrame) -> DataStreamWriter:
-        """A sink that waits for all replicas to confirm each micro-batch."""
-        return to_kafka_rows(records).writeStream.format("kafka").options(**self.writer_options())
-
     def append(self, records: DataFrame, commit: str) -> bool:
         """Append the records and wait for all replicas. Repeating a commit repeats its records."""
         to_kafka_rows(records).write.format("kafka").options(**self.writer_options()).save()

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.event_types import LOOKUP, has_type
 from tagtrail.operators import changelog, frames, ordered
-from tagtrail.operators.enrichment import attach_catalog_tags, attach_tags, enrich_from_catalog, final_catalog, tagged_records
-from tagtrail.operators.events import with_product_id, with_session_id
+from tagtrail.operators.enrichment import attach_catalog_tags, attach_tags, final_catalog, load_catalog, tagged_records
+from tagtrail.operators.events import rekey_by_product, with_product_id, with_session_id
 from tagtrail.sources import schemas as layouts
 from tagtrail.sources.schemas import ENVELOPE, PRODUCT, SESSION_EVENT, TAGGED_LOOKUP
 from tagtrail.sources.scratch import materialize, scope
@@ -104,9 +104,13 @@ def enrich_events(
 def enrich_preloaded(spark: SparkSession, run: StreamRun, *, sessions: Topic, products: Topic, output: Topic) -> None:
     """Load the whole product changelog first, then enrich the session stream against that fixed catalogue."""
     consumer = Consumer(spark, "enrich-preloaded", run)
+
+    def enrich(batch: Batch) -> None:
+        output.append(tagged_records(attach_catalog_tags(batch.rows, catalog)), batch.commit)
+
     with scope():
-        events = consumer.read(sessions, layouts.SESSION_EVENTS)
-        consumer.forward(enrich_from_catalog(events, products.read(spark, layouts.PRODUCT_CHANGES)), output)
+        catalog = load_catalog(products.read(spark, layouts.PRODUCT_CHANGES))
+        consumer.process(rekey_by_product(consumer.read(sessions, layouts.SESSION_EVENTS)), enrich)
 
 
 class ArrivalTimes:

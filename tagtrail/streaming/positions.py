@@ -79,10 +79,10 @@ def _with_halts(decoded: DataFrame) -> DataFrame:
     """Each record once, with its partition's halt. Only lookups keep their payload."""
     payload = [F.when(F.col("is_lookup"), F.col(column)).alias(column) for column in SESSION_EVENT.columns]
     flagged = drop_key(decoded).withColumn("is_lookup", has_type(LOOKUP))
-    records = materialize(flagged.select(*ENVELOPE, "record_key", "reason", "is_lookup", *payload).distinct(), "records")
-    corrupt = records.where(F.col("reason").isNotNull())
-    halts = ordered.first_per_group(corrupt, ["log_partition"], ["log_offset"])
-    halts = materialize_if_large(halts.select("log_partition", F.col("log_offset").alias("halted_at"), "reason"), "halts")
+    records = flagged.select(*ENVELOPE, "record_key", "reason", "is_lookup", *payload)
+    records = materialize(records.distinct(), "records")
+    corrupt = records.select("log_partition", F.col("log_offset").alias("halted_at"), "reason").dropna()
+    halts = materialize_if_large(ordered.first_per_group(corrupt, ["log_partition"], ["halted_at"]), "halts")
     is_consumed = F.col("halted_at").isNull() | (F.col("log_offset") < F.col("halted_at"))
     return records.drop("reason").join(halts, "log_partition", "left").withColumn("is_consumed", is_consumed)
 

@@ -25,7 +25,8 @@ def route_events(
 ) -> None:
     """Forward typed events of one type, unchanged but for the key if that is dropped."""
     consumer = Consumer(spark, _job_name("events", event_type, drop_keys), run)
-    consumer.forward(_routed(consumer.read(sessions, SESSION_EVENTS), event_type, drop_keys), output)
+    routed = _routed(consumer.read(sessions, SESSION_EVENTS), event_type, drop_keys)
+    consumer.process(routed, lambda batch: output.append(batch.rows, batch.commit))
 
 
 def route_frames(

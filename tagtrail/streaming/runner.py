@@ -76,10 +76,6 @@ class Consumer:
         """A table that lasts as long as the consumer's progress does."""
         return StoredTable(self.spark, self.state_path(name), schema, keys)
 
-    def forward(self, records: DataFrame, output: Topic) -> None:
-        """Append a stream to a topic."""
-        self._execute(output.write_stream(records))
-
     def process(self, records: DataFrame, handle: Callable[[Batch], None], closes: bool = False) -> None:
         """Call ``handle`` for each micro-batch. Progress is recorded after it returns; an error ends the run.
 

@@ -15,7 +15,13 @@ from tests.support.logs import Shop
 
 @pytest.fixture(scope="session")
 def spark_session():
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
+        # Tests run many tiny jobs, which never repay the optimizing JIT compiler's time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("tagtrail-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

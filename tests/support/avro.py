@@ -10,7 +10,8 @@ SESSION_FIELDS = ("customerId", "eventType", "timestamp", "metadata")
 
 
 def schema_row(schema_id: int, subject: str = "test-value", **fields) -> dict:
-    schema = {"type": "record", "name": "Row", "fields": [{"name": name, "type": kind} for name, kind in fields.items()]}
+    declared = [{"name": name, "type": kind} for name, kind in fields.items()]
+    schema = {"type": "record", "name": "Row", "fields": declared}
     return {"schema_id": schema_id, "subject": subject, "schema_version": 1, "schema_json": json.dumps(schema)}
 
 
@@ -20,7 +21,7 @@ REGISTRY = [
     schema_row(3, sessionId="string", timestamp="string", productId="string", tags=STRING_LIST),
     schema_row(7, productId="string"),
     schema_row(300, title="string", markets=STRING_LIST, tags=STRING_LIST, productId={"type": "string"}),
-    schema_row(70001, timestamp="string", trials=STRING_LIST, eventType="string", metadata="string", customerId="string"),
+    schema_row(70001, trials=STRING_LIST, **dict.fromkeys(reversed(SESSION_FIELDS), "string")),
 ]
 
 

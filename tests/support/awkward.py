@@ -83,7 +83,8 @@ def awkward_logs(seed: int, events: int = 700, changes: int = 220) -> dict[str,
         if draw.random() < 0.2:
             return tombstone(offset, seconds, key, log_partition=partition)
         tags = None if draw.random() < 0.05 else draw.choices(TAGS, k=draw.choice((0, 1, 3, 6, 30, 30)))
-        return upsert(offset, seconds, tags, key, log_partition=partition, product_id=draw.choice([key] * 5 + ["x", None]))
+        payload_id = draw.choice([key] * 5 + ["x", None])
+        return upsert(offset, seconds, tags, key, log_partition=partition, product_id=payload_id)
 
     def redelivered(rows: list[dict]) -> list[dict]:
         stored = rows + draw.sample(rows, len(rows) // 10) + [draw.choice(rows)] * 20

@@ -21,8 +21,9 @@ INSTANT = pa.timestamp("us", "UTC")
 ENVELOPE = [("log_partition", pa.int64()), ("log_offset", pa.int64()), ("record_ts", INSTANT)]
 TYPED = [*ENVELOPE, ("record_key", pa.string()), ("is_tombstone", pa.bool_())]
 FRAMES = [*ENVELOPE, ("record_key", pa.binary()), ("record_value", pa.binary())]
+EVENT_FIELDS = [(name, pa.string()) for name in ("customer_id", "event_type", "event_time", "metadata")]
 LAYOUTS = {
-    "session_events": [*TYPED, *[(name, pa.string()) for name in ("customer_id", "event_type", "event_time", "metadata")]],
+    "session_events": [*TYPED, *EVENT_FIELDS],
     "product_changes": [*TYPED, ("product_id", pa.string()), ("tags", pa.list_(pa.string()))],
     "session_frames": FRAMES,
     "product_frames": FRAMES,
@@ -118,7 +119,8 @@ class Shop:
         expected = self._run(name, "FROM result")
         assert result.columns == expected.column_names
         tolerant = [
-            tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in _tuples(expected)
+            tuple(pytest.approx(value) if isinstance(value, float) else value for value in row)
+            for row in _tuples(expected)
         ]
         assert rows_of(result) == tolerant
 

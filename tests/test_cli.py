@@ -16,7 +16,8 @@ from tests.support.logs import Shop, event, frame, rows_of, upsert
 
 def test_options_are_read_by_the_types_of_the_parameters():
     parse = cli.build_parser().parse_args
-    stream = parse("stream enrich_events --sessions kafka://b:1/s --products p --output o --clock arrival --poll-interval 1.5m".split())
+    topics = "--sessions kafka://b:1/s --products p --output o"
+    stream = parse(f"stream enrich_events {topics} --clock arrival --poll-interval 1.5m".split())
     assert (stream.sessions, stream.products) == (KafkaTopic("b:1", "s"), FolderTopic("p"))
     assert (stream.clock, stream.poll_interval, stream.follow) == (Clock.ARRIVAL, timedelta(seconds=90), False)
     assert parse("query enrich_incremental_runs --data d --cuts 2025-01-02".split()).cuts == [date(2025, 1, 2)]

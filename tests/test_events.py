@@ -65,7 +65,9 @@ def test_metadata_fields_follow_the_three_forms(spark, tmp_path):
     extracted = rows_of(queries.extract_metadata_fields(spark, shop.path), "log_offset", "product_id", "session_id")
     assert extracted == [(offset, product, session) for offset, (_, product, session) in enumerate(EXTRACTIONS)]
     rekeyed = rows_of(queries.rekey_by_product(spark, shop.path), "log_offset", "product_id", "session_id")
-    assert rekeyed == [(offset, product, session or "c") for offset, product, session in extracted if product is not None]
+    assert rekeyed == [
+        (offset, product, session or "c") for offset, product, session in extracted if product is not None
+    ]
 
 
 def test_field_names_are_matched_literally(spark, tmp_path):
@@ -92,7 +94,7 @@ def test_session_id_falls_back_to_the_customer_and_then_to_nothing(spark, tmp_pa
 
 
 def test_each_requested_type_gets_its_own_folder(spark, tmp_path):
-    events = [event(1, 0), event(2, 0, event_type="S\u0130GN_\u0131n ", record_key="k"), event(3, 0, event_type="other")]
+    events = [event(1, 0), event(2, 0, event_type="S\u0130GN_\u0131n ", record_key="k"), event(3, 0, event_type="x")]
     queries.filter_event_type(spark, Shop.write(tmp_path, session_events=events).path, output=str(tmp_path / "out"))
     assert sorted(path.name for path in (tmp_path / "out").glob("route=*")) == ["route=lookup_product", "route=sign_in"]
     assert rows_of(spark.read.parquet(str(tmp_path / "out/route=sign_in")), "log_offset", "record_key") == [(2, "k")]
@@ -100,7 +102,8 @@ def test_each_requested_type_gets_its_own_folder(spark, tmp_path):
 
 def test_bad_events_are_quarantined_unchanged(spark, tmp_path):
     events = [event(1, 0), event(2, 0, event_time="2025-02-30T00:00:00Z")]
-    queries.validate_session_events(spark, Shop.write(tmp_path, session_events=events).path, output=str(tmp_path / "out"))
+    shop = Shop.write(tmp_path, session_events=events)
+    queries.validate_session_events(spark, shop.path, output=str(tmp_path / "out"))
     clean, quarantine = (spark.read.parquet(str(tmp_path / f"out/status={name}")) for name in ("clean", "quarantine"))
     assert rows_of(clean, "log_offset") == [(1,)]
     assert rows_of(quarantine.where(F.col("verdict") == "bad_time"), *events[1]) == [tuple(events[1].values())]

@@ -27,6 +27,7 @@ ODD_SCHEMAS = [
     schema_row(27, productId="string", tags="string"),
     schema_row(28),
 ]
+TWO_BLOCKS = number(1) + field("a") + number(-2) + number(4) + field("b") + field("c") + number(0)
 SOUND_PRODUCTS = [
     (bytes.fromhex("00 00000001 06313233 04 0a7461672d61 0a7461672d62 00"), "123", ["tag-a", "tag-b"]),
     (bytes.fromhex("00 00000001 06313233 00"), "123", []),
@@ -35,7 +36,7 @@ SOUND_PRODUCTS = [
     (framed(300, "title", ["fr", "de"], ["x"], "new"), "new", ["x"]),
     (framed(1, "p", ["x"]) + b"trailing", "p", ["x"]),
     (framed(1, b"a\xffb\xe2\x82", [b"\xc3("]), "a\ufffdb\ufffd", ["\ufffd("]),
-    (framed(1, "p") + number(1) + field("a") + number(-2) + number(4) + field("b") + field("c") + b"\0", "p", list("abc")),
+    (framed(1, "p") + TWO_BLOCKS, "p", list("abc")),
     (framed(1, "x" * 70_000, [str(n) for n in range(300)]), "x" * 70_000, [str(n) for n in range(300)]),
     (None, None, None),
 ]
@@ -91,7 +92,10 @@ def test_corrupt_frames_are_quarantined_once_with_their_bytes(spark, odd_frames,
 
 @pytest.mark.parametrize(
     ("query", "table", "topic"),
-    [(queries.decode_session_topic, "session_frames", "sessions"), (queries.decode_product_topic, "product_frames", "products")],
+    [
+        (queries.decode_session_topic, "session_frames", "sessions"),
+        (queries.decode_product_topic, "product_frames", "products"),
+    ],
 )
 def test_topics_decode_as_they_do_byte_by_byte(spark, shop, query, table, topic):
     sound, _ = read_log(shop.table(table), shop.table("writer_schemas"), topic)
@@ -111,7 +115,8 @@ def test_schema_usage_counts_every_frame_with_a_header(spark, shop):
         for place, row in records.items():
             value = row["record_value"] or b""
             if len(value) >= 5 and value[0] == 0:
-                usage[topic, row["record_ts"].date(), int.from_bytes(value[1:5])].append((1, place in reasons, len(value)))
+                key = topic, row["record_ts"].date(), int.from_bytes(value[1:5])
+                usage[key].append((1, place in reasons, len(value)))
     expected = [(*key, *registered.get(key[2], (None, None)), *map(sum, zip(*found))) for key, found in usage.items()]
     assert rows_of(queries.schema_usage(spark, shop.path)) == in_order(expected)
 

@@ -59,7 +59,8 @@ def test_browse_rank_is_the_page_rank_of_the_transitions(spark, small_shop):
 
 def test_page_rank_with_dead_ends_unreachable_nodes_and_a_salted_hub(spark, monkeypatch):
     monkeypatch.setattr(graphs, "EDGES_PER_SALT", 2)
-    edges = [("hub", f"n{number}", 1 / 8) for number in range(8)] + [("n0", "hub", 0.75), ("n0", "", 0.25), ("in", "n0", 1.0)]
+    edges = [("hub", f"n{number}", 1 / 8) for number in range(8)]
+    edges += [("n0", "hub", 0.75), ("n0", "", 0.25), ("in", "n0", 1.0)]
     table = spark.createDataFrame(edges, "source string, target string, probability double")
     assert dict(rows_of(graphs.page_rank(table, 0.7, 6))) == pytest.approx(plain_page_rank(edges, 0.7, 6), rel=1e-9)
 
@@ -96,7 +97,6 @@ def test_communities_are_connected_and_fit_the_browsing_better_than_departments(
 
     inner_edges = [(source, target) for source, target, _ in edges if community_of[source] == community_of[target]]
     assert rows == plain_components({node for edge in edges for node in edge[:2]}, inner_edges)
-    print("modularity", modularity(edges, community_of), modularity(edges, departments), len(set(community_of.values())))
     assert modularity(edges, community_of) >= modularity(edges, departments)
 
 

@@ -55,7 +55,8 @@ def test_similar_pairs_of_short_long_and_equal_sets(spark, monkeypatch, threshol
         for (first, a), (second, b) in combinations(items, 2)
         if a and len(a & b) / len(a | b) >= threshold
     ]
-    table = spark.createDataFrame([(name, list(elements)) for name, elements in items], "id string, elements array<string>")
+    rows = [(name, list(elements)) for name, elements in items]
+    table = spark.createDataFrame(rows, "id string, elements array<string>")
     assert rows_of(similarity.similar_pairs(table, threshold)) == expected
 
 

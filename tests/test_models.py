@@ -52,7 +52,6 @@ def test_recommendations_beat_the_most_popular_products(spark, shop):
         unseen = [product for product in popular[: len(known) + 10] if product not in known][:10]
         hits += bool(later[customer] & set(recommended.get(customer, ())))
         baseline_hits += bool(later[customer] & set(unseen))
-    print("hits", hits, baseline_hits)
     assert hits > baseline_hits
 
 
@@ -69,7 +68,8 @@ def test_every_customer_gets_as_many_unseen_products_as_there_are(spark, tiny_ch
 def test_purchase_probabilities_rank_later_sessions(spark, shop):
     firsts = shop.stated("session_steps", "SELECT session_id, record_ts FROM result WHERE number = 1")
     bought = defaultdict(list)
-    for session, moment in shop.stated("parsed_events", "SELECT session_id, record_ts FROM result WHERE kind = 'purchase'"):
+    query = "SELECT session_id, record_ts FROM result WHERE kind = 'purchase'"
+    for session, moment in shop.stated("parsed_events", query):
         bought[session].append(moment)
     rows = rows_of(predict_session_purchase(spark, shop.path))
 
@@ -81,7 +81,6 @@ def test_purchase_probabilities_rank_later_sessions(spark, shop):
     buyers, others = (np.array([row[3] for row in rows if row[2] is outcome]) for outcome in (True, False))
     assert all(0 <= row[3] <= 1 for row in rows)
     area_under_curve = (np.sign(buyers[:, None] - others[None, :]).mean() + 1) / 2
-    print("auc", area_under_curve, len(buyers), len(others))
     assert area_under_curve >= 0.6
 
 
@@ -103,7 +102,8 @@ def k_means_cost(vectors, seed):
 
 
 def test_segments_are_as_tight_as_those_of_plain_k_means(spark, shop):
-    lookups = shop.stated("enriched_lookups", "SELECT customer_id, list_distinct(tags) FROM result WHERE customer_id <> ''")
+    query = "SELECT customer_id, list_distinct(tags) FROM result WHERE customer_id <> ''"
+    lookups = shop.stated("enriched_lookups", query)
     leading = by_count(Counter(tag for _, tags in lookups for tag in tags))[:50]
     carried = {
         customer: np.array([[tag in tags for tag in leading] for _, tags in group])
@@ -116,7 +116,6 @@ def test_segments_are_as_tight_as_those_of_plain_k_means(spark, shop):
     assert set(segments) <= set(range(8))
     to_mean = {k: np.linalg.norm(vectors - vectors[segments == k].mean(axis=0), axis=1) for k in set(segments)}
     assert distances == pytest.approx([to_mean[k][row] for row, k in enumerate(segments)])
-    print("near", (distances <= np.min(list(to_mean.values()), axis=0) + 1e-9).mean(), (distances**2).sum() / np.median([k_means_cost(vectors, seed) for seed in range(10)]))
     assert (distances <= np.min(list(to_mean.values()), axis=0) + 1e-9).mean() >= 0.95
     assert (distances**2).sum() <= 1.15 * np.median([k_means_cost(vectors, seed) for seed in range(10)])
 
@@ -138,7 +137,6 @@ def test_suggested_tags_beat_the_most_common_tags(spark, shop):
     assert all(len(tags) == 3 for tags in suggested.values())
     assert all(row[4] == (not catalog[row[0]]) for row in rows)
     right = sum(tag in catalog[product] for product, tags in suggested.items() for tag in tags)
-    print("right", right, sum(tag in catalog[product] for product in suggested for tag in common))
     assert right >= 1.25 * sum(tag in catalog[product] for product in suggested for tag in common)
 
 
@@ -166,7 +164,6 @@ def test_forecast_beats_last_weeks_figures(spark, shop):
         for day in range(first_day, first_day + 7)
     ]
     assert all(isfinite(row[2]) and row[2] >= 0 for row in rows)
-    print("error", sum(abs(row[2] - row[3]) for row in rows), sum(abs(row[4] - row[3]) for row in rows), sum(row[3] for row in rows))
     assert sum(abs(row[2] - row[3]) for row in rows) < sum(abs(row[4] - row[3]) for row in rows)
 
 
@@ -195,5 +192,4 @@ def test_products_browsed_together_later_have_close_embeddings(spark, shop):
         if a[0] == b[0] and a[3] >= CUTOFF and a[2] != b[2] and a[2] in index and b[2] in index
     }
     median = np.median(cosines[np.triu_indices(len(rows), 1)])
-    print("close", np.mean([cosines[pair] > median for pair in neighbours]), len(neighbours), median)
     assert np.mean([cosines[pair] > median for pair in neighbours]) >= 0.65

@@ -16,7 +16,8 @@ from tests.support.logs import at, in_order, rows_of
 def groups(spark):
     draw = random.Random(3)
     keys = ["hot"] * 6 + [None] * 2 + list("abcdefgh")
-    rows = [(draw.choice(keys), at(draw.randrange(4)), step, draw.choice([None, *range(-5, 40)])) for step in range(300)]
+    values = [None, *range(-5, 40)]
+    rows = [(draw.choice(keys), at(draw.randrange(4)), step, draw.choice(values)) for step in range(300)]
     table = spark.createDataFrame(rows, "key string, ts timestamp, step bigint, value bigint")
     return table, [list(group) for _, group in groupby(in_order(rows), key=lambda row: row[0])]
 
@@ -72,11 +73,14 @@ def test_timeline_finds_the_interval_through_several_levels_of_pages(spark, conf
     bounds = [None, *sorted(draw.randrange(9_000) for _ in range(2 * timeline.PAGE_SIZE**2)), 10**9, None]
     intervals = [("busy", n, *bounds[n : n + 2]) for n in range(len(bounds) - 1) if n % 7 != 3 and not 100 < n < 300]
     intervals.append(("calm", 1, 10, 20))
-    points = [("busy", second) for second in (*range(-5, 9_005, 13), 10**9)] + [("calm", 10), ("calm", 20), ("none", 15)]
+    points = [("busy", second) for second in (*range(-5, 9_005, 13), 10**9)]
+    points += [("calm", 10), ("calm", 20), ("none", 15)]
 
     def containing(key, second):
-        found = [n for k, n, low, high in intervals if k == key and (low is None or low <= second) and (high is None or second < high)]
-        return found[0] if found else None
+        for owner, sequence, low, high in intervals:
+            if owner == key and (low is None or low <= second) and (high is None or second < high):
+                return sequence
+        return None
 
     table = spark.createDataFrame(intervals, "key string, sequence bigint, valid_from bigint, valid_to bigint")
     table = table.withColumns({bound: F.timestamp_seconds(bound) for bound in ("valid_from", "valid_to")})
@@ -86,7 +90,8 @@ def test_timeline_finds_the_interval_through_several_levels_of_pages(spark, conf
 
 
 def test_each_reader_gets_a_ranking_to_its_own_depth(spark, tiny_chunks):
-    entries = spark.createDataFrame([(key, f"i{n}", n) for key in "ab" for n in range(100)], "key string, item string, votes int")
+    rows = [(key, f"i{votes}", votes) for key in "ab" for votes in range(100)]
+    entries = spark.createDataFrame(rows, "key string, item string, votes int")
     depths = [("a", 1), ("a", 8), ("a", 16), ("b", 33), ("b", 500), ("c", 5)]
     read = read_ranking(spark.createDataFrame(depths, "key string, depth int"), entries, ["key"], "votes", "item")
     expected = [(key, depth, votes) for key, depth in depths[:-1] for votes in range(100)[-depth:]]

@@ -49,7 +49,8 @@ def test_routers_on_one_topic_keep_their_progress_apart(spark, run, tmp_path, ca
 
 
 def test_a_router_told_to_fail_names_the_corrupt_frame_and_stays_before_it(spark, run, tmp_path):
-    shop = Shop.write(tmp_path, writer_schemas=REGISTRY, session_frames=[frame(1, 0, None, b""), frame(2, 0, None, LOOKUP)])
+    shop = Shop.write(tmp_path, writer_schemas=REGISTRY)
+    shop.append(session_frames=[frame(1, 0, None, b""), frame(2, 0, None, LOOKUP)])
     inputs = {"sessions": shop.topic("session_frames"), "schemas": shop.topic("writer_schemas").path}
     with pytest.raises(StreamingQueryException, match="short_frame in topic sessions, partition 0, offset 1"):
         routing.route_frames(spark, run, **inputs, output=shop.topic("out"), fail_on_corrupt=True)
@@ -57,12 +58,14 @@ def test_a_router_told_to_fail_names_the_corrupt_frame_and_stays_before_it(spark
     assert rows_of(shop.topic("out").read(spark, FRAMES), "log_offset") == [(2,)]
 
 
-def test_typed_router_resumes_without_loss_or_repeats(spark, run, tmp_path):
+def test_typed_routers_share_an_output_and_resume_without_loss_or_repeats(spark, run, tmp_path):
     shop = Shop(tmp_path)
     for events in ([event(1, 0), event(2, 0, event_type="search")], [], [event(3, 0, record_key="k")]):
         shop.append(session_events=events)
         routing.route_events(spark, run, sessions=shop.topic("session_events"), output=shop.topic("out"))
-    assert rows_of(shop.topic("out").read(spark, SESSION_EVENTS), "log_offset", "record_key") == [(1, "c"), (3, "k")]
+    routing.route_events(spark, run, sessions=shop.topic("session_events"), output=shop.topic("out"), drop_keys=True)
+    written = rows_of(shop.topic("out").read(spark, SESSION_EVENTS), "log_offset", "record_key")
+    assert written == [(1, None), (1, "c"), (3, None), (3, "k")]
 
 
 def test_strict_router_forwards_each_partition_up_to_its_first_corrupt_frame(spark, shop, tmp_path):
@@ -76,7 +79,8 @@ def test_strict_router_forwards_each_partition_up_to_its_first_corrupt_frame(spa
         halt = next((place for place in log if place in reasons), None)
         consumed = log[: log.index(halt)] if halt else log
         sent = [(*place, None, lookups[place]) for place in consumed if place in lookups]
-        report.append((partition, halt and halt[1], reasons.get(halt), len(consumed), len(sent), len(log) - len(consumed)))
+        counts = len(consumed), len(sent), len(log) - len(consumed)
+        report.append((partition, halt and halt[1], reasons.get(halt), *counts))
         forwarded += sent
 
     output = Shop(tmp_path).topic("out")
@@ -87,7 +91,8 @@ def test_strict_router_forwards_each_partition_up_to_its_first_corrupt_frame(spa
 
 
 def test_strict_router_can_fail_at_the_halt_after_forwarding_what_lies_before(spark, tmp_path):
-    shop = Shop.write(tmp_path, writer_schemas=REGISTRY, session_frames=[frame(1, 0, b"k", LOOKUP), frame(2, 0, b"k", None)])
+    shop = Shop.write(tmp_path, writer_schemas=REGISTRY)
+    shop.append(session_frames=[frame(1, 0, b"k", LOOKUP), frame(2, 0, b"k", None)])
     folders = {"output": shop.topic("out").path, "progress": str(tmp_path / "progress")}
     assert rows_of(queries.route_lookups_strict(spark, shop.path, fail=True, **folders)) == [(0, None, None, 2, 1, 0)]
     shop.append(session_frames=[frame(3, 0, b"k", LOOKUP), frame(5, 0, b"k", LOOKUP[:-1]), frame(6, 0, b"k", LOOKUP)])
@@ -97,15 +102,16 @@ def test_strict_router_can_fail_at_the_halt_after_forwarding_what_lies_before(sp
 
 
 def test_a_takeover_stores_its_positions_only_after_the_write(spark, tmp_path):
-    commit = {"commit_id": 1, "consumer_group": "keyed-router", "log_partition": 0, "next_offset": 2, "commit_ts": at(0)}
+    commit = dict(commit_id=1, consumer_group="keyed-router", log_partition=0, next_offset=2, commit_ts=at(0))
     shop = Shop.write(tmp_path, session_events=[event(1, 0), event(3, 0)], offset_commits=[commit])
     tables = Tables(spark, shop.path)
     folders = {"output": shop.topic("out").path, "progress": str(tmp_path / "progress")}
+    commits, failing = tables.read("offset_commits"), FailingTopic(folders["output"])
     with pytest.raises(OSError, match="disk full"):
-        failing = FailingTopic(folders["output"])
-        positions.resume_routing(tables.events, tables.read("offset_commits"), "keyed-router", failing, folders["progress"])
+        positions.resume_routing(tables.events, commits, "keyed-router", failing, folders["progress"])
 
     for _ in range(2):
         assert rows_of(queries.resume_from_commits(spark, shop.path, **folders), "log_offset", "resumed_at") == [(3, 2)]
     shop.append(session_events=[event(7, 0)])
-    assert rows_of(queries.resume_from_commits(spark, shop.path, **folders), "log_offset", "resumed_at") == [(3, 2), (7, 4)]
+    forwarded = queries.resume_from_commits(spark, shop.path, **folders)
+    assert rows_of(forwarded, "log_offset", "resumed_at") == [(3, 2), (7, 4)]

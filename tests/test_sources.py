@@ -48,7 +48,8 @@ def test_a_scope_removes_its_scratch_tables_but_no_given_folder(spark, tmp_path)
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert scratch.shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///c/"})) == "hdfs:///c"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///c/"})
+    assert scratch.shared_root(configured) == "hdfs:///c"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -56,7 +57,8 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_kafka_topics_start_at_the_earliest_record_and_wait_for_all_replicas(spark):
     topic = open_topic("kafka://one:9092,two:9092/sessions?kafka.security.protocol=SSL")
     shared = {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.security.protocol": "SSL"}
-    assert topic.reader_options(500) == {**shared, "subscribe": "sessions", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
+    assert topic.reader_options() == {**shared, "subscribe": "sessions", "startingOffsets": "earliest"}
+    assert topic.reader_options(500) == {**topic.reader_options(), "maxOffsetsPerTrigger": "500"}
     assert topic.writer_options() == {**shared, "topic": "sessions", "kafka.acks": "all"}
     assert open_topic("s3a://bucket/sessions") == FolderTopic("s3a://bucket/sessions")
     with pytest.raises(ValueError, match="binary frames"):

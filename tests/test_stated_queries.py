@@ -9,7 +9,7 @@ STATED = [name for name in QUERIES if name in statements.names()]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_logs_with_hot_groups_in_a_zone_with_daylight_saving(spark, configure, tiny_chunks, awkward_shop, name):
+def test_on_awkward_logs_with_hot_groups_and_daylight_saving(spark, configure, tiny_chunks, awkward_shop, name):
     configure({"spark.sql.session.timeZone": "America/St_Johns"})
     assert awkward_shop.stated(name)
     awkward_shop.assert_stated(name, QUERIES[name](spark, awkward_shop.path))

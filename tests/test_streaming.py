@@ -59,9 +59,10 @@ class TestAnyOrderWithRepeatedBatches:
         assert rows_of(copies.read_archive(spark, archive)) == sorted(records)
 
     def test_tag_windows(self, spark, run, awkward_shop, live, tmp_path):
-        table, changes = str(tmp_path / "table"), awkward_shop.topic("product_changes")
+        table = str(tmp_path / "table")
+        topics = {"sessions": live.topic("session_events"), "products": awkward_shop.topic("product_changes")}
         for each in shuffled_with_redelivery(awkward_shop, live, "session_events", run):
-            activity.count_tag_windows(spark, each, sessions=live.topic("session_events"), products=changes, table=table)
+            activity.count_tag_windows(spark, each, **topics, table=table)
         awkward_shop.assert_stated("stream_tag_windows", activity.tag_window_table(spark, table).read())
 
     def test_visits(self, spark, run, awkward_shop, live, tmp_path):
