@@ -13,7 +13,7 @@ from tagtrail.functions.times import log_date, shifted
 from tagtrail.operators import changelog, ordered
 from tagtrail.operators.events import of_type, rekey_by_product, with_lookup_flags, with_product_id
 from tagtrail.operators.timeline import Timeline
-from tagtrail.sources.schemas import ENVELOPE, ENVELOPE_SCHEMA, POSITION
+from tagtrail.sources.schemas import ENVELOPE, ENVELOPE_SCHEMA
 from tagtrail.sources.scratch import materialize
 
 TAGGED_LOOKUPS = (
@@ -189,18 +189,26 @@ def racing_lookups(events: DataFrame, changes: DataFrame, distance: timedelta) -
 def corrections(stored: DataFrame, target: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn one table of tagged records into another.
 
-    Rows have the target's columns, null for a delete except position and product id, and also ``correction``
-    and ``old_tags``.
+    Rows have the target's columns, null for a delete except position, time and product id, and also
+    ``correction`` and ``old_tags``.
     """
-    old = stored.select(*POSITION, "product_id", F.col("tags").alias("old_tags"))
+    old = stored.select(*ENVELOPE, "product_id", F.col("tags").alias("old_tags"))
     kind = F.when(F.col("old_tags").isNull(), "insert").when(F.col("tags").isNull(), "delete").otherwise("update")
     return (
-        target.join(old, [*POSITION, "product_id"], "full")
+        target.join(old, [*ENVELOPE, "product_id"], "full")
         .where(~F.col("old_tags").eqNullSafe(F.col("tags")))
         .withColumn("correction", kind)
     )
 
 
+def daily_deviations(written: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Per day with any: the lookups that a live run missed, added or tagged otherwise than ``enriched_lookups``."""
+    live = written.select(*ENVELOPE, "product_id", "tags").distinct()
+    kinds = {"insert": "missing", "delete": "surplus", "update": "other_tags"}
+    counts = [F.count_if(F.col("correction") == kind).alias(name) for kind, name in kinds.items()]
+    return corrections(live, replayed).groupBy(log_date()).agg(*counts)
+
+
 def _liveness_timeline(changes: DataFrame, reaches_back: Column | None = None) -> Timeline:
     """A product timeline with empty tags, for jobs that only ask whether a product existed."""
     untagged = changelog.keyed_changes(changes).withColumn("tags", F.lit(None).cast("array<string>"))

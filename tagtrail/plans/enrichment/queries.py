@@ -183,6 +183,17 @@ def stream_retry_unmatched(
     return rescued.union(expired).select(*POSITION, "session_id", "product_id", "outcome", "rescued_ts", "tags")
 
 
+def audit_live_enrichment(spark: SparkSession, data: DataLocation, *, written: str | None = None) -> DataFrame:
+    """Count per day where a live run's output departs from the exact replay, to see which days need restating.
+
+    ``written`` is the folder of a live run's typed output. Without it, the logs are first streamed in the order
+    in which their partitions deliver them.
+    """
+    tables = Tables(spark, data)
+    live = FolderTopic(written).read(spark, TAGGED_LOOKUPS) if written else enrich_late_events_stream(spark, data)
+    return enrichment.daily_deviations(live, enrichment.enriched_lookups(tables.events, tables.changes))
+
+
 def racing_lookups(spark: SparkSession, data: DataLocation, *, distance: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Find the lookups so close to a change of their product that a live run's result depends on timing."""
     tables = Tables(spark, data)

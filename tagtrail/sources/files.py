@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +14,13 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path, child._location = f"{self.path}/{name}", self._location.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._location)
