@@ -25,9 +25,9 @@ def partition_bounds(log: DataFrame) -> DataFrame:
     )
 
 
-def time_range(log: DataFrame) -> tuple[Column, Column]:
-    """The earliest and the latest log time as literals, which file statistics can be checked against."""
-    earliest, latest = log.agg(F.min(F.unix_micros("record_ts")), F.max(F.unix_micros("record_ts"))).first()
+def time_range(log: DataFrame, column: str = "record_ts") -> tuple[Column, Column]:
+    """The earliest and the latest time as literals, which file statistics can be checked against."""
+    earliest, latest = log.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
     return F.timestamp_micros(F.lit(earliest).cast("bigint")), F.timestamp_micros(F.lit(latest).cast("bigint"))
 
 

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from tagtrail.functions.literals import typed_literal
 from tagtrail.sources.scratch import estimated_bytes
 
+# A chunk has at least this many rows, and on large inputs about an eighth of a shuffle partition's.
 MIN_CHUNK_ROWS_SETTING = "spark.tagtrail.minChunkRows"
 DEFAULT_MIN_CHUNK_ROWS = 50_000
-STORED_BYTES_PER_ROW = 16
 CHUNKS_PER_PARTITION = 8
 MAX_CUTS = 16_384
+
+# Input that is smaller than one chunk, at this many bytes per row, is not probed for hot groups.
+STORED_BYTES_PER_ROW = 16
 PROBES_PER_CHUNK = 16
 PROBE_TASKS = 4
 

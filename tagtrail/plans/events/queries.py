@@ -62,7 +62,7 @@ def rekey_by_product(spark: SparkSession, data: DataLocation, *, event_type: str
 
 
 def validate_session_events(spark: SparkSession, data: DataLocation, *, output: str | None = None) -> DataFrame:
-    """Judge every event, parse its client time, and store it under ``status=clean`` or ``status=quarantine``."""
+    """Check every event, parse its client time, and store it under ``status=clean`` or ``status=quarantine``."""
     judged = quality.validate_events(Tables(spark, data).events)
     status = F.when(F.col("verdict") == quality.VALID, "clean").otherwise("quarantine")
     stored = materialize(judged.withColumn("status", status), "validated-events", output, partition_by="status")

@@ -32,6 +32,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in all files below."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         self._system.mkdirs(self._location)
 

@@ -14,34 +14,32 @@ from pyspark.sql.types import StructType
 from tagtrail.operators.ordered import last_per_group
 from tagtrail.sources.files import Folder
 
-SNAPSHOT = "snapshot"
-CHANGES = "changes"
-MAX_CHANGE_SETS = 8
+MAX_PARTS = 12
 
 
-class Version(NamedTuple):
-    """One subfolder of a stored table."""
+class Part(NamedTuple):
+    """A subfolder of a stored table. It holds the net effect of the writes numbered ``since`` to ``number``."""
 
     number: int
-    kind: str
+    since: int
     commit: str
 
     @classmethod
-    def parse(cls, name: str) -> Version:
-        number, kind, commit = name.split("-", 2)
-        return cls(int(number), kind, commit)
+    def parse(cls, name: str) -> Part:
+        number, since, commit = name.split("-", 2)
+        return cls(int(number), int(since), commit)
 
     @property
     def name(self) -> str:
-        return f"{self.number:012d}-{self.kind}-{self.commit}"
+        return f"{self.number:012d}-{self.since}-{self.commit}"
 
 
 class StoredTable:
-    """A keyed table, kept as a snapshot and the change sets written since.
+    """A keyed table, kept as a base and the changes written since. There must be one writer at a time.
 
-    A write adds one subfolder, named after its commit, and costs as much as it changes. Writing a commit again
-    does nothing, and ``before=commit`` shows the table as that commit found it, so a retried batch computes
-    the same result. Change sets are regularly folded into a new snapshot. There must be one writer at a time.
+    A write adds one subfolder, named after its commit, and costs about as much as it changes. Writing a commit
+    again does nothing, and ``before=commit`` shows the table as that commit found it, so a retried batch
+    computes the same result.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
@@ -49,82 +47,87 @@ class StoredTable:
         self.folder = Folder(spark, path)
         self.schema = schema
         self.keys = list(keys)
-        self._written: list[Version] = []
+        self._written: set[Part] = set()
 
     def is_new(self, before: str | None = None) -> bool:
         """Whether nothing has been written yet."""
-        return not self._current_versions(before)
+        return not self._live_parts(before)
 
     def read(self, before: str | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows, or those that match a row of ``only`` in its columns, which must never change for a key."""
-        versions = self._current_versions(before)
-        if not versions:
+        parts = self._live_parts(before)
+        if not parts:
             return no_rows(self.spark, StructType.fromDDL(self.schema))
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only.distinct(), only.columns, "semi").select(*rows.columns)
-
-        snapshot = wanted(self._read_version(versions[0], self.schema))
-        change_sets = [
-            self._read_version(version, f"{self.schema}, _deleted boolean").withColumn("_number", F.lit(version.number))
-            for version in versions[1:]
-        ]
-        if not change_sets:
-            return snapshot
-        changes = wanted(reduce(DataFrame.union, change_sets))
-        latest = last_per_group(changes, self.keys, ["_number"]).where(~F.col("_deleted"))
-        untouched = snapshot.join(changes, self.keys, "anti")
-        return untouched.select(*snapshot.columns).union(latest.select(*snapshot.columns))
+        return self._net_effect(parts, only).where(~F.col("_deleted")).drop("_deleted")
 
     def merge(self, upserts: DataFrame, commit: str, deletes: DataFrame | None = None) -> None:
         """Insert or update ``upserts`` and remove the keys in ``deletes``. No key may occur twice in them."""
-        current = self._current_versions(commit)
-        if not current:
-            self._write(SNAPSHOT, upserts, commit)
-            return
         changes = upserts.withColumn("_deleted", F.lit(False))
         if deletes is not None:
             removed = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        if len(current) <= MAX_CHANGE_SETS:
-            self._write(CHANGES, changes, commit)
-        else:
-            untouched = self.read(before=commit).join(changes, self.keys, "anti")
-            self._write(SNAPSHOT, untouched.unionByName(upserts), commit)
+        absorbed = self._parts_to_absorb(self._live_parts(before=commit))
+        if not absorbed:
+            self._write(changes, commit)
+            return
+        since = absorbed[0].since
+        rows = self._net_effect(absorbed).join(changes, self.keys, "anti").unionByName(changes)
+        self._write(rows if since else rows.where(~F.col("_deleted")), commit, since)
 
     def replace(self, rows: DataFrame, commit: str) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(SNAPSHOT, rows, commit)
+        self._write(rows.withColumn("_deleted", F.lit(False)), commit, since=0)
 
-    def _versions(self) -> list[Version]:
-        return [Version.parse(name) for name in self.folder.names()]
+    def _all_parts(self) -> list[Part]:
+        return [Part.parse(name) for name in self.folder.names()]
 
-    def _current_versions(self, before: str | None) -> list[Version]:
-        """The last snapshot and the change sets after it."""
-        current: list[Version] = []
-        for version in self._versions():
-            if version.commit == before:
+    def _live_parts(self, before: str | None) -> list[Part]:
+        """The parts that no later one has absorbed, oldest first."""
+        live: list[Part] = []
+        for part in self._all_parts():
+            if part.commit == before:
                 break
-            current = [version] if version.kind == SNAPSHOT else [*current, version]
-        return current
+            live = [*[earlier for earlier in live if earlier.number < part.since], part]
+        return live
+
+    def _parts_to_absorb(self, live: list[Part]) -> list[Part]:
+        """The newest parts, once there are too many. One is left alone until those after it reach half its size."""
+        if len(live) < MAX_PARTS:
+            return []
+        sizes = [(self.folder / part.name).size() for part in live]
+        caught_up = [index for index, size in enumerate(sizes) if sum(sizes[index + 1 :]) >= size / 2]
+        return live[min(caught_up, default=-1) :]
+
+    def _net_effect(self, parts: list[Part], only: DataFrame | None = None) -> DataFrame:
+        """The last row written for each key. The oldest part, usually by far the largest, is only filtered."""
+
+        def load(some: list[Part]) -> DataFrame:
+            reader = self.spark.read.schema(f"{self.schema}, _deleted boolean")
+            each = [reader.parquet((self.folder / p.name).path).withColumn("_number", F.lit(p.number)) for p in some]
+            rows = reduce(DataFrame.union, each)
+            return rows if only is None else rows.join(only.distinct(), only.columns, "semi").select(*rows.columns)
 
-    def _read_version(self, version: Version, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder.path}/{version.name}")
+        rows = load(parts[:1])
+        if len(parts) > 1:
+            changes = load(parts[1:])
+            rows = last_per_group(changes, self.keys, ["_number"]).unionByName(rows.join(changes, self.keys, "anti"))
+        return rows.drop("_number")
 
-    def _write(self, kind: str, rows: DataFrame, commit: str) -> None:
-        versions = self._versions()
-        if any(version.commit == commit for version in versions):
+    def _write(self, rows: DataFrame, commit: str, since: int | None = None) -> None:
+        parts = self._all_parts()
+        if any(part.commit == commit for part in parts):
             return
-        version = Version(versions[-1].number + 1 if versions else 0, kind, commit)
-        self.folder.publish(version.name, rows)
-        self._written.append(version)
-        self._remove_superseded(commit)
-
-    def _remove_superseded(self, commit: str) -> None:
-        """Remove the versions that this object wrote and that not even a retry of ``commit`` would read."""
-        needed = self._current_versions(before=commit)
-        while needed and self._written[0].number < needed[0].number:
-            (self.folder / self._written.pop(0).name).remove()
+        number = parts[-1].number + 1 if parts else 0
+        part = Part(number, number if since is None else since, commit)
+        self.folder.publish(part.name, rows)
+        self._remove_own_parts(keep=self._live_parts(before=commit))
+        self._written.add(part)
+
+    def _remove_own_parts(self, keep: list[Part]) -> None:
+        """Parts that other runs wrote stay, even when they are no longer read."""
+        for part in self._written.difference(keep):
+            (self.folder / part.name).remove()
+            self._written.remove(part)
 
 
 def new_commit() -> str:

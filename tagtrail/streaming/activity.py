@@ -1,7 +1,8 @@
 """Stored tables of customer activity, kept current from the session stream.
 
 Sessions reach the log up to days late, and a watermark would drop them. These jobs revise the stored rows that
-a late record affects instead, so the order of arrival never changes what the tables end up holding.
+a late record affects instead, so the order of arrival never changes what the tables end up holding. A batch
+reads the stored rows only from its own earliest time on, which lets Parquet skip the older ones.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from tagtrail.operators.timeline import Timeline
 from tagtrail.sources.schemas import ENVELOPE, ENVELOPE_SCHEMA, EVENT_ORDER, POSITION, PRODUCT_CHANGES, SESSION_EVENTS
 from tagtrail.sources.scratch import materialize, scope
 from tagtrail.sources.stored import StoredTable
-from tagtrail.sources.topics import FolderTopic, Topic
+from tagtrail.sources.topics import Topic
 from tagtrail.streaming.copies import SeenPositions
 from tagtrail.streaming.runner import Batch, Consumer, StreamRun
 
@@ -57,9 +58,10 @@ def count_tag_windows(
         counts = tagged.groupBy(window, "tag").agg(F.count("*").alias("lookups")).select(*bounds, "tag", "lookups")
         if not stored.is_new(before=batch.commit):
             added = materialize(counts, "tag-counts")
+            earliest, _ = offsets.time_range(added, "window_start")
             known = stored.read(before=batch.commit, only=added.select(*stored.keys))
-            by_window = added.unionByName(known).groupBy("window_start", "window_end", "tag")
-            counts = by_window.agg(F.sum("lookups").alias("lookups"))
+            both = added.unionByName(known.where(F.col("window_start") >= earliest))
+            counts = both.groupBy("window_start", "window_end", "tag").agg(F.sum("lookups").alias("lookups"))
         stored.merge(counts, batch.commit)
 
     with scope():
@@ -86,7 +88,10 @@ def track_visits(
         if stored.is_new(before=batch.commit):
             stored.merge(_join_pieces(pieces, gap), batch.commit)
             return
-        known = materialize(stored.read(before=batch.commit, only=pieces.select("customer_id")), "known-visits")
+        pieces = materialize(pieces, "visit-pieces")
+        earliest, _ = offsets.time_range(pieces, "visit_start")
+        known = stored.read(before=batch.commit, only=pieces.select("customer_id"))
+        known = materialize(known.where(F.col("visit_end") >= shifted(earliest, -gap)), "known-visits")
         visits = materialize(_join_pieces(pieces.unionByName(known), gap), "visits")
         changed = visits.join(known, [*stored.keys, "event_count"], "anti").select(*visits.columns)
         stored.merge(changed, batch.commit, deletes=known.join(visits, stored.keys, "anti"))
@@ -110,14 +115,14 @@ def match_carts(
     """
     consumer = Consumer(spark, "lookup-to-cart", run)
     waiting = consumer.state("waiting", SESSION_LOOKUPS)
-    cart_log = FolderTopic(consumer.state_path("carts"))
+    all_carts = consumer.state("carts", SESSION_LOOKUPS, POSITION)
     settled = cart_outcome_table(spark, table)
 
     def settle(batch: Batch) -> None:
         resumed = waiting.read(before=batch.commit).withColumn("is_cart", F.lit(False))
         records = materialize(batch.rows.unionByName(resumed).distinct(), "records")
         lookups, carts = (records.where(F.col("is_cart") == flag).drop("is_cart") for flag in (False, True))
-        cart_log.append(carts, batch.commit)
+        all_carts.merge(carts, batch.commit)
 
         earliest, latest = offsets.time_range(records)
         is_in_reach = F.col("record_ts") >= shifted(earliest, -wait)
@@ -125,7 +130,7 @@ def match_carts(
         reopened = settled.read(before=batch.commit, only=carts.select(*INTEREST)).where(is_in_reach)
         due = lookups.where(is_due)
         due = due.unionByName(reopened.join(due, list(POSITION), "anti").select(*due.columns))
-        settled.merge(_next_carts(due, cart_log.read(spark, SESSION_LOOKUPS).where(is_in_reach), wait), batch.commit)
+        settled.merge(_next_carts(due, all_carts.read().where(is_in_reach), wait), batch.commit)
         waiting.replace(lookups.where(~is_due), batch.commit)
 
     events = consumer.read(sessions, SESSION_EVENTS).withColumn("is_cart", has_type(CART))

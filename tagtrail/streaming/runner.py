@@ -69,12 +69,9 @@ class Consumer:
     def read(self, topic: Topic, schema: str) -> DataFrame:
         return topic.read_stream(self.spark, schema, self.run.batch_limit)
 
-    def state_path(self, name: str) -> str:
-        return f"{self._folder.path}/state/{name}"
-
     def state(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
         """A table that lasts as long as the consumer's progress does."""
-        return StoredTable(self.spark, self.state_path(name), schema, keys)
+        return StoredTable(self.spark, f"{self._folder.path}/state/{name}", schema, keys)
 
     def process(self, records: DataFrame, handle: Callable[[Batch], None], closes: bool = False) -> None:
         """Call ``handle`` for each micro-batch. Progress is recorded after it returns; an error ends the run.

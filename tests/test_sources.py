@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from tagtrail.sources import scratch, stored
@@ -14,27 +15,28 @@ from tests.support.logs import at, rows_of
 PAIRS = "key string, value int"
 
 
-def test_stored_table_merges_folds_its_change_sets_and_leaves_other_runs_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 2)
-    StoredTable(spark, str(tmp_path), PAIRS, ["key"]).merge(spark.createDataFrame([("old", 0)], PAIRS), "earlier-run")
-    table, expected = StoredTable(spark, str(tmp_path), PAIRS, ["key"]), {"old": 0}
-    for step in range(1, 6):
-        before = sorted(expected.items())
-        upserts, deleted = [("always", step), (f"k{step}", step)], f"k{step - 2}"
-        table.merge(spark.createDataFrame(upserts, PAIRS), f"c-{step}", spark.createDataFrame([(deleted, 0)], PAIRS))
+@pytest.mark.parametrize(("base_rows", "is_base_rewritten"), [(5, True), (20_000, False)])
+def test_stored_table_merges_absorbs_small_parts_and_leaves_other_runs_files(
+    spark, tmp_path, monkeypatch, base_rows, is_base_rewritten
+):
+    def table_of(pairs):
+        return spark.createDataFrame(pa.table({"key": list(pairs), "value": list(pairs.values())}), PAIRS)
+
+    monkeypatch.setattr(stored, "MAX_PARTS", 3)
+    expected = {f"old{number}": 0 for number in range(base_rows)}
+    StoredTable(spark, str(tmp_path), PAIRS, ["key"]).merge(table_of(expected).coalesce(1), "earlier-run")
+    table = StoredTable(spark, str(tmp_path), PAIRS, ["key"])
+    for step in range(1, 5):
+        before, upserts = sorted(expected.items()), {"always": step, f"new{step}": step}
+        table.merge(table_of(upserts), f"c-{step}", deletes=table_of({f"old{step}": expected.pop(f"old{step}")}))
         expected.update(upserts)
-        expected.pop(deleted, None)
         assert rows_of(table.read()) == sorted(expected.items())
         assert rows_of(table.read(before=f"c-{step}")) == before
 
-    table.merge(spark.createDataFrame([("always", -1)], PAIRS), "c-5")
-    assert rows_of(table.read(only=spark.createDataFrame([("always",), ("k3",)] * 2, "key string"))) == [("always", 5)]
-    assert [path.name.split("-", 1)[1] for path in sorted(tmp_path.iterdir())] == [
-        "snapshot-earlier-run",
-        "snapshot-c-3",
-        "changes-c-4",
-        "changes-c-5",
-    ]
+    table.merge(table_of({"always": -1}), "c-4")
+    assert rows_of(table.read(only=table_of({"always": 0, "old1": 0}).select("key"))) == [("always", 4)]
+    parts = [stored.Part.parse(path.name) for path in sorted(tmp_path.iterdir())]
+    assert parts == [(0, 0, "earlier-run"), (3, 0 if is_base_rewritten else 1, "c-3"), (4, 4, "c-4")]
 
 
 def test_a_scope_removes_its_scratch_tables_but_no_given_folder(spark, tmp_path):
