@@ -15,6 +15,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from enum import EnumType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import SparkSession
@@ -147,6 +148,8 @@ def _parsing(annotation: Any) -> dict[str, Any]:
     """How argparse reads a value of the annotated type."""
     if annotation is bool:
         return {"action": "store_true"}
+    if isinstance(annotation, EnumType):
+        return {"type": annotation, "choices": list(annotation)}
     if get_origin(annotation) is Sequence:
         return {**_parsing(get_args(annotation)[0]), "nargs": "+"}
     if type(None) in get_args(annotation):

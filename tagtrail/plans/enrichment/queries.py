@@ -47,7 +47,10 @@ def stream_table_join(
 
 
 def enrich_topics_stream(spark: SparkSession, data: DataLocation, *, output: str | None = None) -> DataFrame:
-    """Stream both binary topics through the enrichment, and return the binary output topic."""
+    """Stream both binary topics through the enrichment, and return the binary output topic.
+
+    The command ``stream enrich_frames`` runs the same job under an application id, resuming where it stopped.
+    """
     tables = Tables(spark, data)
     topic = streams.new_topic(spark, output, "tagged-frames")
     enrich_frames(

@@ -14,7 +14,7 @@ WITH split AS (
               END AS client_ts
     FROM zoned
 )
-SELECT log_partition, log_offset, client_ts,
+SELECT log_partition, log_offset, timezone('UTC', client_ts) AS client_ts,
        CASE WHEN customer_id IS NULL OR event_type IS NULL OR event_time IS NULL OR metadata IS NULL
                 THEN 'null_field'
             WHEN kind = '' THEN 'blank_type'

@@ -14,7 +14,10 @@ from tagtrail.streaming import positions, routing
 
 
 def route_lookups_keyed(spark: SparkSession, data: DataLocation, *, output: str | None = None) -> DataFrame:
-    """Stream the binary session topic, copy its lookups with their keys to a second one, and return that."""
+    """Stream the binary session topic, copy its lookups with their keys to a second one, and return that.
+
+    The command ``stream route_frames`` runs the same job under an application id, resuming where it stopped.
+    """
     tables = Tables(spark, data)
     topic = new_topic(spark, output, "keyed-lookups")
     sessions, schemas = tables.topic("session_frames"), tables.location("writer_schemas")
@@ -23,7 +26,10 @@ def route_lookups_keyed(spark: SparkSession, data: DataLocation, *, output: str
 
 
 def route_lookups_unkeyed(spark: SparkSession, data: DataLocation, *, output: str | None = None) -> DataFrame:
-    """Stream the typed session log, copy its lookups without their keys to a second topic, and return that."""
+    """Stream the typed session log, copy its lookups without their keys to a second topic, and return that.
+
+    The command ``stream route_events --drop-keys`` runs the same job for a consumer group, resuming where it stopped.
+    """
     sessions = Tables(spark, data).topic("session_events")
     topic = new_topic(spark, output, "unkeyed-lookups")
     routing.route_events(spark, first_run(spark), sessions=sessions, output=topic, drop_keys=True)

@@ -16,7 +16,7 @@ from tagtrail.operators import changelog
 from tagtrail.sources import scratch
 from tagtrail.sources.files import Folder
 from tagtrail.sources.replay import Replay, equal_steps, step_of
-from tagtrail.sources.schemas import POSITION
+from tagtrail.sources.schemas import ENVELOPE, POSITION
 from tagtrail.sources.tables import Tables
 from tagtrail.sources.topics import FolderTopic, Topic
 from tagtrail.streaming.runner import StreamRun
@@ -69,8 +69,10 @@ def events_cut_at(events: DataFrame, cuts: list[int]) -> Replay:
 
 
 def changes_cut_at(changes: DataFrame, cuts: list[int]) -> Replay:
-    """The product records that have a key, cut by effective time, which keeps each product's in log order."""
-    return Replay(changelog.history(changes), step_of(F.unix_micros("valid_from"), cuts), changes.columns)
+    """Product changes, cut by effective time, which keeps each product's changes in log order."""
+    effective = changelog.history(changes.select(*ENVELOPE, "record_key")).select(*POSITION, "valid_from")
+    delivery = step_of(F.unix_micros(F.coalesce("valid_from", "record_ts")), cuts)
+    return Replay(changes.join(effective, list(POSITION), "left"), delivery, changes.columns)
 
 
 def delivered(spark: SparkSession, deliveries: int, *logs: Replay) -> Iterator[tuple]:

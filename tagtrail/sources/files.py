@@ -50,5 +50,9 @@ class Folder:
     def publish(self, name: str, rows: DataFrame) -> None:
         """Write the rows as a new subfolder. It is filled under a hidden name, so readers see all or nothing."""
         staging = self / f"_writing-{uuid.uuid4().hex}"
-        rows.write.parquet(staging.path)
-        staging.move_to(self / name)
+        try:
+            rows.write.parquet(staging.path)
+            staging.move_to(self / name)
+        except Exception:
+            staging.remove()
+            raise

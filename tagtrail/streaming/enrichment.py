@@ -7,7 +7,7 @@ lookup without a live product is dropped. The jobs differ in which version of it
 from __future__ import annotations
 
 from dataclasses import replace
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from tagtrail.streaming.products import ProductState
 from tagtrail.streaming.runner import Batch, Consumer, StreamRun
 
 
-class Clock(Enum):
+class Clock(StrEnum):
     """The moment at which a lookup sees its product. It never sees a version that an earlier batch replaced."""
 
     # The lookup's own log time. While both topics arrive in time order, this equals the batch enrichment.
@@ -80,16 +80,16 @@ def enrich_events(
     By the arrival clock, records also have their ``arrival_ts``. By the processing clock they have
     ``version_offset``, the offset of the change that they saw.
     """
-    consumer = Consumer(spark, f"enrich-by-{clock.value}-time", run)
+    consumer = Consumer(spark, f"enrich-by-{clock}-time", run)
     state = ProductState(consumer)
     arrivals = ArrivalTimes(consumer)
 
     def enrich(batch: Batch) -> None:
         lookups, changes = separate(batch.rows)
         timeline = state.advance(changes, batch.commit, lookups)
-        if clock is Clock.RECORD:
+        if clock == Clock.RECORD:
             tagged = tagged_records(attach_tags(lookups, timeline))
-        elif clock is Clock.ARRIVAL:
+        elif clock == Clock.ARRIVAL:
             stamped = arrivals.stamp(lookups, batch.commit)
             tagged = tagged_records(attach_tags(stamped, timeline, at="arrival_ts"), "arrival_ts")
         else:
@@ -98,7 +98,7 @@ def enrich_events(
         output.append(tagged, batch.commit)
 
     records = read_typed_logs(consumer, sessions, products)
-    consumer.process(lookups_and_changes(records, keep_other_events=clock is Clock.ARRIVAL), enrich)
+    consumer.process(lookups_and_changes(records, keep_other_events=clock == Clock.ARRIVAL), enrich)
 
 
 def enrich_preloaded(spark: SparkSession, run: StreamRun, *, sessions: Topic, products: Topic, output: Topic) -> None:

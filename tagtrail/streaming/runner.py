@@ -26,7 +26,7 @@ class StreamRun:
     """How to run a streaming job.
 
     Attributes:
-        application_id: The consumer's name. Runs of one job under one id share progress; others never do.
+        application_id: The consumer group. Runs of one job under one id share progress; others never do.
         checkpoints: The folder for progress and state; by default the one in ``spark.checkpoint.dir``.
         follow: Keep polling for records until ``stop`` is set, rather than end after those already there.
         poll_interval: The time between polls when following.

@@ -34,11 +34,13 @@ def test_a_query_runs_on_tables_given_one_by_one(spark, tmp_path):
 
 
 def test_the_main_application_follows_its_topics_until_it_is_told_to_terminate(spark, tmp_path, monkeypatch):
+    client_time, tags = "2026-06-12T10:00:00Z", ["tag-a", "tag-b"]
+    lookup = framed(2, "c-1", "lookup_product", client_time, "session_id=s-1;product_id=123")
     shop = Shop.write(
         tmp_path,
         writer_schemas=REGISTRY,
-        product_frames=[frame(1, 0, b"41", framed(1, "41", ["oak", "slim"]))],
-        session_frames=[frame(1, 1, b"c", framed(2, "c", "lookup_product", "noon", "session_id=s;product_id=41"))],
+        product_frames=[frame(1, 0, b"123", framed(1, "123", tags))],
+        session_frames=[frame(1, 1, b"c-1", lookup)],
     )
     append = FolderTopic.append
 
@@ -51,4 +53,4 @@ def test_the_main_application_follows_its_topics_until_it_is_told_to_terminate(s
     options = [f"--{option}={shop.topic(name).path}" for option, name in places.items()]
     cli.main(["stream", "enrich_frames", *options, "--follow", "--application-id=shop", f"--checkpoints={tmp_path}/c"])
     written = rows_of(shop.topic("out").read(spark, FRAMES), "record_key", "record_value")
-    assert written == [(b"41", framed(3, "s", "noon", "41", ["oak", "slim"]))]
+    assert written == [(b"123", framed(3, "s-1", client_time, "123", tags))]
