@@ -30,9 +30,10 @@ def segment_customers(lookups: DataFrame, segments: int, tag_count: int) -> Data
     if customers.isEmpty():
         assigned = customers.withColumn("segment", F.lit(0))
     else:
-        learner = KMeans(k=segments, predictionCol="segment", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED)
+        # The default solver fails on long dense vectors of which fewer than k differ.
+        learner = KMeans(k=segments, solver="row", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED)
         featured = customers.withColumn("features", array_to_vector(F.col("shares")))
-        assigned = learner.fit(featured).transform(featured)
+        assigned = learner.fit(featured).transform(featured).withColumnRenamed("prediction", "segment")
     mean = F.array(*[F.avg(F.col("shares")[axis]) for axis in range(len(tags))])
     # One row per segment, so the broadcast is as small as the model.
     means = F.broadcast(assigned.groupBy("segment").agg(mean.alias("mean")))

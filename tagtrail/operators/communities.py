@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tagtrail.operators.graphs import both_directions, connected_components, follow_labels, relabel
@@ -74,11 +74,14 @@ def _assess(nodes: DataFrame, total: float) -> Row:
 
 def _move_half(graph: DataFrame, nodes: DataFrame, total: float, sweep: int) -> DataFrame:
     """Let a random half of the nodes choose a community. The next sweep takes the other half."""
-    is_moving = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), 2) == sweep % 2
-    volumes = materialize_if_large(nodes.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
+
+    def is_moving(node: str) -> Column:
+        return F.pmod(F.xxhash64(node, F.lit(sweep // 2)), 2) == sweep % 2
+
+    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"), F.every(is_moving("node")).alias("may_empty"))
     ties = (
         graph.withColumnRenamed("source", "node")
-        .where(is_moving & (F.col("node") != F.col("target")))
+        .where(is_moving("node") & (F.col("node") != F.col("target")))
         .join(nodes.select(F.col("node").alias("target"), "label"), "target")
         .select("node", "label", "weight")
         .union(nodes.select("node", "label", F.lit(0)))
@@ -89,5 +92,10 @@ def _move_half(graph: DataFrame, nodes: DataFrame, total: float, sweep: int) ->
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") / total * others
     best = F.max_by("label", F.struct(gain, stays, "label")).alias("label")
-    options = ties.join(volumes, "label").join(nodes.select("node", "degree", F.col("label").alias("current")), "node")
+    # A community whose members may all leave is entered from one side only, so that two cannot trade places.
+    options = (
+        ties.join(materialize_if_large(volumes, "volumes"), "label")
+        .join(nodes.select("node", "degree", F.col("label").alias("current")), "node")
+        .where(~F.col("may_empty") | (F.col("label") <= F.col("current")))
+    )
     return materialize(options.groupBy("node", "degree").agg(best), "nodes")

@@ -105,3 +105,9 @@ def test_cliques_joined_by_single_edges_are_the_communities(spark):
     edges = [(*pair, 3) for clique in cliques for pair in combinations(clique, 2)] + [("a4", "b1", 1), ("c2", "b3", 1)]
     result = find_communities(spark.createDataFrame(edges, "source string, target string, weight bigint"))
     assert rows_of(result) == [(node, clique[0], 5) for clique in cliques for node in clique]
+
+
+def test_pairs_that_move_at_the_same_time_meet_rather_than_swap(spark):
+    edges = [(f"a{number}", f"b{number}", 1) for number in range(100)]
+    result = find_communities(spark.createDataFrame(edges, "source string, target string, weight bigint"))
+    assert rows_of(result) == sorted((node, first, 2) for first, second, _ in edges for node in (first, second))

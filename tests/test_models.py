@@ -126,6 +126,14 @@ def test_customers_of_untagged_products_form_one_segment(spark, tmp_path):
     assert rows_of(segment_customers(spark, shop.path)) == [("c", 1, 0, 0.0), ("d", 1, 0, 0.0)]
 
 
+def test_fewer_kinds_of_customer_than_segments(spark, tmp_path):
+    events = [event(1, 0), event(2, 0, customer_id="d"), event(3, 0, "q", customer_id="e")]
+    changes = [upsert(1, 0, list("abcdefghijkl")), upsert(2, 0, list("abcdefghijk"), "q")]
+    rows = rows_of(segment_customers(spark, Shop.write(tmp_path, session_events=events, product_changes=changes).path))
+    _, _, segments, distances = zip(*rows)
+    assert segments[0] == segments[1] != segments[2] and distances == (0, 0, 0)
+
+
 def test_suggested_tags_beat_the_most_common_tags(spark, shop):
     catalog = dict(shop.stated("current_products", "SELECT product_id, list_distinct(tags) FROM result"))
     browsed = {product for move in shop.stated("product_transitions") for product in move[:2]}
