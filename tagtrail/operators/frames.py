@@ -70,7 +70,7 @@ def decode_topics(frames: DataFrame, writer_schemas: DataFrame, records: Sequenc
         .select(
             "topic",
             *ENVELOPE,
-            text_of(F.col("raw_key")).alias("record_key"),
+            _text_of(F.col("raw_key")).alias("record_key"),
             value.isNull().alias("is_tombstone"),
             *[_decoded_column(field) for field in fields.values()],
             "raw_key",
@@ -95,7 +95,7 @@ class SkippedFrames:
     def skip(self, decoded: DataFrame) -> DataFrame:
         is_corrupt = F.col("reason").isNotNull()
         counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS]
-        example = F.min(F.when(is_corrupt, describe_corrupt())).alias("example")
+        example = F.min(F.when(is_corrupt, _describe_corrupt())).alias("example")
         return decoded.observe(self._observation, example, *counts).where(~is_corrupt)
 
     def report(self) -> None:
@@ -118,11 +118,7 @@ class SkippedFrames:
 
 def fail_on_corrupt(decoded: DataFrame) -> DataFrame:
     """Make any action fail, with the frame's position, when it meets a corrupt frame."""
-    return decoded.where(F.assert_true(F.col("reason").isNull(), describe_corrupt()).isNull())
-
-
-def describe_corrupt() -> Column:
-    return F.format_string("%s in topic %s, partition %d, offset %d", "reason", "topic", *POSITION)
+    return decoded.where(F.assert_true(F.col("reason").isNull(), _describe_corrupt()).isNull())
 
 
 def corrupt_frames(decoded: DataFrame) -> DataFrame:
@@ -173,17 +169,21 @@ def encode(rows: DataFrame, record: RecordType) -> DataFrame:
 
 def readable(frames: DataFrame) -> DataFrame:
     """Frames for people to read: the key as text and the value as lower-case hexadecimal."""
-    key = text_of(F.col("record_key")).alias("record_key")
+    key = _text_of(F.col("record_key")).alias("record_key")
     return frames.select(*ENVELOPE, key, F.lower(F.hex("record_value")).alias("value_hex"))
 
 
-def text_of(raw: Column) -> Column:
+def _describe_corrupt() -> Column:
+    return F.format_string("%s in topic %s, partition %d, offset %d", "reason", "topic", *POSITION)
+
+
+def _text_of(raw: Column) -> Column:
     return F.make_valid_utf8(raw.cast("string"))
 
 
 def _decoded_column(field: Field) -> Column:
     raw = F.col("decoded")[field.column]
-    return (F.transform(raw, text_of) if field.is_list else text_of(raw)).alias(field.column)
+    return (F.transform(raw, _text_of) if field.is_list else _text_of(raw)).alias(field.column)
 
 
 def _kind_of(field: Field) -> str:

@@ -20,6 +20,7 @@ def last_commits(commits: DataFrame) -> DataFrame:
 
 
 def partition_bounds(log: DataFrame) -> DataFrame:
+    """The ``first_offset`` and ``last_offset`` of each partition."""
     return log.groupBy("log_partition").agg(
         F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("last_offset")
     )

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tagtrail.operators.ordered import last_per_group
 from tagtrail.sources.files import Folder
+from tagtrail.sources.scratch import materialize_if_large
 
 MAX_PARTS = 12
 
@@ -58,6 +59,8 @@ class StoredTable:
         parts = self._live_parts(before)
         if not parts:
             return no_rows(self.spark, StructType.fromDDL(self.schema))
+        if only is not None:
+            only = materialize_if_large(only.distinct(), "wanted-keys")
         return self._net_effect(parts, only).where(~F.col("_deleted")).drop("_deleted")
 
     def merge(self, upserts: DataFrame, commit: str, deletes: DataFrame | None = None) -> None:
@@ -102,10 +105,8 @@ class StoredTable:
         """The last row written for each key. The oldest part, usually by far the largest, is only filtered."""
 
         def load(some: list[Part]) -> DataFrame:
-            reader = self.spark.read.schema(f"{self.schema}, _deleted boolean")
-            each = [reader.parquet((self.folder / p.name).path).withColumn("_number", F.lit(p.number)) for p in some]
-            rows = reduce(DataFrame.union, each)
-            return rows if only is None else rows.join(only.distinct(), only.columns, "semi").select(*rows.columns)
+            rows = reduce(DataFrame.union, map(self._read_part, some))
+            return rows if only is None else rows.join(only, only.columns, "semi").select(*rows.columns)
 
         rows = load(parts[:1])
         if len(parts) > 1:
@@ -113,6 +114,10 @@ class StoredTable:
             rows = last_per_group(changes, self.keys, ["_number"]).unionByName(rows.join(changes, self.keys, "anti"))
         return rows.drop("_number")
 
+    def _read_part(self, part: Part) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.schema}, _deleted boolean").parquet((self.folder / part.name).path)
+        return rows.withColumn("_number", F.lit(part.number))
+
     def _write(self, rows: DataFrame, commit: str, since: int | None = None) -> None:
         parts = self._all_parts()
         if any(part.commit == commit for part in parts):

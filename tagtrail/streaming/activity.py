@@ -32,6 +32,7 @@ VISIT_COUNTS = ("event_count", "lookups", "purchases")
 
 
 def tag_window_table(spark: SparkSession, path: str) -> StoredTable:
+    """The table that ``count_tag_windows`` keeps."""
     schema = "window_start timestamp, window_end timestamp, tag string, lookups bigint"
     return StoredTable(spark, path, schema, ["window_start", "tag"])
 
@@ -70,6 +71,7 @@ def count_tag_windows(
 
 
 def visit_table(spark: SparkSession, path: str) -> StoredTable:
+    """The table that ``track_visits`` keeps. Visits that are still open are in it."""
     counts = ", ".join(f"{name} bigint" for name in VISIT_COUNTS)
     schema = f"customer_id string, visit_start timestamp, visit_end timestamp, {counts}"
     return StoredTable(spark, path, schema, ["customer_id", "visit_start"])
@@ -102,6 +104,7 @@ def track_visits(
 
 
 def cart_outcome_table(spark: SparkSession, path: str) -> StoredTable:
+    """The table of the lookups that ``match_carts`` has settled."""
     return StoredTable(spark, path, f"{SESSION_LOOKUPS}, cart_ts timestamp, is_abandoned boolean", POSITION)
 
 
@@ -165,7 +168,7 @@ def track_recent_products(spark: SparkSession, run: StreamRun, *, sessions: Topi
 
 
 def _visit_pieces(events: DataFrame, gap: timedelta) -> DataFrame:
-    """Sum up events per time slot of length ``gap``, which no visit can end in.
+    """Sum up events per time slot of length ``gap``, which is too short to hold two visits.
 
     This leaves a customer one row per slot of the calendar at most, however many events they sent.
     """
