@@ -3,17 +3,20 @@
 One zstandard dictionary is built from text labelled good and one from text labelled bad. A document that resembles
 the good text comes out smaller with the first. The difference in size, per byte of the document, is turned into a
 probability by logistic calibration on labelled texts that neither dictionary has seen.
+
+The difference is near zero for two kinds of text: short ones, and those that repeat themselves and so need no
+dictionary. To tell these apart, the calibration also allows for a text's shortness and its compression ratio.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.llm.batches import sliced_udf
@@ -33,13 +36,17 @@ class QualityModel:
     """The dictionaries of bad and good text, and the logistic weights of the ``evidence``."""
 
     dictionaries: tuple[bytes, bytes]
-    weights: tuple[float, ...] = (0.0, 0.0, 0.0)
+    weights: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0)
 
     def evidence(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Per text: the percentage of its bytes that the good dictionary saves, how short it is, and a constant."""
+        """Per text: the share that the good dictionary saves, the share that is left, its shortness, and a constant.
+
+        The shares are scaled to vary by about 1, so that the ridge penalty treats all weights alike.
+        """
         bad, good = (_compressed_sizes(texts, dictionary) for dictionary in self.dictionaries)
         padded = np.array([len(text) for text in texts], float) + EVIDENCE_BYTES
-        return np.column_stack([100 * (bad - good) / padded, EVIDENCE_BYTES / padded, np.ones(len(texts))])
+        shares = [100 * (bad - good) / padded, 10 * bad / padded, EVIDENCE_BYTES / padded]
+        return np.column_stack([*shares, np.ones(len(texts))])
 
     def scores(self, texts: pa.Array) -> pa.Array:
         return pa.array(_logistic((self.evidence(texts.to_pylist()) * self.weights).sum(axis=1)))
@@ -80,7 +87,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
     return docs.where(_scorer(model)(text_bytes()) >= threshold)
 
 
-def _scorer(model: QualityModel):
+def _scorer(model: QualityModel) -> Callable[..., Column]:
     return sliced_udf(model.scores, "double", limit=16 << 20)
 
 
