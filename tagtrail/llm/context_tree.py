@@ -25,23 +25,31 @@ BOUNDARY = b"\xff"
 
 
 class Level(NamedTuple):
-    """The nodes of one depth in order of key. ``below`` is the log of the product over a node's children."""
+    """The nodes of one depth in order of key. ``below`` is the log of the product over a node's children, if any."""
 
     keys: np.ndarray
     zeros: np.ndarray
     ones: np.ndarray
-    below: np.ndarray
+    below: np.ndarray | None = None
+
+    def weigh(self) -> tuple[np.ndarray, np.ndarray]:
+        """The log of each node's weighted probability, and the share of it that is the node's own estimate."""
+        own = _log_estimate(self.zeros, self.ones)
+        if self.below is None:
+            return own, np.ones(len(own))
+        both = np.logaddexp(own, self.below)
+        return both - math.log(2), np.exp(own - both)
 
     def above(self) -> Level:
         """The parents, as far as these nodes contribute to them."""
-        weighted = np.logaddexp(_log_estimate(self.zeros, self.ones), self.below) - math.log(2)
+        weighted, _ = self.weigh()
         return Level(*_sum_by_key(_parents(self.keys), self.zeros, self.ones, weighted))
 
     def mix(self, keys: np.ndarray, bits: np.ndarray, deeper: np.ndarray) -> np.ndarray:
         """The probability of each bit at its node: the node's estimate and ``deeper``, weighted by the posterior."""
         if not len(self.keys):
             return deeper
-        own_share = np.exp(-np.logaddexp(0, self.below - _log_estimate(self.zeros, self.ones)))
+        _, own_share = self.weigh()
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         estimate = (np.where(bits, self.ones[at], self.zeros[at]) + 0.5) / (self.zeros[at] + self.ones[at] + 1)
         return np.where(self.keys[at] == keys, own_share[at] * estimate + (1 - own_share[at]) * deeper, deeper)
@@ -61,8 +69,7 @@ def levels_of(grams: np.ndarray, counts: np.ndarray, depth: int, top: int) -> li
     """The levels from ``depth`` up to ``top`` that these counted grams make."""
     keys, bits = _decisions(grams, depth)
     counts = np.repeat(counts, 8)
-    keys, zeros, ones = _sum_by_key(keys, counts * (1 - bits), counts * bits)
-    levels = [Level(keys, zeros, ones, _log_estimate(zeros, ones))]
+    levels = [Level(*_sum_by_key(keys, counts * (1 - bits), counts * bits))]
     while len(levels) <= depth - top:
         levels.append(levels[-1].above())
     return levels
