@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.llm.batches import sliced_udf
 from tagtrail.llm.rows import row_key, spare_name, valid_text, with_fields
-from tagtrail.llm.templates import END_OF_TEXT, TokenCodes, literal_view, template_view
+from tagtrail.llm.templates import END_OF_TEXT, NAME, TYPE_BITS, TokenCodes, literal_view, template_view
 from tagtrail.sources.scratch import materialize
 
 # The filter has at most this many 64-bit words. A hash picks a word by its top bits, and its bits at these shifts.
@@ -41,13 +41,15 @@ class MatchRules:
     Windows have ``window`` tokens, or all tokens of a shorter item, of which ``min_words`` are no placeholders.
     Consistent alignments must cover ``min_tokens`` of the item, or all of a shorter one. An alignment's consistency
     is the smaller number of distinct slot values on either side, over the number of distinct pairs of them. It is
-    1 for a one-to-one renaming. The default forgives numbers that are equal on one side by chance.
+    1 for a one-to-one renaming. It is asked of all slots together, and more strictly of the names, since numbers
+    are often equal on one side by chance.
     """
 
     window: int = 8
     min_words: int = 4
     min_tokens: int = 13
-    min_consistency: float = 0.75
+    min_consistency: float = 0.5
+    min_name_consistency: float = 0.75
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -66,9 +68,10 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Matc
         _union(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("covered"),
         _union(F.arrays_zip("item_slots", "slots")).alias("bindings"),
     )
-    distinct_values = [F.size(F.array_distinct(F.col("bindings")[side])) for side in ("item_slots", "slots")]
+    names = F.filter("bindings", lambda pair: pair.item_slots.bitwiseAND(TYPE_BITS) == NAME)
     found = (
-        alignments.where(F.least(*distinct_values) >= rules.min_consistency * F.size("bindings"))
+        alignments.where(_is_consistent(F.col("bindings"), rules.min_consistency))
+        .where(_is_consistent(names, rules.min_name_consistency))
         .groupBy(*attempt)
         .agg(
             F.size(_union(F.col("covered"))).alias("tokens"),
@@ -119,6 +122,11 @@ def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
+def _is_consistent(bindings: Column, least: float) -> Column:
+    distinct_values = [F.size(F.array_distinct(bindings[side])) for side in ("item_slots", "slots")]
+    return F.least(*distinct_values) >= least * F.size(bindings)
+
+
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     codes = TokenCodes()
 

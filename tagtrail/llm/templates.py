@@ -1,7 +1,8 @@
 """Reduce text to a template, in which numbers, names and units are typed placeholders, and hash its windows.
 
 Each token becomes one 64-bit code: a hash of its case-folded form, with its type in the two lowest bits. The type
-depends on the token alone, so a passage has the same template wherever it stands. Punctuation is ignored.
+depends on the token alone, so a passage has the same template wherever it stands. Punctuation only keeps
+neighbouring names or numbers apart.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ import numpy as np
 import xxhash
 
 WORD, NUMBER, NAME, UNIT = range(4)
-TYPE_BITS = 3
+TYPE_BITS, PUNCTUATED_BIT = 3, 4
+HASH_BITS = ~(TYPE_BITS | PUNCTUATED_BIT)
 END_OF_TEXT = 0
 
-TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[$€£¥%°]")
+# A plain word, or else a capitalised word, a number or a sign, together with a punctuation mark that follows.
+PUNCTUATION = ".,:;!?)\"\n"
+TOKEN = re.compile(rf"[a-z][^\W\d_]*|(?:[^\W\d_]+|\d+(?:[.,]\d+)*|[$€£¥%°])[{PUNCTUATION}]?")
 
 # Numbers that are written out.
 NUMBER_WORDS = frozenset(
@@ -72,8 +76,11 @@ class TokenCodes(dict):
     def __missing__(self, token: str) -> int:
         if len(self) >= REMEMBERED_TOKENS:
             self.clear()
-        folded = token.casefold()
-        self[token] = code = (xxhash.xxh3_64_intdigest(folded.encode()) >> 3 << 2) | token_type(token, folded)
+        folded = token.rstrip(PUNCTUATION).casefold()
+        code = xxhash.xxh3_64_intdigest(folded.encode()) >> 1 & HASH_BITS | token_type(token, folded)
+        if code & TYPE_BITS != WORD and token[-1] in PUNCTUATION:
+            code |= PUNCTUATED_BIT
+        self[token] = code
         return code
 
     def of_texts(self, texts: Iterable[str]) -> np.ndarray:
@@ -93,10 +100,12 @@ def token_type(token: str, folded: str) -> int:
 def template_view(codes: np.ndarray) -> View:
     """Words stay, and each run of tokens of one other type, such as a full name, becomes one placeholder."""
     types = codes & TYPE_BITS
-    starts = np.flatnonzero((types == WORD) | (np.diff(types, prepend=WORD) != 0))
-    return View(np.where(types == WORD, codes, types)[starts], np.add.reduceat(codes, starts))
+    goes_on = (types != WORD) & (types == np.append(WORD, codes & ~HASH_BITS)[:-1])
+    starts = np.flatnonzero(~goes_on)
+    values = np.add.reduceat(codes & HASH_BITS, starts) | types[starts]
+    return View(np.where(types == WORD, codes, types)[starts], values)
 
 
 def literal_view(codes: np.ndarray) -> View:
     """Every token stays. This finds the copies whose names are hidden by a change of case."""
-    return View(codes & ~TYPE_BITS, codes)
+    return View(codes & HASH_BITS, codes)
