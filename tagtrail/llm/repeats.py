@@ -94,7 +94,7 @@ def _cut(docs: DataFrame, length: int, sizing: Sizing, whole_characters: bool) -
         F.pmod(F.hash("doc_id", "text"), F.lit(count)).alias("chunk"),
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("id"),
         text_bytes().alias("data"),
-        F.struct(*[docs[place] for place, name in enumerate(docs.columns) if name != "text"]).alias("rest"),
+        F.struct("*").dropFields("text").alias("rest"),
     )
 
     def in_buckets(messages: DataFrame, step: Callable, schema: str) -> DataFrame:
