@@ -16,17 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.llm.batches import sliced_udf
-from tagtrail.llm.html_tokens import GAP, LINK_WORD, PROSE, WORD, Page, tokenize
+from tagtrail.llm.html_tokens import CONTENT_BOX, GAP, LINK_WORD, PROSE, WORD, Page, tokenize
 from tagtrail.llm.rows import valid_text
 
 INSIDE, BESIDE, UNMARKED = "inside", "beside", "unmarked"
 
-# In words: the cost of a tag that never lies in the main text, and of one that mostly does.
-MAX_TAG_COST, MIN_TAG_COST = 25.0, 0.001
+# In words: the cost of a tag that never lies in the main text, and of one that mostly does. The tags within
+# a run of like blocks always cost little, since such a run is content or not as a whole.
+MAX_TAG_COST, MAX_RUN_COST, MIN_TAG_COST = 25.0, 0.5, 0.001
 
 # The share of main text that is assumed before any page is counted, and how many tokens the assumption is worth.
 ZONE_PRIORS = {INSIDE: 0.95, BESIDE: 0.02}
-KIND_PRIORS = {WORD: 0.9, LINK_WORD: 0.3, "inline": 0.9, "link": 0.48}
+KIND_PRIORS = {WORD: 0.9, LINK_WORD: 0.3, "inline": 0.9, "link": 0.48, CONTENT_BOX: 0.7}
 TEXT_BLOCK_PRIOR, PROSE_BOX_PRIOR, LAYOUT_BOX_PRIOR = 0.8, 0.45, 0.1
 PRIOR_TOKENS = 20
 
@@ -46,7 +47,8 @@ class Weights(dict):
         counted = [pair for (where, what), pair in self.counts.items() if what == kind and zone in (where, UNMARKED)]
         main = sum(pair[0] for pair in counted) + PRIOR_TOKENS * _prior(zone, kind)
         share = main / (sum(pair[1] for pair in counted) + PRIOR_TOKENS)
-        self[key] = share if kind in (WORD, LINK_WORD) else -max(MAX_TAG_COST * (1 - 2 * share), MIN_TAG_COST)
+        most = MAX_RUN_COST if kind.endswith(" run") else MAX_TAG_COST
+        self[key] = share if kind in (WORD, LINK_WORD) else -max(most * (1 - 2 * share), MIN_TAG_COST)
         return self[key]
 
 
@@ -118,5 +120,5 @@ def _locate(page: Page, main_text: str) -> range:
 
 def _prior(zone: str, kind: str) -> float:
     name, _, shape = kind.partition(" ")
-    of_block = TEXT_BLOCK_PRIOR if shape == "text" else PROSE_BOX_PRIOR if name in PROSE else LAYOUT_BOX_PRIOR
+    of_block = TEXT_BLOCK_PRIOR if shape != "box" else PROSE_BOX_PRIOR if name in PROSE else LAYOUT_BOX_PRIOR
     return ZONE_PRIORS.get(zone, KIND_PRIORS.get(kind, of_block))

@@ -7,7 +7,7 @@ role, class or id: menus, headers, footers, sidebars, notices, adverts, forms an
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -47,10 +47,12 @@ FURNITURE_WORDS = frozenset(
     related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget""".split()
 )
+# Parts of class names and ids that suggest content.
+CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Class names with these beginnings describe a layout or a topic, not the element.
 DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 
-WORD, LINK_WORD, GAP = "word", "link word", "gap"
+WORD, LINK_WORD, GAP, CONTENT_BOX = "word", "link word", "gap", "content box"
 LANDMARK_SHARE = 0.25
 
 
@@ -79,6 +81,7 @@ class _Element:
     in_link: bool = False
     in_article: bool = False
     in_code: bool = False
+    in_content: bool = False
     words: int = 0
     holds_text: bool = False
     holds_title: bool = False
@@ -101,6 +104,7 @@ def tokenize(html: str) -> Page:
     _mark_furniture(parser.elements)
 
     landmark = _find_landmark(parser.elements)
+    alike = Counter((element.parent, element.name) for element in parser.elements if element.holds_text)
     tokens, edges = [], []
     for element, text, words in parser.events:
         if element.is_furniture:
@@ -111,7 +115,7 @@ def tokenize(html: str) -> Page:
         else:
             if element is landmark:
                 edges.append(len(tokens))
-            tokens.append(_tag_token(element))
+            tokens.append(_tag_token(element, alike[element.parent, element.name]))
     return Page(tokens, range(edges[0] + 1, edges[1]) if edges else None)
 
 
@@ -146,6 +150,7 @@ class _Parser:
         self.current = element = _Element(name, parent, role=name if name in ("article", "main") else "")
         element.block = parent.block if name in INLINE else element
         element.in_link = parent.in_link or name == "a" and "href" in attributes.lower()
+        element.in_content = parent.in_content
         element.in_code = parent.in_code or name in ("code", "pre")
         if name in FURNITURE_ELEMENTS:
             element.declared = frozenset([name])
@@ -185,6 +190,7 @@ def _read_attributes(element: _Element, attributes: str) -> None:
     if names and element.name not in HEADINGS:
         parts = NAME_PART.findall(" ".join(name for name in names if not name.startswith(DESCRIPTIVE_PREFIXES)))
         element.declared |= FURNITURE_WORDS.intersection(map(str.lower, parts))
+        element.in_content |= not CONTENT_WORDS.isdisjoint(map(str.lower, parts))
     if "hidden" in values or values.get("aria-hidden") == "true" or HIDING_STYLE.search(values.get("style", "")):
         element.declared |= {"hidden"}
     if values.get("role") in ("article", "main"):
@@ -219,9 +225,15 @@ def _find_landmark(elements: list[_Element]) -> _Element | None:
     return max(marked, key=lambda each: (each.role == "article", each.holds_title, each.words), default=None)
 
 
-def _tag_token(element: _Element) -> Token:
-    """A block is of the kind ``<name> text`` if it holds words of its own, and ``<name> box`` if it only wraps."""
+def _tag_token(element: _Element, alike: int) -> Token:
+    """A block's kind is its name and its shape. ``alike`` counts the siblings of that name that hold text.
+
+    The shape is ``text`` if the block holds words of its own, ``run`` if it is one of several such, as paragraphs
+    are, and ``box`` if it only wraps others.
+    """
     if element.name in INLINE:
         return Token("link" if element.name == "a" else "inline", "", 0)
     name = element.name if element.name in PROSE or element.name in LAYOUT else "div"
-    return Token(f"{name} text" if element.holds_text else f"{name} box", " ", 0)
+    if element.holds_text:
+        return Token(f"{name} run" if alike > 1 else f"{name} text", " ", 0)
+    return Token(CONTENT_BOX if element.parent and element.parent.in_content else f"{name} box", " ", 0)

@@ -16,6 +16,7 @@ from tests.support.logs import in_order, rows_of
 MENU = "<ul>" + '<li><a href="/x?a>b">Some section</a>' * 5 + "</ul>"
 BODY = f"<h1>The title</h1><p>{prose(1)}<p>Short.<p>{prose(2)}</p><p>End.</p>"
 TEXT = f"The title {prose(1)} Short. {prose(2)} End."
+SOUP = "<p> </p> <b> </b> <li> <a> <nav> <article> </article> </html> <html> <br> <!-- x <".split()
 CHATTER = f"<p>{prose(3, 400)}</p>"
 
 
@@ -53,7 +54,7 @@ def test_references_white_space_and_inline_markup():
     assert main_text_of(page, Weights()) == "a <b> &amp; é unbroken link, 1 < 2 next last"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <a> <nav> <article> </article> </html> <html> <!-- x <".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_text(parts):
     text = main_text_of(" ".join(parts), Weights())
     assert text == " ".join(text.split())
@@ -75,6 +76,15 @@ def test_labels_teach_which_tags_end_the_content(spark):
     assert main_text_of(page(99), html_extraction.fit(labelled, "known")) == prose(99)
 
 
+def test_stray_blocks_on_labelled_pages_do_not_break_up_an_article_of_such_blocks():
+    weights = Weights({("beside", kind): (0, 10_000) for kind in ("div text", "div run", "div box")})
+    paragraphs = [prose(seed, 12) for seed in range(4)]
+    plain = "".join(f"<div>{each}</div>" for each in paragraphs)
+    wrapped = "".join(f"<div><p>{each}</p></div>" for each in paragraphs)
+    for article in (f"<div>{plain}</div>", f"<div class=post-body>{wrapped}</div>"):
+        assert main_text_of(f"<div>Buy things now</div>{article}", weights) == " ".join(paragraphs)
+
+
 def test_odd_pages_and_no_pages(spark):
     long = prose(4, 50_000)
     cases = [(1, None, ""), (2, "", ""), (None, "<nav>menu</nav>", ""), (4, "plain", "plain"), (5, f"<p>{long}", long)]
