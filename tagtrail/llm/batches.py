@@ -22,7 +22,9 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield values
 
 
-def sliced_udf(compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES) -> Callable[..., Column]:
+def sliced_udf(
+    compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function that applies ``compute`` to ``slices`` of its argument.
 
     Working arrays are many times the size of the text, so slicing bounds a task's memory whatever the session's

@@ -26,7 +26,7 @@ def format_trees(
     train_on_end: bool = False,
     turns_per_part: int | None = None,
 ) -> DataFrame:
-    """One conversation for each of the ``best_paths``: its ``tree_id``, ``branch``, ``score``, ``n_turns`` and ``text``.
+    """A row for each of the ``best_paths``: its ``tree_id``, ``branch``, ``score``, ``n_turns`` and ``text``.
 
     ``loss_spans`` has a span for the escaped text of each turn of the ``trained_roles``, with the end marker if
     ``train_on_end``. Spans count code points from 0, and ``end`` is exclusive. A null role or text is empty.
@@ -78,4 +78,4 @@ def parse_turns(text: Column) -> Column:
 
 def masked_texts(text: Column, loss_spans: Column) -> Column:
     """The unescaped text under each span of the loss mask."""
-    return F.transform(loss_spans, lambda span: unescape(F.substr(text, span["start"] + 1, span["end"] - span["start"])))
+    return F.transform(loss_spans, lambda span: unescape(F.substr(text, span.start + 1, span.end - span.start)))

@@ -58,7 +58,9 @@ class Sampler:
             counts.append(np.fromiter(counted.values(), np.uint64, len(counted)))
         return np.concatenate(terms), np.concatenate(counts), offsets_of([len(each) for each in terms])
 
-    def _winners(self, terms: np.ndarray, counts: np.ndarray, log_weights: np.ndarray, offsets: np.ndarray):
+    def _winners(
+        self, terms: np.ndarray, counts: np.ndarray, log_weights: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
         """For each text and sample, the entry of least cost. Texts share the draws for a term of equal weight."""
         least = np.full((len(offsets) - 1, self.samples), np.inf, np.float32)
         winners = np.zeros(least.shape, np.int64)

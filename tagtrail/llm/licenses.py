@@ -139,10 +139,11 @@ def _join(blocks: DataFrame, entries: Sequence[_Entry]) -> DataFrame:
     """The pairs that match. The index is the caller's list of templates, whose size does not depend on the data."""
     listed = typed_literal([entry._asdict() for entry in entries], INDEX)
     index = blocks.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
-    pairs = blocks.select("*", F.posexplode("ranks").alias("place", "rank")).join(F.broadcast(index), ["rank", "stride"])
     common = F.array_intersect("ranks", "wanted")
     return (
-        pairs.where(F.size("ranks") - F.col("place") >= F.col("needed"))
+        blocks.select("*", F.posexplode("ranks").alias("place", "rank"))
+        .join(F.broadcast(index), ["rank", "stride"])
+        .where(F.size("ranks") - F.col("place") >= F.col("needed"))
         .where((F.size(common) >= F.col("needed")) & (F.size(F.array_except("names", "ranks")) == 0))
         .withColumn("containment", F.size(common) / F.size("wanted"))
     )

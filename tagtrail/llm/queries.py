@@ -75,8 +75,9 @@ def language_model_scores(spark: SparkSession, data: str, depth: int = 4) -> Dat
     """Give each document's log10 probability under a context tree and under word counts, both from four folds."""
     docs = _documents(spark, data)
     held_out = in_fold(LANGUAGE_TEST_FOLD)
-    base = language_model.unigram_score(docs, docs.where(~held_out)).withColumnRenamed("log10_probability", "base_score")
-    scores = language_model.score(docs, language_model.fit(docs.where(~held_out), depth))
+    training = docs.where(~held_out)
+    base = language_model.unigram_score(docs, training).withColumnRenamed("log10_probability", "base_score")
+    scores = language_model.score(docs, language_model.fit(training, depth))
     scores = scores.select("row", F.col("log10_probability").alias("score"), "bits_per_byte")
     figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
     return base.join(scores, "row").select("doc_id", held_out.alias("held_out"), *figures)

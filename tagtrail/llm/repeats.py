@@ -17,6 +17,7 @@ one row of arrays per chunk and bucket. The texts are shuffled once, and all ste
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -42,6 +43,9 @@ MERGE_BYTES = 1 << 16
 LAST_ID = 2**63 - 1
 # What a row is taken to weigh beside its text.
 ROW_BYTES = 64
+# The text that a message from one chunk to one bucket should stand for at least.
+MESSAGE_BYTES = 128
+MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 4 << 20, 64 << 20
 
 ADDRESS = "chunk int, bucket int"
 ANCHORS = f"{ADDRESS}, marks array<int>, runs array<int>, is_shared array<boolean>"
@@ -55,13 +59,18 @@ CUTS = "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept
 class Sizing:
     """How the work is divided, which never affects the result.
 
-    A task holds about ``chunk_bytes`` of text at a time, or one longer document. An anchor is hot beyond
-    ``hot_runs`` occurrences.
+    A task holds about ``chunk_bytes`` of text at a time, or one longer document, and needs some thirty times that
+    in memory. An anchor is hot beyond ``hot_runs`` occurrences.
     """
 
-    chunk_bytes: int = 4 << 20
+    chunk_bytes: int | None = None
     hot_runs: int = 10_000
 
+    def chunks_for(self, total_bytes: int) -> int:
+        """By default chunks grow with the root of the corpus, so that a message still carries several anchors."""
+        grown = min(max(math.isqrt(total_bytes * MESSAGE_BYTES), MIN_CHUNK_BYTES), MAX_CHUNK_BYTES)
+        return -(-total_bytes // (self.chunk_bytes or grown))
+
 
 def cut_repeats(docs: DataFrame, length: int = 50, sizing: Sizing = Sizing()) -> DataFrame:
     """Per row: ``doc_id``, its ``n_bytes``, the maximal spans ``removed`` (``end`` exclusive), and the bytes ``kept``.
@@ -88,7 +97,7 @@ def _cut(docs: DataFrame, length: int, sizing: Sizing, whole_characters: bool) -
     if not MIN_LENGTH <= length <= MAX_LENGTH:
         raise ValueError(f"the length must be from {MIN_LENGTH} to {MAX_LENGTH} bytes")
     total = docs.agg(F.sum(F.length(text_bytes()) + ROW_BYTES)).first()[0] or 0
-    count = max(-(-total // sizing.chunk_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    count = max(sizing.chunks_for(total), docs.sparkSession.sparkContext.defaultParallelism)
     steps = _Steps(length, count, sizing.hot_runs, whole_characters)
     chunks = docs.select(
         F.pmod(F.hash("doc_id", "text"), F.lit(count)).alias("chunk"),

@@ -20,7 +20,8 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,7 @@ def expected_ids():
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.text(st.sampled_from("aab e's t.!0 1\n\t\xa0\x1cé語\U0001f600"), max_size=80), min_size=1, max_size=8))
+@given(st.lists(st.text("aab e's t.!0 1\n\t\xa0\x1cé語\U0001f600", max_size=80), min_size=1, max_size=8))
 def test_any_batch_encodes_as_the_library_does_and_decodes_again(vocabulary, expected_ids, texts):
     ids = bpe.encode(pa.array(texts), vocabulary)
     assert ids.to_pylist() == list(map(expected_ids, texts))

@@ -15,7 +15,8 @@ ITEM = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
 def write_tables(folder, docs, labels, items):
     documents = [(number, text, "mine", len(text or "")) for number, text in docs]
-    for name, rows, schema in [("documents", documents, DOCUMENT), ("labels", labels, LABEL), ("benchmark", items, ITEM)]:
+    tables = [("documents", documents, DOCUMENT), ("labels", labels, LABEL), ("benchmark", items, ITEM)]
+    for name, rows, schema in tables:
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
@@ -23,7 +24,8 @@ def write_tables(folder, docs, labels, items):
 
 def test_every_stage_takes_effect_and_clean_documents_stay_whole(spark, tmp_path):
     passage, item, long = f"[{prose(90, 60)}]", prose(91, 25), prose(92, 3_000)
-    clean = [(seed, prose(seed)) for seed in range(20)] + [(50, long), (52, f"{prose(52)} {passage}"), (None, prose(60))]
+    clean = [(seed, prose(seed)) for seed in range(20)]
+    clean += [(50, long), (52, f"{prose(52)} {passage}"), (None, prose(60))]
     junk = [(seed, prose(seed).upper().replace(" ", "!! ")) for seed in range(20, 40)]
     planted = [clean[0], (49, prose(1)), (51, long + " again"), (53, passage + prose(53)), (54, f"{prose(54)} {item}")]
     labels = [(seed, int(seed < 20)) for seed in range(2, 38)]

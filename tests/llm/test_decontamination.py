@@ -53,7 +53,8 @@ def test_odd_rows_are_judged_one_by_one_even_if_the_filter_lets_everything_pass(
 
 def test_empty_tables(spark):
     assert decontamination.with_contamination(documents(spark, []), benchmark(spark)).isEmpty()
-    assert rows_of(decontamination.drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, []))) == [(1, ITEM)]
+    kept = decontamination.drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, []))
+    assert rows_of(kept) == [(1, ITEM)]
 
 
 def test_the_stored_documents_that_hold_an_item_are_found_and_no_others(spark, shop):

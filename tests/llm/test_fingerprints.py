@@ -47,7 +47,8 @@ def test_signatures_of_odd_rows(spark):
 
 
 def test_similarity_and_the_text_form(spark):
-    pairs = table(spark, [(1, "a B", "b a"), (2, "a", "b"), (3, None, ""), (4, "", "a")], "n int, one string, two string")
+    rows = [(1, "a B", "b a"), (2, "a", "b"), (3, None, ""), (4, "", "a")]
+    pairs = table(spark, rows, "n int, one string, two string")
     signed = pairs.withColumn("both", fingerprints.signatures("one", "two"))
     first, second = F.col("both")[0], F.col("both")[1]
     rows = rows_of(signed.select("n", fingerprints.similarity(first, second), fingerprints.as_hex(first), first))

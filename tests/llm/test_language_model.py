@@ -31,7 +31,8 @@ def weighted(events):
         seen[bit] += 1
     if not events or not events[0][0]:
         return estimate
-    children = [[(rest[1:], bit) for rest, bit in events if rest[0] == byte] for byte in {each[0][0] for each in events}]
+    latest = {context[0] for context, _ in events}
+    children = [[(context[1:], bit) for context, bit in events if context[0] == byte] for byte in latest]
     return (estimate + math.prod(map(weighted, children))) / 2
 
 
@@ -73,7 +74,8 @@ def test_code_lengths_follow_the_definition(spark, monkeypatch, depth, broadcast
 
 @pytest.mark.parametrize("context", [b" ka", b"zzz", b"\xff\xff\xff"])
 def test_the_probabilities_of_all_bytes_sum_to_one(context):
-    grams, counts = np.unique(context_tree.grams_of(pa.array([prose(1, 500).encode()]), 3).flatten(), return_counts=True)
+    seen = context_tree.grams_of(pa.array([prose(1, 500).encode()]), 3).flatten()
+    grams, counts = np.unique(seen, return_counts=True)
     following = np.arange(256) << 24 | int.from_bytes(context, "little")
     lengths = context_tree.code_lengths(following, context_tree.levels_of(grams, counts, 3, top=0))
     assert np.exp2(-lengths).sum() == pytest.approx(1)
