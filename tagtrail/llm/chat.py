@@ -24,20 +24,19 @@ def format_trees(
     branches: int = 1,
     trained_roles: Sequence[str] = ("assistant",),
     train_on_end: bool = False,
-    turns_per_part: int | None = None,
+    turns_per_part: int = 1000,
 ) -> DataFrame:
     """A row for each of the ``best_paths``: its ``tree_id``, ``branch``, ``score``, ``n_turns`` and ``text``.
 
     ``loss_spans`` has a span for the escaped text of each turn of the ``trained_roles``, with the end marker if
     ``train_on_end``. Spans count code points from 0, and ``end`` is exclusive. A null role or text is empty.
 
-    A conversation is one row, whose ``part`` is 0. Where a path may be too long for that, ``turns_per_part`` cuts it
-    into numbered parts that are formatted independently; joined in order they are the whole text.
+    A path of more than ``turns_per_part`` turns goes on in further rows, so that no task has to hold a huge one. The
+    rows are numbered by ``part`` from 0, and joined in order they are the whole text.
     """
-    part = F.lit(0) if turns_per_part is None else F.floor(F.col("position") / turns_per_part)
     turns = best_paths(messages, branches).withColumns(
         {
-            "part": part.cast("bigint"),
+            "part": F.floor(F.col("position") / turns_per_part),
             "head": F.concat(F.lit(START), F.url_encode(valid_text("role")), F.lit("\n")),
             "body": escape(valid_text()),
         }
