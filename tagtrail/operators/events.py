@@ -40,11 +40,30 @@ def with_fields(
     """Add two columns per metadata field: its value in the first form that has one, and that ``<name>_form``.
 
     Only the first match of a form counts; if its value is blank, the next form is tried. Where ``wanted`` is
-    given, the metadata of other rows is not searched.
+    given, the metadata of other rows is not searched. The new columns replace any that Spark takes to have the
+    same name; ``select_fields`` is for names that come from outside.
     """
+    searched, found = _search(events, names, forms, wanted), _result_names(names)
+    return searched.withColumns({name: F.col(column) for column, name in found.items()}).drop(*found)
+
+
+def select_fields(
+    events: DataFrame, kept: Sequence[str], names: Sequence[str], forms: Sequence[str] = FORMS
+) -> DataFrame:
+    """The columns ``kept`` and then those of ``with_fields``, even for names that clash or differ only in case."""
+    found = [F.col(column).alias(name) for column, name in _result_names(names).items()]
+    return _search(events, names, forms, None).select(*kept, *found)
+
+
+def _result_names(names: Sequence[str]) -> dict[str, str]:
+    return {f"_field{number}{suffix}": name + suffix for number, name in enumerate(names) for suffix in ("", "_form")}
+
+
+def _search(events: DataFrame, names: Sequence[str], forms: Sequence[str], wanted: Column | None) -> DataFrame:
+    """Add each field's value and form in columns that are named by the field's number."""
     stripped, text = strip_padding(F.col("metadata")), F.col("_text")
     rows = events.withColumn("_text", stripped if wanted is None else F.when(wanted, stripped))
-    for name in names:
+    for number, name in enumerate(names):
         is_open = F.lit(True)
         for form in forms:
             found = F.col(f"_{form}")
@@ -57,8 +76,8 @@ def with_fields(
         value = F.coalesce(*[f"_{form}" for form in forms])
         found_as = F.coalesce(*[F.when(F.col(f"_{form}").isNotNull(), form) for form in forms])
         # A one-row generator stops filters on the field from being pushed down, where they would search again.
-        rows = rows.select("*", F.inline(F.array(F.struct(value.alias("_value"), found_as.alias("_form")))))
-        rows = rows.withColumns({name: F.col("_value"), f"{name}_form": F.col("_form")}).drop("_value", "_form")
+        both = F.struct(value.alias(f"_field{number}"), found_as.alias(f"_field{number}_form"))
+        rows = rows.select("*", F.inline(F.array(both)))
     return rows.drop("_text", *[f"_{form}" for form in forms])
 
 

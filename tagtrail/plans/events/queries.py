@@ -31,8 +31,7 @@ def extract_metadata_fields(
     spark: SparkSession, data: DataLocation, *, fields: Sequence[str] = ("product_id", "session_id", "channel")
 ) -> DataFrame:
     """Read named fields from every event's metadata, and tell in which form each was written."""
-    extracted = events.with_fields(_live_events(spark, data), fields)
-    return extracted.select(*POSITION, *[_quoted(name + suffix) for name in fields for suffix in ("", "_form")])
+    return events.select_fields(_live_events(spark, data), POSITION, fields)
 
 
 def extract_json_field(spark: SparkSession, data: DataLocation, *, field: str = "product_id") -> DataFrame:
@@ -79,9 +78,5 @@ def _live_events(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 
 def _events_with_value(spark: SparkSession, data: DataLocation, field: str, form: str) -> DataFrame:
-    extracted = events.with_fields(_live_events(spark, data), [field], [form])
-    return extracted.select(*POSITION, F.col(_quoted(field)).alias("value")).where(F.col("value").isNotNull())
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    extracted = events.select_fields(_live_events(spark, data), POSITION, [field], [form])
+    return extracted.toDF(*POSITION, "value", "form").drop("form").where(F.col("value").isNotNull())

@@ -76,6 +76,13 @@ def test_field_names_are_matched_literally(spark, tmp_path):
     assert rows_of(extracted) == [(0, 1, "4", "pair", "2", "pair", "3", "json", None, None)]
 
 
+def test_fields_may_differ_only_in_case_or_be_named_like_a_column(spark, tmp_path):
+    shop = Shop.write(tmp_path, session_events=[event(1, 0, metadata='{"sku":"a","SKU":"b","log_offset":5}')])
+    extracted = queries.extract_metadata_fields(spark, shop.path, fields=["sku", "SKU", "log_offset", "sku_form"])
+    assert extracted.collect() == [(0, 1, "a", "json", "b", "json", "5", "json", None, None)]
+    assert rows_of(queries.extract_json_field(spark, shop.path, field="log_offset")) == [(0, 1, "5")]
+
+
 def test_lookups_are_recognised_despite_case_and_padding(spark, tmp_path):
     events = [event(offset, 0, event_type=name) for offset, name in enumerate(EVENT_TYPES)]
     shop = Shop.write(tmp_path, session_events=[*events, tombstone(len(events), 0)])
