@@ -15,6 +15,8 @@ WEEK = 7
 HALF_LIFE_DAYS = 14
 # At this many lookups on a weekday, a tag's own weekly pattern counts as much as the shop's.
 PRIOR_LOOKUPS = 100
+# The history begins on the first day with this share of a usual day's traffic. Before it lie only stray records.
+OPENING_SHARE = 0.05
 
 
 def forecast_week(lookups: DataFrame, start: date) -> DataFrame:
@@ -37,11 +39,12 @@ def forecast_week(lookups: DataFrame, start: date) -> DataFrame:
 
 def _forecast(training: DataFrame, start: date) -> DataFrame:
     age = F.datediff(F.lit(start), "log_date")
-    weighted = F.col("lookups") * F.pow(0.5, age / HALF_LIFE_DAYS)
+    days = _days_of_history(training, age)
+    weighted = F.when(age <= days, F.col("lookups") * F.pow(0.5, age / HALF_LIFE_DAYS)).otherwise(0)
     by_weekday = F.array(*[F.sum(F.when(F.pmod(-age, WEEK) == day, weighted).otherwise(0)) for day in range(WEEK)])
     traffic = [F.sum(weighted).alias("total"), by_weekday.alias("by_weekday")]
-    shop = training.agg(*traffic, F.max(age).alias("days")).first()
-    weights = {days_ago: 0.5 ** (days_ago / HALF_LIFE_DAYS) for days_ago in range(1, (shop.days or 1) + 1)}
+    shop = training.agg(*traffic).first()
+    weights = {days_ago: 0.5 ** (days_ago / HALF_LIFE_DAYS) for days_ago in range(1, days + 1)}
 
     def forecast(day: int) -> Column:
         exposure = sum(weight for days_ago, weight in weights.items() if -days_ago % WEEK == day)
@@ -56,3 +59,10 @@ def _forecast(training: DataFrame, start: date) -> DataFrame:
         for day in range(WEEK)
     ]
     return training.groupBy("tag").agg(*traffic).select("tag", F.inline(F.array(*week)))
+
+
+def _days_of_history(training: DataFrame, age: Column) -> int:
+    """Days are weighted by the shop's traffic, so that nearly empty ones do not lower what counts as usual."""
+    shop = training.groupBy(age.alias("age")).agg(F.sum("lookups").cast("double").alias("lookups"))
+    usual = shop.agg(F.sum(F.col("lookups") ** 2) / F.sum("lookups")).scalar()
+    return shop.where(F.col("lookups") >= OPENING_SHARE * usual).agg(F.max("age")).first()[0] or 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +20,9 @@ from tagtrail.operators.timeline import Timeline
 from tagtrail.sources.schemas import EVENT_ORDER
 from tagtrail.sources.scratch import materialize
 
-FEATURES = 1 << 14
 # The penalty on a weight, in sessions. A tag needs many times this number before it counts in full.
 PRIOR_SESSIONS = 30
-MAX_ITERATIONS = 20
+UNLIMITED = 2**31 - 1
 
 
 def label_sessions(events: DataFrame, products: Timeline, horizon: timedelta) -> DataFrame:
@@ -43,22 +42,26 @@ def label_sessions(events: DataFrame, products: Timeline, horizon: timedelta) ->
     return firsts.join(buyers, "session_id", "left").fillna(False, ["purchased"])
 
 
-def predict_purchases(sessions: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
+def predict_purchases(sessions: DataFrame, cutoff: datetime, horizon: timedelta, tolerance: float = 1e-6) -> DataFrame:
     """The purchase ``probability`` of the labelled sessions from ``cutoff`` on.
 
-    A logistic regression on the channel and the tags learns from the sessions whose outcome was known by then.
+    A logistic regression learns from the sessions whose outcome was known by then. Each of their channels and tags
+    has a weight of its own. Training ends when the loss changes by less than the share ``tolerance``.
     """
     channel = F.concat(F.lit("channel="), F.lower(F.coalesce("channel", F.lit(""))))
-    tokens = materialize(sessions.withColumn("tokens", F.array_append(tag_set(), channel)).drop("tags"), "sessions")
-    featured = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True).transform(tokens)
-    training = featured.where(F.col("first_ts") < instant(cutoff - horizon))
-    scored = featured.where(F.col("first_ts") >= instant(cutoff))
+    tags = F.transform(tag_set(), lambda tag: F.concat(F.lit("tag="), tag))
+    sessions = materialize(sessions.withColumn("tokens", F.array_append(tags, channel)).drop("tags"), "sessions")
+    training = sessions.where(F.col("first_ts") < instant(cutoff - horizon))
+    scored = sessions.where(F.col("first_ts") >= instant(cutoff))
 
     examples, purchases = training.agg(F.count("*"), F.count_if("purchased")).first()
     if 0 < purchases < examples:
-        learner = LogisticRegression(regParam=PRIOR_SESSIONS / examples, standardization=False, maxIter=MAX_ITERATIONS)
-        model = learner.fit(training.withColumn("label", F.col("purchased").cast("double")))
-        probability = _probability(model)
+        encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=UNLIMITED, binary=True)
+        encoder = encoder.fit(training)
+        penalty = PRIOR_SESSIONS / examples
+        learner = LogisticRegression(regParam=penalty, standardization=False, tol=tolerance, maxIter=UNLIMITED)
+        model = learner.fit(encoder.transform(training).withColumn("label", F.col("purchased").cast("double")))
+        scored, probability = encoder.transform(scored), _probability(model)
     else:
         probability = F.lit((purchases + 1) / (examples + 2))
     return scored.select("session_id", "first_ts", "purchased", probability.alias("probability"))

@@ -12,15 +12,16 @@ from tagtrail.functions.literals import typed_literal
 from tagtrail.functions.tags import each_tag
 from tagtrail.sources.scratch import materialize
 
-MAX_ITERATIONS = 100
-TOLERANCE = 1e-3
 SEED = 7
 
 
-def segment_customers(lookups: DataFrame, segments: int, tag_count: int) -> DataFrame:
+def segment_customers(
+    lookups: DataFrame, segments: int, tag_count: int, tolerance: float = 1e-3, max_iterations: int = 100
+) -> DataFrame:
     """Each customer's k-means ``segment`` and ``distance`` from its mean.
 
-    A customer's vector holds the share of their lookups that carry each of the ``tag_count`` leading tags.
+    A customer's vector holds the share of their lookups that carry each of the ``tag_count`` leading tags. The
+    search ends when no mean moves by more than ``tolerance``, or after ``max_iterations``.
     """
     lookups = materialize(lookups.select("customer_id", "tags"), "customer-lookups")
     # A vector needs an axis even if no lookup has a tag.
@@ -31,7 +32,7 @@ def segment_customers(lookups: DataFrame, segments: int, tag_count: int) -> Data
         assigned = customers.withColumn("segment", F.lit(0))
     else:
         # The default solver fails on long dense vectors of which fewer than k differ.
-        learner = KMeans(k=segments, solver="row", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED)
+        learner = KMeans(k=segments, solver="row", maxIter=max_iterations, tol=tolerance, seed=SEED)
         featured = customers.withColumn("features", array_to_vector(F.col("shares")))
         assigned = learner.fit(featured).transform(featured).withColumnRenamed("prediction", "segment")
     mean = F.array(*[F.avg(F.col("shares")[axis]) for axis in range(len(tags))])

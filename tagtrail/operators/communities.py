@@ -16,43 +16,49 @@ from tagtrail.operators.graphs import both_directions, connected_components, fol
 from tagtrail.sources import scratch
 from tagtrail.sources.scratch import materialize, materialize_if_large
 
-SWEEPS_PER_LEVEL = 4
-# The search ends with a level that neither gains this much modularity nor halves the number of communities.
-MIN_GAIN = 0.01
 
-
-def find_communities(edges: DataFrame) -> DataFrame:
+def find_communities(edges: DataFrame, sweep_gain: float = 0.01, level_gain: float = 0.01) -> DataFrame:
     """Split an undirected graph with a ``weight`` on each edge, in the form of ``connected_components``.
 
+    A level ends with the first sweep over its nodes that gains no more than ``sweep_gain`` in modularity. The search
+    ends with a level that neither gains ``level_gain`` nor halves the number of communities.
+
     The search runs on hashes of the nodes. Its communities are finally split into their connected parts, which
     can only raise the modularity and also undoes any hash collision.
     """
     edges = materialize(edges, "edges")
     hashed = edges.withColumns({end: F.xxhash64(end) for end in ("source", "target")})
     nodes = both_directions(edges).select(F.col("source").alias("node")).distinct()
-    found = _louvain(hashed).withColumnRenamed("node", "hash")
+    found = _louvain(hashed, sweep_gain, level_gain).withColumnRenamed("node", "hash")
     labels = materialize(nodes.join(found, F.xxhash64("node") == F.col("hash")).drop("hash"), "labels")
     labelled = relabel(edges.withColumn("ends", F.struct("source", "target")), labels)
     return connected_components(labels, labelled.where(F.col("source") == F.col("target")).select("ends.*"))
 
 
-def _louvain(edges: DataFrame) -> DataFrame:
+def _louvain(edges: DataFrame, sweep_gain: float, level_gain: float) -> DataFrame:
     path = scratch.new_path(edges.sparkSession, "communities")
     with scratch.scope():
         graph, nodes = _summed(both_directions(edges))
         total = nodes.agg(F.sum("degree")).first()[0] or 1
         labels, best = nodes.select("node", "label"), _assess(nodes, total)
-        for level in count():
-            for sweep in range(SWEEPS_PER_LEVEL):
-                nodes = _move_half(graph, nodes, total, level * SWEEPS_PER_LEVEL + sweep)
-            graph, merged = _summed(relabel(graph, nodes))
-            split = _assess(merged, total)
-            if split.modularity <= best.modularity:
+        sweeps = count()
+        while True:
+            before, settled = best, None
+            for sweep in sweeps:
+                nodes = _move_half(graph, _move_half(graph, nodes, total, 2 * sweep), total, 2 * sweep + 1)
+                coarser, merged = _summed(relabel(graph, nodes))
+                split = _assess(merged, total)
+                gain = split.modularity - best.modularity
+                if gain > 0:
+                    best, settled = split, (nodes, coarser, merged)
+                if gain <= sweep_gain:
+                    break
+            if settled is None:
                 break
-            labels = follow_labels(labels, nodes)
-            if split.modularity < best.modularity + MIN_GAIN and split.communities > best.communities / 2:
+            moved, graph, nodes = settled
+            labels = follow_labels(labels, moved)
+            if best.modularity < before.modularity + level_gain and best.communities > before.communities / 2:
                 break
-            nodes, best = merged, split
         return materialize(labels, "labels", path)
 
 

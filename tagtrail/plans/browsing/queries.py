@@ -37,10 +37,15 @@ def product_browse_rank(
     return page_rank(edges, damping, iterations).toDF("product_id", "score")
 
 
-def product_communities(spark: SparkSession, data: DataLocation) -> DataFrame:
-    """Group the products that are browsed together, without looking at their tags."""
+def product_communities(
+    spark: SparkSession, data: DataLocation, *, sweep_gain: float = 0.01, level_gain: float = 0.01
+) -> DataFrame:
+    """Group the products that are browsed together, without looking at their tags.
+
+    Sweeps over the products, and levels of merged groups, go on while they gain this much modularity.
+    """
     edges = browsing.moves(_lookups(spark, data)).withColumnRenamed("moves", "weight")
-    return find_communities(edges).toDF("product_id", "community_id", "community_size")
+    return find_communities(edges, sweep_gain, level_gain).toDF("product_id", "community_id", "community_size")
 
 
 def frequent_product_sets(spark: SparkSession, data: DataLocation, *, min_sessions: int = 10) -> DataFrame:

@@ -51,7 +51,7 @@ def stream_customer_visits(
     *,
     gap: timedelta = timedelta(minutes=30),
     output: str | None = None,
-    deliveries: int = 2,
+    deliveries: int = 1,
 ) -> DataFrame:
     """Cut each customer's event stream into visits by inactivity, and return the stored visits."""
     table = new_folder(spark, output, "visits")
@@ -66,7 +66,7 @@ def stream_lookup_to_cart(
     *,
     wait: timedelta = timedelta(minutes=30),
     output: str | None = None,
-    deliveries: int = 2,
+    deliveries: int = 1,
 ) -> DataFrame:
     """Match the lookup stream with the cart stream: which lookups led to a cart, and which were abandoned."""
     table = new_folder(spark, output, "cart-outcomes")
@@ -102,14 +102,25 @@ def predict_session_purchase(
     *,
     cutoff: datetime = datetime(2025, 3, 24),
     horizon: timedelta = timedelta(hours=24),
+    tolerance: float = 1e-6,
 ) -> DataFrame:
     """Predict from the first lookup of each session since ``cutoff`` whether it buys within ``horizon``."""
     tables = Tables(spark, data)
     products = product_timeline(changelog.keyed_changes(tables.changes))
-    return purchases.predict_purchases(purchases.label_sessions(tables.events, products, horizon), cutoff, horizon)
+    labelled = purchases.label_sessions(tables.events, products, horizon)
+    return purchases.predict_purchases(labelled, cutoff, horizon, tolerance)
 
 
-def segment_customers(spark: SparkSession, data: DataLocation, *, count: int = 8, tag_count: int = 50) -> DataFrame:
+def segment_customers(
+    spark: SparkSession,
+    data: DataLocation,
+    *,
+    count: int = 8,
+    tag_count: int = 50,
+    tolerance: float = 1e-3,
+    max_iterations: int = 100,
+) -> DataFrame:
     """Cluster the customers into at most ``count`` segments by the leading tags of what they look up."""
     tables = Tables(spark, data)
-    return segments.segment_customers(customer_lookups(tables.events, tables.changes), count, tag_count)
+    lookups = customer_lookups(tables.events, tables.changes)
+    return segments.segment_customers(lookups, count, tag_count, tolerance, max_iterations)

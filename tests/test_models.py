@@ -1,13 +1,14 @@
 """The models beat simple baselines on held-out data, and never learn from what they are asked to predict."""
 
 from collections import Counter, defaultdict
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from itertools import groupby, pairwise
 from math import isfinite
 
 import numpy as np
 import pytest
 
+from tagtrail.models.purchases import predict_purchases
 from tagtrail.models.tag_suggestions import suggest_tags
 from tagtrail.plans.browsing.queries import product_embeddings, suggest_missing_tags
 from tagtrail.plans.customers.queries import predict_session_purchase, recommend_products, segment_customers
@@ -90,6 +91,15 @@ def test_purchase_probability_falls_back_to_the_base_rate_without_buyers_to_lear
     assert rows_of(predict_session_purchase(spark, shop.path), "session_id", "probability") == [("new", 1 / 3)]
 
 
+def test_a_tag_that_looks_like_a_channel_has_its_own_weight(spark):
+    kinds = [("app", [], True), ("web", ["channel=app"], False), ("web", [], True)]
+    rows = [(str(number), CUTOFF - timedelta(days=9), *kinds[number % 3]) for number in range(3, 3_000)]
+    rows += [(str(number), CUTOFF, *kind) for number, kind in enumerate([*kinds, ("app", ["channel=app"], False)])]
+    schema = "session_id string, first_ts timestamp, channel string, tags array<string>, purchased boolean"
+    predicted = rows_of(predict_purchases(spark.createDataFrame(rows, schema), CUTOFF, timedelta(days=1)))
+    assert predicted[0][3] - predicted[3][3] > 0.2
+
+
 def k_means_cost(vectors, seed):
     means = vectors[np.random.default_rng(seed).choice(len(vectors), 8, replace=False)]
     assigned = None
@@ -175,6 +185,13 @@ def test_forecast_beats_last_weeks_figures(spark, shop):
     assert sum(abs(row[2] - row[3]) for row in rows) < sum(abs(row[4] - row[3]) for row in rows)
 
 
+def test_a_stray_early_lookup_does_not_lower_the_forecast(spark, tmp_path):
+    days = [day for day in range(21) for _ in range(40)] + [-7]
+    events = [event(offset, day * DAY) for offset, day in enumerate(days)]
+    shop = Shop.write(tmp_path, session_events=events, product_changes=[upsert(1, -8 * DAY, ["a"])])
+    assert [row[2] for row in rows_of(forecast_tag_demand(spark, shop.path))] == pytest.approx([40] * 7)
+
+
 def test_forecast_repeats_a_steady_week_and_ignores_the_days_it_forecasts(spark, tmp_path):
     pattern = [1, 0, 2, 1, 1, 3, 5]
     days = [day for day in range(21) for _ in range(pattern[day % 7])] + [21] * 50

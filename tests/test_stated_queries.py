@@ -1,5 +1,7 @@
 """Every query that has an SQL statement returns what DuckDB computes from it."""
 
+import inspect
+
 import pytest
 
 from tagtrail.plans import statements
@@ -12,4 +14,6 @@ STATED = [name for name in QUERIES if name in statements.names()]
 def test_on_awkward_logs_with_hot_groups_and_daylight_saving(spark, configure, tiny_chunks, awkward_shop, name):
     configure({"spark.sql.session.timeZone": "America/St_Johns"})
     assert awkward_shop.stated(name)
-    awkward_shop.assert_stated(name, QUERIES[name](spark, awkward_shop.path))
+    deliveries = inspect.signature(QUERIES[name]).parameters.get("deliveries")
+    with_restarts = {"deliveries": max(deliveries.default, 2)} if deliveries else {}
+    awkward_shop.assert_stated(name, QUERIES[name](spark, awkward_shop.path, **with_restarts))
