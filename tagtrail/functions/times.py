@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 # The client times that are trusted: ISO 8601 with a zone, in the years 1900 to 2999.
@@ -34,7 +35,12 @@ def epoch_micros(moment: datetime | date) -> int:
 
 def instant(moment: datetime | date) -> Column:
     """A timestamp literal, with the moment read as in ``epoch_micros``."""
-    return F.timestamp_micros(F.lit(epoch_micros(moment)))
+    return from_micros(epoch_micros(moment))
+
+
+def from_micros(count: int | None) -> Column:
+    """A timestamp literal for so many microseconds since 1970; null for None."""
+    return F.timestamp_micros(F.lit(count).cast("bigint"))
 
 
 def shifted(timestamp: Column | str, span: timedelta) -> Column:
@@ -48,6 +54,11 @@ def millis_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_millis(F.timestamp_micros(elapsed))
 
 
+def hour_number(timestamp: Column | str) -> Column:
+    """The whole hours since 1970."""
+    return F.floor(F.unix_seconds(timestamp) / SECONDS_PER_HOUR)
+
+
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))

@@ -36,16 +36,17 @@ def current_products(changes: DataFrame) -> DataFrame:
     return live.select(F.col("record_key").alias("product_id"), tag_list().alias("tags"), *ENVELOPE)
 
 
-def history(changes: DataFrame) -> DataFrame:
+def history(changes: DataFrame, steps: str | None = None) -> DataFrame:
     """Each distinct keyed change with its ``sequence`` from 1, ``valid_from`` and ``valid_to``.
 
-    ``valid_to`` is exclusive, and null for a key's last change. Tombstones and empty intervals are kept.
+    ``valid_to`` is exclusive, and null for a key's last change. Tombstones and empty intervals are kept. To go
+    on from an earlier history, the column ``steps`` tells how many changes each row stands for in the sequence.
     """
     scanned = ordered.scan(
-        changes.where(F.col("record_key").isNotNull()).distinct(),
+        ordered.stored_for_scan(changes.where(F.col("record_key").isNotNull()).distinct(), "changes"),
         ["record_key"],
         CHANGE_ORDER,
-        sequence=ordered.row_number(),
+        sequence=ordered.RunningSum(steps) if steps else ordered.row_number(),
         valid_from=ordered.RunningMax("record_ts"),
         valid_to=ordered.following("record_ts"),
     )

@@ -35,13 +35,13 @@ def label_topics(logs: Mapping[RecordType, DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
 
 
-def decode(frames: DataFrame, writer_schemas: DataFrame, record: RecordType) -> DataFrame:
+def decode(frames: DataFrame, writer_schemas: DataFrame, record: RecordType, *kept: str) -> DataFrame:
     """Decode one topic, as described in ``decode_topics``."""
-    return decode_topics(label_topics({record: frames}), writer_schemas, [record])
+    return decode_topics(label_topics({record: frames}), writer_schemas, [record], *kept)
 
 
-def decode_topics(frames: DataFrame, writer_schemas: DataFrame, records: Sequence[RecordType]) -> DataFrame:
-    """Decode labelled frames in one pass, keeping every row.
+def decode_topics(frames: DataFrame, writer_schemas: DataFrame, records: Sequence[RecordType], *kept: str) -> DataFrame:
+    """Decode labelled frames in one pass, keeping every row and the further columns ``kept``.
 
     The result has the text ``record_key``, ``is_tombstone`` and the records' columns; the original bytes as
     ``raw_key`` and ``raw_value``; the ``schema_id`` if there is a header; and a ``reason`` if the frame is
@@ -77,6 +77,7 @@ def decode_topics(frames: DataFrame, writer_schemas: DataFrame, records: Sequenc
             "raw_value",
             "schema_id",
             reason.alias("reason"),
+            *kept,
         )
     )
 
@@ -93,10 +94,14 @@ class SkippedFrames:
         self._observation = Observation()
 
     def skip(self, decoded: DataFrame) -> DataFrame:
+        return self.count(decoded).where(F.col("reason").isNull())
+
+    def count(self, decoded: DataFrame) -> DataFrame:
+        """Only count them, for a caller that sets them aside itself."""
         is_corrupt = F.col("reason").isNotNull()
         counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS]
         example = F.min(F.when(is_corrupt, _describe_corrupt())).alias("example")
-        return decoded.observe(self._observation, example, *counts).where(~is_corrupt)
+        return decoded.observe(self._observation, example, *counts)
 
     def report(self) -> None:
         """Log the number of skipped rows by reason. Call it after the action.
@@ -123,9 +128,12 @@ def fail_on_corrupt(decoded: DataFrame) -> DataFrame:
 
 def corrupt_frames(decoded: DataFrame) -> DataFrame:
     """Each corrupt record once, with its reason and its original key and value."""
-    original = [F.col("raw_key").alias("record_key"), F.col("raw_value").alias("record_value")]
-    corrupt = decoded.where(F.col("reason").isNotNull())
-    return corrupt.select("topic", *ENVELOPE, *original, "reason", "schema_id").distinct()
+    return decoded.where(F.col("reason").isNotNull()).select(*_corrupt_columns()).distinct()
+
+
+def as_corrupt() -> Column:
+    """A decoded frame as a struct with the columns of ``corrupt_frames``; null if it is sound."""
+    return F.when(F.col("reason").isNotNull(), F.struct(*_corrupt_columns()))
 
 
 def schema_usage(decoded: DataFrame, writer_schemas: DataFrame) -> DataFrame:
@@ -157,20 +165,34 @@ def is_encodable(record: RecordType) -> Column:
     return reduce(Column.__and__, tests)
 
 
-def encode(rows: DataFrame, record: RecordType) -> DataFrame:
-    """Encodable rows as binary keys and frames. Rows marked ``is_tombstone`` get a null value."""
+def frame_of(record: RecordType) -> Column:
+    """An encodable row's frame."""
     header = F.lit(MAGIC + record.schema_id.to_bytes(SCHEMA_ID_BYTES, "big"))
     parts = [(encode_string_list if field.is_list else encode_string)(F.col(field.column)) for field in record.fields]
-    value = F.concat(header, *parts)
+    return F.concat(header, *parts)
+
+
+def encode(rows: DataFrame, record: RecordType, *kept: str) -> DataFrame:
+    """Encodable rows as binary keys and frames, with the columns ``kept``. Tombstones get a null value."""
+    value = frame_of(record)
     if "is_tombstone" in rows.columns:
         value = F.when(~F.col("is_tombstone"), value)
-    return rows.select(*ENVELOPE, F.col("record_key").cast("binary"), value.alias("record_value"))
+    return rows.select(*ENVELOPE, F.col("record_key").cast("binary"), value.alias("record_value"), *kept)
 
 
-def readable(frames: DataFrame) -> DataFrame:
+def readable(frames: DataFrame, *kept: str) -> DataFrame:
     """Frames for people to read: the key as text and the value as lower-case hexadecimal."""
     key = _text_of(F.col("record_key")).alias("record_key")
-    return frames.select(*ENVELOPE, key, F.lower(F.hex("record_value")).alias("value_hex"))
+    return frames.select(*ENVELOPE, *kept, key, as_hex("record_value").alias("value_hex"))
+
+
+def as_hex(column: str) -> Column:
+    return F.lower(F.hex(column))
+
+
+def _corrupt_columns() -> list[Column | str]:
+    original = [F.col("raw_key").alias("record_key"), F.col("raw_value").alias("record_value")]
+    return ["topic", *ENVELOPE, *original, "reason", "schema_id"]
 
 
 def _describe_corrupt() -> Column:
@@ -178,7 +200,12 @@ def _describe_corrupt() -> Column:
 
 
 def _text_of(raw: Column) -> Column:
-    return F.make_valid_utf8(raw.cast("string"))
+    """Repair malformed UTF-8 as consumers on the JVM do, with one U+FFFD for an encoded surrogate.
+
+    A replacement that changes nothing passes the text through Java's decoder. ``make_valid_utf8`` would give three.
+    """
+    text = raw.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.regexp_replace(text, r"\A", ""))
 
 
 def _decoded_column(field: Field) -> Column:

@@ -2,16 +2,60 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.functions.times import millis_between, shifted
+from tagtrail.functions.times import from_micros, instant, millis_between, shifted
 from tagtrail.operators import ordered
 from tagtrail.sources.schemas import ENVELOPE
 from tagtrail.sources.scratch import materialize, materialize_if_large
 
+POSITIONS = "log_partition bigint, next_offset bigint"
+# The positions of so many partitions are fetched at most, and passed to a scan in so many conditions.
+MAX_FETCHED_POSITIONS = 100_000
+MAX_PUSHED_BOUNDS = 128
+
+
+def from_positions(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records from their partition's ``next_offset`` on, and all those of partitions that have none.
+
+    The positions become literal bounds, by which Parquet skips what has been read. If there are too many for
+    that, neighbouring partitions share their lowest bound, and a join does the rest.
+    """
+    known = positions.select("log_partition", "next_offset").dropna()
+    fetched = sorted(known.take(MAX_FETCHED_POSITIONS))
+    runs = [[row for _, row in run] for _, run in groupby(enumerate(fetched), lambda each: each[1][0] - each[0])]
+    width = len(fetched) // MAX_PUSHED_BOUNDS + 1
+    pieces = [run[start : start + width] for run in runs if len(run) > width for start in range(0, len(run), width)]
+    bounds = [
+        f"(log_partition < {group[0][0]} OR log_partition > {group[-1][0]} OR log_offset >= {min(dict(group).values())})"
+        for group in [*runs, *pieces][: 2 * MAX_PUSHED_BOUNDS]
+    ]
+    unread = log.where(" AND ".join(bounds) or "true")
+    if width == 1:
+        return unread
+    is_read = (F.col("log_partition") == F.col("_partition")) & (F.col("log_offset") < F.col("_next_offset"))
+    return unread.join(known.toDF("_partition", "_next_offset"), is_read, "anti")
+
+
+def commits_at(log: DataFrame, group: str, moment: datetime) -> DataFrame:
+    """Commits that put ``group`` at each partition's first record logged from ``moment`` on, or else at its end.
+
+    Their ids rise with the clock, so that they come after the commits made before.
+    """
+    first_since = F.min(F.when(F.col("record_ts") >= instant(moment), F.col("log_offset")))
+    positions = log.groupBy("log_partition").agg(F.coalesce(first_since, F.max("log_offset") + 1).alias("next_offset"))
+    return positions.select(
+        (F.unix_micros(F.current_timestamp()) + F.col("log_partition")).alias("commit_id"),
+        F.lit(group).alias("consumer_group"),
+        "log_partition",
+        "next_offset",
+        F.current_timestamp().alias("commit_ts"),
+    )
+
 
 def last_commits(commits: DataFrame) -> DataFrame:
     """Each group's ``next_offset`` per partition. The last commit counts, even if it rewinds."""
@@ -29,7 +73,7 @@ def partition_bounds(log: DataFrame) -> DataFrame:
 def time_range(log: DataFrame, column: str = "record_ts") -> tuple[Column, Column]:
     """The earliest and the latest time as literals, which file statistics can be checked against."""
     earliest, latest = log.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    return F.timestamp_micros(F.lit(earliest).cast("bigint")), F.timestamp_micros(F.lit(latest).cast("bigint"))
+    return from_micros(earliest), from_micros(latest)
 
 
 def resume_points(bounds: DataFrame, positions: DataFrame) -> DataFrame:
@@ -81,7 +125,7 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
 def audit(log: DataFrame, late_after: timedelta) -> DataFrame:
     """Per partition: redeliveries, gaps in the offsets, and records dated before ones logged ahead of them."""
     records = ordered.scan(
-        log.groupBy(*ENVELOPE).count(),
+        ordered.stored_for_scan(log.groupBy(*ENVELOPE).count(), "records"),
         ["log_partition"],
         ["log_offset"],
         latest_ts=ordered.RunningMax("record_ts"),

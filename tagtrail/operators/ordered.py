@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagtrail.functions.literals import typed_literal
-from tagtrail.sources.scratch import estimated_bytes
+from tagtrail.sources.scratch import estimated_bytes, materialize
 
 # A chunk has at least this many rows, and on large inputs about an eighth of a shuffle partition's.
 MIN_CHUNK_ROWS_SETTING = "spark.tagtrail.minChunkRows"
@@ -26,7 +26,7 @@ MAX_CUTS = 16_384
 # Input that is smaller than one chunk, at this many bytes per row, is not probed for hot groups.
 STORED_BYTES_PER_ROW = 16
 PROBES_PER_CHUNK = 16
-PROBE_TASKS = 4
+MIN_PROBE_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -95,6 +95,11 @@ def following(column: str) -> Neighbour:
     return Neighbour(column, 1)
 
 
+def stored_for_scan(rows: DataFrame, label: str) -> DataFrame:
+    """Rows that are costly to compute, materialized if they are enough for ``scan`` to read them more than once."""
+    return materialize(rows, label) if _may_have_hot_groups(rows) else rows
+
+
 def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: RunningMax | RunningSum | Neighbour
 ) -> DataFrame:
@@ -188,17 +193,18 @@ def _choose_cuts(rows: DataFrame, point: Column) -> list[list[int]]:
     As in range partitioning, they are quantiles of a bounded random probe of the rows. The probe decides only
     how the work is spread: every row is processed, and any choice of cuts gives the same result.
     """
-    settings = rows.sparkSession.conf
-    min_rows = int(settings.get(MIN_CHUNK_ROWS_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
-    if estimated_bytes(rows) < min_rows * STORED_BYTES_PER_ROW:
+    if not _may_have_hot_groups(rows):
         return []
-    max_cuts = min(MAX_CUTS, CHUNKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
+    min_rows, partitions = _min_chunk_rows(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    max_cuts = min(MAX_CUTS, CHUNKS_PER_PARTITION * partitions)
     stride = min(PROBES_PER_CHUNK, min_rows)
+    # So many tasks that none gets more probes than a chunk has rows.
+    tasks = max(MIN_PROBE_TASKS, min(partitions, CHUNKS_PER_PARTITION * partitions * stride // min_rows + 1))
     draw = F.shiftrightunsigned(F.xxhash64("point"), 2)
     probes = (
         rows.select(point.alias("point"))
         .where(draw < 2**62 * stride // min_rows)
-        .repartition(PROBE_TASKS)
+        .repartition(tasks)
         .orderBy(draw)
         .take(stride * max_cuts)
     )
@@ -206,6 +212,14 @@ def _choose_cuts(rows: DataFrame, point: Column) -> list[list[int]]:
     return [cut for _, points in by_group for cut in list(points)[stride::stride]]
 
 
+def _min_chunk_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_CHUNK_ROWS_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
+
+
+def _may_have_hot_groups(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) >= _min_chunk_rows(rows) * STORED_BYTES_PER_ROW
+
+
 def _attach_carry(rows: DataFrame, chunks: DataFrame, keys: Sequence[str], carry: Column) -> DataFrame:
     """Give each row its chunk's ``_carry``. A cut makes at most two chunks, which bounds the broadcast."""
     chunk = F.struct(*keys, "_chunk")

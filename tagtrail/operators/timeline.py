@@ -30,12 +30,13 @@ class Timeline:
 
     ``intervals`` has the string ``keys``, ``valid_from`` (inclusive), ``valid_to`` (exclusive), a ``sequence``
     that counts a key's intervals from 1 in time order, and any other columns. A null bound is open. The
-    intervals of a key must not overlap, but may be empty or leave gaps.
+    intervals of a key must not overlap, but may be empty or leave gaps, and its oldest ones may be left out.
+    They are materialized unless the caller says that the table ``is_stored`` already.
     """
 
-    def __init__(self, intervals: DataFrame, keys: Sequence[str]):
+    def __init__(self, intervals: DataFrame, keys: Sequence[str], is_stored: bool = False):
         self.keys = list(keys)
-        self.intervals = materialize(intervals, "timeline")
+        self.intervals = intervals if is_stored else materialize(intervals, "timeline")
         self._page_bytes = self._measure_pages()
 
     def join(self, rows: DataFrame, at: str, columns: Sequence[Column | str], how: str = "inner") -> DataFrame:
@@ -71,14 +72,15 @@ class Timeline:
             .agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
         )
 
-    def _measure_pages(self) -> dict[int, float]:
-        """For each level that has pages, a bound on their size in bytes. Each level shrinks by a page's length."""
+    def _measure_pages(self) -> dict[int, int]:
+        """For each level that has pages, a bound on their size in bytes."""
         entry_bytes = sum((F.octet_length(key) for key in self.keys), F.lit(PAGE_ENTRY_BYTES))
-        starts_page = F.col("sequence") % PAGE_SIZE == 0
+        # A key's last interval stands in for the start of its first page, which may have been left out.
+        starts_page = (F.col("sequence") % PAGE_SIZE == 0) | F.col("valid_to").isNull()
         paged = self.intervals.where(F.col("sequence") >= PAGE_SIZE)
         longest, size = paged.agg(F.max("sequence"), F.sum(F.when(starts_page, entry_bytes).otherwise(0))).first()
         levels = ((longest or 1).bit_length() - 1) // PAGE_BITS
-        return {level: size / PAGE_SIZE ** (level - 1) for level in range(1, levels + 1)}
+        return dict.fromkeys(range(1, levels + 1), size)
 
 
 def _bounds() -> list[Column]:

@@ -79,6 +79,29 @@ def enrich_sessions_restart(
     return first_per_group(written, POSITION, ["run"]).withColumnRenamed("run", "first_run")
 
 
+def enrich_aligned_backlog(
+    spark: SparkSession,
+    data: DataLocation,
+    *,
+    event_cuts: Sequence[datetime] = (datetime(2025, 3, 17), datetime(2025, 3, 19), datetime(2025, 3, 24)),
+    change_cuts: Sequence[datetime] = (datetime(2025, 3, 5), datetime(2025, 3, 12), datetime(2025, 3, 28)),
+    output: str | None = None,
+) -> DataFrame:
+    """Catch up on two backlogs that are read at different speeds, without losing or mistagging a lookup.
+
+    The cuts set each log's pace: a batch takes the next piece of both, and the job restarts between batches. The
+    commands ``stream enrich_events`` and ``stream enrich_frames`` do the same with a batch limit for each topic.
+    """
+    tables = Tables(spark, data)
+    topic = streams.new_topic(spark, output, "tagged-lookups")
+    events = streams.events_cut_at(tables.events, [epoch_micros(cut) for cut in event_cuts])
+    changes = streams.changes_cut_at(tables.changes, [epoch_micros(cut) for cut in change_cuts], is_backlog=True)
+    batches = 1 + max(len(event_cuts), len(change_cuts))
+    for run, sessions, products in streams.delivered(spark, batches, events, changes):
+        enrich_events(spark, run, sessions=sessions, products=products, output=topic)
+    return topic.read(spark, TAGGED_LOOKUPS).drop("record_key")
+
+
 def enrich_late_events_stream(spark: SparkSession, data: DataLocation, *, output: str | None = None) -> DataFrame:
     """Enrich lookups in the order in which their partition delivers them: a late one sees the newer product."""
     topic = streams.new_topic(spark, output, "tagged-lookups")
@@ -128,10 +151,9 @@ def enrich_incremental_runs(
     """Backfill the enrichment in one run per period between the ``cuts``, and sum up each stored day."""
     tables = Tables(spark, data)
     folder, state = streams.new_folder(spark, output, "tagged-days"), new_path(spark, "product-states")
-    history = materialize(changelog.history(changelog.keyed_changes(tables.changes)), "history")
     for number, (start, end) in enumerate(pairwise([None, *sorted(cuts), None]), start=1):
-        periods.enrich_period(tables.events, history, start, end, folder, state, number)
-    return periods.summarize_days(spark, folder)
+        periods.enrich_period(tables.events, tables.changes, start, end, folder, state, number)
+    return periods.summarize_days(periods.read_periods(spark, folder))
 
 
 def enrich_period(
@@ -144,11 +166,10 @@ def enrich_period(
     end: date | None = None,
     run_number: int = 1,
 ) -> DataFrame:
-    """Run the backfill for one period, for use from a scheduler, and sum up each day stored so far."""
+    """Run the backfill for one period, for use from a scheduler, and sum up each of its days."""
     tables = Tables(spark, data)
-    history = materialize(changelog.history(changelog.keyed_changes(tables.changes)), "history")
-    periods.enrich_period(tables.events, history, start, end, output, state, run_number)
-    return periods.summarize_days(spark, output)
+    periods.enrich_period(tables.events, tables.changes, start, end, output, state, run_number)
+    return periods.summarize_days(periods.read_periods(spark, output, start, end))
 
 
 def restate_enriched_lookups(spark: SparkSession, data: DataLocation, *, output: str | None = None) -> DataFrame:
@@ -175,7 +196,7 @@ def stream_retry_unmatched(
     *,
     grace: timedelta = timedelta(hours=24),
     output: str | None = None,
-    deliveries: int = 2,
+    deliveries: int = 1,
 ) -> DataFrame:
     """Hold the lookups that arrive before their product, and tell which were rescued within ``grace``."""
     folder = streams.new_folder(spark, output, "held-lookups")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtrail.operators import frames
+from tagtrail.operators import frames, offsets
 from tagtrail.plans.streams import first_run, new_topic
-from tagtrail.sources.schemas import FRAMES, POSITION, SESSION_EVENT, SESSION_EVENTS
+from tagtrail.sources.schemas import FRAMES, OFFSET_COMMITS, POSITION, SESSION_EVENT, SESSION_EVENTS
 from tagtrail.sources.scratch import new_path
+from tagtrail.sources.stored import new_commit
 from tagtrail.sources.tables import DataLocation, Tables
 from tagtrail.sources.topics import FolderTopic, open_topic
 from tagtrail.streaming import positions, routing
@@ -76,3 +79,31 @@ def resume_from_commits(
     positions.resume_routing(tables.events, tables.read("offset_commits"), group, topic, progress)
     forwarded = topic.read(spark, f"{SESSION_EVENTS}, resumed_at bigint")
     return forwarded.select(*POSITION, "resumed_at", "record_key", *SESSION_EVENT.columns)
+
+
+def replay_lookups_in_order(
+    spark: SparkSession,
+    data: DataLocation,
+    *,
+    since: datetime = datetime(2025, 3, 10),
+    group: str = "keyed-router",
+    commits: str | None = None,
+    keep_commits: bool = False,
+    output: str | None = None,
+    progress: str | None = None,
+) -> DataFrame:
+    """Reset a group's offsets on the binary session topic to an instant, and forward its lookups in source order.
+
+    The reset is appended to the table ``commits``. With ``keep_commits`` there is no reset, and the router takes
+    over from the table as it is. Runs that share the folder ``progress`` go on from one another.
+    """
+    tables = Tables(spark, data)
+    log, schemas = tables.read("session_frames"), tables.read("writer_schemas")
+    commit_log = FolderTopic(commits or new_path(spark, "commits"))
+    if not keep_commits:
+        commit_log.append(offsets.commits_at(log, group, since), new_commit())
+    topic = FolderTopic(output or new_path(spark, "keyed-lookups"))
+    progress = progress or new_path(spark, "positions")
+    positions.resume_frame_routing(log, schemas, commit_log.read(spark, OFFSET_COMMITS), group, topic, progress)
+    written = topic.read(spark, f"{FRAMES}, resumed_at bigint, output_offset bigint")
+    return frames.readable(written, "resumed_at", "output_offset")

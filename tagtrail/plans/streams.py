@@ -12,11 +12,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.operators import changelog
 from tagtrail.sources import scratch
 from tagtrail.sources.files import Folder
 from tagtrail.sources.replay import Replay, equal_steps, step_of
-from tagtrail.sources.schemas import ENVELOPE, POSITION
+from tagtrail.sources.schemas import CHANGE_ORDER, POSITION
 from tagtrail.sources.tables import Tables
 from tagtrail.sources.topics import FolderTopic, Topic
 from tagtrail.streaming.runner import StreamRun
@@ -68,11 +67,18 @@ def events_cut_at(events: DataFrame, cuts: list[int]) -> Replay:
     return Replay(events, step_of(F.unix_micros("record_ts"), cuts))
 
 
-def changes_cut_at(changes: DataFrame, cuts: list[int]) -> Replay:
-    """Product changes, cut by effective time, which keeps each product's changes in log order."""
-    effective = changelog.history(changes.select(*ENVELOPE, "record_key")).select(*POSITION, "valid_from")
-    delivery = step_of(F.unix_micros(F.coalesce("valid_from", "record_ts")), cuts)
-    return Replay(changes.join(effective, list(POSITION), "left"), delivery, changes.columns)
+def changes_cut_at(changes: DataFrame, cuts: list[int], is_backlog: bool = False) -> Replay:
+    """Product changes, cut by effective time, which keeps each product's changes in log order.
+
+    A change takes effect after a cut if it is its product's first to be logged after the cut, or follows that one.
+    """
+    if not cuts:
+        return Replay(changes, F.lit(0))
+    logged, place = F.unix_micros("record_ts"), F.struct(*CHANGE_ORDER)
+    firsts = F.array(*[F.min(F.when(logged >= cut, place)) for cut in cuts])
+    crossings = changes.groupBy("record_key").agg(firsts.alias("firsts"))
+    delivery = F.greatest(F.array_size(F.filter("firsts", lambda first: first <= place)), step_of(logged, cuts))
+    return Replay(changes.join(crossings, "record_key", "left"), delivery, changes.columns, is_backlog)
 
 
 def delivered(spark: SparkSession, deliveries: int, *logs: Replay) -> Iterator[tuple]:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.operators import frames
-from tagtrail.sources.schemas import FRAMES, POSITION, PRODUCT, SESSION_EVENT, RecordType
+from tagtrail.operators.partitioning import REPARTITIONED_FRAMES, partition_by_key
+from tagtrail.plans.streams import first_run, new_folder, new_topic
+from tagtrail.sources.schemas import ENVELOPE, FRAMES, POSITION, PRODUCT, SESSION_EVENT, TAGGED_LOOKUP, RecordType
 from tagtrail.sources.scratch import materialize, new_path
 from tagtrail.sources.stored import new_commit
 from tagtrail.sources.tables import DataLocation, Tables
 from tagtrail.sources.topics import FolderTopic
+from tagtrail.streaming.enrichment import enrich_frames
+from tagtrail.streaming.quarantine import Quarantine
 
 
 def decode_session_topic(spark: SparkSession, data: DataLocation, *, output: str | None = None) -> DataFrame:
@@ -23,6 +29,11 @@ def decode_product_topic(spark: SparkSession, data: DataLocation, *, output: str
     return _decode(Tables(spark, data), "product_frames", PRODUCT, output)
 
 
+def decode_tagged_topic(spark: SparkSession, data: DataLocation, *, output: str | None = None) -> DataFrame:
+    """Store the enrichment's binary output as typed rows. Corrupt frames are skipped, and their number is logged."""
+    return _decode(Tables(spark, data), "tagged_frames", TAGGED_LOOKUP, output)
+
+
 def encode_session_topic(spark: SparkSession, data: DataLocation, *, output: str | None = None) -> DataFrame:
     """Append typed session events to a binary topic, and report each row as encoded, tombstone or rejected."""
     return _encode(Tables(spark, data).events, SESSION_EVENT, output)
@@ -40,12 +51,60 @@ def quarantine_corrupt_frames(spark: SparkSession, data: DataLocation, *, output
     return corrupt.select("topic", *POSITION, "reason", "schema_id", size)
 
 
+def redrive_skipped_frames(
+    spark: SparkSession, data: DataLocation, *, missing_ids: Sequence[int] = (300, 70001), output: str | None = None
+) -> DataFrame:
+    """Enrich while the schema table lacks some ids, and then recover the skipped frames with the whole table.
+
+    ``output`` gets the folders ``tagged``, ``quarantine`` and ``retries``.
+    """
+    tables = Tables(spark, data)
+    folder, lagging = new_folder(spark, output, "redrive"), new_path(spark, "schemas")
+    tables.read("writer_schemas").where(~F.col("schema_id").isin(list(missing_ids))).write.parquet(lagging)
+    enrich_frames(
+        spark,
+        first_run(spark),
+        sessions=tables.topic("session_frames"),
+        products=tables.topic("product_frames"),
+        output=FolderTopic(f"{folder}/tagged"),
+        schemas=lagging,
+        quarantine=f"{folder}/quarantine",
+    )
+    return redrive_quarantine(spark, data, quarantine=f"{folder}/quarantine", retries=f"{folder}/retries")
+
+
+def redrive_quarantine(spark: SparkSession, data: DataLocation, *, quarantine: str, retries: str) -> DataFrame:
+    """Append the frames of a live job's quarantine that are readable by now to retry topics, and report on all."""
+    report = Quarantine(spark, quarantine).redrive(Tables(spark, data).read("writer_schemas"), retries)
+    return report.select("topic", *ENVELOPE, "first_reason", "final_reason", *_bytes_in_hex())
+
+
+def copartition_product_topic(
+    spark: SparkSession, data: DataLocation, *, partitions: int = 12, output: str | None = None
+) -> DataFrame:
+    """Copy the binary product topic to one that is partitioned by key, keeping each product's changes in order."""
+    topic = new_topic(spark, output, "copartitioned")
+    topic.append(partition_by_key(Tables(spark, data).read("product_frames"), partitions), new_commit())
+    return topic.read(spark, REPARTITIONED_FRAMES).select(
+        F.col("source_partition").alias("log_partition"),
+        F.col("source_offset").alias("log_offset"),
+        "record_ts",
+        F.col("log_partition").alias("new_partition"),
+        F.col("log_offset").alias("new_offset"),
+        *_bytes_in_hex(),
+    )
+
+
 def schema_usage(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Show which writer schemas each binary topic carries per day, to follow rollouts and spot faulty producers."""
     tables = Tables(spark, data)
     return frames.schema_usage(_decode_both(tables), tables.read("writer_schemas"))
 
 
+def _bytes_in_hex() -> list[Column]:
+    return [frames.as_hex("record_key").alias("key_hex"), frames.as_hex("record_value").alias("value_hex")]
+
+
 def _decode(tables: Tables, name: str, record: RecordType, output: str | None) -> DataFrame:
     skipped = frames.SkippedFrames()
     sound = skipped.skip(frames.decode(tables.read(name), tables.read("writer_schemas"), record))

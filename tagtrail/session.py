@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,8 @@ SKEW_SETTINGS = {
 # Parquet keeps no minimum and maximum for the default timestamp type, so time filters could skip no file.
 STORAGE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+RUNTIME_SETTINGS = {**SKEW_SETTINGS, **STORAGE_SETTINGS}
+
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -31,12 +34,27 @@ def build_session(name: str = "tagtrail", settings: Mapping[str, str] | None = N
     """Start a session for the jobs. The master and the sizing come from ``settings`` or ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = builder.getOrCreate()
-    apply_defaults(spark, {**SKEW_SETTINGS, **STORAGE_SETTINGS})
+    configure(spark)
     return spark
 
 
-def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply each runtime setting unless the session's owner has chosen a value for it."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def configure(spark: SparkSession, settings: Mapping[str, str] = RUNTIME_SETTINGS) -> list[str]:
+    """Set up a session of your own for the jobs, and return the names that were set. Chosen values stay.
+
+    Nothing else in the library changes a session for longer than one call.
+    """
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
+
+
+@contextmanager
+def configured(spark: SparkSession) -> Iterator[None]:
+    """``configure`` the session for the work that runs inside the block."""
+    changed = configure(spark)
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)

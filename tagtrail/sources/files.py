@@ -7,6 +7,8 @@ from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtrail.session import configured
+
 
 class Folder:
     """A path on the cluster's storage, reached through Hadoop's file system layer."""
@@ -36,6 +38,14 @@ class Folder:
         """The bytes in all files below."""
         return self._system.getContentSummary(self._location).getLength()
 
+    def lines(self) -> list[str]:
+        """The lines of the small text file at this path."""
+        stream = self._system.open(self._location)
+        try:
+            return bytes(stream.readAllBytes()).decode().splitlines()
+        finally:
+            stream.close()
+
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
@@ -47,11 +57,12 @@ class Folder:
         """Remove the folder with its contents. Only for folders that the caller made in this run."""
         self._system.delete(self._location, True)
 
-    def publish(self, name: str, rows: DataFrame) -> None:
+    def publish(self, name: str, rows: DataFrame, **options: int) -> None:
         """Write the rows as a new subfolder. It is filled under a hidden name, so readers see all or nothing."""
         staging = self / f"_writing-{uuid.uuid4().hex}"
         try:
-            rows.write.parquet(staging.path)
+            with configured(rows.sparkSession):
+                rows.write.options(**options).parquet(staging.path)
             staging.move_to(self / name)
         except Exception:
             staging.remove()

@@ -17,9 +17,13 @@ from tagtrail.sources.topics import FolderTopic
 
 
 class Replay:
-    """A topic that receives the rows of ``log``, or their ``columns``, by their number ``delivery``."""
+    """A topic that receives the rows of ``log``, or their ``columns``, by their number ``delivery``.
 
-    def __init__(self, log: DataFrame, delivery: Column, columns: Sequence[str] = ("*",)):
+    Later deliveries stand for records that are yet to be written, or for an unread backlog if ``is_backlog``.
+    """
+
+    def __init__(self, log: DataFrame, delivery: Column, columns: Sequence[str] = ("*",), is_backlog: bool = False):
+        self._is_backlog = is_backlog
         self._folder = Folder(log.sparkSession, scratch.new_path(log.sparkSession, "replay"))
         self._pending, self._delivered = self._folder / "pending", self._folder / "delivered"
         numbered = log.select(*columns, delivery.cast("int").alias("delivery"))
@@ -31,7 +35,7 @@ class Replay:
         part = self._pending / f"delivery={number}"
         if part.exists():
             part.move_to(self._delivered / f"delivery={number}")
-        return FolderTopic(self._delivered.path)
+        return FolderTopic(self._delivered.path, is_filling=self._is_backlog and bool(self._pending.names()))
 
     def discard(self) -> None:
         """Remove this replay's copy of the log."""

@@ -7,15 +7,37 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagtrail.functions.times import hour_number
 from tagtrail.operators.ordered import last_per_group
 from tagtrail.sources.files import Folder
-from tagtrail.sources.scratch import materialize_if_large
+from tagtrail.sources.scratch import materialize, materialize_if_large
 
 MAX_PARTS = 12
+# Small row groups and pages let Parquet skip nearly all of a part when few of its slots or hours are wanted.
+FILE_LAYOUT = {"parquet.block.size": 4 << 20, "parquet.page.row.count.limit": 2048}
+HASH_SLOTS = 1 << 16
+# The wanted slots are passed to the scan unless they are this many, or the table is too small to be worth it.
+MAX_PUSHED_SLOTS = 4096
+MIN_PRUNED_BYTES = 512 << 10
+
+
+class Clustering(NamedTuple):
+    """Which rows are stored together: those with the same integer ``slot``, which is computed from ``columns``."""
+
+    columns: Sequence[str]
+    slot: Column
+
+
+def by_hash(*columns: str) -> Clustering:
+    return Clustering(columns, F.pmod(F.xxhash64(*columns), HASH_SLOTS))
+
+
+def by_hour(column: str) -> Clustering:
+    return Clustering([column], hour_number(column))
 
 
 class Part(NamedTuple):
@@ -41,27 +63,65 @@ class StoredTable:
     A write adds one subfolder, named after its commit, and costs about as much as it changes. Writing a commit
     again does nothing, and ``before=commit`` shows the table as that commit found it, so a retried batch
     computes the same result.
+
+    Each part is sorted by its ``clustering``, by default a hash of the keys. A read passes the slots or times that
+    it wants to the Parquet scan, and so costs about as much as it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        clustering: Clustering | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.keys = list(keys)
+        self.clustering = clustering or (by_hash(*keys) if keys else None)
         self._written: set[Part] = set()
 
     def is_new(self, before: str | None = None) -> bool:
         """Whether nothing has been written yet."""
         return not self._live_parts(before)
 
-    def read(self, before: str | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The rows, or those that match a row of ``only`` in its columns, which must never change for a key."""
+    def has_commit(self, commit: str) -> bool:
+        return any(part.commit == commit for part in self._all_parts())
+
+    def read(self, before: str | None = None, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The rows, or those that match a row of ``only`` in its columns and meet the condition ``where``.
+
+        Those columns must never change for a key, and no update may make a row fail the condition.
+        """
         parts = self._live_parts(before)
         if not parts:
             return no_rows(self.spark, StructType.fromDDL(self.schema))
+        is_wanted = F.lit(True) if where is None else where | F.col("_deleted")
         if only is not None:
             only = materialize_if_large(only.distinct(), "wanted-keys")
-        return self._net_effect(parts, only).where(~F.col("_deleted")).drop("_deleted")
+            if self.clustering and set(self.clustering.columns) <= set(only.columns):
+                is_wanted &= self.in_slots(only.select(self.clustering.slot))
+        return self._net_effect(parts, is_wanted, only).where(~F.col("_deleted")).drop("_deleted")
+
+    def in_slots(self, slots: DataFrame) -> Column:
+        """A literal condition for ``read`` that holds at least for the rows in these slots, given as one column."""
+        if sum((self.folder / part.name).size() for part in self._live_parts(None)) < MIN_PRUNED_BYTES:
+            return F.lit(True)
+        wanted = slots.dropna().distinct().take(MAX_PUSHED_SLOTS)
+        if len(wanted) in (0, MAX_PUSHED_SLOTS):
+            return F.lit(bool(wanted))
+        return F.expr(f"_slot IN ({', '.join(str(slot) for (slot,) in wanted)}) OR _slot IS NULL")
+
+    def superseded_folders(self) -> list[str]:
+        """The parts that neither a read nor a retry needs any more.
+
+        A run removes only those that it wrote itself. Whoever manages the storage may remove these.
+        """
+        parts = self._all_parts()
+        needed = {*self._live_parts(None), *self._live_parts(parts[-1].commit)} if parts else set()
+        return [(self.folder / part.name).path for part in parts if part not in needed]
 
     def merge(self, upserts: DataFrame, commit: str, deletes: DataFrame | None = None) -> None:
         """Insert or update ``upserts`` and remove the keys in ``deletes``. No key may occur twice in them."""
@@ -74,9 +134,19 @@ class StoredTable:
             self._write(changes, commit)
             return
         since = absorbed[0].since
-        rows = self._net_effect(absorbed).join(changes, self.keys, "anti").unionByName(changes)
+        rows = self._net_effect(absorbed, F.lit(True)).join(changes, self.keys, "anti").unionByName(changes)
         self._write(rows if since else rows.where(~F.col("_deleted")), commit, since)
 
+    def merge_and_reread(self, upserts: DataFrame, commit: str) -> DataFrame:
+        """``merge`` the rows and return a stored copy of them, which is usually the part just written."""
+        if self._parts_to_absorb(self._live_parts(before=commit)):
+            upserts = materialize(upserts, "upserts")
+            self.merge(upserts, commit)
+            return upserts
+        self.merge(upserts, commit)
+        (part,) = (part for part in self._all_parts() if part.commit == commit)
+        return self._read_part(part).select(*upserts.columns)
+
     def replace(self, rows: DataFrame, commit: str) -> None:
         """Make ``rows`` the table's whole content."""
         self._write(rows.withColumn("_deleted", F.lit(False)), commit, since=0)
@@ -101,30 +171,33 @@ class StoredTable:
         caught_up = [index for index, size in enumerate(sizes) if sum(sizes[index + 1 :]) >= size / 2]
         return live[min(caught_up, default=-1) :]
 
-    def _net_effect(self, parts: list[Part], only: DataFrame | None = None) -> DataFrame:
+    def _net_effect(self, parts: list[Part], is_wanted: Column, only: DataFrame | None = None) -> DataFrame:
         """The last row written for each key. The oldest part, usually by far the largest, is only filtered."""
 
         def load(some: list[Part]) -> DataFrame:
-            rows = reduce(DataFrame.union, map(self._read_part, some))
+            rows = reduce(DataFrame.union, map(self._read_part, some)).where(is_wanted)
             return rows if only is None else rows.join(only, only.columns, "semi").select(*rows.columns)
 
         rows = load(parts[:1])
         if len(parts) > 1:
             changes = load(parts[1:])
             rows = last_per_group(changes, self.keys, ["_number"]).unionByName(rows.join(changes, self.keys, "anti"))
-        return rows.drop("_number")
+        return rows.drop("_number", "_slot")
 
     def _read_part(self, part: Part) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, _deleted boolean").parquet((self.folder / part.name).path)
-        return rows.withColumn("_number", F.lit(part.number))
+        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _slot bigint")
+        return reader.parquet((self.folder / part.name).path).withColumn("_number", F.lit(part.number))
 
     def _write(self, rows: DataFrame, commit: str, since: int | None = None) -> None:
-        parts = self._all_parts()
-        if any(part.commit == commit for part in parts):
+        if self.has_commit(commit):
             return
+        parts = self._all_parts()
         number = parts[-1].number + 1 if parts else 0
         part = Part(number, number if since is None else since, commit)
-        self.folder.publish(part.name, rows)
+        if self.clustering:
+            rows = rows.withColumn("_slot", self.clustering.slot).hint("rebalance", "_slot")
+            rows = rows.sortWithinPartitions("_slot")
+        self.folder.publish(part.name, rows, **FILE_LAYOUT)
         self._remove_own_parts(keep=self._live_parts(before=commit))
         self._written.add(part)
 

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtrail.session import SKEW_SETTINGS, apply_defaults
 from tagtrail.sources import schemas
 from tagtrail.sources.topics import Topic, open_topic
 
@@ -15,6 +14,7 @@ SCHEMAS = {
     "product_changes": schemas.PRODUCT_CHANGES,
     "session_frames": schemas.FRAMES,
     "product_frames": schemas.FRAMES,
+    "tagged_frames": schemas.FRAMES,
     "writer_schemas": schemas.WRITER_SCHEMAS,
     "offset_commits": schemas.OFFSET_COMMITS,
 }
@@ -24,10 +24,9 @@ DataLocation = str | Mapping[str, str]
 
 
 class Tables:
-    """The inputs of a job. Opening them also lets the session split skewed joins, unless it says otherwise."""
+    """The inputs of a job."""
 
     def __init__(self, spark: SparkSession, data: DataLocation):
-        apply_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
         self.data = data
 

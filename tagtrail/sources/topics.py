@@ -2,23 +2,53 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtrail.sources.files import Folder
-from tagtrail.sources.schemas import FRAMES
+from tagtrail.sources.schemas import FRAMES, POSITION
+
+# By default a file stream ignores files that are a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
+
+
+class Progress(NamedTuple):
+    """Where Spark has logged what a stream has read: its checkpoint folder, and the number of one of its inputs."""
+
+    checkpoint: Folder
+    source: int
+
+    def files(self) -> set[str]:
+        """The files of all batches so far, the current one included. A compacted entry repeats all before it."""
+        log, files = self.checkpoint / "sources" / str(self.source), set()
+        for name in sorted(log.names(), key=lambda name: -int(name.removesuffix(".compact"))):
+            files.update(json.loads(line)["path"] for line in (log / name).lines()[1:])
+            if name.endswith(".compact"):
+                break
+        return files
+
+    def offsets(self) -> str:
+        """The input's offsets after the current batch, as JSON. A version and the settings stand before them."""
+        log = self.checkpoint / "offsets"
+        return (log / max(log.names(), key=int)).lines()[2 + self.source]
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A log kept as a Parquet table whose rows carry their log position. Any Parquet reader can open it."""
+    """A log kept as a Parquet table whose rows carry their log position. Any Parquet reader can open it.
+
+    ``is_filling`` tells readers that a backlog is still being copied in, so that its end is not the log's end.
+    """
 
     path: str
+    is_filling: bool = False
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """All records written so far."""
@@ -26,11 +56,22 @@ class FolderTopic:
 
     def read_stream(self, spark: SparkSession, schema: str, batch_limit: int | None = None) -> DataFrame:
         """The records from the earliest on, with at most ``batch_limit`` files in a micro-batch."""
-        reader = spark.readStream.schema(schema)
+        reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
         if batch_limit:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
+    def has_unread(self, spark: SparkSession, progress: Progress | None) -> bool:
+        """Whether records are left after the current batch. Without ``progress``, the batch took all it found."""
+        if self.is_filling or progress is None:
+            return self.is_filling
+        present = spark.read.schema(FRAMES).parquet(self.path, recursiveFileLookup=True).inputFiles()
+        return not progress.files().issuperset(present)
+
+    def append_in_order(self, records: DataFrame, commit: str) -> bool:
+        """``append`` the records so that the files, read in order of name, give each partition in source order."""
+        return self.append(records.orderBy(*POSITION), commit)
+
     def append(self, records: DataFrame, commit: str) -> bool:
         """Append the records as a whole. Returns false, and does nothing, if this commit has already done so.
 
@@ -70,6 +111,20 @@ class KafkaTopic:
         _require_frames(schema == FRAMES)
         return from_kafka_rows(spark.readStream.format("kafka").options(**self.reader_options(batch_limit)).load())
 
+    def has_unread(self, spark: SparkSession, progress: Progress | None) -> bool:
+        """Whether records are left after the current batch. Without ``progress``, the batch took all it found."""
+        if progress is None:
+            return False
+        options = {**self.reader_options(), "startingOffsets": progress.offsets()}
+        return not spark.read.format("kafka").options(**options).load().isEmpty()
+
+    def append_in_order(self, records: DataFrame, commit: str) -> bool:
+        """Send each record to the partition of its own number. Order needs a single sender for each partition."""
+        in_order = records.repartition("log_partition").sortWithinPartitions(*POSITION)
+        addressed = to_kafka_rows(in_order, F.col("log_partition").cast("int").alias("partition"))
+        addressed.write.format("kafka").options(**self.writer_options()).save()
+        return True
+
     def append(self, records: DataFrame, commit: str) -> bool:
         """Append the records and wait for all replicas. Repeating a commit repeats its records."""
         to_kafka_rows(records).write.format("kafka").options(**self.writer_options()).save()
@@ -98,10 +153,10 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_rows(frames: DataFrame) -> DataFrame:
+def to_kafka_rows(frames: DataFrame, *extra: Column) -> DataFrame:
     """Frames as the connector sends them. The brokers assign new positions, by key where there is one."""
     _require_frames("record_value" in frames.columns)
-    return frames.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+    return frames.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"), *extra)
 
 
 def _require_frames(is_framed: bool) -> None:

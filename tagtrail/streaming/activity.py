@@ -1,8 +1,8 @@
 """Stored tables of customer activity, kept current from the session stream.
 
 Sessions reach the log up to days late, and a watermark would drop them. These jobs revise the stored rows that
-a late record affects instead, so the order of arrival never changes what the tables end up holding. A batch
-reads the stored rows only from its own earliest time on, which lets Parquet skip the older ones.
+a late record affects instead, so the order of arrival never changes what the tables end up holding. Rows are
+stored by the hour or by customer, and a batch reads only those that it can affect.
 """
 
 from __future__ import annotations
@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.event_types import CART, LOOKUP, PURCHASE, has_type
 from tagtrail.functions.tags import each_tag
-from tagtrail.functions.times import micros, shifted
-from tagtrail.operators import changelog, offsets, ordered
-from tagtrail.operators.enrichment import attach_tags, product_timeline
+from tagtrail.functions.times import hour_number, micros, shifted
+from tagtrail.operators import offsets, ordered
+from tagtrail.operators.enrichment import attach_tags
 from tagtrail.operators.events import rekey_by_product
 from tagtrail.operators.timeline import Timeline
-from tagtrail.sources.schemas import ENVELOPE, ENVELOPE_SCHEMA, EVENT_ORDER, POSITION, PRODUCT_CHANGES, SESSION_EVENTS
-from tagtrail.sources.scratch import materialize, scope
-from tagtrail.sources.stored import StoredTable
+from tagtrail.sources.schemas import ENVELOPE, ENVELOPE_SCHEMA, EVENT_ORDER, POSITION, SESSION_EVENTS
+from tagtrail.sources.scratch import materialize
+from tagtrail.sources.stored import StoredTable, by_hour
 from tagtrail.sources.topics import Topic
+from tagtrail.streaming.alignment import AlignedJoin, Arrivals, lookups_and_changes, read_typed_logs
 from tagtrail.streaming.copies import SeenPositions
 from tagtrail.streaming.runner import Batch, Consumer, StreamRun
 
@@ -34,7 +35,7 @@ VISIT_COUNTS = ("event_count", "lookups", "purchases")
 def tag_window_table(spark: SparkSession, path: str) -> StoredTable:
     """The table that ``count_tag_windows`` keeps."""
     schema = "window_start timestamp, window_end timestamp, tag string, lookups bigint"
-    return StoredTable(spark, path, schema, ["window_start", "tag"])
+    return StoredTable(spark, path, schema, ["window_start", "tag"], by_hour("window_start"))
 
 
 def count_tag_windows(
@@ -47,34 +48,37 @@ def count_tag_windows(
     length: timedelta = timedelta(hours=2),
     slide: timedelta = timedelta(hours=1),
 ) -> None:
-    """Count lookups per tag in sliding windows, with tags from the changelog as it is when the run starts."""
+    """Count lookups per tag in sliding windows, by the tags that their products carried at the time."""
     consumer = Consumer(spark, "tag-windows", run)
+    join = AlignedJoin(consumer)
     seen = SeenPositions(consumer)
     stored = tag_window_table(spark, table)
     window = F.window("record_ts", f"{micros(length)} microseconds", f"{micros(slide)} microseconds")
     bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
     def count(batch: Batch) -> None:
-        tagged = attach_tags(seen.first_sightings(batch), timeline).select("record_ts", each_tag())
+        due = join.release(Arrivals.of(batch), batch.commit)
+        if due is None:
+            return
+        lookups = seen.first_sightings(due.lookups.select(*ENVELOPE, "product_id"), batch.commit)
+        tagged = attach_tags(lookups, due.products).select("record_ts", each_tag())
         counts = tagged.groupBy(window, "tag").agg(F.count("*").alias("lookups")).select(*bounds, "tag", "lookups")
         if not stored.is_new(before=batch.commit):
             added = materialize(counts, "tag-counts")
             earliest, _ = offsets.time_range(added, "window_start")
-            known = stored.read(before=batch.commit, only=added.select(*stored.keys))
-            both = added.unionByName(known.where(F.col("window_start") >= earliest))
+            known = stored.read(batch.commit, added.select(*stored.keys), F.col("window_start") >= earliest)
+            both = added.unionByName(known)
             counts = both.groupBy("window_start", "window_end", "tag").agg(F.sum("lookups").alias("lookups"))
         stored.merge(counts, batch.commit)
 
-    with scope():
-        timeline = product_timeline(changelog.keyed_changes(products.read(spark, PRODUCT_CHANGES)))
-        consumer.process(rekey_by_product(consumer.read(sessions, SESSION_EVENTS), columns=()), count)
+    consumer.process(lookups_and_changes(read_typed_logs(consumer, sessions, products)), count, closes=True)
 
 
 def visit_table(spark: SparkSession, path: str) -> StoredTable:
     """The table that ``track_visits`` keeps. Visits that are still open are in it."""
     counts = ", ".join(f"{name} bigint" for name in VISIT_COUNTS)
     schema = f"customer_id string, visit_start timestamp, visit_end timestamp, {counts}"
-    return StoredTable(spark, path, schema, ["customer_id", "visit_start"])
+    return StoredTable(spark, path, schema, ["customer_id", "visit_start"], by_hour("visit_start"))
 
 
 def track_visits(
@@ -86,14 +90,14 @@ def track_visits(
     stored = visit_table(spark, table)
 
     def track(batch: Batch) -> None:
-        pieces = _visit_pieces(seen.first_sightings(batch), gap)
+        pieces = _visit_pieces(seen.first_sightings(batch.rows, batch.commit), gap)
         if stored.is_new(before=batch.commit):
             stored.merge(_join_pieces(pieces, gap), batch.commit)
             return
         pieces = materialize(pieces, "visit-pieces")
         earliest, _ = offsets.time_range(pieces, "visit_start")
-        known = stored.read(before=batch.commit, only=pieces.select("customer_id"))
-        known = materialize(known.where(F.col("visit_end") >= shifted(earliest, -gap)), "known-visits")
+        known = stored.read(batch.commit, pieces.select("customer_id"), F.col("visit_end") >= shifted(earliest, -gap))
+        known = materialize(known, "known-visits")
         visits = materialize(_join_pieces(pieces.unionByName(known), gap), "visits")
         changed = visits.join(known, [*stored.keys, "event_count"], "anti").select(*visits.columns)
         stored.merge(changed, batch.commit, deletes=known.join(visits, stored.keys, "anti"))
@@ -105,7 +109,8 @@ def track_visits(
 
 def cart_outcome_table(spark: SparkSession, path: str) -> StoredTable:
     """The table of the lookups that ``match_carts`` has settled."""
-    return StoredTable(spark, path, f"{SESSION_LOOKUPS}, cart_ts timestamp, is_abandoned boolean", POSITION)
+    schema = f"{SESSION_LOOKUPS}, cart_ts timestamp, is_abandoned boolean"
+    return StoredTable(spark, path, schema, POSITION, by_hour("record_ts"))
 
 
 def match_carts(
@@ -118,7 +123,7 @@ def match_carts(
     """
     consumer = Consumer(spark, "lookup-to-cart", run)
     waiting = consumer.state("waiting", SESSION_LOOKUPS)
-    all_carts = consumer.state("carts", SESSION_LOOKUPS, POSITION)
+    all_carts = consumer.state("carts", SESSION_LOOKUPS, POSITION, by_hour("record_ts"))
     settled = cart_outcome_table(spark, table)
 
     def settle(batch: Batch) -> None:
@@ -127,13 +132,13 @@ def match_carts(
         lookups, carts = (records.where(F.col("is_cart") == flag).drop("is_cart") for flag in (False, True))
         all_carts.merge(carts, batch.commit)
 
-        earliest, latest = offsets.time_range(records)
-        is_in_reach = F.col("record_ts") >= shifted(earliest, -wait)
+        _, latest = offsets.time_range(records)
         is_due = (shifted("record_ts", wait) < latest) | F.lit(batch.is_closing)
-        reopened = settled.read(before=batch.commit, only=carts.select(*INTEREST)).where(is_in_reach)
+        reopened = _of_same_interest(settled, carts, -wait, before=batch.commit)
         due = lookups.where(is_due)
         due = due.unionByName(reopened.join(due, list(POSITION), "anti").select(*due.columns))
-        settled.merge(_next_carts(due, all_carts.read().where(is_in_reach), wait), batch.commit)
+        due = materialize(due, "due")
+        settled.merge(_next_carts(due, _of_same_interest(all_carts, due, wait), wait), batch.commit)
         waiting.replace(lookups.where(~is_due), batch.commit)
 
     events = consumer.read(sessions, SESSION_EVENTS).withColumn("is_cart", has_type(CART))
@@ -203,6 +208,17 @@ def _join_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def _of_same_interest(table: StoredTable, rows: DataFrame, reach: timedelta, before: str | None = None) -> DataFrame:
+    """Stored rows with the session and product of one of ``rows``: at least those from its time to ``reach`` later.
+
+    Only the hours concerned are read, so one late row does not bring in all the time since.
+    """
+    if table.is_new(before):
+        return table.read(before)
+    hours = F.sequence(hour_number("record_ts"), hour_number(shifted("record_ts", reach)))
+    return table.read(before, rows.select(*INTEREST), table.in_slots(rows.select(F.explode(hours))))
+
+
 def _next_carts(lookups: DataFrame, carts: DataFrame, wait: timedelta) -> DataFrame:
     """Add ``cart_ts`` and ``is_abandoned``. Each cart answers for the time since the cart before it."""
     ends = carts.select(*INTEREST, shifted("record_ts", timedelta(microseconds=1)).alias("valid_to")).distinct()

@@ -15,10 +15,13 @@ from tagtrail.operators import offsets, ordered
 from tagtrail.sources.files import Folder
 from tagtrail.sources.schemas import EVENT_ORDER, POSITION, SESSION_EVENT, SESSION_EVENTS
 from tagtrail.sources.scratch import materialize
+from tagtrail.sources.stored import Clustering
 from tagtrail.sources.topics import Topic
 from tagtrail.streaming.runner import Batch, Consumer, StreamRun
 
 BLOCK_BITS = 6
+# Blocks of neighbouring offsets are wanted together, so this many bits' worth of them are stored together.
+SLOT_BITS = 10
 
 
 class SeenPositions:
@@ -26,17 +29,18 @@ class SeenPositions:
 
     def __init__(self, consumer: Consumer):
         schema = "log_partition bigint, block bigint, seen bigint"
-        self._table = consumer.state("seen-positions", schema, ["log_partition", "block"])
+        neighbours = Clustering(["block"], F.shiftright("block", SLOT_BITS))
+        self._table = consumer.state("seen-positions", schema, ["log_partition", "block"], neighbours)
 
-    def first_sightings(self, batch: Batch) -> DataFrame:
-        """Each record of the batch once, unless an earlier batch had it."""
+    def first_sightings(self, rows: DataFrame, commit: str) -> DataFrame:
+        """Each record of a batch once, unless an earlier batch had it."""
         keys = self._table.keys
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("log_offset", 1 << BLOCK_BITS).cast("int"))
-        records = materialize(batch.rows.distinct(), "records")
+        records = materialize(rows.distinct(), "records")
         marked = records.withColumns({"block": F.shiftright("log_offset", BLOCK_BITS), "bit": bit})
-        known = self._table.read(before=batch.commit, only=marked.select(*keys))
+        known = self._table.read(before=commit, only=marked.select(*keys))
         merged = known.union(marked.select(*keys, "bit")).groupBy(*keys).agg(F.bit_or("seen").alias("seen"))
-        self._table.merge(merged, batch.commit)
+        self._table.merge(merged, commit)
         is_unseen = F.coalesce("seen", F.lit(0)).bitwiseAND(F.col("bit")) == 0
         return marked.join(known, keys, "left").where(is_unseen).select(*records.columns)
 
@@ -73,16 +77,20 @@ def drop_retries(
 ) -> None:
     """Forward session events, except those that repeat the key and payload of one at most ``span`` before.
 
-    The stream must arrive in time order. The state is the last ``span`` of it. Records of the very latest
-    instant wait for the next batch, which may bring a copy of the same instant that goes before them.
+    A redelivered record is dropped however late it comes. New records must arrive in time order, since only the
+    last ``span`` of payloads is kept. Records of the very latest instant wait for the next batch, which may bring
+    a copy of the same instant that goes before them.
     """
     consumer = Consumer(spark, "drop-retries", run)
+    seen = SeenPositions(consumer)
     recent = consumer.state("recent", f"{SESSION_EVENTS}, payload binary, is_decided boolean")
     events = consumer.read(sessions, SESSION_EVENTS).where(~F.col("is_tombstone"))
     payload = F.unhex(F.sha2(F.to_json(F.struct("record_key", *SESSION_EVENT.columns)), 256))
 
     def forward(batch: Batch) -> None:
-        known = batch.rows.unionByName(recent.read(before=batch.commit))
+        arrived = batch.rows if batch.is_closing else seen.first_sightings(batch.rows, batch.commit)
+        known = arrived.withColumns({"payload": payload, "is_decided": F.lit(False)})
+        known = known.unionByName(recent.read(before=batch.commit))
         records = known.groupBy(*events.columns, "payload").agg(F.max("is_decided").alias("is_decided"))
         records = materialize(records, "records")
         _, stream_time = offsets.time_range(records)
@@ -93,4 +101,4 @@ def drop_retries(
         remembered = records.where(F.col("record_ts") >= shifted(stream_time, -span))
         recent.replace(remembered.withColumn("is_decided", F.col("is_decided") | is_due), batch.commit)
 
-    consumer.process(events.withColumns({"payload": payload, "is_decided": F.lit(False)}), forward, closes=True)
+    consumer.process(events, forward, closes=True)

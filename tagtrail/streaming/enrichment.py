@@ -12,22 +12,23 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.functions.event_types import LOOKUP, has_type
-from tagtrail.operators import changelog, frames, ordered
+from tagtrail.operators import frames, ordered
 from tagtrail.operators.enrichment import attach_catalog_tags, attach_tags, final_catalog, load_catalog, tagged_records
-from tagtrail.operators.events import rekey_by_product, with_product_id, with_session_id
+from tagtrail.operators.events import rekey_by_product
 from tagtrail.sources import schemas as layouts
-from tagtrail.sources.schemas import ENVELOPE, PRODUCT, SESSION_EVENT, TAGGED_LOOKUP
-from tagtrail.sources.scratch import materialize, scope
+from tagtrail.sources.schemas import PRODUCT, SESSION_EVENT, TAGGED_LOOKUP
+from tagtrail.sources.scratch import scope
 from tagtrail.sources.topics import FolderTopic, Topic
-from tagtrail.streaming.products import ProductState
+from tagtrail.streaming.alignment import AlignedJoin, Arrivals, lookups_and_changes, read_both, read_typed_logs
+from tagtrail.streaming.products import ProductHistory
+from tagtrail.streaming.quarantine import Quarantine
 from tagtrail.streaming.runner import Batch, Consumer, StreamRun
 
 
 class Clock(StrEnum):
-    """The moment at which a lookup sees its product. It never sees a version that an earlier batch replaced."""
+    """The moment at which a lookup sees its product."""
 
-    # The lookup's own log time. While both topics arrive in time order, this equals the batch enrichment.
+    # The lookup's own log time. While the changes arrive in time order, this equals the batch enrichment.
     RECORD = "record"
     # The latest log time so far in the lookup's partition, so a late event sees the newer product.
     ARRIVAL = "arrival"
@@ -43,27 +44,34 @@ def enrich_frames(
     products: Topic,
     output: Topic,
     schemas: str,
+    quarantine: str | None = None,
     output_schema_id: int = TAGGED_LOOKUP.schema_id,
 ) -> None:
     """The main application: read both binary topics, and write each lookup with its product's tags as a frame.
 
-    Corrupt frames are logged and skipped. The schema table is read for every batch, so producers can roll out
-    a schema while the job runs.
+    A lookup waits while the product topic has unread records that may precede it. Corrupt frames are logged and
+    skipped, and kept in the folder ``quarantine`` if one is named. The schema table is read for every batch, so
+    producers can roll out a schema while the job runs.
     """
     consumer = Consumer(spark, "enrich-frames", run)
-    state = ProductState(consumer)
+    join = AlignedJoin(consumer)
 
-    def enrich(batch: Batch) -> None:
+    def decode(batch: Batch) -> Arrivals:
         writer_schemas = FolderTopic(schemas).read(spark, layouts.WRITER_SCHEMAS)
         skipped = frames.SkippedFrames()
-        records = skipped.skip(frames.decode_topics(batch.rows, writer_schemas, [SESSION_EVENT, PRODUCT]))
-        lookups, changes = separate(lookups_and_changes(records))
+        decoded = skipped.count(frames.decode_topics(batch.rows, writer_schemas, [SESSION_EVENT, PRODUCT]))
+        arrivals = Arrivals(lookups_and_changes(decoded, skipped=frames.as_corrupt()))
         skipped.report()
-        tagged = tagged_records(attach_tags(lookups, state.advance(changes, batch.commit, lookups)))
-        output.append(frames.encode(tagged, replace(TAGGED_LOOKUP, schema_id=output_schema_id)), batch.commit)
+        if quarantine:
+            Quarantine(spark, quarantine).add(arrivals.skipped, batch.commit)
+        return arrivals
+
+    def enrich(batch: Batch) -> None:
+        if due := join.release(None if batch.is_closing else decode(batch), batch.commit):
+            tagged = tagged_records(attach_tags(due.lookups, due.products))
+            output.append(frames.encode(tagged, replace(TAGGED_LOOKUP, schema_id=output_schema_id)), batch.commit)
 
-    topics = {SESSION_EVENT: consumer.read(sessions, layouts.FRAMES), PRODUCT: consumer.read(products, layouts.FRAMES)}
-    consumer.process(frames.label_topics(topics), enrich)
+    consumer.process(read_both(consumer, sessions, layouts.FRAMES, products, layouts.FRAMES), enrich, closes=True)
 
 
 def enrich_events(
@@ -77,28 +85,40 @@ def enrich_events(
 ) -> None:
     """Read both typed logs, and append each lookup with the tags that its product carries by ``clock``.
 
-    By the arrival clock, records also have their ``arrival_ts``. By the processing clock they have
-    ``version_offset``, the offset of the change that they saw.
+    By the record and arrival clocks, a lookup waits while the product topic has unread records that may precede it.
+    By the arrival clock, records also have their ``arrival_ts``. By the processing clock nothing waits, and they
+    have ``version_offset``, the offset of the change that they saw.
     """
     consumer = Consumer(spark, f"enrich-by-{clock}-time", run)
-    state = ProductState(consumer)
-    arrivals = ArrivalTimes(consumer)
+    records = lookups_and_changes(read_typed_logs(consumer, sessions, products), clock == Clock.ARRIVAL)
+    if clock == Clock.PROCESSING:
+        _enrich_as_processed(consumer, records, output)
+        return
+    stamps = ["arrival_ts"] if clock == Clock.ARRIVAL else []
+    join = AlignedJoin(consumer, *stamps)
+    times = ArrivalTimes(consumer)
+
+    def enrich(batch: Batch) -> None:
+        arrivals = Arrivals.of(batch)
+        if arrivals and stamps:
+            arrivals.lookups = times.stamp(arrivals.lookups, batch.commit).where(F.col("product_id").isNotNull())
+        if due := join.release(arrivals, batch.commit):
+            output.append(tagged_records(attach_tags(due.lookups, due.products, join.at), *stamps), batch.commit)
+
+    consumer.process(records, enrich, closes=True)
+
+
+def _enrich_as_processed(consumer: Consumer, records: DataFrame, output: Topic) -> None:
+    history = ProductHistory(consumer)
 
     def enrich(batch: Batch) -> None:
-        lookups, changes = separate(batch.rows)
-        timeline = state.advance(changes, batch.commit, lookups)
-        if clock == Clock.RECORD:
-            tagged = tagged_records(attach_tags(lookups, timeline))
-        elif clock == Clock.ARRIVAL:
-            stamped = arrivals.stamp(lookups, batch.commit)
-            tagged = tagged_records(attach_tags(stamped, timeline, at="arrival_ts"), "arrival_ts")
-        else:
-            catalog = final_catalog(timeline).withColumnRenamed("log_offset", "version_offset")
-            tagged = tagged_records(attach_catalog_tags(lookups, catalog, "version_offset"), "version_offset")
-        output.append(tagged, batch.commit)
-
-    records = read_typed_logs(consumer, sessions, products)
-    consumer.process(lookups_and_changes(records, keep_other_events=clock == Clock.ARRIVAL), enrich)
+        arrivals = Arrivals(batch.rows)
+        timeline = history.advance(arrivals.changes, batch.commit, arrivals.lookups, since=F.lit(None))
+        catalog = final_catalog(timeline).withColumnRenamed("log_offset", "version_offset")
+        tagged = attach_catalog_tags(arrivals.lookups, catalog, "version_offset")
+        output.append(tagged_records(tagged, "version_offset"), batch.commit)
+
+    consumer.process(records, enrich)
 
 
 def enrich_preloaded(spark: SparkSession, run: StreamRun, *, sessions: Topic, products: Topic, output: Topic) -> None:
@@ -128,46 +148,3 @@ class ArrivalTimes:
         order = ["is_new", "log_offset", "row_id"]
         stamped = ordered.scan(in_order, ["log_partition"], order, arrival_ts=ordered.RunningMax("record_ts"))
         return stamped.where("is_new").drop("is_new")
-
-
-def read_typed_logs(consumer: Consumer, sessions: Topic, products: Topic) -> DataFrame:
-    """Both typed logs as one stream, so that one checkpoint records the progress in both."""
-    return frames.label_topics(
-        {
-            SESSION_EVENT: consumer.read(sessions, layouts.SESSION_EVENTS),
-            PRODUCT: consumer.read(products, layouts.PRODUCT_CHANGES),
-        }
-    )
-
-
-def lookups_and_changes(records: DataFrame, keep_other_events: bool = False) -> DataFrame:
-    """Reduce the records of both logs to what the join needs. Other events, if kept, have no product id."""
-    is_change = F.col("topic") == PRODUCT.topic
-    names_product = F.col("product_id").isNotNull()
-    reduced = with_product_id(records, wanted=has_type(LOOKUP))
-    if not keep_other_events:
-        reduced = reduced.where(is_change | names_product)
-    return with_session_id(reduced, wanted=names_product).select(
-        "topic",
-        *ENVELOPE,
-        F.when(is_change, F.col("record_key")).alias("record_key"),
-        "is_tombstone",
-        "tags",
-        "product_id",
-        "session_id",
-        "event_time",
-    )
-
-
-def separate(reduced: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store a batch of ``lookups_and_changes``, so that it is read and decoded once, and return the two parts.
-
-    Lookups get a ``row_id`` that tells even the copies of a record apart.
-    """
-    stored = materialize(reduced.withColumn("row_id", F.monotonically_increasing_id()), "batch", partition_by="topic")
-    lookups = stored.where(F.col("topic") == SESSION_EVENT.topic)
-    changes = stored.where(F.col("topic") == PRODUCT.topic)
-    return (
-        lookups.select(*ENVELOPE, "product_id", "session_id", "event_time", "row_id"),
-        changes.select(*changelog.CHANGE_COLUMNS),
-    )

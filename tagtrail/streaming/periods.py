@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.functions.times import instant, log_date
-from tagtrail.operators import changelog, enrichment
+from tagtrail.operators import changelog, enrichment, offsets
 from tagtrail.operators.enrichment import TAGGED_LOOKUPS
+from tagtrail.sources.files import Folder
 from tagtrail.sources.schemas import POSITION
 from tagtrail.sources.scratch import materialize, scope
 from tagtrail.sources.stored import StoredTable, new_commit
-from tagtrail.streaming.products import LAST_CHANGES, last_changes
+from tagtrail.streaming.products import LAST_CHANGES, as_changes
+
+# A hidden entry in the folder of a day that a rerun left without rows. Writing the day again replaces it too.
+EMPTIED = "_emptied"
 
 
 def enrich_period(
     events: DataFrame,
-    history: DataFrame,
+    changes: DataFrame,
     start: date | None,
     end: date | None,
     output: str,
@@ -27,46 +31,50 @@ def enrich_period(
 ) -> None:
     """Enrich the lookups from ``start`` up to but excluding ``end`` into one folder per day.
 
-    ``history`` comes from ``changelog.history``. Only the period's part of it and of ``events`` is read;
-    older products come from the state that the previous period saved. A bound of None is open, and an open end
-    saves no state. Running a period again replaces its own days and nothing else.
+    Only the period's events are read. The changelog is read from the offsets that the previous period reached,
+    up to the last change logged before ``end``. All else comes from the state that the previous period saved: each
+    product's last version, and the changes read but not yet in effect. A bound of None is open, and an open end
+    saves no state. Running a period again replaces its own days, also by no rows, and nothing else.
     """
     spark = events.sparkSession
-    dated = history.where(_within("valid_from", start, end)).withColumn("record_ts", F.col("valid_from"))
-    changes = changelog.keyed_changes(dated)
-    if start is not None:
-        inherited = _product_state(spark, state, start)
-        if inherited.is_new():
-            raise ValueError(f"no product state has been saved for {start}; run the period before it first")
-        changes = changes.unionByName(inherited.read())
-    lookups = enrichment.distinct_lookups(events.where(_within("record_ts", start, end)), "session_id", "event_time")
+    inherited, positions = _saved_state(spark, state, start)
+    if start is not None and positions.is_new():
+        raise ValueError(f"no product state has been saved for {start}; run the period before it first")
+    lookups = enrichment.distinct_lookups(events.where(_within(start, end)), "session_id", "event_time")
     with scope():
-        timeline = enrichment.product_timeline(changes)
-        records = enrichment.tagged_records(
-            enrichment.attach_tags(lookups, timeline), log_date(), F.lit(run_number).alias("run_number")
-        )
-        writer = records.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(output, mode="overwrite", partitionBy="log_date")
+        changes = changelog.keyed_changes(changes)
+        if start is not None:
+            changes = offsets.from_positions(changes, positions.read())
         if end is not None:
-            _product_state(spark, state, end).replace(last_changes(timeline.intervals), new_commit())
-
-
-def read_periods(spark: SparkSession, output: str) -> DataFrame:
-    """The records that ``enrich_period`` has stored."""
-    return spark.read.schema(f"{TAGGED_LOOKUPS}, run_number int, log_date date").parquet(output)
-
-
-def summarize_days(spark: SparkSession, output: str) -> DataFrame:
-    """For each stored day: the run that wrote it, and how much it holds."""
-    return (
-        read_periods(spark, output)
-        .groupBy("log_date", "run_number")
-        .agg(
-            F.count("*").alias("lookups"),
-            F.count_distinct("product_id").alias("products"),
-            F.count_distinct("session_id").alias("sessions"),
-            F.sum(F.size("tags")).alias("tag_entries"),
-        )
+            (last,) = changes.where(_within(None, end)).agg(F.max("log_offset")).first()
+            changes = changes.where(F.col("log_offset") <= F.lit(last))
+        timeline = enrichment.product_timeline(changes.unionByName(inherited.read()))
+        tagged = enrichment.attach_tags(lookups, timeline)
+        records = enrichment.tagged_records(tagged, log_date(), F.lit(run_number).alias("run_number"))
+        _replace_days(records, output, start, end)
+        if end is not None:
+            products, reached = _saved_state(spark, state, end)
+            needed = timeline.intervals.where(F.col("valid_to").isNull() | (F.col("valid_to") > instant(end)))
+            products.replace(as_changes(needed.withColumnRenamed("product_id", "record_key")), new_commit())
+            read = positions.read().union(changes.select("log_partition", F.col("log_offset") + 1))
+            reached.replace(read.groupBy("log_partition").agg(F.max("next_offset").alias("next_offset")), new_commit())
+
+
+def read_periods(spark: SparkSession, output: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The records that ``enrich_period`` has stored, on all days or those of one period."""
+    days = _day_folders(spark, output, start, end).values()
+    filled = [folder.path for folder in days if not (folder / EMPTIED).exists()]
+    reader = spark.read.schema(f"{TAGGED_LOOKUPS}, run_number int, log_date date")
+    return reader.option("basePath", output).parquet(*filled) if filled else reader.parquet()
+
+
+def summarize_days(stored: DataFrame) -> DataFrame:
+    """For each day of ``read_periods``: the run that wrote it, and how much it holds."""
+    return stored.groupBy("log_date", "run_number").agg(
+        F.count("*").alias("lookups"),
+        F.count_distinct("product_id").alias("products"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.sum(F.size("tags")).alias("tag_entries"),
     )
 
 
@@ -83,10 +91,28 @@ def restate(table: StoredTable, target: DataFrame) -> DataFrame:
     return corrections.select(*POSITION, "product_id", "correction", "old_tags", F.col("tags").alias("new_tags"))
 
 
-def _product_state(spark: SparkSession, state: str, day: date) -> StoredTable:
-    return StoredTable(spark, f"{state}/products-before-{day.isoformat()}", LAST_CHANGES)
+def _replace_days(records: DataFrame, output: str, start: date | None, end: date | None) -> None:
+    """Spark replaces the days that have rows. Those that had some and now have none are marked as emptied."""
+    if earlier := _day_folders(records.sparkSession, output, start, end):
+        records = materialize(records, "period")
+        (filled,) = records.agg(F.collect_set("log_date")).first()
+        for day in earlier.keys() - set(filled):
+            (earlier[day] / EMPTIED).create()
+    records.write.option("partitionOverwriteMode", "dynamic").parquet(output, mode="overwrite", partitionBy="log_date")
+
+
+def _day_folders(spark: SparkSession, output: str, start: date | None, end: date | None) -> dict[date, Folder]:
+    folder = Folder(spark, output)
+    days = {date.fromisoformat(name.removeprefix("log_date=")): folder / name for name in folder.names()}
+    return {day: path for day, path in days.items() if (start or date.min) <= day and (end is None or day < end)}
+
+
+def _saved_state(spark: SparkSession, state: str, day: date | None) -> tuple[StoredTable, StoredTable]:
+    """The product changes and the changelog positions that are handed to the period which begins on ``day``."""
+    products = StoredTable(spark, f"{state}/products-before-{day}", LAST_CHANGES)
+    return products, StoredTable(spark, f"{state}/positions-before-{day}", offsets.POSITIONS)
 
 
-def _within(column: str, start: date | None, end: date | None) -> Column:
-    has_started = F.lit(True) if start is None else F.col(column) >= instant(start)
-    return has_started if end is None else has_started & (F.col(column) < instant(end))
+def _within(start: date | None, end: date | None) -> Column:
+    has_started = F.lit(True) if start is None else F.col("record_ts") >= instant(start)
+    return has_started if end is None else has_started & (F.col("record_ts") < instant(end))

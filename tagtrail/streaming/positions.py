@@ -1,25 +1,29 @@
 """Routers that keep their own position in each partition, for when a streaming checkpoint will not do.
 
 A checkpoint can neither start from another consumer's commits nor hold one partition back while the others go
-on. These jobs forward what is new on each call, and store their positions only after the write. A crash
-between the two steps repeats records and loses none.
+on. These jobs read only what lies beyond their positions, write each partition in source order, and store the new
+positions after the write. They first note the range that they are about to forward. After a crash the next call
+completes that range under the same commit, so a folder topic gets each record once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.event_types import LOOKUP, has_type
 from tagtrail.operators import frames, offsets, ordered
 from tagtrail.operators.events import drop_key, of_type
-from tagtrail.sources.schemas import ENVELOPE, SESSION_EVENT
+from tagtrail.sources.schemas import ENVELOPE, POSITION, SESSION_EVENT
 from tagtrail.sources.scratch import materialize, materialize_if_large, scope
 from tagtrail.sources.stored import StoredTable, new_commit
 from tagtrail.sources.topics import Topic
 
-POSITIONS = "log_partition bigint, next_offset bigint"
-STRICT_PROGRESS = f"{POSITIONS}, halted_at bigint, reason string, consumed bigint, forwarded bigint, waiting bigint"
+RANGES = "log_partition bigint, resumed_at bigint, last_offset bigint"
+PROGRESS = f"{offsets.POSITIONS}, forwarded bigint"
+STRICT_PROGRESS = f"{PROGRESS}, consumed bigint, halted_at bigint, reason string"
 
 
 class CorruptFrameError(RuntimeError):
@@ -31,21 +35,43 @@ class CorruptFrameError(RuntimeError):
 
 
 def resume_routing(events: DataFrame, commits: DataFrame, group: str, output: Topic, progress: str) -> None:
-    """Forward the lookups that ``group`` has not confirmed, each with its partition's start ``resumed_at``.
+    """Forward the typed lookups that ``group`` has not confirmed, each with its partition's start ``resumed_at``.
 
     The group's commits count only for partitions that have no position in ``progress`` yet.
     """
-    stored = StoredTable(events.sparkSession, progress, POSITIONS, ["log_partition"])
-    own = stored.read()
-    inherited = offsets.last_commits(commits.where(F.col("consumer_group") == group)).drop("consumer_group")
-    positions = own.unionByName(inherited.join(own, "log_partition", "anti"))
-    commit = new_commit()
-    with scope():
-        points = materialize(offsets.resume_points(offsets.partition_bounds(events), positions), "resume-points")
-        starts = points.select("log_partition", F.col("resume_at").alias("resumed_at"))
-        lookups = of_type(events, LOOKUP).join(starts, "log_partition")
-        output.append(lookups.where(F.col("log_offset") >= F.col("resumed_at")), commit)
-        stored.merge(points.select("log_partition", (F.col("last_offset") + 1).alias("next_offset")), commit)
+    stored = StoredTable(events.sparkSession, progress, offsets.POSITIONS)
+
+    def forward(ranges: DataFrame, commit: str) -> DataFrame:
+        output.append_in_order(of_type(_within(events, ranges), LOOKUP), commit)
+        return _ends(ranges)
+
+    _route(stored, lambda: _takeover_ranges(events, stored, commits, group), forward)
+
+
+def resume_frame_routing(
+    log: DataFrame, writer_schemas: DataFrame, commits: DataFrame, group: str, output: Topic, progress: str
+) -> None:
+    """Take over a binary topic as ``resume_routing`` does a typed one. Corrupt frames are logged and skipped.
+
+    Each record is forwarded once, with its ``output_offset``: its place in the output partition over all runs.
+    """
+    stored = StoredTable(log.sparkSession, progress, PROGRESS)
+
+    def forward(ranges: DataFrame, commit: str) -> DataFrame:
+        skipped = frames.SkippedFrames()
+        decoded = frames.decode(_within(log, ranges), writer_schemas, SESSION_EVENT, "resumed_at")
+        encoded = frames.encode(of_type(skipped.skip(decoded), LOOKUP), SESSION_EVENT, "resumed_at")
+        lookups = materialize(encoded.distinct(), "lookups")
+        skipped.report()
+        ends = _ends(ranges).join(stored.read().drop("next_offset"), "log_partition", "left").fillna(0, ["forwarded"])
+        numbered = ordered.scan(lookups, ["log_partition"], ["log_offset"], number=ordered.row_number())
+        output_offset = (F.col("forwarded") + F.col("number") - 1).alias("output_offset")
+        numbered = numbered.join(materialize_if_large(ends, "ends"), "log_partition")
+        output.append_in_order(numbered.select(*lookups.columns, output_offset), commit)
+        counted = ends.join(lookups.groupBy("log_partition").count(), "log_partition", "left").fillna(0, ["count"])
+        return counted.withColumn("forwarded", F.col("forwarded") + F.col("count")).drop("count")
+
+    _route(stored, lambda: _takeover_ranges(log, stored, commits, group), forward)
 
 
 def route_strictly(
@@ -53,26 +79,79 @@ def route_strictly(
 ) -> DataFrame:
     """Forward binary lookups without keys, halting each partition at its first corrupt frame.
 
-    Returns where each partition stands, with counts over all runs. With ``fail``, a halt raises
+    Of a halted partition, later runs decode that frame alone until it has become readable, and only count what
+    waits behind it. Returns where each partition stands, with counts over all runs. With ``fail``, a halt raises
     ``CorruptFrameError`` once everything before it has been forwarded.
     """
-    stored = StoredTable(log.sparkSession, progress, STRICT_PROGRESS, ["log_partition"])
-    commit = new_commit()
-    with scope():
-        if not stored.is_new():
-            reached = materialize(stored.read().select("log_partition", "next_offset"), "positions")
-            is_unread = F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset"))
-            log = log.join(reached, "log_partition", "left").where(is_unread)
-        records = _with_halts(frames.decode(log, writer_schemas, SESSION_EVENT))
+    stored = StoredTable(log.sparkSession, progress, STRICT_PROGRESS)
+
+    def plan() -> DataFrame:
+        unread = _unread(log, stored)
+        bounds = offsets.partition_bounds(unread).withColumnRenamed("first_offset", "resumed_at")
+        if stored.is_new():
+            return bounds
+        halts = stored.read().select("log_partition", F.col("halted_at").alias("log_offset"))
+        retried = frames.decode(unread.join(halts, list(POSITION), "semi"), writer_schemas, SESSION_EVENT)
+        stuck = retried.where(F.col("reason").isNotNull()).select(*POSITION).distinct()
+        last_offset = F.coalesce("log_offset", "last_offset").alias("last_offset")
+        return bounds.join(stuck, "log_partition", "left").select("log_partition", "resumed_at", last_offset)
+
+    def forward(ranges: DataFrame, commit: str) -> DataFrame:
+        records = _with_halts(frames.decode(_within(log, ranges), writer_schemas, SESSION_EVENT))
         lookups = records.where(F.col("is_consumed") & F.col("is_lookup"))
-        output.append(frames.encode(lookups, SESSION_EVENT), commit)
-        stored.merge(_strict_progress(records, stored.read()), commit)
-    report = stored.read().drop("next_offset")
-    if fail:
-        halt = report.where(F.col("halted_at").isNotNull()).orderBy("log_partition").first()
-        if halt:
-            raise CorruptFrameError(halt.log_partition, halt.halted_at, halt.reason)
-    return report
+        output.append_in_order(frames.encode(lookups, SESSION_EVENT), commit)
+        return _strict_progress(records, stored.read())
+
+    _route(stored, plan, forward)
+    halted = stored.read().where(F.col("halted_at").isNotNull())
+    if fail and (halt := halted.orderBy("log_partition").first()):
+        raise CorruptFrameError(halt.log_partition, halt.halted_at, halt.reason)
+    behind = _unread(log, stored).select(*POSITION).join(halted, "log_partition", "semi").distinct()
+    waiting = behind.groupBy("log_partition").agg(F.count("*").alias("waiting"))
+    report = stored.read().join(waiting, "log_partition", "left").fillna(0, ["waiting"])
+    return report.select("log_partition", "halted_at", "reason", "consumed", "forwarded", "waiting")
+
+
+def _route(stored: StoredTable, plan: Callable[[], DataFrame], forward: Callable[[DataFrame, str], DataFrame]) -> None:
+    """Complete an interrupted run, if there is one, and then forward the ranges of a new ``plan``.
+
+    ``forward`` writes the ranges under a commit, and returns the new progress of their partitions.
+    """
+    plans = stored.folder / "_plans"
+
+    def complete(commit: str) -> None:
+        progress = forward(stored.spark.read.schema(RANGES).parquet((plans / commit).path), commit)
+        stored.replace(stored.read().join(progress, "log_partition", "anti").unionByName(progress), commit)
+
+    with scope():
+        for interrupted in plans.names():
+            if not stored.has_commit(interrupted):
+                complete(interrupted)
+        commit = new_commit()
+        plans.publish(commit, plan())
+        complete(commit)
+        (plans / commit).remove()
+
+
+def _unread(log: DataFrame, stored: StoredTable) -> DataFrame:
+    return log if stored.is_new() else offsets.from_positions(log, stored.read())
+
+
+def _takeover_ranges(log: DataFrame, stored: StoredTable, commits: DataFrame, group: str) -> DataFrame:
+    inherited = offsets.last_commits(commits.where(F.col("consumer_group") == group)).drop("consumer_group")
+    points = offsets.resume_points(offsets.partition_bounds(_unread(log, stored)), inherited).drop("next_offset")
+    resumed_at = F.coalesce("next_offset", "resume_at").alias("resumed_at")
+    return points.join(stored.read(), "log_partition", "left").select("log_partition", resumed_at, "last_offset")
+
+
+def _within(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The records in the ranges, with their ``resumed_at``."""
+    unread = offsets.from_positions(log, ranges.withColumnRenamed("resumed_at", "next_offset"))
+    return unread.join(ranges, "log_partition").where(F.col("log_offset") <= F.col("last_offset")).drop("last_offset")
+
+
+def _ends(ranges: DataFrame) -> DataFrame:
+    return ranges.select("log_partition", (F.col("last_offset") + 1).alias("next_offset"))
 
 
 def _with_halts(decoded: DataFrame) -> DataFrame:
@@ -92,9 +171,8 @@ def _strict_progress(records: DataFrame, earlier: DataFrame) -> DataFrame:
         F.coalesce("halted_at", F.max("log_offset") + 1).alias("next_offset"),
         F.count_if("is_consumed").alias("newly_consumed"),
         F.count_if(F.col("is_consumed") & F.col("is_lookup")).alias("newly_forwarded"),
-        F.count_if(~F.col("is_consumed")).alias("waiting"),
     )
     totals = [(F.coalesce(name, F.lit(0)) + F.col(f"newly_{name}")).alias(name) for name in ("consumed", "forwarded")]
     return this_run.join(earlier.select("log_partition", "consumed", "forwarded"), "log_partition", "left").select(
-        "log_partition", "next_offset", "halted_at", "reason", *totals, "waiting"
+        "log_partition", "next_offset", "halted_at", "reason", *totals
     )

@@ -7,71 +7,67 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.tags import tag_list
 from tagtrail.operators import changelog
-from tagtrail.operators.enrichment import product_timeline
 from tagtrail.operators.ordered import last_per_group
 from tagtrail.operators.timeline import Timeline
 from tagtrail.sources.schemas import CHANGE_ORDER, ENVELOPE, ENVELOPE_SCHEMA, POSITION, PRODUCT_CHANGES
 from tagtrail.sources.scratch import materialize
-from tagtrail.sources.stored import StoredTable
+from tagtrail.sources.stored import StoredTable, by_hash
 from tagtrail.sources.topics import Topic
 from tagtrail.streaming.runner import Batch, Consumer, StreamRun
 
 LAST_CHANGES = f"{ENVELOPE_SCHEMA}, record_key string, is_tombstone boolean, tags array<string>"
+VERSIONS = (
+    "log_partition bigint, log_offset bigint, record_key string, is_tombstone boolean, tags array<string>, "
+    "sequence bigint, valid_from timestamp, valid_to timestamp"
+)
 PRODUCT_TABLE = f"product_id string, is_deleted boolean, tags array<string>, {ENVELOPE_SCHEMA}"
 TAG_CHANGES = (
     "log_partition bigint, log_offset bigint, tag string, change_kind string, product_id string, record_ts timestamp"
 )
 
 
-class ProductState:
-    """The last change of every product so far. Deletes are kept, so that a redelivery revives nothing.
+class ProductHistory:
+    """Every version of every product so far, so that a lookup finds its own however far the changelog is ahead.
 
     It is a table joined to each batch rather than per-key operator state, which would pass all lookups of a
-    popular product through one task.
+    popular product through one task. It has one row per change. Deletes are kept, so a redelivery revives nothing.
     """
 
     def __init__(self, consumer: Consumer):
-        self._table = consumer.state("products", LAST_CHANGES, ["record_key"])
+        self._table = consumer.state("product-versions", VERSIONS, ["record_key", "sequence"], by_hash("record_key"))
 
-    def resume_log(self, changes: DataFrame, commit: str, lookups: DataFrame | None = None) -> DataFrame:
-        """The changes not seen before, and the last known change of every product that the batch names.
+    def advance(self, changes: DataFrame | None, commit: str, lookups: DataFrame, since: Column) -> Timeline:
+        """Apply a batch's changes, if it has any, and return the versions that its lookups and changes concern.
 
-        The known ones are marked ``is_applied``.
-        """
-        arrived = changelog.keyed_changes(changes).withColumn("is_applied", F.lit(False))
-        if self._table.is_new(before=commit):
-            return arrived
-        named = arrived.select("record_key")
-        if lookups is not None:
-            named = named.union(lookups.select("product_id"))
-        known = materialize(self._table.read(before=commit, only=named), "known-products")
-        reached = known.select("record_key", F.struct(*CHANGE_ORDER).alias("reached"))
-        is_newer = F.col("reached").isNull() | (F.struct(*CHANGE_ORDER) > F.col("reached"))
-        newer = arrived.join(reached, "record_key", "left").where(is_newer).drop("reached")
-        return newer.unionByName(known.withColumn("is_applied", F.lit(True)))
-
-    def advance(self, changes: DataFrame, commit: str, lookups: DataFrame) -> Timeline:
-        """Apply a batch's changes, and return the timeline on which its lookups find their products.
-
-        A version from an earlier batch has no beginning on it: a late lookup sees what is current by now.
+        Versions that ended by the instant ``since`` are left out, and all past ones if that is null.
         """
-        timeline = product_timeline(self.resume_log(changes, commit, lookups), reaches_back=F.col("is_applied"))
-        self.save(last_changes(timeline.intervals.where(~F.col("is_applied"))), commit)
-        return timeline
-
-    def save(self, latest: DataFrame, commit: str) -> None:
-        self._table.merge(latest, commit)
-
-
-def last_changes(intervals: DataFrame) -> DataFrame:
-    """The open intervals of a product timeline as changes, dated by their effective time."""
-    return intervals.where(F.col("valid_to").isNull()).select(
-        *POSITION,
-        F.col("effective_ts").alias("record_ts"),
-        F.col("product_id").alias("record_key"),
-        "is_tombstone",
-        "tags",
-    )
+        is_current = F.col("valid_to").isNull()
+        named = lookups.select(F.col("product_id").alias("record_key"))
+        if changes is not None:
+            changes = changelog.keyed_changes(changes)
+            named = named.union(changes.select("record_key"))
+        versions = self._table.read(before=commit, only=named)
+        if not self._table.is_new(before=commit):
+            versions = materialize(versions.where(is_current | (F.col("valid_to") > since)), "versions")
+        if changes is not None:
+            current = as_changes(versions.where(is_current), F.col("sequence").alias("steps"))
+            log = newer_than(changes, current).withColumn("steps", F.lit(1)).unionByName(current)
+            revised = self._table.merge_and_reread(changelog.history(log, "steps").select(*versions.columns), commit)
+            versions = revised.union(versions.where(~is_current))
+        intervals = versions.withColumns({"effective_ts": F.col("valid_from"), "tags": tag_list()})
+        return Timeline(intervals.withColumnRenamed("record_key", "product_id"), ["product_id"], is_stored=True)
+
+
+def as_changes(versions: DataFrame, *extra: Column) -> DataFrame:
+    """Rows of ``changelog.history`` as changes that are dated by their effective time."""
+    return versions.withColumn("record_ts", F.col("valid_from")).select(*changelog.CHANGE_COLUMNS, *extra)
+
+
+def newer_than(changes: DataFrame, last_known: DataFrame) -> DataFrame:
+    """The changes that come after the last known one of their product. The others are redeliveries."""
+    reached = last_known.select(F.col("record_key").alias("known_key"), F.struct(*CHANGE_ORDER).alias("reached"))
+    is_known = (F.col("record_key") == F.col("known_key")) & (F.struct(*CHANGE_ORDER) <= F.col("reached"))
+    return changes.join(reached, is_known, "anti")
 
 
 def product_table(spark: SparkSession, path: str) -> StoredTable:
@@ -103,13 +99,16 @@ def maintain_product_table(spark: SparkSession, run: StreamRun, *, products: Top
 def publish_tag_changes(spark: SparkSession, run: StreamRun, *, products: Topic, output: Topic) -> None:
     """Turn the changelog into a feed of tags gained and lost, from which a tag index can be kept current."""
     consumer = Consumer(spark, "tag-changes", run)
-    state = ProductState(consumer)
+    state = consumer.state("products", LAST_CHANGES, ["record_key"])
 
     def publish(batch: Batch) -> None:
-        log = state.resume_log(batch.rows, batch.commit)
+        log = batch.rows.withColumn("is_applied", F.lit(False))
+        if not state.is_new(before=batch.commit):
+            known = materialize(state.read(before=batch.commit, only=log.select("record_key")), "known-products")
+            log = newer_than(log, known).unionByName(known.withColumn("is_applied", F.lit(True)))
         feed = changelog.tag_changes(log).where(~F.col("is_applied"))
         product_id = F.col("record_key").alias("product_id")
         output.append(feed.select(*POSITION, "tag", "change_kind", product_id, "record_ts"), batch.commit)
-        state.save(changelog.latest_by_key(log), batch.commit)
+        state.merge(changelog.latest_by_key(log), batch.commit)
 
     consumer.process(changelog.keyed_changes(consumer.read(products, PRODUCT_CHANGES)), publish)

@@ -14,8 +14,8 @@ from tagtrail.operators.timeline import Timeline
 from tagtrail.sources.schemas import CHANGE_ORDER, ENVELOPE, ENVELOPE_SCHEMA
 from tagtrail.sources.scratch import materialize
 from tagtrail.sources.topics import Topic
-from tagtrail.streaming.enrichment import lookups_and_changes, read_typed_logs, separate
-from tagtrail.streaming.products import ProductState
+from tagtrail.streaming.alignment import AlignedJoin, Arrivals, lookups_and_changes, read_typed_logs
+from tagtrail.streaming.copies import SeenPositions
 from tagtrail.streaming.runner import Batch, Consumer, StreamRun
 
 HELD_COLUMNS = (*ENVELOPE, "session_id", "event_time", "product_id")
@@ -35,24 +35,24 @@ def retry_unmatched(
 ) -> None:
     """Hold the lookups that find no live product, and enrich them if it is published within ``grace``.
 
-    Both logs must arrive in time order. A wait expires once a lookup or a version of the product has been
-    logged after its end, or the input has ended.
+    Both logs must arrive in time order, each at its own pace. A wait expires once a lookup or a version of the
+    product has been logged after its end, or the input has ended. A redelivered lookup is not settled again.
     """
     consumer = Consumer(spark, "retry-unmatched", run)
-    state = ProductState(consumer)
+    join = AlignedJoin(consumer)
+    seen = SeenPositions(consumer)
     waiting = consumer.state("waiting", HELD_LOOKUPS)
 
     def settle(batch: Batch) -> None:
         held = waiting.read(before=batch.commit)
-        if batch.is_closing:
-            outcomes = held.withColumn("outcome", F.lit("expired"))
-        else:
-            lookups, changes = separate(batch.rows)
-            timeline = state.advance(changes, batch.commit, lookups)
-            unmatched = attach_tags(lookups, timeline, how="left").where(F.col("tags").isNull())
-            held = unmatched.select(*HELD_COLUMNS).unionByName(held).distinct()
-            outcomes = materialize(_outcomes(held, lookups, timeline, grace), "outcomes", partition_by="outcome")
+        outcomes = held.withColumn("outcome", F.lit("waiting"))
+        if due := join.release(Arrivals.of(batch), batch.commit):
+            unmatched = attach_tags(due.lookups, due.products, how="left").where(F.col("tags").isNull())
+            held = seen.first_sightings(unmatched.select(*HELD_COLUMNS), batch.commit).unionByName(held)
+            outcomes = materialize(_outcomes(held, *due, grace), "outcomes", partition_by="outcome")
             rescued.append(outcomes.where(F.col("outcome") == "rescued"), batch.commit)
+        if batch.is_closing:
+            outcomes = outcomes.replace("waiting", "expired", "outcome")
         expired.append(outcomes.where(F.col("outcome") == "expired").select(*HELD_COLUMNS, "outcome"), batch.commit)
         waiting.replace(outcomes.where(F.col("outcome") == "waiting").select(*HELD_COLUMNS), batch.commit)
 
@@ -61,7 +61,7 @@ def retry_unmatched(
 
 def _outcomes(held: DataFrame, lookups: DataFrame, products: Timeline, grace: timedelta) -> DataFrame:
     """Match each held lookup with the next version of its product, and say whether its wait is over."""
-    upserts = products.intervals.where(~F.col("is_tombstone") & ~F.col("is_applied"))
+    upserts = products.intervals.where(~F.col("is_tombstone"))
     waits = ordered.scan(
         upserts.select("product_id", *CHANGE_ORDER, "tags", F.col("effective_ts").alias("valid_to")),
         ["product_id"],

@@ -5,12 +5,15 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagtrail.functions.event_types import LOOKUP
+from tagtrail.functions.event_types import LOOKUP, has_type
 from tagtrail.operators import frames
 from tagtrail.operators.events import drop_key, of_type
 from tagtrail.sources.schemas import FRAMES, SESSION_EVENT, SESSION_EVENTS, WRITER_SCHEMAS
+from tagtrail.sources.scratch import materialize
 from tagtrail.sources.topics import FolderTopic, Topic
+from tagtrail.streaming.quarantine import Quarantine
 from tagtrail.streaming.runner import Batch, Consumer, StreamRun
 
 
@@ -39,19 +42,25 @@ def route_frames(
     event_type: str = LOOKUP,
     drop_keys: bool = False,
     fail_on_corrupt: bool = False,
+    quarantine: str | None = None,
     output_schema_id: int = SESSION_EVENT.schema_id,
 ) -> None:
     """Forward binary events of one type, written anew with the current session schema.
 
-    Corrupt frames are logged and skipped, or fail the job before their batch is recorded as done. The schema
-    table is read for every batch, so producers can roll out a schema while the job runs.
+    Corrupt frames fail the job before their batch is recorded as done, if it is told to. Otherwise they are logged
+    and skipped, and kept in the folder ``quarantine`` if one is named. The schema table is read for every batch, so
+    producers can roll out a schema while the job runs.
     """
     written_as = replace(SESSION_EVENT, schema_id=output_schema_id)
 
     def forward(batch: Batch) -> None:
         decoded = frames.decode(batch.rows, FolderTopic(schemas).read(spark, WRITER_SCHEMAS), SESSION_EVENT)
         skipped = frames.SkippedFrames()
-        sound = skipped.skip(frames.fail_on_corrupt(decoded) if fail_on_corrupt else decoded)
+        decoded = skipped.count(frames.fail_on_corrupt(decoded) if fail_on_corrupt else decoded)
+        if quarantine:
+            decoded = materialize(decoded.where(F.col("reason").isNotNull() | has_type(event_type)), "decoded")
+            Quarantine(spark, quarantine).add(frames.corrupt_frames(decoded), batch.commit)
+        sound = decoded.where(F.col("reason").isNull())
         if output.append(frames.encode(_routed(sound, event_type, drop_keys), written_as), batch.commit):
             skipped.report()
 

@@ -12,11 +12,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tagtrail.session import SKEW_SETTINGS, apply_defaults
+from tagtrail.session import configured
 from tagtrail.sources import scratch
 from tagtrail.sources.files import Folder
-from tagtrail.sources.stored import StoredTable, no_rows
-from tagtrail.sources.topics import Topic
+from tagtrail.sources.stored import Clustering, StoredTable, no_rows
+from tagtrail.sources.topics import Progress, Topic
 
 STOP_CHECK_SECONDS = 0.05
 
@@ -27,11 +27,13 @@ class StreamRun:
 
     Attributes:
         application_id: The consumer group. Runs of one job under one id share progress; others never do.
-        checkpoints: The folder for progress and state; by default the one in ``spark.checkpoint.dir``.
+        checkpoints: The folder for progress and state; by default the one in ``spark.checkpoint.dir``. A job
+            refuses to start without either, since its next run could not resume.
         follow: Keep polling for records until ``stop`` is set, rather than end after those already there.
         poll_interval: The time between polls when following.
         batch_limit: The most files, or Kafka records, that a micro-batch takes from a topic. The rest follows
-            in later batches. A limit lets two topics drift apart in time.
+            in later batches.
+        product_batch_limit: A different limit for the product topic of a job that joins two topics.
         end_of_input: No more records will come, so whatever is waiting for some is settled at the end.
         stop: Set it, from any thread, to end the run after the batch in progress.
         stop_timeout: How long that batch may take. After that it is abandoned, and redone by the next run.
@@ -42,6 +44,7 @@ class StreamRun:
     follow: bool = False
     poll_interval: timedelta = timedelta(milliseconds=250)
     batch_limit: int | None = None
+    product_batch_limit: int | None = None
     end_of_input: bool = False
     stop: threading.Event = field(default_factory=threading.Event)
     stop_timeout: timedelta = timedelta(minutes=2)
@@ -56,22 +59,64 @@ class Batch:
     is_closing: bool = False
 
 
+class BatchValue:
+    """An integer, or None, that each batch settles once. A retry gets the value that the first attempt chose.
+
+    It is kept as the name of an empty folder, so that reading and writing it takes no Spark job.
+    """
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._written: list[Folder] = []
+
+    def settle(self, commit: str, choose: Callable[[int | None], int | None]) -> tuple[int | None, int | None]:
+        """The value of the batch before, and this batch's, which ``choose`` derives from it."""
+        number, previous = -1, None
+        for name in self._folder.names()[-2:]:
+            number, owner, text = name.split("_")
+            value = int(text) if text else None
+            if owner == commit:
+                return previous, value
+            previous = value
+        value = choose(previous)
+        self._written.append(self._folder / f"{int(number) + 1:012d}_{commit}_{'' if value is None else value}")
+        self._written[-1].create()
+        while len(self._written) > 2:
+            self._written.pop(0).remove()
+        return previous, value
+
+
 class Consumer:
     """One job under one application id, with a checkpoint folder of its own."""
 
     def __init__(self, spark: SparkSession, job: str, run: StreamRun):
-        apply_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
         self.run = run
-        root = run.checkpoints or scratch.shared_root(spark)
+        self._inputs: list[tuple[Topic, int | None]] = []
+        root = run.checkpoints or spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise ValueError("name a folder for the job's progress, in checkpoints or in spark.checkpoint.dir")
         self._folder = Folder(spark, f"{root}/{run.application_id}/{job}")
 
-    def read(self, topic: Topic, schema: str) -> DataFrame:
-        return topic.read_stream(self.spark, schema, self.run.batch_limit)
+    def read(self, topic: Topic, schema: str, batch_limit: int | None = None) -> DataFrame:
+        """Open an input, with its own limit or else the run's. Several must be united in the order of opening."""
+        self._inputs.append((topic, batch_limit or self.run.batch_limit))
+        return topic.read_stream(self.spark, schema, batch_limit or self.run.batch_limit)
+
+    def has_unread(self, source: int) -> bool:
+        """Whether the input of this number, from 0, holds records that the current batch has not reached."""
+        topic, batch_limit = self._inputs[source]
+        return topic.has_unread(self.spark, Progress(self._folder / "progress", source) if batch_limit else None)
 
-    def state(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
+    def state(
+        self, name: str, schema: str, keys: Sequence[str] = (), clustering: Clustering | None = None
+    ) -> StoredTable:
         """A table that lasts as long as the consumer's progress does."""
-        return StoredTable(self.spark, f"{self._folder.path}/state/{name}", schema, keys)
+        return StoredTable(self.spark, f"{self._folder.path}/state/{name}", schema, keys, clustering)
+
+    def value(self, name: str) -> BatchValue:
+        """A value that lasts as long as the consumer's progress does."""
+        return BatchValue(self._folder / "values" / name)
 
     def process(self, records: DataFrame, handle: Callable[[Batch], None], closes: bool = False) -> None:
         """Call ``handle`` for each micro-batch. Progress is recorded after it returns; an error ends the run.
@@ -85,10 +130,11 @@ class Consumer:
             with scratch.scope():
                 handle(Batch(rows, commit, is_closing))
 
-        self._execute(records.writeStream.foreachBatch(handle_in_scope))
-        if closes and self.run.end_of_input and not self.run.stop.is_set():
-            finished = [int(name) for name in (self._folder / "progress" / "commits").names()]
-            handle_in_scope(no_rows(self.spark, records.schema), max(finished, default=-1) + 1, is_closing=True)
+        with configured(self.spark):
+            self._execute(records.writeStream.foreachBatch(handle_in_scope))
+            if closes and self.run.end_of_input and not self.run.stop.is_set():
+                finished = [int(name) for name in (self._folder / "progress" / "commits").names()]
+                handle_in_scope(no_rows(self.spark, records.schema), max(finished, default=-1) + 1, is_closing=True)
 
     def _identity(self) -> str:
         """A name drawn on the first run. A consumer that starts afresh thus never reuses a commit's name."""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import io
 import json
+import re
 
+ENCODED_SURROGATE = re.compile(rb"\xed[\xa0-\xbf][\x80-\xbf]?")
 STRING_LIST = {"type": "array", "items": "string"}
 SESSION_FIELDS = ("customerId", "eventType", "timestamp", "metadata")
 
@@ -97,7 +99,7 @@ def read_frame(value: bytes, registry: list[dict], required: tuple[str, ...]) ->
 def text(raw: bytes | list | None):
     if isinstance(raw, list):
         return [text(item) for item in raw]
-    return None if raw is None else raw.decode(errors="replace")
+    return None if raw is None else ENCODED_SURROGATE.sub(b"\xff", raw).decode(errors="replace")
 
 
 def read_log(frames: list[dict], registry: list[dict], topic: str) -> tuple[list[dict], list[dict]]:
@@ -106,6 +108,9 @@ def read_log(frames: list[dict], registry: list[dict], topic: str) -> tuple[list
     required = SESSION_FIELDS
     if topic == "products":
         columns, required = {"productId": "product_id", "tags": "tags"}, ("productId",)
+    if topic == "tagged":
+        required = ("sessionId", "timestamp", "productId")
+        columns = dict(zip((*required, "tags"), ("session_id", "event_time", "product_id", "tags")))
     sound, corrupt = [], []
     for row in frames:
         is_tombstone = row["record_value"] is None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import os
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -27,6 +27,7 @@ LAYOUTS = {
     "product_changes": [*TYPED, ("product_id", pa.string()), ("tags", pa.list_(pa.string()))],
     "session_frames": FRAMES,
     "product_frames": FRAMES,
+    "tagged_frames": FRAMES,
     "writer_schemas": [
         ("schema_id", pa.int64()),
         ("subject", pa.string()),
@@ -80,6 +81,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _tuples((result.select(*columns) if columns else result).toArrow())
 
 
+def rows_found_and_scanned(result: DataFrame) -> tuple[int, int]:
+    """Run a query, with adaptive execution off, and count its rows and those that its file scans produced."""
+    found = len(result.collect())
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return found, sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
 
@@ -98,11 +107,13 @@ class Shop:
         return shop
 
     def append(self, **tables: list[dict]) -> None:
-        """Add one file to each table."""
+        """Add one file to each table, dated after those before it, so that streams take them in order."""
         for name, rows in tables.items():
             target = self.folder / f"{name}.parquet"
             target.mkdir(parents=True, exist_ok=True)
-            pq.write_table(pa.Table.from_pylist(rows, pa.schema(LAYOUTS[name])), target / f"{uuid.uuid4().hex}.parquet")
+            number = len(list(target.iterdir()))
+            pq.write_table(pa.Table.from_pylist(rows, pa.schema(LAYOUTS[name])), target / f"{number}.parquet")
+            os.utime(target / f"{number}.parquet", (at(number).timestamp(),) * 2)
 
     def topic(self, name: str) -> FolderTopic:
         return FolderTopic(str(self.folder / f"{name}.parquet"))

@@ -36,6 +36,7 @@ SOUND_PRODUCTS = [
     (framed(300, "title", ["fr", "de"], ["x"], "new"), "new", ["x"]),
     (framed(1, "p", ["x"]) + b"trailing", "p", ["x"]),
     (framed(1, b"a\xffb\xe2\x82", [b"\xc3("]), "a\ufffdb\ufffd", ["\ufffd("]),
+    (framed(1, b"\xed\xa0\x80\xf0\x9f\x98\x80$1", []), "\ufffd\U0001f600$1", []),
     (framed(1, "p") + TWO_BLOCKS, "p", list("abc")),
     (framed(1, "x" * 70_000, [str(n) for n in range(300)]), "x" * 70_000, [str(n) for n in range(300)]),
     (None, None, None),
@@ -95,6 +96,7 @@ def test_corrupt_frames_are_quarantined_once_with_their_bytes(spark, odd_frames,
     [
         (queries.decode_session_topic, "session_frames", "sessions"),
         (queries.decode_product_topic, "product_frames", "products"),
+        (queries.decode_tagged_topic, "tagged_frames", "tagged"),
     ],
 )
 def test_topics_decode_as_they_do_byte_by_byte(spark, shop, query, table, topic):

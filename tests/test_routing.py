@@ -3,11 +3,13 @@
 import logging
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tagtrail.plans.routing import queries
 from tagtrail.sources.schemas import FRAMES, SESSION_EVENT, SESSION_EVENTS
+from tagtrail.sources.stored import StoredTable
 from tagtrail.sources.tables import Tables
 from tagtrail.streaming import positions, routing
 from tests.support.avro import REGISTRY, framed, read_log
@@ -115,3 +117,43 @@ def test_a_takeover_stores_its_positions_only_after_the_write(spark, tmp_path):
     shop.append(session_events=[event(7, 0)])
     forwarded = queries.resume_from_commits(spark, shop.path, **folders)
     assert rows_of(forwarded, "log_offset", "resumed_at") == [(3, 2), (7, 4)]
+
+
+def test_a_replay_starts_at_the_reset_positions_and_writes_each_partition_in_order(spark, shop, tmp_path):
+    since, log, expected = at(7 * 86_400), shop.table("session_frames"), []
+    for partition, lookups in groupby(in_order(set(decoded_lookups(shop, tmp_path))), key=lambda row: row[0]):
+        start = min(row["log_offset"] for row in log if row["log_partition"] == partition and row["record_ts"] >= since)
+        replayed = enumerate(row for row in lookups if row[1] >= start)
+        expected += [(*row[:3], start, place, row[3], row[4].hex()) for place, row in replayed]
+    assert rows_of(queries.replay_lookups_in_order(spark, shop.path, output=str(tmp_path / "out"))) == expected
+    stored = [row for file in sorted((tmp_path / "out").glob("*/part-*")) for row in pq.read_table(file).to_pylist()]
+    assert [(row["log_partition"], row["log_offset"]) for row in stored] == [row[:2] for row in expected]
+
+
+def test_a_binary_takeover_continues_its_output_offsets_after_a_crash_behind_the_write(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("power cut")
+
+    invalid = dict(commit_id=1, consumer_group="keyed-router", log_partition=0, next_offset=99, commit_ts=at(0))
+    first = [frame(1, 0, b"k", LOOKUP), frame(1, 0, b"k", LOOKUP), frame(2, 0, None, b""), frame(4, 0, None, LOOKUP)]
+    shop = Shop.write(tmp_path, writer_schemas=REGISTRY, session_frames=first, offset_commits=[invalid])
+    options = {name: shop.topic(name).path for name in ("output", "progress")}
+    options.update(commits=shop.topic("offset_commits").path, keep_commits=True)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(StoredTable, "replace", crash)
+        queries.replay_lookups_in_order(spark, shop.path, **options)
+
+    shop.append(session_frames=[frame(7, 0, None, LOOKUP), frame(3, 0, None, LOOKUP, log_partition=1), first[0]])
+    forwarded = queries.replay_lookups_in_order(spark, shop.path, **options)
+    places = rows_of(forwarded, "log_partition", "log_offset", "resumed_at", "output_offset")
+    assert places == [(0, 1, 1, 0), (0, 4, 1, 1), (0, 7, 5, 2), (1, 3, 3, 0)]
+
+
+def test_a_halted_partition_goes_on_once_its_schema_is_registered(spark, tmp_path):
+    newer = framed(70001, [], "sku=1", "noon", "lookup_product", "c")
+    shop = Shop.write(tmp_path, writer_schemas=REGISTRY[:3])
+    shop.append(session_frames=[frame(1, 0, None, newer), frame(2, 0, None, LOOKUP)])
+    folders = {"output": shop.topic("out").path, "progress": str(tmp_path / "progress")}
+    assert rows_of(queries.route_lookups_strict(spark, shop.path, **folders)) == [(0, 1, "unknown_schema", 0, 0, 2)]
+    shop.append(writer_schemas=REGISTRY[3:])
+    assert rows_of(queries.route_lookups_strict(spark, shop.path, **folders)) == [(0, None, None, 2, 2, 0)]

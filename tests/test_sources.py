@@ -5,12 +5,13 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tagtrail.sources import scratch, stored
 from tagtrail.sources.schemas import SESSION_EVENTS
 from tagtrail.sources.stored import StoredTable
 from tagtrail.sources.topics import FolderTopic, from_kafka_rows, open_topic, to_kafka_rows
-from tests.support.logs import at, rows_of
+from tests.support.logs import at, rows_found_and_scanned, rows_of
 
 PAIRS = "key string, value int"
 
@@ -37,6 +38,29 @@ def test_stored_table_merges_absorbs_small_parts_and_leaves_other_runs_files(
     assert rows_of(table.read(only=table_of({"always": 0, "old1": 0}).select("key"))) == [("always", 4)]
     parts = [stored.Part.parse(path.name) for path in sorted(tmp_path.iterdir())]
     assert parts == [(0, 0, "earlier-run"), (3, 0 if is_base_rewritten else 1, "c-3"), (4, 4, "c-4")]
+    assert table.superseded_folders() == [str(tmp_path / parts[0].name)] * is_base_rewritten
+
+
+def test_a_read_of_one_key_or_one_hour_scans_little_of_a_large_table_in_any_session(spark, tmp_path):
+    session = spark.newSession()
+    rows = session.range(400_000).selectExpr("string(id) AS key", "timestamp_seconds(id * 7919 % 400000) AS moment")
+    layout = "key string, moment timestamp"
+    by_key = StoredTable(session, str(tmp_path / "by-key"), layout, ["key"])
+    by_time = StoredTable(session, str(tmp_path / "by-time"), layout, ["key"], stored.by_hour("moment"))
+    for table in (by_key, by_time):
+        table.merge(rows, "base")
+        table.merge(rows.limit(10), "change")
+    assert session.conf.get("spark.sql.parquet.outputTimestampType", None) is None
+
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    reads = {
+        1: by_key.read(only=session.sql("SELECT '123456' AS key")),
+        3_600: by_time.read(where=by_time.in_slots(session.sql("SELECT 50"))),
+        1_000: by_time.read(where=F.expr("moment >= timestamp_seconds(399000)")),
+    }
+    for expected, read in reads.items():
+        found, scanned = rows_found_and_scanned(read)
+        assert found == expected and scanned - found < 10_000
 
 
 def test_a_scope_removes_its_scratch_tables_but_no_given_folder(spark, tmp_path):

@@ -3,15 +3,17 @@
 import random
 import threading
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tagtrail.operators.enrichment import TAGGED_LOOKUPS
+from tagtrail.session import RUNTIME_SETTINGS
 from tagtrail.sources.schemas import SESSION_EVENTS
-from tagtrail.streaming import activity, copies, products, rescue
+from tagtrail.streaming import activity, copies, products, rescue, routing
 from tagtrail.streaming.enrichment import enrich_events
-from tagtrail.streaming.runner import Consumer
+from tagtrail.streaming.runner import Consumer, StreamRun
 from tests.support.faults import FailingTopic
 from tests.support.logs import Shop, at, event, rows_of, tombstone, upsert
 
@@ -105,6 +107,41 @@ def test_retries_chain_across_batches_and_ties_go_by_position(spark, run, live):
     assert rows_of(live.topic("out").read(spark, SESSION_EVENTS), "log_offset") == [(4,), (8,)]
 
 
+def test_a_redelivery_is_dropped_long_after_the_span_for_retries(spark, run, live):
+    for events in ([event(1, 0), event(2, 1_000, "q")], [event(1, 0)]):
+        live.append(session_events=events)
+        each = replace(run, end_of_input=len(events) == 1)
+        copies.drop_retries(spark, each, sessions=live.topic("session_events"), output=live.topic("out"))
+    assert rows_of(live.topic("out").read(spark, SESSION_EVENTS), "log_offset") == [(1,), (2,)]
+
+
+def test_tag_windows_take_in_product_changes_while_they_follow(spark, run, live, tmp_path, monkeypatch):
+    later = [
+        {
+            "product_changes": [upsert(2, 2, ["new"]), upsert(3, 2, ["fresh"], "q")],
+            "session_events": [event(2, 3), event(3, 3, "q")],
+        }
+    ]
+    process, following = Consumer.process, replace(run, follow=True)
+
+    def deliver_after(handle, batch):
+        handle(batch)
+        if later:
+            live.append(**later.pop())
+        elif not batch.rows.where("topic = 'sessions'").isEmpty():
+            following.stop.set()
+
+    def process_and_deliver(self, records, handle, **options):
+        process(self, records, lambda batch: deliver_after(handle, batch), **options)
+
+    monkeypatch.setattr(Consumer, "process", process_and_deliver)
+    live.append(product_changes=[upsert(1, 0, ["old"])], session_events=[event(1, 1)])
+    topics = {"sessions": live.topic("session_events"), "products": live.topic("product_changes")}
+    activity.count_tag_windows(spark, following, **topics, table=str(tmp_path / "table"))
+    counted = rows_of(activity.tag_window_table(spark, str(tmp_path / "table")).read(), "tag", "lookups")
+    assert counted == sorted([("old", 1), ("new", 1), ("fresh", 1)] * 2)
+
+
 def test_held_lookups_wait_across_a_restart_and_expire_as_time_passes(spark, run, live):
     def deliver(each, **tables):
         live.append(**tables)
@@ -116,7 +153,7 @@ def test_held_lookups_wait_across_a_restart_and_expire_as_time_passes(spark, run
     events = [event(1, 0, "never"), event(2, 25 * HOUR, "soon"), event(3, 25 * HOUR, "never")]
     assert deliver(run, session_events=events, product_changes=[]) == [[], [(1, None, None)]]
     changes = [upsert(1, 49 * HOUR, None, "soon"), upsert(2, 49 * HOUR, ["b"], "soon")]
-    assert deliver(replace(run, end_of_input=True), product_changes=changes) == [
+    assert deliver(replace(run, end_of_input=True), session_events=events, product_changes=changes) == [
         [(2, at(49 * HOUR), [])],
         [(1, None, None), (3, None, None)],
     ]
@@ -157,3 +194,17 @@ def test_a_new_application_id_starts_from_the_earliest_record_and_batches_can_be
         consumer.process(events, lambda batch: live.topic("out").append(batch.rows, batch.commit))
     assert rows_of(live.topic("out").read(spark, SESSION_EVENTS), "log_offset") == [(1,), (1,), (2,), (2,)]
     assert len(list((live.folder / "out.parquet").iterdir())) == 4
+
+
+def test_a_job_resumes_in_another_session_or_refuses_to_start(spark, live, tmp_path):
+    live.append(session_events=[event(1, 0)])
+    topics = {"sessions": live.topic("session_events"), "output": live.topic("out")}
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        routing.route_events(SimpleNamespace(conf={}), StreamRun(), **topics)
+    for session in (spark.newSession(), spark.newSession()):
+        # The folder is normally named when the application is launched.
+        session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+        session.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+        routing.route_events(session, StreamRun(), **topics)
+        assert all(session.conf.get(name, None) is None for name in RUNTIME_SETTINGS)
+    assert rows_of(live.topic("out").read(spark, SESSION_EVENTS), "log_offset") == [(1,)]
