@@ -19,16 +19,23 @@ ACTIONS = (CART, PURCHASE)
 
 
 def daily_demand(lookups: DataFrame) -> DataFrame:
-    """Lookups, sessions and products per day and tag."""
-    return (
-        lookups.select(log_date(), F.nullif("session_id", F.lit("")).alias("session_id"), "product_id", each_tag())
+    """Lookups, sessions and products per day and tag.
+
+    Lookups are summed per product version before they are spread over its tags. Sessions are counted apart,
+    because two distinct counts in one aggregation would triple every row.
+    """
+    session = F.nullif("session_id", F.lit("")).alias("session_id")
+    lookups = materialize(lookups.select(log_date(), session, "product_id", "tags"), "lookups")
+    by_product = (
+        lookups.groupBy("log_date", "product_id", "tags")
+        .count()
+        .select("log_date", "product_id", "count", each_tag())
         .groupBy("log_date", "tag")
-        .agg(
-            F.count("*").alias("lookups"),
-            F.count_distinct("session_id").alias("sessions"),
-            F.count_distinct("product_id").alias("products"),
-        )
+        .agg(F.sum("count").alias("lookups"), F.count_distinct("product_id").alias("products"))
     )
+    by_session = lookups.select("log_date", "session_id", each_tag()).groupBy("log_date", "tag")
+    joined = by_product.join(by_session.agg(F.count_distinct("session_id").alias("sessions")), ["log_date", "tag"])
+    return joined.select("log_date", "tag", "lookups", "sessions", "products")
 
 
 def top_products(lookups: DataFrame, count: int) -> DataFrame:

@@ -126,6 +126,8 @@ def unmatched_lookups(events: DataFrame, changes: DataFrame) -> DataFrame:
 def daily_ledger(events: DataFrame, changes: DataFrame) -> DataFrame:
     """Per day, how many rows were read and at which stage of the enrichment each of them ended."""
     records = with_lookup_flags(events).groupBy(*ENVELOPE, "is_tombstone", "is_lookup", "product_id").count()
+    records, names_product = materialize(records, "records"), F.col("product_id").isNotNull()
+    joined = attach_tags(records.where(names_product), _liveness_timeline(changes), how="left")
     stage = (
         F.when(F.col("is_tombstone"), "tombstones")
         .when(~F.col("is_lookup"), "other_types")
@@ -135,7 +137,7 @@ def daily_ledger(events: DataFrame, changes: DataFrame) -> DataFrame:
     )
     stages = ("tombstones", "other_types", "no_product_id", "no_live_product", "enriched")
     return (
-        attach_tags(records, _liveness_timeline(changes), how="left")
+        joined.unionByName(records.where(~names_product), allowMissingColumns=True)
         .select(log_date(), "count", stage.alias("stage"))
         .groupBy("log_date")
         .agg(

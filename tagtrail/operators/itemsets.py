@@ -2,7 +2,8 @@
 
 No basket is ever gathered into one row, because a crawler's basket can hold most of the catalogue. The working
 table has a row for each basket and frequent set in it, with the set split into its ``prefix`` and last ``item``.
-Two sets of one basket that share a prefix make a candidate that is one item longer.
+Two sets of one basket that share a prefix make a candidate that is one item longer, if their last items are a
+frequent pair.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ def frequent_sets(baskets: DataFrame, min_support: int) -> DataFrame:
             if levels[-1].isEmpty():
                 break
             found = _extend(materialize(found.join(levels[-1], ITEM_SET, "semi"), "occurrences"), min_support)
+            if len(levels) > 1:
+                pairs = levels[1].select(F.col("prefix")[0].alias("first"), F.col("item").alias("second"))
+                is_ending = (F.element_at("prefix", -1) == F.col("first")) & (F.col("item") == F.col("second"))
+                found = found.join(pairs, is_ending, "semi")
         sets = reduce(DataFrame.union, levels).select(_whole_set().alias("items"), "support")
         return materialize(sets.where(F.size("items") > 1), "sets", path)
 
@@ -47,22 +52,20 @@ def _extend(occurrences: DataFrame, min_support: int) -> DataFrame:
 
     A frequent set lies in ``min_support`` baskets, so it is still proposed if the ``min_support - 1`` widest
     baskets propose nothing. Those are spared the pairing, which is quadratic in their width, and are only
-    asked whether they contain what the others proposed.
+    asked whether they contain what the others proposed. The other wide baskets are paired in blocks, which are
+    dealt to all tasks.
     """
     partners = occurrences.withColumnRenamed("item", "partner")
     widths = occurrences.groupBy("basket", "prefix").agg(F.count("*").alias("width"))
     wide = materialize(widths.where(F.col("width") > WIDE_BASKET), "wide-baskets")
 
-    def paired(seeds: DataFrame) -> DataFrame:
-        return seeds.join(partners, ["basket", "prefix"]).where(F.col("item") < F.col("partner"))
-
     if wide.isEmpty():
-        pairs = paired(occurrences)
+        pairs = occurrences.join(partners, ["basket", "prefix"]).where(F.col("item") < F.col("partner"))
     else:
         in_wide = occurrences.join(wide, ["basket", "prefix"])
         spared = top_per_group(in_wide, ITEM_SET, [F.desc("width"), "basket"], min_support - 1)
         spared = materialize(spared.select("basket", *ITEM_SET), "spared")
-        proposed = paired(occurrences.join(spared, ["basket", *ITEM_SET], "anti"))
+        proposed = pair_in_blocks(occurrences.join(spared, ["basket", *ITEM_SET], "anti"), partners, wide)
         to_ask = spared.groupBy(*ITEM_SET).agg(F.collect_list("basket").alias("baskets"))
         confirmed = (
             proposed.groupBy(*ITEM_SET, "partner")
@@ -76,5 +79,23 @@ def _extend(occurrences: DataFrame, min_support: int) -> DataFrame:
     return pairs.select("basket", _whole_set().alias("prefix"), F.col("partner").alias("item"))
 
 
+def pair_in_blocks(seeds: DataFrame, partners: DataFrame, wide: DataFrame) -> DataFrame:
+    """Each seed's ``item`` with every greater ``partner`` of its basket and prefix.
+
+    The seeds of a basket that has its ``width`` in ``wide`` are split into blocks, and each block gets a copy of
+    the partners. The number of tasks is fixed, since adaptive execution sees only the small input.
+    """
+    blocks = F.coalesce(F.ceil(F.col("width") / WIDE_BASKET), F.lit(1))
+    tasks = int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["basket", "prefix", "block"]
+
+    def dealt(rows: DataFrame, block: Column) -> DataFrame:
+        return rows.join(wide, keys[:2], "left").withColumn("block", block).drop("width").repartition(tasks, *keys)
+
+    copies = dealt(partners, F.explode(F.sequence(F.lit(0), blocks - 1)))
+    pairs = dealt(seeds, F.pmod(F.xxhash64("item"), blocks)).join(copies, keys)
+    return pairs.where(F.col("item") < F.col("partner")).drop("block")
+
+
 def _whole_set() -> Column:
     return F.array_append("prefix", F.col("item"))

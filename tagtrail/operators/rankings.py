@@ -15,6 +15,7 @@ from tagtrail.operators import ordered
 from tagtrail.sources.scratch import materialize
 
 FIRST_TIER_BITS = 3
+HEAD_ENTRIES = 256
 
 
 def read_ranking(readers: DataFrame, entries: DataFrame, keys: Sequence[str], by: str, item: str) -> DataFrame:
@@ -26,6 +27,8 @@ def read_ranking(readers: DataFrame, entries: DataFrame, keys: Sequence[str], by
     sortable = materialize(entries, "entries").withColumns({"_descending": -F.col(by), "_tie": F.xxhash64(item)})
     ranked = ordered.scan(sortable, keys, ["_descending", "_tie"], _rank=ordered.row_number())
     ranked = materialize(ranked.select(*entries.columns, "_rank", _tier("_rank").alias("_tier")), "ranking")
+    if not keys:
+        return _read_common_ranking(readers, ranked.drop("_tier"), entries.columns)
     return (
         readers.withColumn("_tier", F.explode(F.sequence(F.lit(1), _tier("depth"))))
         .join(ranked, [*keys, "_tier"])
@@ -34,5 +37,18 @@ def read_ranking(readers: DataFrame, entries: DataFrame, keys: Sequence[str], by
     )
 
 
+def _read_common_ranking(readers: DataFrame, ranked: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All readers of a single ranking would meet on its first tier.
+
+    So its head, of bounded length, is handed to every task. Only those who read further are joined, rank by rank.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("_rank", *columns)))
+    head = ranked.where(F.col("_rank") <= HEAD_ENTRIES).agg(entries).scalar()
+    near = readers.withColumn("_head", F.slice(head, 1, F.least("depth", F.lit(HEAD_ENTRIES)).cast("int")))
+    deep = readers.where(F.col("depth") > HEAD_ENTRIES)
+    far = deep.withColumn("_rank", F.explode(F.sequence(F.lit(HEAD_ENTRIES + 1), "depth"))).join(ranked, "_rank")
+    return near.select(*readers.columns, F.inline("_head")).unionByName(far).drop("_rank")
+
+
 def _tier(rank: str) -> Column:
     return F.length(F.bin(F.shiftright(rank, FIRST_TIER_BITS)))

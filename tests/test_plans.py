@@ -1,16 +1,19 @@
 """The physical plans have the properties that make them scale."""
 
 import re
+from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tagtrail.operators import enrichment, frames
+from tagtrail.analytics import demand
+from tagtrail.operators import enrichment, frames, itemsets, offsets, rankings
 from tagtrail.operators.events import rekey_by_product
 from tagtrail.plans.catalog.queries import current_products
 from tagtrail.sources.schemas import SESSION_EVENT
 from tagtrail.sources.tables import Tables
-from tests.support.logs import Shop, event, upsert
+from tests.support.logs import Shop, event, rows_found_and_scanned, rows_of, upsert
 
 
 def plan_of(result):
@@ -69,3 +72,53 @@ def test_a_hot_product_is_split_over_tasks_when_the_products_are_too_many_to_bro
     tasks = enrich(tables.events, tables.changes).groupBy(F.spark_partition_id()).count()
     total, largest = tasks.agg(F.sum("count"), F.max("count")).first()
     assert total == 16_000 and largest < total / 4
+
+
+@pytest.fixture
+def no_broadcasts(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+@pytest.mark.parametrize("max_bounds", [2, 128])
+def test_reading_from_positions_skips_what_has_been_read(spark, configure, monkeypatch, tmp_path, max_bounds):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 10_000})
+    monkeypatch.setattr(offsets, "MAX_PUSHED_BOUNDS", max_bounds)
+    shop = Shop.write(tmp_path, session_events=[event(n // 3, 0, log_partition=n % 3) for n in range(900)])
+    shop.append(session_events=[event(n, 0, log_partition=p) for n in (300, 301) for p in (0, 1, 2, 7)])
+    positions = spark.createDataFrame([(0, 300), (1, 301), (2, 302)], offsets.POSITIONS)
+    unread = offsets.from_positions(Tables(spark, shop.path).events, positions)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(log_offset,300", plan_of(unread))
+    assert rows_found_and_scanned(unread) == (5, 8)
+
+
+@pytest.mark.usefixtures("no_broadcasts", "tiny_chunks")
+def test_reports_neither_expand_nor_reread_the_log_nor_join_on_a_null_key(tables):
+    daily = demand.daily_demand(enrichment.enriched_lookups(tables.events, tables.changes, "session_id"))
+    assert "Expand" not in plan_of(daily)
+    assert "session_events.parquet" not in plan_of(offsets.audit(tables.events, timedelta(0)))
+    assert "IsNotNull(product_id)], ReadSchema: struct<record_ts" in plan_of(
+        enrichment.daily_ledger(tables.events, tables.changes)
+    )
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_readers_of_one_ranking_do_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(rankings, "HEAD_ENTRIES", 4)
+    entries = spark.range(9).selectExpr("string(id) AS item", "id AS votes")
+    readers = spark.range(800, numPartitions=8).selectExpr("id", "IF(id = 0, 20, IF(id = 1, 5, 3)) AS depth")
+    read = rankings.read_ranking(readers, entries, [], "votes", "item").withColumn("task", F.spark_partition_id())
+    rows = rows_of(read, "id", "votes", "task")
+    depths = [20, 5, *[3] * 798]
+    assert [row[:2] for row in rows] == [(n, votes) for n, depth in enumerate(depths) for votes in range(9)[-depth:]]
+    assert max(Counter(row[2] for row in rows).values()) < len(rows) / 6
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_pairs_of_one_wide_basket_are_made_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "WIDE_BASKET", 8)
+    rows = [("crawler", ["x"], str(number)) for number in range(400)]
+    items = spark.createDataFrame(rows, "basket string, prefix array<string>, item string")
+    wide = items.groupBy("basket", "prefix").agg(F.count("*").alias("width"))
+    pairs = itemsets.pair_in_blocks(items, items.withColumnRenamed("item", "partner"), wide)
+    total, largest = pairs.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert total == 400 * 399 // 2 and largest < total / 3
