@@ -22,10 +22,11 @@ def daily_demand(lookups: DataFrame) -> DataFrame:
     """Lookups, sessions and products per day and tag.
 
     Lookups are summed per product version before they are spread over its tags. Sessions are counted apart,
-    because two distinct counts in one aggregation would triple every row.
+    because two distinct counts in one aggregation would triple every row. Both parts read the shuffle that made
+    the lookups distinct.
     """
     session = F.nullif("session_id", F.lit("")).alias("session_id")
-    lookups = materialize(lookups.select(log_date(), session, "product_id", "tags"), "lookups")
+    lookups = lookups.select(log_date(), session, "product_id", "tags")
     by_product = (
         lookups.groupBy("log_date", "product_id", "tags")
         .count()

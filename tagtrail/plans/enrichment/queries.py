@@ -71,8 +71,7 @@ def enrich_sessions_restart(
     tables = Tables(spark, data)
     all_runs = streams.new_topic(spark, output, "tagged-lookups")
     cuts = [epoch_micros(stop_at)]
-    logs = streams.events_cut_at(tables.events, cuts), streams.changes_cut_at(tables.changes, cuts)
-    for number, (run, sessions, products) in enumerate(streams.delivered(spark, 2, *logs), start=1):
+    for number, (run, sessions, products) in enumerate(streams.cut_at(tables, cuts, cuts), start=1):
         topic = FolderTopic(f"{all_runs.path}/run={number}")
         enrich_events(spark, run, sessions=sessions, products=products, output=topic)
     written = all_runs.read(spark, f"{TAGGED_LOOKUPS}, run int").drop("record_key")
@@ -94,10 +93,8 @@ def enrich_aligned_backlog(
     """
     tables = Tables(spark, data)
     topic = streams.new_topic(spark, output, "tagged-lookups")
-    events = streams.events_cut_at(tables.events, [epoch_micros(cut) for cut in event_cuts])
-    changes = streams.changes_cut_at(tables.changes, [epoch_micros(cut) for cut in change_cuts], is_backlog=True)
-    batches = 1 + max(len(event_cuts), len(change_cuts))
-    for run, sessions, products in streams.delivered(spark, batches, events, changes):
+    paces = [[epoch_micros(cut) for cut in cuts] for cuts in (event_cuts, change_cuts)]
+    for run, sessions, products in streams.cut_at(tables, *paces, is_backlog=True):
         enrich_events(spark, run, sessions=sessions, products=products, output=topic)
     return topic.read(spark, TAGGED_LOOKUPS).drop("record_key")
 
@@ -127,8 +124,7 @@ def enrich_live_unaligned(
     topic = streams.new_topic(spark, output, "tagged-lookups")
     cuts = equal_steps(tables.events, F.unix_micros("record_ts"), deliveries)
     trailing = [cut - micros(product_lag) for cut in cuts]
-    logs = streams.events_cut_at(tables.events, cuts), streams.changes_cut_at(tables.changes, trailing)
-    for run, sessions, products in streams.delivered(spark, deliveries, *logs):
+    for run, sessions, products in streams.cut_at(tables, cuts, trailing):
         enrich_events(spark, run, sessions=sessions, products=products, output=topic, clock=Clock.PROCESSING)
     return topic.read(spark, f"{TAGGED_LOOKUPS}, version_offset bigint").drop("record_key")
 

@@ -7,6 +7,8 @@ stops and resumes in between. A single delivery streams the logs where they lie;
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,7 +61,17 @@ def in_step(tables: Tables, deliveries: int) -> Iterator[tuple[StreamRun, Topic,
     if deliveries == 1:
         return iter([(first_run(tables.spark), tables.topic("session_events"), tables.topic("product_changes"))])
     cuts = equal_steps(tables.events, F.unix_micros("record_ts"), deliveries)
-    return delivered(tables.spark, deliveries, events_cut_at(tables.events, cuts), changes_cut_at(tables.changes, cuts))
+    return cut_at(tables, cuts, cuts)
+
+
+def cut_at(
+    tables: Tables, event_cuts: list[int], change_cuts: list[int], is_backlog: bool = False
+) -> Iterator[tuple[StreamRun, Topic, Topic]]:
+    """The session log and the product changelog, each cut at its own instants. They are copied side by side."""
+    with ThreadPoolExecutor(1) as pool:
+        events = pool.submit(copy_context().run, events_cut_at, tables.events, event_cuts)
+        changes = changes_cut_at(tables.changes, change_cuts, is_backlog)
+    return delivered(tables.spark, 1 + max(len(event_cuts), len(change_cuts)), events.result(), changes)
 
 
 def events_cut_at(events: DataFrame, cuts: list[int]) -> Replay:

@@ -11,15 +11,17 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtrail.functions.event_types import LOOKUP, has_type
 from tagtrail.functions.times import from_micros
-from tagtrail.operators import changelog, frames
+from tagtrail.operators import frames
 from tagtrail.operators.events import with_product_id, with_session_id
 from tagtrail.operators.timeline import Timeline
+from tagtrail.sources.files import Folder
 from tagtrail.sources.schemas import ENVELOPE, ENVELOPE_SCHEMA, PRODUCT, PRODUCT_CHANGES, SESSION_EVENT, SESSION_EVENTS
-from tagtrail.sources.scratch import materialize
-from tagtrail.sources.stored import by_hour
+from tagtrail.sources.scratch import new_path
+from tagtrail.sources.stored import by_hour, no_rows
 from tagtrail.sources.topics import Topic
 from tagtrail.streaming.products import ProductHistory
 from tagtrail.streaming.runner import Batch, Consumer
@@ -74,12 +76,13 @@ class Arrivals:
 
     def __init__(self, reduced: DataFrame):
         numbered = reduced.withColumn("row_id", F.monotonically_increasing_id())
-        self._stored = materialize(numbered, "batch", partition_by="topic")
-        folders = {file.split("/")[-2] for file in self._stored.inputFiles()}
-        lookups, changes = (self._stored.where(F.col("topic") == record.topic) for record in (SESSION_EVENT, PRODUCT))
-        self.lookups = lookups.select(*ENVELOPE, "product_id", "session_id", "event_time", "row_id")
-        self.changes = changes.select(*changelog.CHANGE_COLUMNS) if f"topic={PRODUCT.topic}" in folders else None
-        self.has_lookups = f"topic={SESSION_EVENT.topic}" in folders
+        self._folder = Folder(reduced.sparkSession, new_path(reduced.sparkSession, "batch"))
+        numbered.write.parquet(self._folder.path, partitionBy="topic")
+        self._schema = StructType([field for field in numbered.schema if field.name != "topic"])
+        self._topics = {name.removeprefix("topic=") for name in self._folder.names()}
+        self.has_lookups = SESSION_EVENT.topic in self._topics
+        self.lookups = self._read(SESSION_EVENT.topic).select(*StructType.fromDDL(LOOKUPS).names)
+        self.changes = self._read(PRODUCT.topic) if PRODUCT.topic in self._topics else None
 
     @classmethod
     def of(cls, batch: Batch) -> Arrivals | None:
@@ -88,7 +91,14 @@ class Arrivals:
 
     @property
     def skipped(self) -> DataFrame:
-        return self._stored.where(F.col("topic") == SKIPPED).select(f"{SKIPPED}.*")
+        return self._read(SKIPPED).select(f"{SKIPPED}.*")
+
+    def _read(self, topic: str) -> DataFrame:
+        """Each part is opened by itself, so that the planner knows its size rather than the whole batch's."""
+        spark, part = self._folder.spark, self._folder / f"topic={topic}"
+        if topic not in self._topics:
+            return no_rows(spark, self._schema)
+        return spark.read.schema(self._schema).parquet(part.path)
 
 
 class Due(NamedTuple):

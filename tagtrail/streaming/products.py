@@ -41,21 +41,30 @@ class ProductHistory:
 
         Versions that ended by the instant ``since`` are left out, and all past ones if that is null.
         """
+        if not self._table.is_new(before=commit):
+            versions = self._revise(changes, commit, lookups, since)
+        elif changes is None:
+            versions = self._table.read(before=commit)
+        else:
+            versions = self._store(changelog.history(changelog.keyed_changes(changes)), commit)
+        intervals = versions.withColumns({"effective_ts": F.col("valid_from"), "tags": tag_list()})
+        return Timeline(intervals.withColumnRenamed("record_key", "product_id"), ["product_id"], is_stored=True)
+
+    def _revise(self, changes: DataFrame | None, commit: str, lookups: DataFrame, since: Column) -> DataFrame:
         is_current = F.col("valid_to").isNull()
         named = lookups.select(F.col("product_id").alias("record_key"))
         if changes is not None:
-            changes = changelog.keyed_changes(changes)
             named = named.union(changes.select("record_key"))
-        versions = self._table.read(before=commit, only=named)
-        if not self._table.is_new(before=commit):
-            versions = materialize(versions.where(is_current | (F.col("valid_to") > since)), "versions")
-        if changes is not None:
-            current = as_changes(versions.where(is_current), F.col("sequence").alias("steps"))
-            log = newer_than(changes, current).withColumn("steps", F.lit(1)).unionByName(current)
-            revised = self._table.merge_and_reread(changelog.history(log, "steps").select(*versions.columns), commit)
-            versions = revised.union(versions.where(~is_current))
-        intervals = versions.withColumns({"effective_ts": F.col("valid_from"), "tags": tag_list()})
-        return Timeline(intervals.withColumnRenamed("record_key", "product_id"), ["product_id"], is_stored=True)
+        known = self._table.read(before=commit, only=named).where(is_current | (F.col("valid_to") > since))
+        known = materialize(known, "versions")
+        if changes is None:
+            return known
+        current = as_changes(known.where(is_current), F.col("sequence").alias("steps"))
+        log = newer_than(changelog.keyed_changes(changes), current).withColumn("steps", F.lit(1)).unionByName(current)
+        return self._store(changelog.history(log, "steps"), commit).unionByName(known.where(~is_current))
+
+    def _store(self, history: DataFrame, commit: str) -> DataFrame:
+        return self._table.merge_and_reread(history.drop("record_ts", "steps"), commit)
 
 
 def as_changes(versions: DataFrame, *extra: Column) -> DataFrame:

@@ -94,7 +94,8 @@ def test_reading_from_positions_skips_what_has_been_read(spark, configure, monke
 @pytest.mark.usefixtures("no_broadcasts", "tiny_chunks")
 def test_reports_neither_expand_nor_reread_the_log_nor_join_on_a_null_key(tables):
     daily = demand.daily_demand(enrichment.enriched_lookups(tables.events, tables.changes, "session_id"))
-    assert "Expand" not in plan_of(daily)
+    assert daily.collect() and "Expand" not in plan_of(daily)
+    assert plan_of(daily).split("== Initial Plan ==")[0].count("session_events.parquet") == 1
     assert "session_events.parquet" not in plan_of(offsets.audit(tables.events, timedelta(0)))
     assert "IsNotNull(product_id)], ReadSchema: struct<record_ts" in plan_of(
         enrichment.daily_ledger(tables.events, tables.changes)
