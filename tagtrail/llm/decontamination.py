@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.llm.batches import sliced_udf
 from tagtrail.llm.rows import row_key, spare_name, valid_text, with_fields
-from tagtrail.llm.templates import END_OF_TEXT, NAME, TYPE_BITS, TokenCodes, literal_view, template_view
+from tagtrail.llm.templates import END_OF_TEXT, NAME, NUMBER, TYPE_BITS, TokenCodes, literal_view, template_view
 from tagtrail.sources.scratch import materialize
 
 # The filter has at most this many 64-bit words. A hash picks a word by its top bits, and its bits at these shifts.
@@ -56,8 +56,8 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Matc
     """One row per document ``key`` (its ``doc_id`` and a digest of its text) and ``item_id`` that it contains.
 
     ``coverage`` is the share of the item that was found, and ``reparameterised`` tells that it took other slot
-    values to find that much. ``benchmark`` has ``item_id`` and ``text``. Items that are null or have fewer than
-    ``min_words`` tokens match nothing, and repeated rows on either side add nothing.
+    values to find that much. ``benchmark`` has ``item_id`` and ``text``. Null items match nothing, and nor do
+    short ones with fewer than ``min_words`` words beside their numbers. Repeated rows on either side add nothing.
     """
     items = materialize(_item_windows(benchmark, rules), "item-windows")
     windows = docs.select(row_key().alias("key"), F.inline(_screened_windows(items)))
@@ -132,6 +132,8 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
 
     def windows_of(text: str) -> list[tuple]:
         tokens = codes.of_texts([text])[:-1]
+        if len(tokens) < rules.min_tokens and np.count_nonzero(tokens & TYPE_BITS != NUMBER) < rules.min_words:
+            return []
         windows = []
         for is_template, view in ((True, template_view(tokens)), (False, literal_view(tokens))):
             length = min(rules.window, len(view.symbols))
