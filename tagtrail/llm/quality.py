@@ -25,6 +25,8 @@ from tagtrail.sources import scratch
 
 BAD, GOOD = 0, 1
 LEVEL = 3
+# Texts are compressed in blocks of this size. In one piece, a long text would soon serve as its own dictionary.
+BLOCK_BYTES = 1024
 # A short text gives the dictionaries little to match. At this length the difference counts half.
 EVIDENCE_BYTES = 400
 RIDGE = 1e-3
@@ -123,7 +125,11 @@ def _dictionary(texts: list[bytes], limit: int) -> bytes:
 def _compressed_sizes(texts: Sequence[bytes], dictionary: bytes) -> np.ndarray:
     prepared = zstandard.ZstdCompressionDict(dictionary)
     compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=prepared, write_dict_id=False)
-    return np.array([len(compressor.compress(text)) for text in texts], float)
+
+    def size_of(text: bytes) -> int:
+        return sum(len(compressor.compress(text[at : at + BLOCK_BYTES])) for at in range(0, len(text), BLOCK_BYTES))
+
+    return np.array(list(map(size_of, texts)), float)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
