@@ -7,6 +7,7 @@ stored by the hour or by customer, and a batch reads only those that it can affe
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,8 +49,12 @@ def count_tag_windows(
     length: timedelta = timedelta(hours=2),
     slide: timedelta = timedelta(hours=1),
 ) -> None:
-    """Count lookups per tag in sliding windows, by the tags that their products carried at the time."""
-    consumer = Consumer(spark, "tag-windows", run)
+    """Count lookups per tag in sliding windows, by the tags that their products carried at the time.
+
+    Unless the run has a ``product_batch_limit``, each batch takes all product changes that are there. So a stored
+    changelog may be in any order.
+    """
+    consumer = Consumer(spark, "tag-windows", replace(run, product_batch_limit=run.product_batch_limit or 0))
     join = AlignedJoin(consumer)
     seen = SeenPositions(consumer)
     stored = tag_window_table(spark, table)

@@ -111,9 +111,9 @@ class Due(NamedTuple):
 class AlignedJoin:
     """The state of a consumer that opened its topics with ``read_both``. A lookup's time is its column ``at``.
 
-    While the product topic has a backlog, the horizon is the time of the latest change read, in microseconds, and
-    lookups from then on are held. They are written once, and each batch reads those between the last horizon and
-    its own. Otherwise there is no horizon and nothing is held.
+    While the product topic has a backlog, the horizon is the time, in microseconds, that the slowest of a batch's
+    product partitions has reached, and lookups from then on are held. They are written once, and each batch reads
+    those between the last horizon and its own. Without a backlog there is no horizon and nothing is held.
     """
 
     def __init__(self, consumer: Consumer, at: str = "record_ts"):
@@ -132,7 +132,8 @@ class AlignedJoin:
                 return None
             if arrivals.changes is None:
                 return last or 0
-            return max(last or 0, arrivals.changes.agg(F.unix_micros(F.max("record_ts"))).first()[0])
+            reached = arrivals.changes.groupBy("log_partition").agg(F.max("record_ts").alias("latest"))
+            return max(last or 0, reached.agg(F.unix_micros(F.min("latest"))).first()[0])
 
         last, horizon = self._horizon.settle(commit, next_horizon)
         is_due = F.lit(True) if horizon is None else F.col(self.at) < from_micros(horizon)

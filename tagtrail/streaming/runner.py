@@ -33,7 +33,7 @@ class StreamRun:
         poll_interval: The time between polls when following.
         batch_limit: The most files, or Kafka records, that a micro-batch takes from a topic. The rest follows
             in later batches.
-        product_batch_limit: A different limit for the product topic of a job that joins two topics.
+        product_batch_limit: A different limit for the product topic of a job that joins two topics; 0 for none.
         end_of_input: No more records will come, so whatever is waiting for some is settled at the end.
         stop: Set it, from any thread, to end the run after the batch in progress.
         stop_timeout: How long that batch may take. After that it is abandoned, and redone by the next run.
@@ -100,8 +100,9 @@ class Consumer:
 
     def read(self, topic: Topic, schema: str, batch_limit: int | None = None) -> DataFrame:
         """Open an input, with its own limit or else the run's. Several must be united in the order of opening."""
-        self._inputs.append((topic, batch_limit or self.run.batch_limit))
-        return topic.read_stream(self.spark, schema, batch_limit or self.run.batch_limit)
+        limit = self.run.batch_limit if batch_limit is None else batch_limit
+        self._inputs.append((topic, limit))
+        return topic.read_stream(self.spark, schema, limit)
 
     def has_unread(self, source: int) -> bool:
         """Whether the input of this number, from 0, holds records that the current batch has not reached."""

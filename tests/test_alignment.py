@@ -84,6 +84,16 @@ def test_binary_backlogs(spark, run, backlog, with_a_crash, sessions, products):
     assert written == [(offset, framed(3, "s", "2025-03-03T00:00:00Z", *seen)) for offset, *seen in SEEN]
 
 
+def test_a_partition_that_runs_ahead_releases_nothing_and_the_end_of_input_releases_all(spark, run, tmp_path):
+    shop = Shop.write(tmp_path, session_events=[event(1, 50)])
+    topics = {"sessions": shop.topic("session_events"), "output": shop.topic("out")}
+    filling = replace(shop.topic("product_changes"), is_filling=True)
+    for changes in ([upsert(1, 0, ["old"]), upsert(1, 99, [], "q", log_partition=1)], [upsert(2, 40, ["new"])]):
+        shop.append(product_changes=changes)
+        enrich_events(spark, replace(run, end_of_input=len(changes) == 1), **topics, products=filling)
+    assert rows_of(shop.topic("out").read(spark, TAGGED_LOOKUPS), "tags") == [(["new"],)]
+
+
 def test_a_consumer_knows_its_backlog_also_after_spark_compacts_its_log(spark, run, tmp_path):
     shop, answers = Shop(tmp_path / "a folder"), []
     for offset in range(12):

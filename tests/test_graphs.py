@@ -6,7 +6,7 @@ from itertools import combinations, groupby, pairwise
 
 import pytest
 
-from tagtrail.operators import graphs
+from tagtrail.operators import communities, graphs
 from tagtrail.operators.communities import find_communities
 from tagtrail.plans.browsing.queries import product_browse_rank, product_communities
 from tagtrail.plans.customers.queries import stitch_customer_identities
@@ -111,3 +111,15 @@ def test_pairs_that_move_at_the_same_time_meet_rather_than_swap(spark):
     edges = [(f"a{number}", f"b{number}", 1) for number in range(100)]
     result = find_communities(spark.createDataFrame(edges, "source string, target string, weight bigint"))
     assert rows_of(result) == sorted((node, first, 2) for first, second, _ in edges for node in (first, second))
+
+
+def test_sweeps_go_on_for_as_long_as_they_gain_enough(spark, monkeypatch):
+    def half_sweeps(sweep_gain):
+        moves.clear()
+        find_communities(edges, sweep_gain=sweep_gain, level_gain=1)
+        return len(moves)
+
+    moves, move_half = [], communities._move_half
+    monkeypatch.setattr(communities, "_move_half", lambda *given: moves.append(given) or move_half(*given))
+    edges = spark.createDataFrame([("a", "b", 1)], "source string, target string, weight bigint")
+    assert (half_sweeps(1), half_sweeps(0)) == (4, 6)
