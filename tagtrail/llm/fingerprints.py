@@ -70,9 +70,9 @@ class Sampler:
         for first in range(0, len(distinct), HELD_TERMS):
             held = examples[first : first + HELD_TERMS, None]
             costs = np.empty((len(held), self.samples), np.float32)
-            for start in range(0, len(held), DRAWN_TERMS):
-                some = held[start : start + DRAWN_TERMS]
-                costs[start : start + DRAWN_TERMS], _ = self._draw(terms[some], log_weights[some])
+            by_weight = np.argsort(log_weights[held[:, 0]] > 0, kind="stable")
+            for some in np.array_split(by_weight, len(held) // DRAWN_TERMS + 1):
+                costs[some], _ = self._draw(terms[held[some]], log_weights[held[some]])
             entries = np.flatnonzero((first <= which) & (which < first + HELD_TERMS))
             for row, own in enumerate(np.split(entries, np.searchsorted(entries, offsets[1:-1]))):
                 if len(own):
@@ -83,17 +83,27 @@ class Sampler:
         return winners
 
     def _draw(self, terms: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each term's cost and weight level for the sample of its column."""
+        """Each term's cost and weight level for the sample of its column.
+
+        ``scale`` and ``rate`` are the two gamma variates. Each is a sum of two exponential ones, and a part's share
+        of such a sum is uniform and independent of it. Built this way, the cost at weight 1, which most terms have,
+        is the first exponential variate alone.
+        """
         seeds = np.random.SeedSequence(self.seed).generate_state(self.samples)
         state = _mix(terms.astype(np.uint32) ^ seeds) + (terms >> 32).astype(np.uint32)
 
-        def uniform() -> np.ndarray:
+        def exponential() -> np.ndarray:
             np.add(state, GOLDEN_32, out=state)
-            return (_mix(state) >> 8 | 1).astype(np.float32) * np.float32(2.0**-24)
-
-        rate, scale, shift = -np.log(uniform() * uniform()), -np.log(uniform() * uniform()), uniform()
-        levels = np.floor(log_weights / rate + shift)
-        return scale * np.exp(rate * (shift - levels - 1)), levels
+            return -np.log((_mix(state) >> 8 | 1).astype(np.float32) * np.float32(2.0**-24))
+
+        unit_cost = exponential()
+        if not log_weights.any():
+            return unit_cost, np.zeros_like(unit_cost)
+        scale = unit_cost + exponential()
+        first_step = np.log(scale / unit_cost)
+        rate = first_step + exponential()
+        levels = np.maximum(np.ceil((log_weights - first_step) / rate), 0)
+        return unit_cost * np.exp(-rate * levels), levels
 
 
 def signatures(*texts: Column | str, sampler: Sampler = Sampler()) -> Column:
