@@ -7,11 +7,14 @@ happens to null, empty and repeated rows. A stage that is given no rows returns
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.llm import bpe, decontamination, quality, repeats, simhash
 from tagtrail.llm.queries import default_vocabulary, quality_model, read_table
+from tagtrail.session import build_session
 from tagtrail.sources.scratch import materialize
 
 
@@ -50,8 +53,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each reads the last one's result as Parquet from shared storage."""
+    """Apply the stages to the table ``documents``. Each reads the last one's result as Parquet from shared storage.
+
+    The result lies in scratch space, which lasts as long as the process does.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("result", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.result)
+
+
+if __name__ == "__main__":
+    main()
