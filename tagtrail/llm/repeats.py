@@ -27,6 +27,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,13 +45,13 @@ LAST_ID = 2**63 - 1
 # What a row is taken to weigh beside its text.
 ROW_BYTES = 64
 # The text that a message from one chunk to one bucket should stand for at least.
-MESSAGE_BYTES = 128
+MESSAGE_BYTES = 1024
 MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 4 << 20, 64 << 20
 
 ADDRESS = "chunk int, bucket int"
 ANCHORS = f"{ADDRESS}, marks array<int>, runs array<int>, is_shared array<boolean>"
 SHARED_ANCHORS = f"{ADDRESS}, marks array<int>, is_hot array<boolean>"
-FRAGMENTS = f"{ADDRESS}, marks array<int>, owners array<bigint>, fragments array<binary>"
+FRAGMENTS = f"{ADDRESS}, marks array<int>, owners array<bigint>, lengths array<smallint>, packed binary"
 REPEATED_WINDOWS = f"{ADDRESS}, is_repeated array<boolean>"
 CUTS = "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
@@ -178,11 +179,13 @@ class _Steps:
     def send_fragments(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
         chunk = _Chunk.of(rows)
         found = self._fragments(chunk, shared)
-        return _to_buckets(rows, found.keys, owners=chunk.ids_at(found.first_runs.starts), fragments=found.data)
+        owners, lengths = chunk.ids_at(found.first_runs.starts), pc.binary_length(found.data).cast(pa.int16())
+        messages = _to_buckets(rows, found.keys, owners=owners, lengths=lengths, fragments=found.data)
+        return messages.drop_columns("fragments").append_column("packed", _pack(messages["fragments"]))
 
     def find_repeated(self, messages: pa.Table) -> pa.Table:
         owners = _values(messages, "owners")
-        sent = pc.list_flatten(messages["fragments"]).combine_chunks()
+        sent = _unpack(messages["packed"], _values(messages, "lengths"))
         fragments, marks, which = _distinct_by_key(sent, _values(messages, "marks"))
         first_owners = np.full(len(fragments), LAST_ID)
         np.minimum.at(first_owners, which, owners)
@@ -277,6 +280,18 @@ def _distinct_by_key(fragments: pa.BinaryArray, keys: np.ndarray) -> tuple[pa.Bi
     return encoded.dictionary.take(order), distinct_keys[order], places[encoded.indices.to_numpy()]
 
 
+def _pack(fragments: pa.ChunkedArray) -> pa.BinaryArray:
+    """Fragments are most of what is shuffled, and Spark's default codec gains little on such short strings."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    return pa.array([compressor.compress(joined.as_buffer()) for joined in pc.binary_join(fragments, b"")], pa.binary())
+
+
+def _unpack(packed: pa.ChunkedArray, lengths: np.ndarray) -> pa.BinaryArray:
+    data = b"".join(map(zstandard.ZstdDecompressor().decompress, packed.to_numpy()))
+    buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
 def _values(messages: pa.Table, column: str) -> np.ndarray:
     return pc.list_flatten(messages[column]).to_numpy()
 
