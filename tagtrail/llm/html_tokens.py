@@ -42,13 +42,14 @@ FURNITURE_ELEMENTS = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus
-    foot footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice pagination popup promo
-    related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright crumbs
+    dialog disclaimer discussion disqus feedback foot footer gdpr header login masthead menu menubar modal nav
+    navbar navigation newsletter notice notification overlay pager pagination popup promo promotion reactions
+    recommended related replies reply respond responses search share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar topbar trending widget""".split()
 )
-# Parts of class names and ids that suggest content.
-CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Parts of class names and ids that suggest content. An element without a name takes after its parent.
+CONTENT_WORDS = frozenset("article body content entry main post section story text".split())
 # Class names with these beginnings describe a layout or a topic, not the element.
 DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 
@@ -190,7 +191,7 @@ def _read_attributes(element: _Element, attributes: str) -> None:
     if names and element.name not in HEADINGS:
         parts = NAME_PART.findall(" ".join(name for name in names if not name.startswith(DESCRIPTIVE_PREFIXES)))
         element.declared |= FURNITURE_WORDS.intersection(map(str.lower, parts))
-        element.in_content |= not CONTENT_WORDS.isdisjoint(map(str.lower, parts))
+        element.in_content = not CONTENT_WORDS.isdisjoint(map(str.lower, parts))
     if "hidden" in values or values.get("aria-hidden") == "true" or HIDING_STYLE.search(values.get("style", "")):
         element.declared |= {"hidden"}
     if values.get("role") in ("article", "main"):

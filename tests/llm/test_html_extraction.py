@@ -38,11 +38,12 @@ def test_the_scan_finds_the_greatest_sum(scores):
         f"<div>{CHATTER}</div><article>{BODY}</article><div>{CHATTER}</div><article><p>A teaser.</article>",
         f"<div class='cookieNotice'>{CHATTER}</div><div class='x has-sidebar'>{BODY}</div><div id=sidebar>{CHATTER}",
         f"<div>{MENU}</div><div><div>Buy things now</div></div><div>{BODY}</div><div><p>Small print here.</p></div>",
+        f"<div id=main><div class=story>{BODY}</div><div class=c7><p>More from this site.</p></div></div>",
         f"<form><table><tr><td>{MENU}<td>{BODY}</table><button>Send</button></form>",
         f"<div>{BODY.replace('<p>End', f'<div class=ad>{CHATTER}</div><p>End')}</div><div hidden>{CHATTER}</div>",
         f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}<form>Sign up</form>",
     ],
-    ids=["semantic", "comments", "beside", "classes", "unnamed", "table", "advert", "headline"],
+    ids=["semantic", "comments", "beside", "classes", "unnamed", "wrapped", "table", "advert", "headline"],
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert main_text_of(f"<!DOCTYPE html><html><head><title>Tab</title></head><body>{page}", Weights()) == TEXT

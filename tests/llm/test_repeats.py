@@ -99,6 +99,11 @@ def test_removal_keeps_the_columns_and_whole_characters_and_drops_emptied_rows(s
     assert rows_of(result, "doc_id", "text", "kept") == [(*row, "mine") for row in expected]
 
 
+def test_chunks_grow_with_the_corpus_within_fixed_bounds():
+    totals = [1 << 30, 1 << 40, 1 << 47]
+    assert [total // repeats.Sizing().chunks_for(total) for total in totals] == [4 << 20, 32 << 20, 64 << 20]
+
+
 def test_no_documents_and_unusable_lengths(spark):
     assert repeats.cut_repeats(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="length"):
