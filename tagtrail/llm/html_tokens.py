@@ -140,8 +140,9 @@ class _Parser:
 
     def start(self, name: str, attributes: str) -> None:
         if name in VOID:
-            self.elements.append(_Element(name, self.current, holds_text=name == "br"))
-            self.events.append((self.elements[-1], None, 0))
+            element = _Element(name, self.current, in_content=self.current.in_content, holds_text=name == "br")
+            self.elements.append(element)
+            self.events.append((element, None, 0))
             return
         if name == "a":
             self.end(name)
@@ -237,4 +238,4 @@ def _tag_token(element: _Element, alike: int) -> Token:
     name = element.name if element.name in PROSE or element.name in LAYOUT else "div"
     if element.holds_text:
         return Token(f"{name} run" if alike > 1 else f"{name} text", " ", 0)
-    return Token(CONTENT_BOX if element.parent and element.parent.in_content else f"{name} box", " ", 0)
+    return Token(CONTENT_BOX if element.in_content and element.parent.in_content else f"{name} box", " ", 0)
