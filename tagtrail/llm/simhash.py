@@ -69,7 +69,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     name = spare_name(docs)
     leaders = _leaders(_fingerprints(docs, shingle), radius).where(F.col("leader") == F.col("first"))
     keys = materialize(leaders.select(F.col("leader").alias(name)), "leaders")
-    return docs.withColumn(name, row_key()).dropDuplicates([name]).join(keys, name, "semi").drop(name)
+    # With the stored key's exact type, the join reuses the shuffle that removes repeated rows.
+    keyed = docs.withColumn(name, row_key().cast(keys.schema[name].dataType))
+    return keyed.dropDuplicates([name]).join(keys, name, "semi").drop(name)
 
 
 def links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:

@@ -80,13 +80,15 @@ def test_no_link_is_lost_where_crowded_cells_are_split_into_shards(spark):
     assert components(values, found) == plain_components(values, 3)
 
 
-def test_groups_of_odd_rows_and_near_copies_keep_one_row_each(spark):
+def test_groups_of_odd_rows_and_near_copies_keep_one_row_each(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     rows = odd_rows() + [(20 + step, prose(5, 2_000) + " more" * step) for step in range(3)] + [(None, prose(6))]
     docs = with_clashing_columns(documents(spark, rows))
     found = [(number, value % 2**64, group) for number, value, group in rows_of(simhash.near_duplicate_groups(docs))]
     assert in_order(found) == in_order(plain_groups(rows))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     assert [number for (number,) in rows_of(kept, "doc_id")] == [None, -5, 2, 3, 3, 6, 20, 2**62]
 
 
