@@ -27,12 +27,13 @@ def from_positions(log: DataFrame, positions: DataFrame) -> DataFrame:
     """
     known = positions.select("log_partition", "next_offset").dropna()
     fetched = sorted(known.take(MAX_FETCHED_POSITIONS))
+    # A file that mixes partitions can be skipped only by a bound on a whole run of consecutive ones.
     runs = [[row for _, row in run] for _, run in groupby(enumerate(fetched), lambda each: each[1][0] - each[0])]
     width = len(fetched) // MAX_PUSHED_BOUNDS + 1
     pieces = [run[start : start + width] for run in runs if len(run) > width for start in range(0, len(run), width)]
     bounds = [
-        f"(log_partition < {group[0][0]} OR log_partition > {group[-1][0]} OR log_offset >= {min(dict(group).values())})"
-        for group in [*runs, *pieces][: 2 * MAX_PUSHED_BOUNDS]
+        f"(log_partition < {min(group)} OR log_partition > {max(group)} OR log_offset >= {min(group.values())})"
+        for group in map(dict, [*runs, *pieces][: 2 * MAX_PUSHED_BOUNDS])
     ]
     unread = log.where(" AND ".join(bounds) or "true")
     if width == 1:
