@@ -27,6 +27,8 @@ STARTUP_SETTINGS = {
     # Micro-batches and graph iterations build the same plans again and again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Each stream runs in a clone of the session. With a class loader of its own, it would compile all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
