@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.analytics import sketches
-from tagtrail.operators import offsets
+from tagtrail.functions.times import log_date
+from tagtrail.operators import enrichment, erasure, offsets
 from tagtrail.plans.streams import in_order, new_folder, new_topic
+from tagtrail.sources.files import Folder
 from tagtrail.sources.schemas import SESSION_EVENTS
+from tagtrail.sources.scratch import materialize, new_path
 from tagtrail.sources.tables import DataLocation, Tables
 from tagtrail.streaming import copies
 
@@ -66,3 +69,39 @@ def stream_drop_retries(
     for run, sessions in in_order(Tables(spark, data), "session_events", F.unix_micros("record_ts"), deliveries):
         copies.drop_retries(spark, run, sessions=sessions, output=topic, span=span)
     return topic.read(spark, SESSION_EVENTS).drop("is_tombstone")
+
+
+def prepare_erasure(spark: SparkSession, data: DataLocation, *, archive: str, enriched: str) -> DataFrame:
+    """Replace the files of two day tables that hold requested customers' rows, and list them for removal in order.
+
+    The requests are the column ``customer_id`` of the table ``erasure_requests``. The erasure is complete only when
+    the owner of the tables has removed the listed files.
+    """
+    requests = spark.read.parquet(Tables(spark, data).location("erasure_requests"))
+    return erasure.prepare(archive, enriched, requests).orderBy("step", "path")
+
+
+def erase_customers(spark: SparkSession, data: DataLocation) -> DataFrame:
+    """Erase the customers that tombstones name from a new archive and enriched table, and count each day's rows."""
+    tables = Tables(spark, data)
+    archive, enriched = (Folder(spark, new_path(spark, label)) for label in ("archive", "enriched"))
+    lookups = enrichment.enriched_lookups(tables.events, tables.changes, "session_id", "event_time")
+    for rows, folder in ((tables.events.distinct(), archive), (enrichment.tagged_records(lookups), enriched)):
+        rows.select("*", log_date()).hint("rebalance", "log_date").write.parquet(folder.path, partitionBy="log_date")
+
+    def count_days(moment: str) -> DataFrame:
+        counts = [
+            erasure.read_days(spark, folder.path).groupBy("log_date").agg(F.count("*").alias(f"{name}_{moment}"))
+            for name, folder in (("archived", archive), ("enriched", enriched))
+        ]
+        return counts[0].join(counts[1], "log_date", "outer")
+
+    before = materialize(count_days("before"), "day-counts")
+    requests = tables.events.where(F.col("is_tombstone") & (F.col("record_key") != ""))
+    listed = erasure.prepare(archive.path, enriched.path, requests.select(F.col("record_key").alias("customer_id")))
+    # This call wrote both tables, so it is their owner.
+    own = {erasure.ENRICHED_STEP: enriched, erasure.ARCHIVE_STEP: archive}
+    for file in listed.orderBy("step").toLocalIterator():
+        (own[file.step] / f"log_date={file.log_date}" / file.file_name).remove()
+    figures = ["archived_before", "archived_after", "enriched_before", "enriched_after"]
+    return before.join(count_days("after"), "log_date", "left").select("log_date", *figures).fillna(0)

@@ -11,6 +11,7 @@ from tests.support.logs import LAYOUTS, Shop
     [
         "approx_tag_audience_overlap",
         "enrich_topics_stream",
+        "erase_customers",
         "forecast_tag_demand",
         "frequent_product_sets",
         "predict_session_purchase",
