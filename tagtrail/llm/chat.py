@@ -13,14 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtrail.llm.reply_trees import best_paths
+from tagtrail.llm.reply_trees import Forest, best_paths_by_size
 from tagtrail.llm.rows import valid_text
 
 START, END = "<|im_start|>", "<|im_end|>"
 
 
 def format_trees(
-    messages: DataFrame,
+    messages: DataFrame | Forest,
     branches: int = 1,
     trained_roles: Sequence[str] = ("assistant",),
     train_on_end: bool = False,
@@ -32,9 +32,17 @@ def format_trees(
     ``train_on_end``. Spans count code points from 0, and ``end`` is exclusive. A null role or text is empty.
 
     A path of more than ``turns_per_part`` turns goes on in further rows, so that no task has to hold a huge one. The
-    rows are numbered by ``part`` from 0, and joined in order they are the whole text.
+    ``n_parts`` rows are numbered by ``part`` from 0, and joined in order they are the whole text.
     """
-    turns = best_paths(messages, branches).withColumns(
+    small, large = (
+        _format_paths(turns, trained_roles, train_on_end, turns_per_part)
+        for turns in best_paths_by_size(messages, branches)
+    )
+    return small.union(large)
+
+
+def _format_paths(turns: DataFrame, trained_roles: Sequence[str], train_on_end: bool, turns_per_part: int) -> DataFrame:
+    turns = turns.withColumns(
         {
             "part": F.floor(F.col("position") / turns_per_part),
             "head": F.concat(F.lit(START), F.url_encode(valid_text("role")), F.lit("\n")),
@@ -49,6 +57,7 @@ def format_trees(
     span = F.when(F.col("role").isin(*trained_roles), F.struct(start.alias("start"), end.alias("end")))
     in_order = F.sort_array(F.collect_list(F.struct("position", formatted.alias("turn"))))
     return turns.groupBy(*keys).agg(
+        F.ceil(F.max("length") / turns_per_part).alias("n_parts"),
         F.max("score").alias("score"),
         F.count("*").alias("n_turns"),
         F.array_join(in_order["turn"], "").alias("text"),

@@ -3,69 +3,131 @@
 Messages have a ``tree_id``, a ``message_id`` within the tree, the ``parent_id`` that they reply to, a ``role``, a
 ``text`` and a ``score``. Each self-join doubles the distance that a message has looked up its path, so a depth of
 a thousand takes ten. Branches are ranked from these sums, and only the chosen ones are then spelled out, a row per
-turn. No tree or path is gathered in one task, and the texts take no part in the iteration.
+turn. The texts take no part in any of this. They are fetched from the input at the end, by one shuffle for trees of
+ordinary size. Larger trees are spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.operators import ordered
 from tagtrail.sources.scratch import materialize
 
+# The rows of a tree meet in one task if there are at most this many. The result does not depend on it.
+MAX_GATHERED_ROWS = 1000
+LINK = ("tree_id", "message_id", "parent_id", "score", "text_id")
+TEXT = ("tree_id", "text_id", "role", "text")
+TURN = ("tree_id", "branch", "score", "length", "position", "message_id")
+
+
+class Forest(NamedTuple):
+    """Messages as their ``links`` and their ``texts``. Texts with the same ``tree_id`` and ``text_id`` are equal."""
+
+    links: DataFrame
+    texts: DataFrame
+
 
-def from_turns(turns: DataFrame) -> DataFrame:
+def from_messages(messages: DataFrame) -> Forest:
+    """The messages that have an id."""
+    rows = messages.where(F.col("message_id").isNotNull()).withColumn("text_id", _text_id("message_id"))
+    return Forest(rows.select(*LINK), rows.select(*TEXT))
+
+
+def from_turns(turns: DataFrame) -> Forest:
     """Linear conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each row answers the last.
 
     Every row becomes a message, repeated ones too. Null turns come last, and equal turns go by role and text.
     """
-    ties = Window.partitionBy("conv_id", "turn").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
-    placed = turns.select(
-        F.col("conv_id").alias("tree_id"),
-        F.col("turn").isNull().cast("int").alias("is_last"),
-        F.coalesce("turn", F.lit(0)).alias("place"),
-        F.row_number().over(ties).alias("tie"),
-        "role",
-        "text",
+    seat = F.struct("conv_id", "turn").alias("seat")
+    rows = turns.select(F.col("conv_id").alias("tree_id"), seat, _text_id("turn").alias("text_id"), "role", "text")
+    shared = materialize(rows.groupBy("seat").count().where(F.col("count") > 1).select("seat"), "equal-turns")
+    ties = Window.partitionBy("seat").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+    tied = rows.join(shared, "seat", "semi").withColumn("tie", F.row_number().over(ties))
+    placed = tied.unionByName(rows.join(shared, "seat", "anti").withColumn("tie", F.lit(1))).select(
+        "tree_id",
+        F.col("seat.turn").isNull().cast("int").alias("is_last"),
+        F.coalesce("seat.turn", F.lit(0)).alias("place"),
+        "tie",
+        "text_id",
     )
+    placed = ordered.stored_for_scan(placed, "turns")
     numbered = ordered.scan(placed, ["tree_id"], ["is_last", "place", "tie"], message_id=ordered.row_number())
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id")
-    return numbered.select("tree_id", "message_id", parent, "role", "text", F.lit(0.0).alias("score"))
+    links = numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
+    return Forest(links.select(*LINK), rows.select(*TEXT))
 
 
-def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
+def best_paths(messages: DataFrame | Forest, branches: int = 1) -> DataFrame:
     """The turns of each tree's best ``branches`` paths from a root to a leaf.
 
-    A row has the ``tree_id``, the ``branch`` from 1, the path's ``score``, the turn's ``position`` from 0, and its
-    ``message_id``, ``role`` and ``text``. Paths rank by the mean score of their messages, a null counting as 0, then
-    by greater length, then by the smaller id of the leaf.
+    A row has the ``tree_id``, the ``branch`` from 1, the path's ``score`` and ``length``, the turn's ``position`` from
+    0, and its ``message_id``, ``role`` and ``text``. Paths rank by the mean score of their messages, a null counting
+    as 0, then by greater length, then by the smaller id of the leaf.
 
     A message whose parent is null or missing is a root. Of messages with the same id the best scored counts.
     Messages without an id, and those on or below a cycle of replies, are on no path. Null tree ids form one tree.
     """
+    small, large = best_paths_by_size(messages, branches)
+    return small.union(large)
+
+
+def best_paths_by_size(messages: DataFrame | Forest, branches: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The ``best_paths`` of the small trees, which can be grouped without another shuffle, and of the large ones."""
+    links, texts = messages if isinstance(messages, Forest) else from_messages(messages)
+    turns = materialize(_choose_turns(links, branches), "chosen-turns")
+    sizes = texts.groupBy(F.col("tree_id").alias("large_id")).count()
+    large = materialize(sizes.where(F.col("count") > MAX_GATHERED_ROWS).select("large_id"), "large-trees")
+    is_large = F.col("tree_id").eqNullSafe(F.col("large_id"))
+    return (
+        _gather_texts(turns.join(large, is_large, "anti"), texts.join(large, is_large, "anti")),
+        _join_texts(turns.join(large, is_large, "semi"), texts.join(large, is_large, "semi")),
+    )
+
+
+def _text_id(key: str) -> Column:
+    """Tells apart the contents that share a key. The hash skips nulls, so it is told where they are."""
+    return F.struct(F.col(key).alias("key"), F.xxhash64(F.isnull("role"), "role", "text").alias("digest"))
+
+
+def _gather_texts(turns: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each turn its role and text by a window, which unlike a join can stay partitioned by the tree alone."""
+    contents = texts.select("tree_id", "text_id", F.struct("role", "text").alias("content"))
+    both = turns.unionByName(contents, allowMissingColumns=True).repartition("tree_id")
+    content = F.first("content", ignorenulls=True).over(Window.partitionBy("tree_id", "text_id"))
+    return both.withColumn("content", content).where(F.col("position").isNotNull()).select(*TURN, "content.*")
+
+
+def _join_texts(turns: DataFrame, texts: DataFrame) -> DataFrame:
+    source = F.struct("tree_id", "text_id").alias("source")
+    contents = texts.select(source, "role", "text").dropDuplicates(["source"])
+    return turns.select(*TURN, source).join(contents, "source").select(*TURN, "role", "text")
+
+
+def _choose_turns(links: DataFrame, branches: int) -> DataFrame:
     has_parent = F.col("parent_id").isNotNull()
-    parent = F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("message_id")
-    nodes = messages.where(F.col("message_id").isNotNull()).select(
+    parent = F.col("parent_id").cast(links.schema["message_id"].dataType).alias("message_id")
+    nodes = links.select(
         F.struct("tree_id", "message_id").alias("node"),
         F.when(has_parent, F.struct("tree_id", parent)).alias("up"),
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"),
-        "role",
-        "text",
+        "text_id",
     )
-    nodes = materialize(ordered.first_per_group(nodes, ["node"], [F.desc("total"), "up", "role", "text"]), "messages")
+    nodes = materialize(ordered.first_per_group(nodes, ["node"], [F.desc("total"), "up", "text_id"]), "messages")
     rooted, jumps = _climb(nodes.select("node", "up", "total", F.lit(1).cast("bigint").alias("length")))
 
     leaves = rooted.join(nodes.select(F.col("up").alias("node")), "node", "anti")
     leaves = leaves.withColumns({"tree_id": F.col("node.tree_id"), "score": F.col("total") / F.col("length")})
     chosen = ordered.top_per_group(leaves, ["tree_id"], [F.desc("score"), F.desc("length"), "node"], branches, "branch")
-    path = ["tree_id", "branch", "score"]
+    path = ["tree_id", "branch", "score", "length"]
     turns = chosen.select(*path, (F.col("length") - 1).alias("position"), "node")
     for power, jump in reversed(list(enumerate(jumps))):
         above = F.struct((F.col("position") - 2**power).alias("position"), F.col("up").alias("node"))
         both = F.inline(F.array(F.struct("position", "node"), above))
         turns = turns.join(jump, "node", "left").select(*path, both).where(F.col("position") >= 0)
-    return turns.join(nodes, "node").select(*path, "position", "node.message_id", "role", "text")
+    return turns.join(nodes, "node").select(*path, "position", "node.message_id", "text_id")
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:

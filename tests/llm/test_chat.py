@@ -3,6 +3,7 @@
 import random
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagtrail.llm import chat, reply_trees
@@ -25,7 +26,8 @@ def plain_paths(rows, branches):
             yield from ((tree, branch, position, row[1]) for position, row in enumerate(path))
 
 
-def test_the_best_paths_of_bushy_deep_and_broken_trees(spark):
+def test_the_best_paths_of_bushy_deep_and_broken_trees(spark, monkeypatch):
+    monkeypatch.setattr(reply_trees, "MAX_GATHERED_ROWS", 60)
     draw = random.Random(3)
     rows = [
         (tree, node, draw.choice([None, -7, *range(node)][-reach:]), "user", "", float(draw.randrange(3)))
@@ -36,7 +38,9 @@ def test_the_best_paths_of_bushy_deep_and_broken_trees(spark):
     assert rows_of(result, "tree_id", "branch", "position", "message_id") == list(plain_paths(rows, 3))
 
 
-def test_cycles_null_ids_and_conflicting_messages(spark):
+@pytest.mark.parametrize("gathered", [2, 1000])
+def test_cycles_null_ids_and_conflicting_messages(spark, monkeypatch, gathered):
+    monkeypatch.setattr(reply_trees, "MAX_GATHERED_ROWS", gathered)
     rows = [
         (None, 1, None, "user", "question", None),
         (None, 2, 1, "assistant", "worse copy", 1.0),
@@ -60,7 +64,9 @@ def test_the_template_the_mask_and_parts(spark):
     assert rows_of(masked) == [(0, user, []), (1, assistant, ["a <|b<|im_end|>"])]
 
 
-def test_hostile_turns_of_a_hot_conversation_are_read_back_exactly(spark, tiny_chunks):
+@pytest.mark.parametrize("gathered", [2, 1000])
+def test_hostile_turns_of_a_hot_conversation_are_read_back_exactly(spark, tiny_chunks, monkeypatch, gathered):
+    monkeypatch.setattr(reply_trees, "MAX_GATHERED_ROWS", gathered)
     draw = random.Random(4)
     pieces = [chat.START, chat.END, "<", "|", "\\", "\n", "$1", "%2B+ ", "é\U0001f600", "assistant"]
 
