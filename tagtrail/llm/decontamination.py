@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.llm.batches import sliced_udf
 from tagtrail.llm.rows import row_key, spare_name, valid_text, with_fields
-from tagtrail.llm.templates import END_OF_TEXT, NAME, NUMBER, TYPE_BITS, TokenCodes, literal_view, template_view
+from tagtrail.llm.templates import END_OF_TEXT, NAME, NUMBER, TYPE_BITS, TokenCodes, View, literal_view, template_view
 from tagtrail.sources.scratch import materialize
 
 # The filter has at most this many 64-bit words. A hash picks a word by its top bits, and its bits at these shifts.
@@ -39,6 +39,8 @@ class MatchRules:
     """When a document contains an item.
 
     Windows have ``window`` tokens, or all tokens of a shorter item, of which ``min_words`` are no placeholders.
+    An item with too few such windows gets windows of ``min_tokens`` tokens instead.
+
     Consistent alignments must cover ``min_tokens`` of the item, or all of a shorter one. An alignment's consistency
     is the smaller number of distinct slot values on either side, over the number of distinct pairs of them. It is
     1 for a one-to-one renaming. It is asked of all slots together, and more strictly of the names, since numbers
@@ -136,11 +138,7 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
             return []
         windows = []
         for is_template, view in ((True, template_view(tokens)), (False, literal_view(tokens))):
-            length = min(rules.window, len(view.symbols))
-            for position, hashed in enumerate(view.window_hashes(length).tolist()):
-                slots = view.slots(position, length)
-                if length - len(slots) >= rules.min_words:
-                    windows.append((hashed, position, slots, length, len(view.symbols), is_template))
+            windows += [(*window, len(view.symbols), is_template) for window in _telling_windows(view, rules)]
         return windows
 
     def compute(texts: pa.Array) -> pa.Array:
@@ -151,6 +149,23 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     return items.select("item_id", F.xxhash64("text").alias("item_digest"), F.inline(windows))
 
 
+def _telling_windows(view: View, rules: MatchRules) -> list[tuple[int, int, list[int], int]]:
+    """The hash, position, slots and length of each window that has enough words.
+
+    Where an item is so full of slots that these could never cover enough of it, its windows are widened.
+    """
+    for length in (min(size, len(view.symbols)) for size in (rules.window, rules.min_tokens)):
+        windows = [
+            (hashed, position, slots, length)
+            for position, hashed in enumerate(view.window_hashes(length).tolist())
+            if length - len(slots := view.slots(position, length)) >= rules.min_words
+        ]
+        covered = {position + step for _, position, _, _ in windows for step in range(length)}
+        if len(covered) >= min(rules.min_tokens, len(view.symbols)):
+            break
+    return windows
+
+
 def _screened_windows(items: DataFrame) -> Column:
     """The windows of a document's text that pass the filter of the items' windows."""
     count, lengths = items.agg(F.count("*"), F.collect_set("length")).first()

@@ -20,9 +20,13 @@ TYPE_BITS, PUNCTUATED_BIT = 3, 4
 HASH_BITS = ~(TYPE_BITS | PUNCTUATED_BIT)
 END_OF_TEXT = 0
 
+# Scripts that are written without spaces: Thai and Lao, kana, and the common ideographs. Each character is a token.
+UNSPACED = r"\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff"
+LETTER = rf"[^\W\d_{UNSPACED}]"
+NUMERAL = r"\d+(?:[.,]\d+)*(?:(?i:st|nd|rd|th)\b)?"
 # A plain word, or else a capitalised word, a number or a sign, together with a punctuation mark that follows.
 PUNCTUATION = ".,:;!?)\"\n"
-TOKEN = re.compile(rf"[a-z][^\W\d_]*|(?:[^\W\d_]+|\d+(?:[.,]\d+)*|[$€£¥%°])[{PUNCTUATION}]?")
+TOKEN = re.compile(rf"[a-z]++{LETTER}*|(?:{LETTER}+|{NUMERAL}|[$€£¥%°{UNSPACED}])[{PUNCTUATION}]?")
 
 # Numbers that are written out.
 NUMBER_WORDS = frozenset(
@@ -31,12 +35,14 @@ NUMBER_WORDS = frozenset(
     billion half dozen""".split()
 )
 
-# Units of length, mass, volume, time, speed, money and proportion, in the singular or in an irregular plural.
+# Units of length, area, mass, volume, time, speed, money, proportion, energy and data, in the singular or in an
+# irregular plural.
 UNITS = frozenset(
     """mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inches foot feet
-    ft yard mile mg g kg milligram gram kilogram ton tonne ounce oz pound lb ml l milliliter millilitre liter litre
-    pint quart gallon second minute hour day week month year mph kph $ € £ ¥ cent dollar euro yen % percent °
-    degree""".split()
+    ft yard yd mile acre hectare mg g kg milligram gram kilogram kilo ton tonne ounce oz pound lb ml l milliliter
+    millilitre liter litre teaspoon tablespoon cup pint quart gallon millisecond sec second min minute hr hour day
+    week month year decade mph kph $ € £ ¥ cent dollar euro yen yuan rupee peso % percent ° degree joule calorie kcal
+    watt kilowatt kw kwh volt byte kilobyte megabyte gigabyte terabyte kb mb gb tb""".split()
 )
 
 # Words that often open a sentence or a question. A capital does not make them names.
@@ -94,7 +100,8 @@ def token_type(token: str, folded: str) -> int:
         return NUMBER
     if folded in UNITS or folded.removesuffix("s") in UNITS:
         return UNIT
-    return NAME if token.istitle() and folded not in OPENERS else WORD
+    is_capitalised = token.istitle() or token[0].isupper() and not token.isupper()
+    return NAME if is_capitalised and folded not in OPENERS else WORD
 
 
 def template_view(codes: np.ndarray) -> View:
