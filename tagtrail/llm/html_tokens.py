@@ -1,7 +1,8 @@
 """Turn a web page, however malformed, into a sequence of tags and runs of text, in linear time.
 
 Scripts, styles and comments are left out, and so is the furniture that a page itself declares by an element's name,
-role, class or id: menus, headers, footers, sidebars, notices, adverts, forms and reader comments.
+role, class or id, or by the heading that opens it: menus, headers, footers, sidebars, notices, adverts, forms and
+reader comments. Outside the content, a list of nothing but links is a menu too.
 """
 
 from __future__ import annotations
@@ -48,6 +49,16 @@ FURNITURE_WORDS = frozenset(
     recommended related replies reply respond responses search share sharing sidebar signup social sponsor sponsored
     subscribe toolbar topbar trending widget""".split()
 )
+# Headings that declare the block which they open to be reader comments, adverts or links to other pages.
+FURNITURE_HEADING = re.compile(
+    r"""(?:\d+\ |no\ |all\ |readers?'?\ |user\ )?(?:comments?|replies|kommentare|commentaires|comentarios)
+    | \d+\ (?:responses?|reactions?|reply) | (?:leave|add|post|write)\ a\ (?:comment|reply)
+    | join\ the\ (?:discussion|conversation) | (?:related|popular|recent|more)\ (?:articles|posts|stories)
+    | you\ (?:may|might)\ also\ like | share\ this(?:\ \w+)? | advertisement | sponsored(?:\ \w+)?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+MAX_HEADING_CHARS = 60
+MIN_MENU_LINKS = 3
 # Parts of class names and ids that suggest content. An element without a name takes after its parent.
 CONTENT_WORDS = frozenset("article body content entry main post section story text".split())
 # Class names with these beginnings describe a layout or a topic, not the element.
@@ -83,8 +94,14 @@ class _Element:
     in_article: bool = False
     in_code: bool = False
     in_content: bool = False
+    is_named: bool = False
+    heads_content: bool = False
     words: int = 0
+    links: int = 0
+    caption: str = ""
     holds_text: bool = False
+    holds_heading: bool = False
+    owns_title: bool = False
     holds_title: bool = False
     holds_main: bool = False
     is_furniture: bool = False
@@ -137,6 +154,8 @@ class _Parser:
         if words and not self.current.in_link:
             self.current.words += words
             self.current.block.holds_text = True
+        if (block := self.current.block).name in HEADINGS and len(block.caption) <= MAX_HEADING_CHARS:
+            block.caption += text
 
     def start(self, name: str, attributes: str) -> None:
         if name in VOID:
@@ -160,6 +179,8 @@ class _Parser:
             _read_attributes(element, attributes)
         element.in_article = parent.in_article or element.role == "article"
         element.holds_title, element.holds_main = name == "h1", element.role == "main"
+        element.holds_heading, element.links = name in HEADINGS, int(name == "a" and element.in_link)
+        parent.owns_title |= name == "h1" and parent.name not in ("html", "body")
         self.elements.append(element)
         self.events.append((element, None, 0))
         self.open[name].append(element)
@@ -181,18 +202,29 @@ class _Parser:
             self.events.append((element, None, 0))
             self.open[element.name].pop()
             if parent := element.parent:
+                if element.caption and not (parent.words or parent.role) and _opens_furniture(element):
+                    parent.declared |= {"heading"}
                 parent.words += element.words
+                parent.links += element.links
+                parent.holds_heading |= element.holds_heading
                 parent.holds_title |= element.holds_title
                 parent.holds_main |= element.holds_main
 
 
+def _opens_furniture(heading: _Element) -> bool:
+    """A count or a colon may follow the words, as in "Comments (3)"."""
+    caption = " ".join(heading.caption.split()).rstrip("0123456789():. ")
+    return heading.name != "h1" and heading.parent.name != "body" and bool(FURNITURE_HEADING.fullmatch(caption))
+
+
 def _read_attributes(element: _Element, attributes: str) -> None:
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
     if names and element.name not in HEADINGS:
         parts = NAME_PART.findall(" ".join(name for name in names if not name.startswith(DESCRIPTIVE_PREFIXES)))
         element.declared |= FURNITURE_WORDS.intersection(map(str.lower, parts))
-        element.in_content = not CONTENT_WORDS.isdisjoint(map(str.lower, parts))
+        suggested = CONTENT_WORDS.intersection(map(str.lower, parts))
+        element.is_named, element.in_content, element.heads_content = True, bool(suggested), bool(suggested - {"main"})
     if "hidden" in values or values.get("aria-hidden") == "true" or HIDING_STYLE.search(values.get("style", "")):
         element.declared |= {"hidden"}
     if values.get("role") in ("article", "main"):
@@ -209,9 +241,12 @@ def _mark_furniture(elements: list[_Element]) -> None:
         if element.parent.is_furniture:
             element.is_furniture = True
         elif element.declared:
-            is_headline = element.in_article and element.declared == {"header"}
-            is_content = element.role == "article" or 2 * element.words > total
-            element.is_furniture = not (element.holds_main or element.holds_title and (is_headline or is_content))
+            is_of_content = element.in_article or element.heads_content or element.parent.role == "main"
+            is_headline = is_of_content and element.holds_heading and element.declared == {"header"}
+            is_content = element.holds_title and (element.role == "article" or 2 * element.words > total)
+            element.is_furniture = not (element.holds_main or is_headline or is_content)
+        elif element.links >= MIN_MENU_LINKS and not element.words and element.name in ("div", "ol", "ul"):
+            element.is_furniture = not (element.in_article or element.in_content or _is_beside_title(element))
     lost: dict[_Element, int] = defaultdict(int)
     for element in reversed(elements):
         if element.is_furniture or element in lost:
@@ -220,6 +255,11 @@ def _mark_furniture(elements: list[_Element]) -> None:
             lost[element.parent] += own
 
 
+def _is_beside_title(element: _Element) -> bool:
+    """Whether an unnamed block shares a plain wrapper with the title, as the parts of an unmarked article do."""
+    return element.parent.owns_title and not (element.is_named or element.parent.role)
+
+
 def _find_landmark(elements: list[_Element]) -> _Element | None:
     """The article or else the main element, if it has the page's title or a fair share of its words."""
     least = LANDMARK_SHARE * elements[0].words
@@ -238,4 +278,5 @@ def _tag_token(element: _Element, alike: int) -> Token:
     name = element.name if element.name in PROSE or element.name in LAYOUT else "div"
     if element.holds_text:
         return Token(f"{name} run" if alike > 1 else f"{name} text", " ", 0)
-    return Token(CONTENT_BOX if element.in_content and element.parent.in_content else f"{name} box", " ", 0)
+    is_content = element.in_content and element.parent.in_content or name == "section" and _is_beside_title(element)
+    return Token(CONTENT_BOX if is_content else f"{name} box", " ", 0)

@@ -49,6 +49,30 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_text_of(f"<!DOCTYPE html><html><head><title>Tab</title></head><body>{page}", Weights()) == TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{BODY}</div><div><h3><b>3</b> Comments</h3>{f'<div><b>user</b>{CHATTER}</div>' * 3}</div>",
+        f"<main><div>{BODY}</div><section><h2>Comments (2)</h2>{CHATTER * 2}</section></main>",
+        f"<article>{BODY}<div><h3>Related articles</h3>{MENU}</div><div itemprop=comment>{CHATTER}</div></article>",
+        f"<main>{MENU}{BODY}{MENU}</main>",
+        f"<div class=post><div class=post-header>{BODY.replace('</h1>', '</h1></div><div class=post-body>')}</div>",
+        f"<div class=main-header><h1>Site</h1></div><main><header>{BODY.replace('</h1>', '</h1></header>')}</main>",
+        f"<article><header>{BODY.replace('<h1>', '<h2>').replace('</h1>', '</h2></header>')}</article>",
+        f"<div>{BODY.replace('<p>', '</section><section><p>')}</div><div>{MENU}</div>",
+    ],
+    ids=["counted", "headed", "related", "menus", "post-header", "main-header", "second-level", "sections"],
+)
+def test_unnamed_furniture_goes_and_headlines_and_sections_stay(page):
+    assert main_text_of(f"<html><body>{page}", Weights()) == TEXT
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_an_article_keeps_its_own_links_and_headings(wrapper):
+    page = f"<{wrapper}>{BODY}{MENU}<h2>Comments</h2><p>{prose(5)}</p></{wrapper}>"
+    assert main_text_of(page, Weights()) == f"{TEXT} {'Some section ' * 5}Comments {prose(5)}"
+
+
 def test_references_white_space_and_inline_markup():
     page = """<article><P>a &lt;b&gt; &amp;amp; &#233;&nbsp;\n un<b>bro</b>ken <a href=x>link</a>, 1 < 2<br>next
         <script>var s = "</p><p>no";</script><!-- <p>no</p> --><style>p {}</style></div><p>last"""
