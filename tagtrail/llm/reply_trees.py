@@ -19,6 +19,7 @@ from tagtrail.sources.scratch import materialize
 
 # The rows of a tree meet in one task if there are at most this many. The result does not depend on it.
 MAX_GATHERED_ROWS = 1000
+COPIES_PER_LOT = 1 << 16
 LINK = ("tree_id", "message_id", "parent_id", "score", "text_id")
 TEXT = ("tree_id", "text_id", "role", "text")
 TURN = ("tree_id", "branch", "score", "length", "position", "message_id")
@@ -45,17 +46,17 @@ def from_turns(turns: DataFrame) -> Forest:
     seat = F.struct("conv_id", "turn").alias("seat")
     rows = turns.select(F.col("conv_id").alias("tree_id"), seat, _text_id("turn").alias("text_id"), "role", "text")
     shared = materialize(rows.groupBy("seat").count().where(F.col("count") > 1).select("seat"), "equal-turns")
-    ties = Window.partitionBy("seat").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
-    tied = rows.join(shared, "seat", "semi").withColumn("tie", F.row_number().over(ties))
-    placed = tied.unionByName(rows.join(shared, "seat", "anti").withColumn("tie", F.lit(1))).select(
-        "tree_id",
+    alone = rows.join(shared, "seat", "anti").select("seat", "text_id", F.lit(0).alias("tie"), F.lit(0).alias("copy"))
+    placed = alone.unionByName(_break_ties(rows.join(shared, "seat", "semi"))).select(
+        F.col("seat.conv_id").alias("tree_id"),
         F.col("seat.turn").isNull().cast("int").alias("is_last"),
         F.coalesce("seat.turn", F.lit(0)).alias("place"),
         "tie",
+        "copy",
         "text_id",
     )
     placed = ordered.stored_for_scan(placed, "turns")
-    numbered = ordered.scan(placed, ["tree_id"], ["is_last", "place", "tie"], message_id=ordered.row_number())
+    numbered = ordered.scan(placed, ["tree_id"], ["is_last", "place", "tie", "copy"], message_id=ordered.row_number())
     links = numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
     return Forest(links.select(*LINK), rows.select(*TEXT))
 
@@ -92,6 +93,21 @@ def _text_id(key: str) -> Column:
     return F.struct(F.col(key).alias("key"), F.xxhash64(F.isnull("role"), "role", "text").alias("digest"))
 
 
+def _break_ties(rows: DataFrame) -> DataFrame:
+    """For rows that share a ``seat``: a ``tie`` that rises with role and text, and a number for each ``copy``.
+
+    No seat has to fit one task. Equal rows are counted before the shuffle, the distinct ones are sorted in ranges,
+    and the copies are spelled out again in lots. The order is total, so a repeated task gives the same numbers.
+    """
+    counted = rows.groupBy("seat", "role", "text", "text_id").count()
+    in_order = counted.orderBy("seat", F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+    ties = materialize(in_order.withColumn("tie", F.monotonically_increasing_id()).drop("role", "text"), "ties")
+    lots = ties.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(COPIES_PER_LOT))))
+    copies = F.sequence("first", F.least(F.col("first") + COPIES_PER_LOT, "count") - 1)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lots.repartition(tasks, "tie", "first").select("seat", "text_id", "tie", F.explode(copies).alias("copy"))
+
+
 def _gather_texts(turns: DataFrame, texts: DataFrame) -> DataFrame:
     """Give each turn its role and text by a window, which unlike a join can stay partitioned by the tree alone."""
     contents = texts.select("tree_id", "text_id", F.struct("role", "text").alias("content"))

@@ -85,3 +85,15 @@ def test_hostile_turns_of_a_hot_conversation_are_read_back_exactly(spark, tiny_c
     assert list(map(tuple, parsed)) == [(role or "", said or "") for _, _, role, said in rows]
     assert masked == [said or "" for _, _, role, said in rows if role == "assistant"]
     assert written.count("<|") == 2 * len(rows)
+
+
+def test_rows_that_all_share_one_turn_are_ordered_in_several_tasks(spark, configure, tiny_chunks, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(reply_trees, "COPIES_PER_LOT", 4)
+    texts = ["again"] * 41 + [f"text {number:02d}" for number in range(40)] + [None]
+    turns = table(spark, [(1, 7, "user", text) for text in random.Random(5).sample(texts, len(texts))], TURNS)
+    links, contents = reply_trees.from_turns(turns)
+    messages = links.join(contents.distinct(), ["tree_id", "text_id"])
+    assert rows_of(messages, "message_id", "text") == list(enumerate(texts, start=1))
+    by_task = links.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("parent_id"))
+    assert max(rows for _, rows in by_task.collect()) < len(texts) / 2
