@@ -28,6 +28,15 @@ from tagtrail.llm.rows import valid_text, with_fields
 # Contractions; letters, digits or other signs, each with one leading space; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and digits that are newer than Unicode 16, the version by which tiktoken splits.
+RECENT_RANGES = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168
+    1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F""".split()
+RECENT = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", span) for span in RECENT_RANGES) + "]"
+UNASSIGNED = "\ufdd0"
+
 BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256)
 PAD = -1
 NO_MERGE = np.iinfo(np.int32).max
@@ -97,7 +106,7 @@ def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each of a batch of strings."""
-    split = list(map(regex.compile(vocabulary.pattern).findall, texts.to_pylist()))
+    split = _split(texts, regex.compile(vocabulary.pattern))
     pieces = pa.array(list(chain.from_iterable(split)), pa.string()).cast(pa.binary()).dictionary_encode()
     ids = _encode_pieces(pieces.dictionary, vocabulary).take(pieces.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(offsets_of([len(each) for each in split])), ids.values)
@@ -111,6 +120,16 @@ def decode(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.BinaryArray:
     return pc.if_else(lists.is_valid(), joined, None)
 
 
+def _split(texts: pa.Array, pattern: regex.Pattern) -> list[list[str]]:
+    """Each text's pieces. The pattern sees ``RECENT`` characters as unassigned, even where ``regex`` knows them."""
+    strings = texts.to_pylist()
+    pieces = list(map(pattern.findall, strings))
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, RECENT)).to_pylist():
+        masked = pc.replace_substring_regex(texts[row], RECENT, UNASSIGNED).as_py()
+        pieces[row] = [strings[row][found.start() : found.end()] for found in pattern.finditer(masked)]
+    return pieces
+
+
 def _encode_pieces(pieces: pa.BinaryArray, vocabulary: Vocabulary) -> pa.ListArray:
     """A piece that is a token as a whole stays one, whatever the merges would make of it."""
     whole = pc.index_in(pieces, vocabulary.tokens).fill_null(PAD).to_numpy()

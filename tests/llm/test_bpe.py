@@ -58,6 +58,18 @@ def test_equal_ranks_merge_leftmost_and_a_whole_token_needs_no_merges():
     assert (encoded[0], encoded[2]) == ([256, 257], [258])
 
 
+def test_every_character_is_split_as_the_library_does():
+    """The made-up ranks merge a letter, a digit or a sign with the next byte, unless a piece ends between them."""
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    ranks = {**BYTES, **{pair: rank for rank, pair in enumerate(pairs, start=256)}}
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    probes = [f"a{each}\n1{each}\n!{each}\n" for each in characters]
+    texts = ["".join(probes[start : start + 1000]) for start in range(0, len(probes), 1000)]
+    encoded = bpe.encode(pa.array(texts), bpe.Vocabulary.from_ranks(ranks)).to_pylist()
+    expected = map(library_encoder(ranks), texts)
+    assert [text[1] for text, ids, wanted in zip(texts, encoded, expected) if ids != wanted] == []
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary.from_ranks({b"a": 0})
