@@ -61,30 +61,11 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Matc
     values to find that much. ``benchmark`` has ``item_id`` and ``text``. Null items match nothing, and nor do
     short ones with fewer than ``min_words`` words beside their numbers. Repeated rows on either side add nothing.
     """
-    items = materialize(_item_windows(benchmark, rules), "item-windows")
-    windows = docs.select(row_key().alias("key"), F.inline(_screened_windows(items)))
-    pairs = windows.join(items.withColumnsRenamed({"position": "start", "slots": "item_slots"}), "hash")
-
-    attempt = ["key", "item_id", "item_digest", "is_template", "item_tokens"]
-    alignments = pairs.groupBy(*attempt, F.col("position") - F.col("start")).agg(
-        _union(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("covered"),
-        _union(F.arrays_zip("item_slots", "slots")).alias("bindings"),
-    )
-    names = F.filter("bindings", lambda pair: pair.item_slots.bitwiseAND(TYPE_BITS) == NAME)
-    found = (
-        alignments.where(_is_consistent(F.col("bindings"), rules.min_consistency))
-        .where(_is_consistent(names, rules.min_name_consistency))
-        .groupBy(*attempt)
-        .agg(
-            F.size(_union(F.col("covered"))).alias("tokens"),
-            F.bool_or(F.exists("bindings", lambda pair: pair.item_slots != pair.slots)).alias("is_changed"),
-        )
-        .where(F.col("tokens") >= F.least("item_tokens", F.lit(rules.min_tokens)))
-    )
-    coverage = F.col("tokens") / F.col("item_tokens")
+    ids = materialize(benchmark.select("item_id", F.xxhash64(valid_text()).alias("item_digest")).distinct(), "item-ids")
+    found = materialize(_match_texts(docs, benchmark, rules), "matches").join(ids, "item_digest")
     return found.groupBy("key", "item_id").agg(
-        F.max(coverage).alias("coverage"),
-        F.max_by("is_changed", F.struct(coverage, ~F.col("is_changed"))).alias("reparameterised"),
+        F.max("coverage").alias("coverage"),
+        F.max_by("is_changed", F.struct("coverage", ~F.col("is_changed"))).alias("reparameterised"),
     )
 
 
@@ -116,10 +97,35 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """The rows that contain no item, unchanged."""
     name = spare_name(docs)
-    keys = find_matches(docs, benchmark, rules).select(F.col("key").alias(name))
+    keys = _match_texts(docs, benchmark, rules).select(F.col("key").alias(name))
     return docs.join(materialize(keys, "contaminated"), row_key() == F.col(name), "anti")
 
 
+def _match_texts(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """A row for each view in which a document holds a text of the benchmark, however many items have that text."""
+    items = materialize(_item_windows(benchmark, rules), "item-windows")
+    windows = docs.select(row_key().alias("key"), F.inline(_screened_windows(items)))
+    pairs = windows.join(items.withColumnsRenamed({"position": "start", "slots": "item_slots"}), "hash")
+
+    attempt = ["key", "item_digest", "is_template", "item_tokens"]
+    alignments = pairs.groupBy(*attempt, F.col("position") - F.col("start")).agg(
+        _union(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("covered"),
+        _union(F.arrays_zip("item_slots", "slots")).alias("bindings"),
+    )
+    names = F.filter("bindings", lambda pair: pair.item_slots.bitwiseAND(TYPE_BITS) == NAME)
+    found = (
+        alignments.where(_is_consistent(F.col("bindings"), rules.min_consistency))
+        .where(_is_consistent(names, rules.min_name_consistency))
+        .groupBy(*attempt)
+        .agg(
+            F.size(_union(F.col("covered"))).alias("tokens"),
+            F.bool_or(F.exists("bindings", lambda pair: pair.item_slots != pair.slots)).alias("is_changed"),
+        )
+        .where(F.col("tokens") >= F.least("item_tokens", F.lit(rules.min_tokens)))
+    )
+    return found.select("key", "item_digest", (F.col("tokens") / F.col("item_tokens")).alias("coverage"), "is_changed")
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
@@ -144,9 +150,9 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     def compute(texts: pa.Array) -> pa.Array:
         return pa.array([windows_of(text) for text in texts.to_pylist()], pa.list_(pa.struct(ITEM_WINDOW)))
 
-    items = benchmark.select("item_id", valid_text().alias("text")).distinct()
+    items = benchmark.select(valid_text().alias("text")).distinct()
     windows = sliced_udf(compute, f"array<struct<{ITEM_FIELDS}>>")("text")
-    return items.select("item_id", F.xxhash64("text").alias("item_digest"), F.inline(windows))
+    return items.select(F.xxhash64("text").alias("item_digest"), F.inline(windows))
 
 
 def _telling_windows(view: View, rules: MatchRules) -> list[tuple[int, int, list[int], int]]:

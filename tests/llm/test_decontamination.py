@@ -1,6 +1,7 @@
 """Finding benchmark items in documents. The questions and the people in them are made up."""
 
 from tagtrail.llm import decontamination, queries
+from tagtrail.sources.scratch import materialize
 from tests.llm.support import documents, odd_rows, prose, table, texts_of, with_clashing_columns
 from tests.support.logs import in_order, rows_of
 
@@ -51,6 +52,20 @@ def test_odd_rows_are_judged_one_by_one_even_if_the_filter_lets_everything_pass(
     assert rows_of(kept, "doc_id", "text") == in_order(odd_rows())
 
 
+def test_a_text_that_many_items_share_is_aligned_once_and_reported_under_all_their_ids(spark, monkeypatch):
+    stored = {}
+
+    def recorded(rows, label):
+        stored[label] = materialize(rows, label)
+        return stored[label]
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    items = benchmark(spark, [(number, ITEM) for number in range(500)])
+    marked = decontamination.with_contamination(documents(spark, [(1, ITEM), (2, prose(2))]), items)
+    assert rows_of(marked, "doc_id", "item_ids") == [(1, list(range(500))), (2, [])]
+    assert stored["item-windows"].count() < 2 * len(ITEM.split())
+
+
 def test_empty_tables(spark):
     assert decontamination.with_contamination(documents(spark, []), benchmark(spark)).isEmpty()
     kept = decontamination.drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, []))
