@@ -149,15 +149,21 @@ def _choose_turns(links: DataFrame, branches: int) -> DataFrame:
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The ``total`` and ``length`` of each node's path from its root, and tables of its 1st, 2nd, 4th... ancestor.
 
+    A node that has reached its root is carried along only while others look it up: one without a descendant at
+    some distance has none at twice that. So a few deep trees do not make every step pay for all the shallow ones.
     A step that brings no further node to its root leaves only those that lead into a cycle.
     """
     is_climbing = F.col("up").isNotNull()
-    jumps, before = [], 0
-    while (climbing := nodes.where(is_climbing).count()) not in (0, before):
-        before = climbing
-        jumps.append(nodes.where(is_climbing).select("node", "up"))
+    rooted, jumps, before = nodes.where(~is_climbing), [], 0
+    while (count := nodes.where(is_climbing).count()) not in (0, before):
+        before, climbing = count, nodes.where(is_climbing)
+        jumps.append(climbing.select("node", "up"))
         above = nodes.select(F.col("node").alias("up"), F.struct("up", "total", "length").alias("above"))
         sums = [(F.col(name) + F.coalesce(F.col("above")[name], F.lit(0))).alias(name) for name in ("total", "length")]
-        moved = nodes.where(is_climbing).join(above, "up", "left").select("node", F.col("above.up"), *sums)
-        nodes = materialize(moved.union(nodes.where(~is_climbing)).hint("rebalance"), "climb")
-    return nodes.where(~is_climbing), jumps
+        moved = climbing.join(above, "up", "left").select("node", F.col("above.up"), *sums)
+        wanted = nodes.where(~is_climbing).join(climbing.select(F.col("up").alias("node")), "node", "semi")
+        both = moved.withColumn("has_moved", F.lit(True)).union(wanted.withColumn("has_moved", F.lit(False)))
+        stored = materialize(both, "climb")
+        rooted = rooted.union(stored.where(F.col("has_moved") & ~is_climbing).drop("has_moved"))
+        nodes = stored.drop("has_moved")
+    return rooted, jumps

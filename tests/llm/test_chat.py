@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtrail.llm import chat, reply_trees
+from tagtrail.sources.scratch import materialize
 from tests.llm.support import prose, table, with_clashing_columns
 from tests.support.logs import rows_of
 
@@ -97,3 +98,20 @@ def test_rows_that_all_share_one_turn_are_ordered_in_several_tasks(spark, config
     assert rows_of(messages, "message_id", "text") == list(enumerate(texts, start=1))
     by_task = links.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("parent_id"))
     assert max(rows for _, rows in by_task.collect()) < len(texts) / 2
+
+
+def test_shallow_trees_take_no_part_in_the_later_steps_of_a_deep_one(spark, monkeypatch):
+    sizes = []
+
+    def measured(rows, label):
+        stored = materialize(rows, label)
+        if label == "climb":
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(reply_trees, "materialize", measured)
+    depths = [30, *[2] * 100]
+    rows = [(tree, node, node - 1, "user", "", 0.0) for tree, depth in enumerate(depths) for node in range(depth)]
+    result = reply_trees.best_paths(table(spark, rows, MESSAGES))
+    assert rows_of(result, "tree_id", "branch", "position", "message_id") == list(plain_paths(rows, 1))
+    assert len(sizes) == 5 and max(sizes[2:]) <= 30
