@@ -9,21 +9,17 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import re
 import signal
 import threading
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date, datetime, timedelta
-from enum import EnumType
-from typing import Any, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
+from tagtrail.options import add_commands, add_options, assignment, keywords, values
 from tagtrail.plans.index import QUERIES
 from tagtrail.session import build_session
 from tagtrail.sources import scratch
-from tagtrail.sources.topics import Topic, open_topic
 from tagtrail.streaming import activity, copies, enrichment, products, rescue, routing
 from tagtrail.streaming.runner import StreamRun
 
@@ -49,7 +45,6 @@ STREAMS = {
 RUN_PARAMETERS = [
     parameter for name, parameter in inspect.signature(StreamRun, eval_str=True).parameters.items() if name != "stop"
 ]
-DURATION_UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -64,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     queries = kinds.add_parser("query", help="run a query over stored logs")
     queries.set_defaults(execute=_run_query)
-    for command in _add_commands(queries, QUERIES):
+    for command in add_commands(queries, QUERIES):
         inputs = command.add_mutually_exclusive_group(required=True)
         inputs.add_argument("--data", help="the folder that holds each table as <name>.parquet")
         inputs.add_argument("--table", type=assignment, action="append", metavar="NAME=PATH", help="one table's place")
@@ -72,28 +67,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     streams = kinds.add_parser("stream", help="run a streaming job between topics")
     streams.set_defaults(execute=_run_stream)
-    for command in _add_commands(streams, STREAMS):
-        _add_options(command.add_argument_group("run", inspect.getdoc(StreamRun)), RUN_PARAMETERS)
+    for command in add_commands(streams, STREAMS):
+        add_options(command.add_argument_group("run", inspect.getdoc(StreamRun)), RUN_PARAMETERS)
     return parser
 
 
-def assignment(text: str) -> tuple[str, str]:
-    name, value = text.split("=", 1)
-    return name, value
-
-
-def duration(text: str) -> timedelta:
-    """A span such as ``250ms``, ``90s``, ``30m``, ``1.5h`` or ``7d``."""
-    match = re.fullmatch(r"([0-9.]+)([a-z]+)", text)
-    if not match or match[2] not in DURATION_UNITS:
-        raise argparse.ArgumentTypeError(f"expected a number followed by one of {', '.join(DURATION_UNITS)}")
-    return timedelta(**{DURATION_UNITS[match[2]]: float(match[1])})
-
-
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     with scratch.scope():
-        result = query(spark, options.data or dict(options.table), **_values(options, _keywords(query)))
+        result = query(spark, options.data or dict(options.table), **values(options, keywords(query)))
         if options.result:
             result.write.parquet(options.result)
         else:
@@ -103,7 +85,7 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = STREAMS[options.name]
     with _stop_on_signal() as stop:
-        job(spark, StreamRun(stop=stop, **_values(options, RUN_PARAMETERS)), **_values(options, _keywords(job)))
+        job(spark, StreamRun(stop=stop, **values(options, RUN_PARAMETERS)), **values(options, keywords(job)))
 
 
 @contextmanager
@@ -116,52 +98,3 @@ def _stop_on_signal() -> Iterator[threading.Event]:
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
-
-
-def _add_commands(parser: argparse.ArgumentParser, functions: dict[str, Callable]) -> list[argparse.ArgumentParser]:
-    choices = parser.add_subparsers(dest="name", metavar="NAME", required=True)
-    commands = []
-    for name, function in functions.items():
-        text = inspect.getdoc(function)
-        command = choices.add_parser(
-            name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
-        )
-        command.add_argument(
-            "--conf", type=assignment, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
-        )
-        _add_options(command, _keywords(function))
-        commands.append(command)
-    return commands
-
-
-def _add_options(command: argparse.ArgumentParser, parameters: Iterable[inspect.Parameter]) -> None:
-    for parameter in parameters:
-        settings = _parsing(parameter.annotation)
-        if parameter.default is parameter.empty:
-            settings["required"] = True
-        else:
-            settings.update(default=parameter.default, help="default: %(default)s")
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
-
-
-def _parsing(annotation: Any) -> dict[str, Any]:
-    """How argparse reads a value of the annotated type."""
-    if annotation is bool:
-        return {"action": "store_true"}
-    if isinstance(annotation, EnumType):
-        return {"type": annotation, "choices": list(annotation)}
-    if get_origin(annotation) is Sequence:
-        return {**_parsing(get_args(annotation)[0]), "nargs": "+"}
-    if type(None) in get_args(annotation):
-        return _parsing(get_args(annotation)[0])
-    readers = {Topic: open_topic, timedelta: duration, datetime: datetime.fromisoformat, date: date.fromisoformat}
-    return {"type": readers.get(annotation, annotation)}
-
-
-def _keywords(function: Callable) -> list[inspect.Parameter]:
-    parameters = inspect.signature(function, eval_str=True).parameters.values()
-    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
-
-
-def _values(options: argparse.Namespace, parameters: Iterable[inspect.Parameter]) -> dict[str, Any]:
-    return {parameter.name: getattr(options, parameter.name) for parameter in parameters}
