@@ -2,19 +2,26 @@
 
 Nodes move to the neighbouring community that gains most. Then the communities become the nodes of a smaller
 graph, for as long as that raises the modularity. Only half of the nodes move at a time, since neighbours that
-move together tend to swap places rather than meet.
+move together tend to swap places rather than meet. The driver receives only a few totals per sweep.
 """
 
 from __future__ import annotations
 
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.operators.graphs import both_directions, connected_components, follow_labels, relabel
+from tagtrail.operators.graphs import both_directions, connected_components, follow_labels, relabel, shuffled
+from tagtrail.session import configured
 from tagtrail.sources import scratch
-from tagtrail.sources.scratch import materialize, materialize_if_large
+from tagtrail.sources.scratch import materialize
+
+
+class Split(NamedTuple):
+    modularity: float
+    communities: int
 
 
 def find_communities(edges: DataFrame, sweep_gain: float = 0.01, level_gain: float = 0.01) -> DataFrame:
@@ -30,35 +37,35 @@ def find_communities(edges: DataFrame, sweep_gain: float = 0.01, level_gain: flo
     hashed = edges.withColumns({end: F.xxhash64(end) for end in ("source", "target")})
     nodes = both_directions(edges).select(F.col("source").alias("node")).distinct()
     found = _louvain(hashed, sweep_gain, level_gain).withColumnRenamed("node", "hash")
-    labels = materialize(nodes.join(found, F.xxhash64("node") == F.col("hash")).drop("hash"), "labels")
+    labels = materialize(nodes.join(shuffled(found), F.xxhash64("node") == F.col("hash")).drop("hash"), "labels")
     labelled = relabel(edges.withColumn("ends", F.struct("source", "target")), labels)
     return connected_components(labels, labelled.where(F.col("source") == F.col("target")).select("ends.*"))
 
 
 def _louvain(edges: DataFrame, sweep_gain: float, level_gain: float) -> DataFrame:
     path = scratch.new_path(edges.sparkSession, "communities")
-    with scratch.scope():
+    with scratch.scope(), configured(edges.sparkSession):
         graph, nodes = _summed(both_directions(edges))
-        total = nodes.agg(F.sum("degree")).first()[0] or 1
-        labels, best = nodes.select("node", "label"), _assess(nodes, total)
+        total, inner = nodes.agg(F.sum("degree"), F.sum("inner")).first()
+        total = total or 1
+        labels, best = nodes.select("node", "label"), _assess(nodes, inner or 0, total)
         sweeps = count()
         while True:
             before, settled = best, None
             for sweep in sweeps:
                 nodes = _move_half(graph, _move_half(graph, nodes, total, 2 * sweep), total, 2 * sweep + 1)
-                coarser, merged = _summed(relabel(graph, nodes))
-                split = _assess(merged, total)
+                split = _assess(nodes, _inner_weight(graph, nodes), total)
                 gain = split.modularity - best.modularity
                 if gain > 0:
-                    best, settled = split, (nodes, coarser, merged)
+                    best, settled = split, nodes
                 if gain <= sweep_gain:
                     break
             if settled is None:
                 break
-            moved, graph, nodes = settled
-            labels = follow_labels(labels, moved)
+            labels = follow_labels(labels, settled)
             if best.modularity < before.modularity + level_gain and best.communities > before.communities / 2:
                 break
+            graph, nodes = _summed(relabel(graph, settled))
         return materialize(labels, "labels", path)
 
 
@@ -72,36 +79,48 @@ def _summed(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return graph, materialize(nodes.withColumn("label", F.col("node")), "nodes")
 
 
-def _assess(nodes: DataFrame, total: float) -> Row:
-    """The ``modularity`` and the number of ``communities`` if each node is one."""
-    modularity = F.coalesce(F.sum(F.col("inner") / total - (F.col("degree") / total) ** 2), F.lit(0.0))
-    return nodes.agg(modularity.alias("modularity"), F.count("*").alias("communities")).first()
+def _inner_weight(graph: DataFrame, nodes: DataFrame) -> float:
+    """The weight of the edges within communities. One direction of an edge stands for both."""
+    weight = F.when(F.col("source") == F.col("target"), 1).otherwise(2) * F.col("weight")
+    labelled = relabel(graph.where(F.col("source") <= F.col("target")).withColumn("weight", weight), nodes)
+    return labelled.agg(F.sum(F.when(F.col("source") == F.col("target"), F.col("weight")))).first()[0] or 0
+
+
+def _assess(nodes: DataFrame, inner: float, total: float) -> Split:
+    """The split of the nodes by ``label``, given the weight that lies within its communities."""
+    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
+    squares, communities = volumes.agg(F.sum(F.col("volume") ** 2), F.count("*")).first()
+    return Split((inner * total - (squares or 0)) / total**2, communities)
 
 
 def _move_half(graph: DataFrame, nodes: DataFrame, total: float, sweep: int) -> DataFrame:
-    """Let a random half of the nodes choose a community. The next sweep takes the other half."""
+    """Let a random half of the nodes choose a community. The next sweep takes the other half.
+
+    Their edges are shuffled twice: to the neighbour, for all there is to know of its community, and back.
+    """
 
     def is_moving(node: str) -> Column:
         return F.pmod(F.xxhash64(node, F.lit(sweep // 2)), 2) == sweep % 2
 
+    community = ["label", "volume", "may_empty"]
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"), F.every(is_moving("node")).alias("may_empty"))
+    members = nodes.join(shuffled(materialize(volumes, "volumes")), "label")
+    # An edge of no weight to itself gives every node the option to stay.
     ties = (
-        graph.withColumnRenamed("source", "node")
+        graph.select(F.col("source").alias("node"), "target", "weight")
         .where(is_moving("node") & (F.col("node") != F.col("target")))
-        .join(nodes.select(F.col("node").alias("target"), "label"), "target")
-        .select("node", "label", "weight")
-        .union(nodes.select("node", "label", F.lit(0)))
-        .groupBy("node", "label")
+        .union(nodes.select("node", "node", F.lit(0)))
+        .join(shuffled(members.select(F.col("node").alias("target"), *community)), "target")
+    )
+    # A community whose members may all leave is entered from one side only, so that two cannot trade places.
+    options = (
+        ties.join(shuffled(nodes.select("node", "degree", F.col("label").alias("current"))), "node")
+        .where(~F.col("may_empty") | (F.col("label") <= F.col("current")))
+        .groupBy("node", "degree", "current", *community)
         .agg(F.sum("weight").alias("weight"))
     )
     stays = F.col("label") == F.col("current")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") / total * others
     best = F.max_by("label", F.struct(gain, stays, "label")).alias("label")
-    # A community whose members may all leave is entered from one side only, so that two cannot trade places.
-    options = (
-        ties.join(materialize_if_large(volumes, "volumes"), "label")
-        .join(nodes.select("node", "degree", F.col("label").alias("current")), "node")
-        .where(~F.col("may_empty") | (F.col("label") <= F.col("current")))
-    )
     return materialize(options.groupBy("node", "degree").agg(best), "nodes")

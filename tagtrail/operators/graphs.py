@@ -22,6 +22,14 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forward, backward)), *others)
 
 
+def shuffled(nodes: DataFrame) -> DataFrame:
+    """Mark a table with a row per node to be joined among the executors.
+
+    A broadcast would take it through the driver, once more in every step of an iteration.
+    """
+    return nodes.hint("shuffle_hash")
+
+
 def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     """Each ``node`` with its ``score`` after a fixed number of iterations from a uniform start.
 
@@ -70,14 +78,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             labels = merge if labels is None else follow_labels(merge, labels)
         labels = materialize(labels, "labels")
         components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-        members = labels.join(materialize_if_large(components, "sizes"), "label").drop("label")
+        members = labels.join(shuffled(materialize(components, "sizes")), "label").drop("label")
         return materialize(members, "members", path)
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of each edge by their ``label``."""
     for end in ("source", "target"):
-        edges = edges.join(labels.select(F.col("node").alias(end), "label"), end)
+        edges = edges.join(shuffled(labels.select(F.col("node").alias(end), "label")), end)
         edges = edges.withColumn(end, F.col("label")).drop("label")
     return edges
 
@@ -85,7 +93,7 @@ def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def follow_labels(labels: DataFrame, coarser: DataFrame) -> DataFrame:
     """Replace each node's ``label`` by the label which that has, as a node, in ``coarser``, if it has one."""
     onward = coarser.select(F.col("node").alias("label"), F.col("label").alias("onward"))
-    return labels.join(onward, "label", "left").select("node", F.coalesce("onward", "label").alias("label"))
+    return labels.join(shuffled(onward), "label", "left").select("node", F.coalesce("onward", "label").alias("label"))
 
 
 def _with_pool(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tagtrail.operators import communities, graphs
 from tagtrail.operators.communities import find_communities
 from tagtrail.plans.browsing.queries import product_browse_rank, product_communities
 from tagtrail.plans.customers.queries import stitch_customer_identities
+from tests.support.costs import measured
 from tests.support.logs import rows_of
 
 
@@ -113,6 +114,15 @@ def test_pairs_that_move_at_the_same_time_meet_rather_than_swap(spark):
     assert rows_of(result) == sorted((node, first, 2) for first, second, _ in edges for node in (first, second))
 
 
+def test_no_table_of_nodes_passes_through_the_driver(spark):
+    triangles = [[f"{letter}{number}" for number in range(3)] for letter in "ab"]
+    edges = [(*pair, 1) for triangle in triangles for pair in combinations(triangle, 2)]
+    with measured(spark) as costs:
+        result = find_communities(spark.createDataFrame(edges, "source string, target string, weight bigint"))
+    assert rows_of(result) == [(node, triangle[0], 3) for triangle in triangles for node in triangle]
+    assert costs["shuffled_rows"] and not costs["plans_with_broadcast"]
+
+
 def test_sweeps_go_on_for_as_long_as_they_gain_enough(spark, monkeypatch):
     def half_sweeps(sweep_gain):
         moves.clear()
