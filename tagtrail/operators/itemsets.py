@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tagtrail.operators.ordered import top_per_group
 from tagtrail.sources import scratch
-from tagtrail.sources.scratch import materialize, materialize_if_large
+from tagtrail.sources.scratch import materialize
 
 ITEM_SET = ["prefix", "item"]
+CANDIDATE = [*ITEM_SET, "partner"]
 WIDE_BASKET = 64
 
 
@@ -32,65 +33,91 @@ def frequent_sets(baskets: DataFrame, min_support: int) -> DataFrame:
     with scratch.scope():
         found = baskets.select("basket", "item").distinct().withColumn("prefix", F.array().cast("array<string>"))
         found = materialize(found, "basket-items")
+        supports = found.groupBy(*ITEM_SET).agg(F.count("*").alias("support"))
         levels = []
         while True:
-            supports = found.groupBy(*ITEM_SET).agg(F.count("*").alias("support"))
             levels.append(materialize(supports.where(F.col("support") >= min_support), "frequent"))
             if levels[-1].isEmpty():
                 break
-            found = _extend(materialize(found.join(levels[-1], ITEM_SET, "semi"), "occurrences"), min_support)
-            if len(levels) > 1:
-                pairs = levels[1].select(F.col("prefix")[0].alias("first"), F.col("item").alias("second"))
-                is_ending = (F.element_at("prefix", -1) == F.col("first")) & (F.col("item") == F.col("second"))
-                found = found.join(pairs, is_ending, "semi")
+            occurrences = materialize(found.join(levels[-1], ITEM_SET, "semi"), "occurrences")
+            found, supports = _extend(occurrences, min_support, levels[1] if len(levels) > 1 else None)
         sets = reduce(DataFrame.union, levels).select(_whole_set().alias("items"), "support")
         return materialize(sets.where(F.size("items") > 1), "sets", path)
 
 
-def _extend(occurrences: DataFrame, min_support: int) -> DataFrame:
-    """Occurrences of sets that are one item longer. Those of every frequent set are complete.
+def _extend(occurrences: DataFrame, min_support: int, pairs: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The occurrences and the supports of sets that are one item longer. Those of every frequent set are complete.
 
     A frequent set lies in ``min_support`` baskets, so it is still proposed if the ``min_support - 1`` widest
     baskets propose nothing. Those are spared the pairing, which is quadratic in their width, and are only
     asked whether they contain what the others proposed. The other wide baskets are paired in blocks, which are
     dealt to all tasks.
+
+    Asking can add no more baskets than either of a candidate's two sets had spared. Nearly all candidates fall
+    short even so, and go no further than the task that counts them.
     """
-    partners = occurrences.withColumnRenamed("item", "partner")
     widths = occurrences.groupBy("basket", "prefix").agg(F.count("*").alias("width"))
     wide = materialize(widths.where(F.col("width") > WIDE_BASKET), "wide-baskets")
-
+    support = F.count("*").alias("support")
     if wide.isEmpty():
-        pairs = occurrences.join(partners, ["basket", "prefix"]).where(F.col("item") < F.col("partner"))
-    else:
-        in_wide = occurrences.join(wide, ["basket", "prefix"])
-        spared = top_per_group(in_wide, ITEM_SET, [F.desc("width"), "basket"], min_support - 1)
-        spared = materialize(spared.select("basket", *ITEM_SET), "spared")
-        proposed = pair_in_blocks(occurrences.join(spared, ["basket", *ITEM_SET], "anti"), partners, wide)
-        to_ask = spared.groupBy(*ITEM_SET).agg(F.collect_list("basket").alias("baskets"))
-        confirmed = (
-            proposed.groupBy(*ITEM_SET, "partner")
-            .count()
-            .join(materialize_if_large(to_ask, "to-ask"), ITEM_SET)
-            .where(F.col("count") + F.size("baskets") >= min_support)
-            .select(F.explode("baskets").alias("basket"), *ITEM_SET, "partner")
-            .join(partners, ["basket", "prefix", "partner"], "semi")
-        )
-        pairs = proposed.unionByName(confirmed)
-    return pairs.select("basket", _whole_set().alias("prefix"), F.col("partner").alias("item"))
+        partners = occurrences.withColumnRenamed("item", "partner")
+        proposed = occurrences.join(partners, ["basket", "prefix"]).where(F.col("item") < F.col("partner"))
+        return _longer(proposed, "basket"), _longer(_ending_in(proposed, pairs).groupBy(*CANDIDATE).agg(support))
+
+    in_wide = occurrences.join(wide, ["basket", "prefix"])
+    spared = top_per_group(in_wide, ITEM_SET, [F.desc("width"), "basket"], min_support - 1)
+    to_ask = materialize(spared.groupBy(*ITEM_SET).agg(F.collect_list("basket").alias("baskets")), "to-ask")
+    marks = {
+        "spared": F.coalesce(F.array_size("baskets"), F.lit(0)),
+        "is_spared": F.coalesce(F.array_contains("baskets", F.col("basket")), F.lit(False)),
+    }
+    marked = materialize(occurrences.join(to_ask, ITEM_SET, "left").withColumns(marks).drop("baskets"), "marked")
+    partners = marked.drop("is_spared").withColumnsRenamed({"item": "partner", "spared": "partner_spared"})
+    proposed = pair_in_blocks(marked.where(~F.col("is_spared")).drop("is_spared"), partners, wide)
+
+    unasked = F.max(F.least("spared", "partner_spared")).alias("unasked")
+    counted = _ending_in(proposed, pairs).groupBy(*CANDIDATE).agg(support, unasked)
+    candidates = materialize(counted.where(F.col("support") + F.col("unasked") >= min_support), "candidates")
+    confirmed = (
+        candidates.where(F.col("unasked") > 0)
+        .join(to_ask, ITEM_SET)
+        .select(F.explode("baskets").alias("basket"), *CANDIDATE)
+        .join(in_wide.withColumnRenamed("item", "partner"), ["basket", "prefix", "partner"], "semi")
+    )
+    confirmed = materialize(_longer(confirmed, "basket"), "confirmed")
+    counts = _longer(candidates).union(confirmed.select(*ITEM_SET, F.lit(1)))
+    supports = counts.groupBy(*ITEM_SET).agg(F.sum("support").alias("support"))
+    return _longer(proposed, "basket").union(confirmed), supports
+
+
+def _ending_in(candidates: DataFrame, pairs: DataFrame | None) -> DataFrame:
+    """The candidates whose last two items are one of the frequent ``pairs``, or all while those are unknown."""
+    if pairs is None:
+        return candidates
+    endings = pairs.select(F.col("prefix")[0].alias("item"), F.col("item").alias("partner"))
+    return candidates.join(endings, ["item", "partner"], "semi")
+
+
+def _longer(candidates: DataFrame, column: str = "support") -> DataFrame:
+    """Candidates as sets that end in their ``partner``, with one more of their columns."""
+    return candidates.select(_whole_set().alias("prefix"), F.col("partner").alias("item"), column)
 
 
 def pair_in_blocks(seeds: DataFrame, partners: DataFrame, wide: DataFrame) -> DataFrame:
     """Each seed's ``item`` with every greater ``partner`` of its basket and prefix.
 
-    The seeds of a basket that has its ``width`` in ``wide`` are split into blocks, and each block gets a copy of
-    the partners. The number of tasks is fixed, since adaptive execution sees only the small input.
+    The seeds of a basket in ``wide`` are split into blocks, and each block gets a copy of the partners. The blocks
+    follow the number of seeds, not the width: a basket without seeds would else be copied for nothing, at a cost
+    that is quadratic in its width. The number of tasks is fixed, since adaptive execution sees only the small input.
     """
-    blocks = F.coalesce(F.ceil(F.col("width") / WIDE_BASKET), F.lit(1))
     tasks = int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["basket", "prefix", "block"]
+    counted = seeds.join(wide, keys[:2], "semi").groupBy(*keys[:2]).agg(F.count("*").alias("seeds"))
+    split = materialize(counted.where(F.col("seeds") > WIDE_BASKET), "split-baskets")
+    blocks = F.coalesce(F.ceil(F.col("seeds") / WIDE_BASKET), F.lit(1))
 
     def dealt(rows: DataFrame, block: Column) -> DataFrame:
-        return rows.join(wide, keys[:2], "left").withColumn("block", block).drop("width").repartition(tasks, *keys)
+        return rows.join(split, keys[:2], "left").withColumn("block", block).drop("seeds").repartition(tasks, *keys)
 
     copies = dealt(partners, F.explode(F.sequence(F.lit(0), blocks - 1)))
     pairs = dealt(seeds, F.pmod(F.xxhash64("item"), blocks)).join(copies, keys)

@@ -8,6 +8,7 @@ import pytest
 
 from tagtrail.operators import cooccurrence, itemsets, similarity
 from tagtrail.plans.browsing.queries import frequent_product_sets
+from tests.support.costs import measured
 from tests.support.logs import in_order, rows_of
 
 
@@ -40,6 +41,15 @@ def test_sets_that_only_wide_baskets_make_frequent_are_found(spark, monkeypatch,
     assert rows_of(found) == plain_frequent_sets(pairs, min_support)
 
 
+def test_a_basket_that_holds_every_item_costs_in_proportion_to_its_width(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "WIDE_BASKET", 2)
+    pairs = [(basket, f"i{number:04d}") for number in range(1_000) for basket in ("crawler", str(number // 2))]
+    with measured(spark) as costs:
+        found = itemsets.frequent_sets(spark.createDataFrame(pairs, "basket string, item string"), 2)
+    assert rows_of(found) == plain_frequent_sets(pairs, 2)
+    assert costs["shuffled_rows"] < 25 * len(pairs)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
 def test_similar_pairs_of_short_long_and_equal_sets(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "MEMBERS_PER_BLOCK", 2)
