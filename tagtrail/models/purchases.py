@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tagtrail.functions.event_types import PURCHASE
 from tagtrail.functions.literals import typed_literal
 from tagtrail.functions.tags import tag_set
 from tagtrail.functions.times import instant, shifted
+from tagtrail.models import logistic
 from tagtrail.operators.enrichment import attach_tags
 from tagtrail.operators.events import of_type, rekey_by_product, with_fields, with_session_id
 from tagtrail.operators.ordered import first_per_group
@@ -23,6 +24,8 @@ from tagtrail.sources.scratch import materialize
 # The penalty on a weight, in sessions. A tag needs many times this number before it counts in full.
 PRIOR_SESSIONS = 30
 UNLIMITED = 2**31 - 1
+# Up to this many weights, a gradient is no larger than a task's status report, however often the driver gets one.
+FEW_WEIGHTS = 1024
 
 
 def label_sessions(events: DataFrame, products: Timeline, horizon: timedelta) -> DataFrame:
@@ -46,7 +49,7 @@ def predict_purchases(sessions: DataFrame, cutoff: datetime, horizon: timedelta,
     """The purchase ``probability`` of the labelled sessions from ``cutoff`` on.
 
     A logistic regression learns from the sessions whose outcome was known by then. Each of their channels and tags
-    has a weight of its own. Training ends when the loss changes by less than the share ``tolerance``.
+    has a weight of its own. Training goes on until it has converged to within ``tolerance``.
     """
     channel = F.concat(F.lit("channel="), F.lower(F.coalesce("channel", F.lit(""))))
     tags = F.transform(tag_set(), lambda tag: F.concat(F.lit("tag="), tag))
@@ -58,22 +61,35 @@ def predict_purchases(sessions: DataFrame, cutoff: datetime, horizon: timedelta,
     if 0 < purchases < examples:
         encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=UNLIMITED, binary=True)
         encoder = encoder.fit(training)
-        penalty = PRIOR_SESSIONS / examples
-        learner = LogisticRegression(regParam=penalty, standardization=False, tol=tolerance, maxIter=UNLIMITED)
-        model = learner.fit(encoder.transform(training).withColumn("label", F.col("purchased").cast("double")))
-        scored, probability = encoder.transform(scored), _probability(model)
+        encoded = encoder.transform(training).withColumn("label", F.col("purchased").cast("double"))
+        intercept, weights = _fit(encoded, examples, tolerance)
+        scored, probability = encoder.transform(scored), _probability(intercept, weights)
     else:
         probability = F.lit((purchases + 1) / (examples + 2))
     return scored.select("session_id", "first_ts", "purchased", probability.alias("probability"))
 
 
-def _probability(model: LogisticRegressionModel) -> Column:
+def _fit(encoded: DataFrame, examples: int, tolerance: float) -> tuple[float, list[float]]:
+    """The intercept and the weights. Both solvers minimise the same loss; MLlib's takes many more passes."""
+    features = encoded.schema["features"].metadata["ml_attr"]["num_attrs"]
+    if features > FEW_WEIGHTS:
+        stored = materialize(encoded.select("label", _present().alias("present")), "examples")
+        return logistic.fit(stored, features, PRIOR_SESSIONS, tolerance)
+    penalty = PRIOR_SESSIONS / examples
+    model = LogisticRegression(regParam=penalty, standardization=False, tol=tolerance, maxIter=UNLIMITED).fit(encoded)
+    return model.intercept, model.coefficients.toArray().tolist()
+
+
+def _present() -> Column:
+    return F.unwrap_udt("features")["indices"]
+
+
+def _probability(intercept: float, weights: list[float]) -> Column:
     """The model as an expression over binary features.
 
     ``model.transform`` would ship the training summary to the tasks, and with it the Spark session, which
     cannot be serialized once any query has observed metrics in it.
     """
-    weights = typed_literal(model.coefficients.toArray().tolist(), "array<double>")
-    present = F.unwrap_udt("features")["indices"]
-    log_odds = F.aggregate(present, F.lit(model.intercept), lambda total, index: total + F.get(weights, index))
+    table = typed_literal(weights, "array<double>")
+    log_odds = F.aggregate(_present(), F.lit(intercept), lambda total, index: total + F.get(table, index))
     return 1 / (1 + F.exp(-log_odds))
