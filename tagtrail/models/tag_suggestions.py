@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.functions.tags import tag_set
 from tagtrail.operators.graphs import both_directions
 from tagtrail.operators.ordered import top_per_group
 from tagtrail.operators.rankings import read_ranking
+from tagtrail.operators.sizing import tasks_for
 from tagtrail.sources.scratch import materialize
 
+EDGES_PER_PART = 10_000
+
 
 def suggest_tags(catalog: DataFrame, moves: DataFrame, count: int) -> DataFrame:
     """The ``count`` likeliest tags of each catalogue product in the browsing graph, judged without its own.
@@ -21,23 +24,51 @@ def suggest_tags(catalog: DataFrame, moves: DataFrame, count: int) -> DataFrame:
     """
     products = materialize(catalog.select("product_id", tag_set().alias("tags")), "catalog")
     edges = both_directions(materialize(moves, "moves"))
-    traffic = edges.groupBy(F.col("source").alias("product_id")).agg(F.sum("moves").alias("traffic"))
+    traffic = edges.groupBy(F.col("source").alias("product_id")).agg(
+        F.sum("moves").alias("traffic"), F.count("*").alias("edges")
+    )
     targets = materialize(products.join(traffic, "product_id"), "targets")
+    tasks = tasks_for(targets, (F.col("edges") + 1) * (F.size("tags") + 1))
 
-    by_vote = (
-        edges.join(targets.withColumnRenamed("product_id", "source"), "source")
-        .select("target", (F.col("moves") / F.sqrt("traffic")).alias("vote"), F.explode("tags").alias("tag"))
-        .groupBy(F.col("target").alias("product_id"), "tag")
-        .agg(F.sum(F.col("vote").cast("decimal(20, 9)")).cast("double").alias("score"))
-    )
+    by_vote = _leading_votes(edges, targets, count, tasks)
     carriers = products.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("carriers"))
     other_carriers = F.col("carriers") - F.array_contains("tags", F.col("tag")).cast("int")
-    readers = targets.withColumn("depth", F.size("tags") + count)
+    readers = targets.repartition(tasks, "product_id").withColumn("depth", F.size("tags") + count)
     by_popularity = read_ranking(readers, carriers, [], by="carriers", item="tag").select(
         "product_id", "tag", (-1 / (other_carriers + 1)).alias("score")
     )
     scores = by_vote.union(by_popularity).groupBy("product_id", "tag").agg(F.max("score").alias("score"))
-    best = top_per_group(scores, ["product_id"], [F.desc("score"), F.xxhash64("tag")], count)
+    best = top_per_group(scores, ["product_id"], _best_first(F.col("score")), count)
     return best.join(targets, "product_id").select(
         "product_id", "position", (F.size("tags") == 0).alias("is_untagged"), "tag", "score"
     )
+
+
+def _leading_votes(edges: DataFrame, targets: DataFrame, count: int, tasks: int) -> DataFrame:
+    """The ``score`` of at least the ``count`` tags with most votes for each product.
+
+    Tags travel as one list per edge. They become votes only in the task that adds them up and keeps the best. A product
+    with very many edges is counted in parts, which pass on all their sums.
+    """
+    receivers = targets.select("product_id", F.ceil(F.col("edges") / EDGES_PER_PART)).toDF("target", "parts")
+    voters = targets.select(F.col("product_id").alias("source"), "traffic", "tags")
+    vote = (F.col("moves") / F.sqrt("traffic")).cast("decimal(20, 9)")
+    ranking = Window.partitionBy("target", "part").orderBy(*_best_first(F.col("votes").cast("double")))
+    return (
+        edges.join(receivers, "target")
+        .join(voters, "source")
+        .withColumn("part", F.pmod(F.xxhash64("source"), "parts"))
+        .repartition(tasks, "target", "part")
+        .withColumn("vote", vote)
+        .select("target", "part", "parts", "vote", F.explode("tags").alias("tag"))
+        .groupBy("target", "part", "parts", "tag")
+        .agg(F.sum("vote").alias("votes"))
+        .withColumn("position", F.row_number().over(ranking))
+        .where((F.col("position") <= count) | (F.col("parts") > 1))
+        .groupBy(F.col("target").alias("product_id"), "tag")
+        .agg(F.sum("votes").cast("double").alias("score"))
+    )
+
+
+def _best_first(score: Column) -> list[Column]:
+    return [score.desc(), F.xxhash64("tag")]
