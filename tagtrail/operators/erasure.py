@@ -6,6 +6,9 @@ them is left to whoever owns the tables. Until then the erased rows are still th
 twice, like redelivered records.
 
 The tables themselves are the only record of progress, so a run can be interrupted and repeated at any point.
+
+Sets of positions are kept at one bit each, in blocks of neighbouring offsets. That usually makes them small enough to
+broadcast, so the stored rows go from file to file without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from tagtrail.sources.scratch import materialize
 
 ENRICHED_STEP, ARCHIVE_STEP = 1, 2
 FILE = ["log_date", "file_name"]
+BLOCK = ["log_partition", "_block"]
+BLOCK_BITS = 6
 
 
 def prepare(archive: str, enriched: str, requests: DataFrame) -> DataFrame:
@@ -33,7 +38,7 @@ def prepare(archive: str, enriched: str, requests: DataFrame) -> DataFrame:
         wanted = materialize(requests.select(F.col("customer_id").alias("id")).dropna().distinct(), "requests")
         ids = F.explode(F.array_distinct(F.array_compact(F.array("customer_id", "record_key")))).alias("id")
         named = read_days(spark, archive, SESSION_EVENTS).select(*POSITION, ids)
-        erased = materialize(named.join(wanted, "id", "semi").select(*POSITION), "erased")
+        erased = materialize(_blocks(_with_bit(named.join(wanted, "id", "semi"))), "erased")
         return _replace(enriched, erased, ENRICHED_STEP).union(_replace(archive, erased, ARCHIVE_STEP))
 
 
@@ -44,19 +49,43 @@ def read_days(spark: SparkSession, table: str, schema: str = ENVELOPE_SCHEMA) ->
 
 def _replace(table: str, erased: DataFrame, step: int) -> DataFrame:
     """Append what would otherwise be lost with the files that hold ``erased`` positions, and list those files."""
-    spark, table, position = erased.sparkSession, table.rstrip("/"), list(POSITION)
-    located = read_days(spark, table).select(*position, "log_date", _file_name())
-    files = materialize(located.join(erased, position, "semi").select(*FILE).distinct(), "superseded-files")
+    spark, table = erased.sparkSession, table.rstrip("/")
+    located = _with_bit(read_days(spark, table).select(*POSITION, "log_date", _file_name()))
+    files = materialize(located.join(erased, BLOCK).where(_is_listed()).select(*FILE).distinct(), "superseded-files")
     (days,) = files.agg(F.collect_set(F.col("log_date").cast("string"))).first()
     if days:
         folders = [f"{table}/log_date={day}" for day in days]
         rows = spark.read.option("basePath", table).parquet(*folders, mergeSchema=True).select("*", _file_name())
-        settled = rows.join(files, FILE, "anti").select(*position).union(erased)
-        unsaved = rows.join(files, FILE, "semi").dropDuplicates(position).join(settled, position, "anti")
+        superseded, untouched = (_with_bit(rows).join(files, FILE, how) for how in ("semi", "anti"))
+        settled = materialize(_blocks(untouched.select(*BLOCK, "_bit").union(erased)), "settled")
+        unsaved = superseded.join(settled, BLOCK, "left").where(~_is_listed())
+        if _has_copies(superseded):
+            unsaved = unsaved.dropDuplicates(list(POSITION))
         unsaved.select(*rows.columns).drop("file_name").write.parquet(table, mode="append", partitionBy="log_date")
     path = F.concat(F.lit(f"{table}/log_date="), F.col("log_date").cast("string"), F.lit("/"), "file_name")
     return files.select(F.lit(step).alias("step"), *FILE, path.alias("path"))
 
 
+def _with_bit(rows: DataFrame) -> DataFrame:
+    """Add the ``_block`` that holds a row's offset, and its ``_bit`` there."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("log_offset", 1 << BLOCK_BITS).cast("int"))
+    return rows.withColumns({"_block": F.shiftright("log_offset", BLOCK_BITS), "_bit": bit})
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """The set of the rows' positions, as the ``_bits`` of each block."""
+    return rows.groupBy(*BLOCK).agg(F.bit_or("_bit").alias("_bits"))
+
+
+def _is_listed() -> Column:
+    return F.coalesce(F.col("_bits").bitwiseAND(F.col("_bit")), F.lit(0)) != 0
+
+
+def _has_copies(rows: DataFrame) -> bool:
+    """Whether a position may be stored twice, as it is after an interrupted erasure."""
+    copies = F.count("*") - F.coalesce(F.bit_count(F.bit_or("_bit")), F.lit(0))
+    return not rows.groupBy(*BLOCK).agg(copies.alias("copies")).where(F.col("copies") > 0).isEmpty()
+
+
 def _file_name() -> Column:
     return F.col("_metadata.file_name").alias("file_name")

@@ -12,7 +12,7 @@ from tagtrail.functions.times import log_date
 from tagtrail.operators import enrichment, erasure, offsets
 from tagtrail.plans.streams import in_order, new_folder, new_topic
 from tagtrail.sources.files import Folder
-from tagtrail.sources.schemas import SESSION_EVENTS
+from tagtrail.sources.schemas import POSITION, SESSION_EVENTS
 from tagtrail.sources.scratch import materialize, new_path
 from tagtrail.sources.tables import DataLocation, Tables
 from tagtrail.streaming import copies
@@ -86,8 +86,11 @@ def erase_customers(spark: SparkSession, data: DataLocation) -> DataFrame:
     tables = Tables(spark, data)
     archive, enriched = (Folder(spark, new_path(spark, label)) for label in ("archive", "enriched"))
     lookups = enrichment.enriched_lookups(tables.events, tables.changes, "session_id", "event_time")
-    for rows, folder in ((tables.events.distinct(), archive), (enrichment.tagged_records(lookups), enriched)):
-        rows.select("*", log_date()).hint("rebalance", "log_date").write.parquet(folder.path, partitionBy="log_date")
+    # One shuffle gathers the copies of a record and the records of a day, and splits a day that is large.
+    records = tables.events.select("*", log_date()).repartitionByRange("log_date", *POSITION).distinct()
+    tagged = enrichment.tagged_records(lookups).select("*", log_date()).hint("rebalance", "log_date")
+    for rows, folder in ((records, archive), (tagged, enriched)):
+        rows.write.parquet(folder.path, partitionBy="log_date")
 
     def count_days(moment: str) -> DataFrame:
         counts = [

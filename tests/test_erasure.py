@@ -1,5 +1,6 @@
 """Erasing customers from day tables. All customers are made up."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from tagtrail.functions.times import log_date
 from tagtrail.operators import enrichment, erasure
 from tagtrail.plans.logs.queries import erase_customers, prepare_erasure
 from tagtrail.sources.tables import Tables
+from tests.support.costs import measured
 from tests.support.logs import Shop, at, event, rows_of, tombstone, upsert
 
 DAY = 86_400
@@ -91,6 +93,17 @@ def test_requests_are_read_from_a_table(spark, store):
     assert [row[:2] for row in listed.collect()] == [(1, at(0).date()), (2, at(0).date())]
 
 
+def test_records_are_shuffled_once_to_store_them_and_not_again_to_erase_others(spark, tmp_path):
+    # Made-up metadata of random characters, which no shuffle can compress.
+    draw, size = random.Random(1), 4_000
+    events = [event(n, n, customer_id=f"c{n % 10}", metadata=draw.randbytes(size // 2).hex()) for n in range(500)]
+    events = [{**record, "event_type": "search"} for record in events] + [tombstone(500, 500, "c3")]
+    shop = Shop.write(tmp_path, session_events=events, product_changes=[upsert(0, 0, ["tag"])])
+    with measured(spark) as costs:
+        assert rows_of(erase_customers(spark, shop.path)) == [(at(0).date(), 501, 450, 0, 0)]
+    assert costs["shuffled_bytes"] < 1.5 * size * len(events)
+
+
 def test_the_daily_counts_include_emptied_days(spark, store):
     counts = [(5, 3, 5, 3), (2, 0, 1, 0), (1, 1, 1, 1), (1, 1, 0, 0)]
     expected = [(at(day * DAY).date(), *row) for day, row in enumerate(counts)]
