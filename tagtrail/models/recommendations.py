@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.analytics.browsing import coviews
 from tagtrail.operators.ordered import top_per_group
 from tagtrail.operators.rankings import read_ranking
+from tagtrail.operators.sizing import tasks_for
 from tagtrail.sources.schemas import EVENT_ORDER
 from tagtrail.sources.scratch import materialize, materialize_if_large
 
 REACH = 5
 # Added to a product's audience, so that one chance co-view of a rare product does not look like a rule.
 SHRINKAGE = 10
+DEPTH_PER_PART = 256
 
 
 def recommend(lookups: DataFrame, count: int) -> DataFrame:
@@ -21,29 +23,73 @@ def recommend(lookups: DataFrame, count: int) -> DataFrame:
 
     A product scores the highest confidence of a rule "who viewed this also viewed that" from a product which
     the customer has seen. Products without such a rule follow by popularity, with scores below zero. As the
-    score is a maximum, the exact best are found in the first ``count + seen`` rules of each seen product.
+    score is a maximum, the exact best are found in the first ``count + seen`` rules of each seen product. Most of
+    those fall below a floor that the customer's list is known to reach, and are dropped before any shuffle.
     """
     lookups = materialize(lookups.select("customer_id", *EVENT_ORDER, "product_id"), "training")
     seen = materialize(lookups.select("customer_id", "product_id").distinct(), "seen")
     depth = (F.count("*") + count).alias("depth")
     customers = materialize_if_large(seen.groupBy("customer_id").agg(depth), "customers")
-    audiences = materialize_if_large(seen.groupBy("product_id").agg(F.count("*").alias("audience")), "audiences")
-
-    interests = seen.join(customers, "customer_id").join(audiences, "product_id")
+    audiences = materialize(seen.groupBy("product_id").agg(F.count("*").alias("audience")), "audiences")
     rules = coviews(lookups, REACH, "customer_id").withColumnRenamed("source", "product_id")
-    by_rule = read_ranking(interests, rules, ["product_id"], by="viewers", item="target").select(
-        "customer_id",
-        F.col("target").alias("product_id"),
-        (F.col("viewers") / (F.col("audience") + SHRINKAGE)).alias("score"),
+    # Side by side, a product's rules compress much better, both here and in the shuffle that ranks them.
+    rules = materialize(rules.sortWithinPartitions("product_id"), "rules")
+    summaries = rules.groupBy("product_id").agg(
+        F.count("*").alias("rules"), F.max(F.struct("viewers", "target")).alias("strongest")
+    )
+    products = materialize(audiences.join(summaries, "product_id", "left"), "products")
+    interests = materialize(seen.join(customers, "customer_id").join(products, "product_id"), "interests")
+    floors = materialize(_floors(interests, count), "floors")
+
+    readers = interests.join(floors.drop("depth"), "customer_id")
+    readers = readers.where(_confidence(F.col("strongest.viewers")) >= F.col("floor"))
+    by_rule = read_ranking(readers, rules, ["product_id"], by="viewers", item="target", is_stored=True).select(
+        *floors.columns, F.col("target").alias("product_id"), _confidence(F.col("viewers")).alias("score")
+    )
+    by_popularity = read_ranking(floors, audiences, [], by="audience", item="product_id", is_stored=True).select(
+        *floors.columns, "product_id", (-1 / F.col("audience")).alias("score")
     )
-    by_popularity = read_ranking(customers, audiences, [], by="audience", item="product_id").select(
-        "customer_id", "product_id", (-1 / F.col("audience")).alias("score")
+    candidates = by_rule.union(by_popularity).where(F.col("score") >= F.col("floor"))
+    return _best_unseen(candidates, interests, count, F.least("depth", F.coalesce("rules", F.lit(0))))
+
+
+def _floors(interests: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``depth``, and a ``floor`` that the score of every product in their list reaches.
+
+    A seen product with ``depth`` rules fills a list by itself. So may the strongest rules of all seen products.
+    """
+    assured = F.when(F.col("rules") >= F.col("depth"), _confidence(F.lit(1))).otherwise(float("-inf"))
+    strongest = interests.where(F.col("rules") > 0).withColumns(
+        {"product_id": F.col("strongest.target"), "score": _confidence(F.col("strongest.viewers"))}
     )
-    candidates = (
-        by_rule.union(by_popularity)
-        .groupBy("customer_id", "product_id")
+    last = _best_unseen(strongest, interests, count, F.lit(1)).where(F.col("position") == count)
+    return (
+        interests.select("customer_id", "depth", assured.alias("score"))
+        .unionByName(last.select("customer_id", "score"), allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(F.max("depth").alias("depth"), F.max("score").alias("floor"))
+    )
+
+
+def _best_unseen(candidates: DataFrame, interests: DataFrame, count: int, per_interest: Column) -> DataFrame:
+    """Each customer's list from ``candidates``, of which a seen product makes about ``per_interest``.
+
+    They are shuffled once, along with the seen products that strike them out. Those of a customer who has seen very
+    much are split into parts by product.
+    """
+    columns, struck_out = ["customer_id", "depth", "product_id"], F.lit(float("inf"))
+    unseen = (
+        candidates.select(*columns, "score")
+        .union(interests.select(*columns, struck_out))
+        .withColumn("part", F.pmod(F.xxhash64("product_id"), F.ceil(F.col("depth") / DEPTH_PER_PART)))
+        .repartition(tasks_for(interests, per_interest + 1), "customer_id", "part")
+        .groupBy("customer_id", "part", "product_id")
         .agg(F.max("score").alias("score"))
-        .join(seen, ["customer_id", "product_id"], "anti")
+        .where(F.col("score") < struck_out)
     )
-    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "product_id"], count)
+    best = top_per_group(unseen, ["customer_id"], [F.desc("score"), "product_id"], count)
     return best.select("customer_id", "position", "product_id", "score")
+
+
+def _confidence(viewers: Column) -> Column:
+    return viewers / (F.col("audience") + SHRINKAGE)

@@ -18,13 +18,17 @@ FIRST_TIER_BITS = 3
 HEAD_ENTRIES = 256
 
 
-def read_ranking(readers: DataFrame, entries: DataFrame, keys: Sequence[str], by: str, item: str) -> DataFrame:
+def read_ranking(
+    readers: DataFrame, entries: DataFrame, keys: Sequence[str], by: str, item: str, is_stored: bool = False
+) -> DataFrame:
     """Join each reader with the first ``depth`` entries of its keys, by the integer column ``by`` descending.
 
     Ties go by a hash of ``item``. Ranks are grouped into tiers that double in length, and the join is on the
-    tier, so a reader meets about twice its depth in entries at most, however long the ranking is.
+    tier, so a reader meets about twice its depth in entries at most, however long the ranking is. The entries are
+    materialized unless the caller says that the table ``is_stored`` already.
     """
-    sortable = materialize(entries, "entries").withColumns({"_descending": -F.col(by), "_tie": F.xxhash64(item)})
+    stored = entries if is_stored else materialize(entries, "entries")
+    sortable = stored.withColumns({"_descending": -F.col(by), "_tie": F.xxhash64(item)})
     ranked = ordered.scan(sortable, keys, ["_descending", "_tie"], _rank=ordered.row_number())
     ranked = materialize(ranked.select(*entries.columns, "_rank", _tier("_rank").alias("_tier")), "ranking")
     if not keys:

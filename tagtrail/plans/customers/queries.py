@@ -93,7 +93,9 @@ def recommend_products(
     """Learn from the lookups before ``cutoff`` which new products each customer is likely to look up next."""
     tables = Tables(spark, data)
     training = tables.events.where(F.col("record_ts") < instant(cutoff))
-    return recommendations.recommend(customer_lookups(training, tables.changes), count)
+    # It matters only whether a product was live, so its history need not carry the tags.
+    changes = tables.changes.withColumn("tags", F.lit(None).cast("array<string>"))
+    return recommendations.recommend(customer_lookups(training, changes), count)
 
 
 def predict_session_purchase(
