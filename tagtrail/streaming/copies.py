@@ -14,7 +14,7 @@ from tagtrail.functions.times import log_date, shifted
 from tagtrail.operators import offsets, ordered
 from tagtrail.sources.files import Folder
 from tagtrail.sources.schemas import EVENT_ORDER, POSITION, SESSION_EVENT, SESSION_EVENTS
-from tagtrail.sources.scratch import materialize
+from tagtrail.sources.scratch import materialize, materialize_if_large
 from tagtrail.sources.stored import Clustering
 from tagtrail.sources.topics import Topic
 from tagtrail.streaming.runner import Batch, Consumer, StreamRun
@@ -22,6 +22,7 @@ from tagtrail.streaming.runner import Batch, Consumer, StreamRun
 BLOCK_BITS = 6
 # Blocks of neighbouring offsets are wanted together, so this many bits' worth of them are stored together.
 SLOT_BITS = 10
+PAYLOAD = ["record_key", *SESSION_EVENT.columns]
 
 
 class SeenPositions:
@@ -38,7 +39,7 @@ class SeenPositions:
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("log_offset", 1 << BLOCK_BITS).cast("int"))
         records = materialize(rows.distinct(), "records")
         marked = records.withColumns({"block": F.shiftright("log_offset", BLOCK_BITS), "bit": bit})
-        known = self._table.read(before=commit, only=marked.select(*keys))
+        known = materialize_if_large(self._table.read(before=commit, only=marked.select(*keys)), "known-blocks")
         merged = known.union(marked.select(*keys, "bit")).groupBy(*keys).agg(F.bit_or("seen").alias("seen"))
         self._table.merge(merged, commit)
         is_unseen = F.coalesce("seen", F.lit(0)).bitwiseAND(F.col("bit")) == 0
@@ -83,20 +84,17 @@ def drop_retries(
     """
     consumer = Consumer(spark, "drop-retries", run)
     seen = SeenPositions(consumer)
-    recent = consumer.state("recent", f"{SESSION_EVENTS}, payload binary, is_decided boolean")
+    recent = consumer.state("recent", f"{SESSION_EVENTS}, is_decided boolean")
     events = consumer.read(sessions, SESSION_EVENTS).where(~F.col("is_tombstone"))
-    payload = F.unhex(F.sha2(F.to_json(F.struct("record_key", *SESSION_EVENT.columns)), 256))
 
     def forward(batch: Batch) -> None:
         arrived = batch.rows if batch.is_closing else seen.first_sightings(batch.rows, batch.commit)
-        known = arrived.withColumns({"payload": payload, "is_decided": F.lit(False)})
-        known = known.unionByName(recent.read(before=batch.commit))
-        records = known.groupBy(*events.columns, "payload").agg(F.max("is_decided").alias("is_decided"))
-        records = materialize(records, "records")
+        # First sightings are stored and distinct, and none of them is among the recent records.
+        records = arrived.withColumn("is_decided", F.lit(False)).unionByName(recent.read(before=batch.commit))
         _, stream_time = offsets.time_range(records)
         is_due = (F.col("record_ts") < stream_time) | F.lit(batch.is_closing)
         is_retry = F.col("copy_ts").isNotNull() & (F.col("record_ts") <= shifted("copy_ts", span))
-        compared = ordered.scan(records, ["payload"], EVENT_ORDER, copy_ts=ordered.previous("record_ts"))
+        compared = ordered.scan(records, PAYLOAD, EVENT_ORDER, copy_ts=ordered.previous("record_ts"))
         output.append(compared.where(is_due & ~F.col("is_decided") & ~is_retry).select(*events.columns), batch.commit)
         remembered = records.where(F.col("record_ts") >= shifted(stream_time, -span))
         recent.replace(remembered.withColumn("is_decided", F.col("is_decided") | is_due), batch.commit)

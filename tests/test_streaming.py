@@ -14,6 +14,7 @@ from tagtrail.sources.schemas import SESSION_EVENTS
 from tagtrail.streaming import activity, copies, products, rescue, routing
 from tagtrail.streaming.enrichment import enrich_events
 from tagtrail.streaming.runner import Consumer, StreamRun
+from tests.support.costs import measured
 from tests.support.faults import FailingTopic
 from tests.support.logs import Shop, at, event, rows_of, tombstone, upsert
 
@@ -115,6 +116,19 @@ def test_a_redelivery_is_dropped_long_after_the_span_for_retries(spark, run, liv
     assert rows_of(live.topic("out").read(spark, SESSION_EVENTS), "log_offset") == [(1,), (2,)]
 
 
+def test_dropping_retries_shuffles_a_record_twice_and_tells_null_fields_apart(spark, run, live):
+    # Made-up metadata of random characters, which no shuffle can compress.
+    draw, size = random.Random(1), 4_000
+    events = [event(number, number, metadata=draw.randbytes(size // 2).hex()) for number in range(300)]
+    others = [{"record_key": None}, {"customer_id": None}, {"record_key": ""}, {"record_key": None}]
+    live.append(session_events=events + [event(300 + n, HOUR + n, **fields) for n, fields in enumerate(others)])
+    topics = {"sessions": live.topic("session_events"), "output": live.topic("out")}
+    with measured(spark) as costs:
+        copies.drop_retries(spark, replace(run, end_of_input=True), **topics)
+    assert rows_of(live.topic("out").read(spark, SESSION_EVENTS), "log_offset") == [(n,) for n in range(303)]
+    assert costs["shuffled_bytes"] < 2.5 * size * len(events)
+
+
 def test_tag_windows_take_in_product_changes_while_they_follow(spark, run, live, tmp_path, monkeypatch):
     later = [
         {
