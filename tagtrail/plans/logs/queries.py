@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagtrail.analytics import sketches
 from tagtrail.functions.times import log_date
 from tagtrail.operators import enrichment, erasure, offsets
+from tagtrail.operators.sizing import tasks_for
 from tagtrail.plans.streams import in_order, new_folder, new_topic
 from tagtrail.sources.files import Folder
 from tagtrail.sources.schemas import POSITION, SESSION_EVENTS
@@ -87,7 +88,9 @@ def erase_customers(spark: SparkSession, data: DataLocation) -> DataFrame:
     archive, enriched = (Folder(spark, new_path(spark, label)) for label in ("archive", "enriched"))
     lookups = enrichment.enriched_lookups(tables.events, tables.changes, "session_id", "event_time")
     # One shuffle gathers the copies of a record and the records of a day, and splits a day that is large.
-    records = tables.events.select("*", log_date()).repartitionByRange("log_date", *POSITION).distinct()
+    # A task holds each record three times: in two hash tables and in the sort by day.
+    tasks = tasks_for(tables.events, F.lit(3))
+    records = tables.events.select("*", log_date()).repartitionByRange(tasks, "log_date", *POSITION).distinct()
     tagged = enrichment.tagged_records(lookups).select("*", log_date()).hint("rebalance", "log_date")
     for rows, folder in ((records, archive), (tagged, enriched)):
         rows.write.parquet(folder.path, partitionBy="log_date")
