@@ -13,6 +13,8 @@ broadcast, so the stored rows go from file to file without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,20 +28,25 @@ BLOCK = ["log_partition", "_block"]
 BLOCK_BITS = 6
 
 
-def prepare(archive: str, enriched: str, requests: DataFrame) -> DataFrame:
+def prepare(archive: str, enriched: str, requests: DataFrame, blocks: Sequence[DataFrame] = ()) -> DataFrame:
     """Save the rows that stay, and list the files to remove: ``step``, ``log_date``, ``file_name`` and ``path``.
 
     A record is erased if its customer id or its key equals a ``customer_id`` in ``requests``, a table of any size.
     Null matches nothing. Remove all files of step 1, the enriched ones, before any of step 2, because only the
     archive tells whose they are. Once all are gone, another run writes and lists nothing.
+
+    A caller that has the current ``stored_blocks`` of the archive and of the enriched table can pass them as
+    ``blocks``, which saves reading the tables for them.
     """
     spark = requests.sparkSession
     with configured(spark):
+        archive_blocks, enriched_blocks = blocks or (stored_blocks(spark, table) for table in (archive, enriched))
         wanted = materialize(requests.select(F.col("customer_id").alias("id")).dropna().distinct(), "requests")
         ids = F.explode(F.array_distinct(F.array_compact(F.array("customer_id", "record_key")))).alias("id")
         named = read_days(spark, archive, SESSION_EVENTS).select(*POSITION, ids)
         erased = materialize(_blocks(_with_bit(named.join(wanted, "id", "semi"))), "erased")
-        return _replace(enriched, erased, ENRICHED_STEP).union(_replace(archive, erased, ARCHIVE_STEP))
+        first = _replace(enriched, enriched_blocks, erased, ENRICHED_STEP)
+        return first.union(_replace(archive, archive_blocks, erased, ARCHIVE_STEP))
 
 
 def read_days(spark: SparkSession, table: str, schema: str = ENVELOPE_SCHEMA) -> DataFrame:
@@ -47,7 +54,13 @@ def read_days(spark: SparkSession, table: str, schema: str = ENVELOPE_SCHEMA) ->
     return spark.read.schema(f"{schema}, log_date date").parquet(table)
 
 
-def _replace(table: str, erased: DataFrame, step: int) -> DataFrame:
+def stored_blocks(spark: SparkSession, table: str) -> DataFrame:
+    """The positions that a table holds, per ``log_date`` and block, with the number of ``rows`` stored for them."""
+    located = _with_bit(read_days(spark, table))
+    return located.groupBy("log_date", *BLOCK).agg(F.bit_or("_bit").alias("_bits"), F.count("*").alias("rows"))
+
+
+def _replace(table: str, blocks: DataFrame, erased: DataFrame, step: int) -> DataFrame:
     """Append what would otherwise be lost with the files that hold ``erased`` positions, and list those files."""
     spark, table = erased.sparkSession, table.rstrip("/")
     located = _with_bit(read_days(spark, table).select(*POSITION, "log_date", _file_name()))
@@ -57,10 +70,12 @@ def _replace(table: str, erased: DataFrame, step: int) -> DataFrame:
         folders = [f"{table}/log_date={day}" for day in days]
         rows = spark.read.option("basePath", table).parquet(*folders, mergeSchema=True).select("*", _file_name())
         superseded, untouched = (_with_bit(rows).join(files, FILE, how) for how in ("semi", "anti"))
-        settled = materialize(_blocks(untouched.select(*BLOCK, "_bit").union(erased)), "settled")
-        unsaved = superseded.join(settled, BLOCK, "left").where(~_is_listed())
-        if _has_copies(superseded):
-            unsaved = unsaved.dropDuplicates(list(POSITION))
+        # A row that an earlier run saved is stored twice, so without copies there is none to look for.
+        if _has_copies(blocks.where(F.col("log_date").cast("string").isin(days))):
+            settled = materialize(_blocks(untouched.select(*BLOCK, "_bit").union(erased)), "settled")
+            unsaved = _without(superseded, settled).dropDuplicates(list(POSITION))
+        else:
+            unsaved = _without(superseded, erased)
         unsaved.select(*rows.columns).drop("file_name").write.parquet(table, mode="append", partitionBy="log_date")
     path = F.concat(F.lit(f"{table}/log_date="), F.col("log_date").cast("string"), F.lit("/"), "file_name")
     return files.select(F.lit(step).alias("step"), *FILE, path.alias("path"))
@@ -77,14 +92,18 @@ def _blocks(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*BLOCK).agg(F.bit_or("_bit").alias("_bits"))
 
 
+def _without(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    return rows.join(positions, BLOCK, "left").where(~_is_listed())
+
+
 def _is_listed() -> Column:
     return F.coalesce(F.col("_bits").bitwiseAND(F.col("_bit")), F.lit(0)) != 0
 
 
-def _has_copies(rows: DataFrame) -> bool:
+def _has_copies(blocks: DataFrame) -> bool:
     """Whether a position may be stored twice, as it is after an interrupted erasure."""
-    copies = F.count("*") - F.coalesce(F.bit_count(F.bit_or("_bit")), F.lit(0))
-    return not rows.groupBy(*BLOCK).agg(copies.alias("copies")).where(F.col("copies") > 0).isEmpty()
+    copies = F.sum("rows") - F.coalesce(F.bit_count(F.bit_or("_bits")), F.lit(0))
+    return not blocks.groupBy(*BLOCK).agg(copies.alias("copies")).where(F.col("copies") > 0).isEmpty()
 
 
 def _file_name() -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.analytics import sketches
@@ -95,19 +95,22 @@ def erase_customers(spark: SparkSession, data: DataLocation) -> DataFrame:
     for rows, folder in ((records, archive), (tagged, enriched)):
         rows.write.parquet(folder.path, partitionBy="log_date")
 
-    def count_days(moment: str) -> DataFrame:
+    def count_days(moment: str, stored: list[DataFrame], count: Column) -> DataFrame:
         counts = [
-            erasure.read_days(spark, folder.path).groupBy("log_date").agg(F.count("*").alias(f"{name}_{moment}"))
-            for name, folder in (("archived", archive), ("enriched", enriched))
+            table.groupBy("log_date").agg(count.alias(f"{name}_{moment}"))
+            for name, table in zip(("archived", "enriched"), stored)
         ]
         return counts[0].join(counts[1], "log_date", "outer")
 
-    before = materialize(count_days("before"), "day-counts")
+    paths = archive.path, enriched.path
+    blocks = [materialize(erasure.stored_blocks(spark, path), "stored-blocks") for path in paths]
+    before = materialize(count_days("before", blocks, F.sum("rows")), "day-counts")
     requests = tables.events.where(F.col("is_tombstone") & (F.col("record_key") != ""))
-    listed = erasure.prepare(archive.path, enriched.path, requests.select(F.col("record_key").alias("customer_id")))
+    listed = erasure.prepare(*paths, requests.select(F.col("record_key").alias("customer_id")), blocks)
     # This call wrote both tables, so it is their owner.
     own = {erasure.ENRICHED_STEP: enriched, erasure.ARCHIVE_STEP: archive}
     for file in listed.orderBy("step").toLocalIterator():
         (own[file.step] / f"log_date={file.log_date}" / file.file_name).remove()
+    after = count_days("after", [erasure.read_days(spark, path) for path in paths], F.count("*"))
     figures = ["archived_before", "archived_after", "enriched_before", "enriched_after"]
-    return before.join(count_days("after"), "log_date", "left").select("log_date", *figures).fillna(0)
+    return before.join(after, "log_date", "left").select("log_date", *figures).fillna(0)

@@ -32,6 +32,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             for line in log:
                 costs["plans_with_broadcast"] += "BroadcastExchange" in line
                 if "SparkListenerTaskEnd" in line and (task := json.loads(line).get("Task Metrics")):
+                    costs["read_rows"] += task["Input Metrics"]["Records Read"]
                     costs["shuffled_rows"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                     costs["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                     costs["written_bytes"] += task["Output Metrics"]["Bytes Written"]

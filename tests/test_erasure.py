@@ -10,7 +10,7 @@ from tagtrail.operators import enrichment, erasure
 from tagtrail.plans.logs.queries import erase_customers, prepare_erasure
 from tagtrail.sources.tables import Tables
 from tests.support.costs import measured
-from tests.support.logs import Shop, at, event, rows_of, tombstone, upsert
+from tests.support.logs import Shop, at, event, in_order, rows_of, tombstone, upsert
 
 DAY = 86_400
 EVENTS = [
@@ -104,6 +104,35 @@ def test_records_are_shuffled_once_to_store_them_and_not_again_to_erase_others(s
     assert costs["shuffled_bytes"] < 1.5 * size * len(events)
 
 
+def test_the_archive_is_read_to_count_search_locate_rewrite_and_count_again(spark, tmp_path):
+    events = [event(n, n, customer_id=f"c{n % 10}", event_type="search") for n in range(5_000)]
+    shop = Shop.write(tmp_path, session_events=[*events, tombstone(5_000, 0, "c3")], product_changes=[])
+    with measured(spark) as costs:
+        assert rows_of(erase_customers(spark, shop.path)) == [(at(0).date(), 5_001, 4_500, 0, 0)]
+    passes_over_log, passes_over_archive = 5, 5
+    assert costs["read_rows"] < (passes_over_log + passes_over_archive + 0.5) * len(events)
+
+
+@pytest.mark.parametrize(
+    ("odd", "added"),
+    [
+        ([EVENTS[0], EVENTS[1], EVENTS[1]], []),
+        ([EVENTS[1]], []),
+        ([EVENTS[7]], [(0, 7)]),
+        ([event(1, 2 * DAY, customer_id="dee", record_key=None)], []),
+        ([event(9, 60, customer_id="ann", log_partition=None)], [(None, 9)]),
+        ([event(None, 60, customer_id="ann")], [(0, None)]),
+    ],
+    ids=["copies", "saved copy", "copy on a quiet day", "reused position", "no partition", "no offset"],
+)
+def test_repeated_and_missing_positions_in_a_further_file(spark, store, tmp_path, odd, added):
+    further = Tables(spark, Shop.write(tmp_path / "odd", session_events=odd).path).events
+    further.select("*", log_date()).write.parquet(store.paths[0], mode="append", partitionBy="log_date")
+    store.erase("ann")
+    assert store.positions() == (in_order(WITHOUT_ANN[0] + added), WITHOUT_ANN[1])
+    assert store.prepare("ann") == []
+
+
 def test_the_daily_counts_include_emptied_days(spark, store):
     counts = [(5, 3, 5, 3), (2, 0, 1, 0), (1, 1, 1, 1), (1, 1, 0, 0)]
     expected = [(at(day * DAY).date(), *row) for day, row in enumerate(counts)]
