@@ -105,6 +105,17 @@ class StoredTable:
                 is_wanted &= self.in_slots(only.select(self.clustering.slot))
         return self._net_effect(parts, is_wanted, only).where(~F.col("_deleted")).drop("_deleted")
 
+    def read_writes(self, before: str, where: Column) -> DataFrame:
+        """The written rows that meet ``where``, in one scan and without a shuffle.
+
+        Rows that were since updated or deleted may be among them. If no key is written twice, this equals ``read``.
+        """
+        paths = [(self.folder / part.name).path for part in self._live_parts(before)]
+        if not paths:
+            return no_rows(self.spark, StructType.fromDDL(self.schema))
+        rows = self.spark.read.schema(f"{self.schema}, _deleted boolean, _slot bigint").parquet(*paths)
+        return rows.where(where & ~F.col("_deleted")).drop("_deleted", "_slot")
+
     def in_slots(self, slots: DataFrame) -> Column:
         """A literal condition for ``read`` that holds at least for the rows in these slots, given as one column."""
         if sum((self.folder / part.name).size() for part in self._live_parts(None)) < MIN_PRUNED_BYTES:

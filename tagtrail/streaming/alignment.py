@@ -139,7 +139,7 @@ class AlignedJoin:
         is_due = F.lit(True) if horizon is None else F.col(self.at) < from_micros(horizon)
         due = arrivals and arrivals.lookups.where(is_due)
         if last is not None:
-            held = self._held.read(before=commit, where=(F.col(self.at) >= from_micros(last)) & is_due)
+            held = self._held.read_writes(before=commit, where=(F.col(self.at) >= from_micros(last)) & is_due)
             due = due.unionByName(held.drop("held_by")) if arrivals else held.drop("held_by")
             if horizon is None:
                 self._held.replace(held.limit(0), commit)
@@ -147,5 +147,4 @@ class AlignedJoin:
             self._held.merge(arrivals.lookups.where(~is_due).withColumn("held_by", F.lit(commit)), commit)
         if due is None:
             return None
-        since = due.agg(F.min(self.at)).scalar()
-        return Due(due, self._history.advance(arrivals and arrivals.changes, commit, due, since))
+        return Due(due, self._history.advance(arrivals and arrivals.changes, commit, due, F.col(self.at)))

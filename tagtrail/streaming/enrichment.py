@@ -113,7 +113,7 @@ def _enrich_as_processed(consumer: Consumer, records: DataFrame, output: Topic)
 
     def enrich(batch: Batch) -> None:
         arrivals = Arrivals(batch.rows)
-        timeline = history.advance(arrivals.changes, batch.commit, arrivals.lookups, since=F.lit(None))
+        timeline = history.advance(arrivals.changes, batch.commit, arrivals.lookups, at=F.lit(None).cast("timestamp"))
         catalog = final_catalog(timeline).withColumnRenamed("log_offset", "version_offset")
         tagged = attach_catalog_tags(arrivals.lookups, catalog, "version_offset")
         output.append(tagged_records(tagged, "version_offset"), batch.commit)

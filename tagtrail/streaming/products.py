@@ -36,13 +36,13 @@ class ProductHistory:
     def __init__(self, consumer: Consumer):
         self._table = consumer.state("product-versions", VERSIONS, ["record_key", "sequence"], by_hash("record_key"))
 
-    def advance(self, changes: DataFrame | None, commit: str, lookups: DataFrame, since: Column) -> Timeline:
+    def advance(self, changes: DataFrame | None, commit: str, lookups: DataFrame, at: Column) -> Timeline:
         """Apply a batch's changes, if it has any, and return the versions that its lookups and changes concern.
 
-        Versions that ended by the instant ``since`` are left out, and all past ones if that is null.
+        Versions that ended by the lookups' earliest instant ``at`` are left out, and all past ones if that is null.
         """
         if not self._table.is_new(before=commit):
-            versions = self._revise(changes, commit, lookups, since)
+            versions = self._revise(changes, commit, lookups, at)
         elif changes is None:
             versions = self._table.read(before=commit)
         else:
@@ -50,18 +50,31 @@ class ProductHistory:
         intervals = versions.withColumns({"effective_ts": F.col("valid_from"), "tags": tag_list()})
         return Timeline(intervals.withColumnRenamed("record_key", "product_id"), ["product_id"], is_stored=True)
 
-    def _revise(self, changes: DataFrame | None, commit: str, lookups: DataFrame, since: Column) -> DataFrame:
-        is_current = F.col("valid_to").isNull()
-        named = lookups.select(F.col("product_id").alias("record_key"))
+    def _revise(self, changes: DataFrame | None, commit: str, lookups: DataFrame, at: Column) -> DataFrame:
+        named = lookups.select(F.col("product_id").alias("record_key"), at.alias("at"), F.lit(False).alias("is_change"))
         if changes is not None:
-            named = named.union(changes.select("record_key"))
-        known = self._table.read(before=commit, only=named).where(is_current | (F.col("valid_to") > since))
-        known = materialize(known, "versions")
+            named = named.union(changes.select("record_key", F.lit(None), F.lit(True)))
+        wanted = named.groupBy("record_key").agg(F.min("at").alias("since"), F.bool_or("is_change").alias("is_changed"))
+        known = materialize(self._versions_of(materialize(wanted, "wanted-products"), commit), "versions")
         if changes is None:
-            return known
-        current = as_changes(known.where(is_current), F.col("sequence").alias("steps"))
+            return known.drop("is_changed")
+        is_revised = F.col("is_changed") & F.col("valid_to").isNull()
+        current = as_changes(known.where(is_revised), F.col("sequence").alias("steps"))
         log = newer_than(changelog.keyed_changes(changes), current).withColumn("steps", F.lit(1)).unionByName(current)
-        return self._store(changelog.history(log, "steps"), commit).unionByName(known.where(~is_current))
+        revised = self._store(changelog.history(log, "steps"), commit)
+        return revised.unionByName(known.where(~is_revised).drop("is_changed"))
+
+    def _versions_of(self, wanted: DataFrame, commit: str) -> DataFrame:
+        """The wanted products' versions that last beyond the earliest ``since``, each with ``is_changed``.
+
+        A version that has ended is never written again. So only the rows without an end can be stale, and of
+        those a product's last is its current version.
+        """
+        is_open, since = F.col("valid_to").isNull(), wanted.agg(F.min("since")).scalar()
+        in_slots = self._table.in_slots(wanted.select(self._table.clustering.slot))
+        written = self._table.read_writes(commit, in_slots & (is_open | (F.col("valid_to") > since)))
+        rows = written.join(wanted.drop("since"), "record_key").withColumn("ended", F.when(~is_open, F.col("sequence")))
+        return last_per_group(rows, ["record_key", "ended"], ["sequence"]).drop("ended")
 
     def _store(self, history: DataFrame, commit: str) -> DataFrame:
         return self._table.merge_and_reread(history.drop("record_ts", "steps"), commit)

@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tagtrail.operators.enrichment import TAGGED_LOOKUPS
+from tagtrail.sources import stored
 from tagtrail.sources.files import Folder
 from tagtrail.sources.schemas import FRAMES, SESSION_EVENT, SESSION_EVENTS
 from tagtrail.sources.topics import FolderTopic, Progress
 from tagtrail.streaming.enrichment import enrich_events, enrich_frames
 from tagtrail.streaming.runner import Consumer
 from tests.support.avro import REGISTRY, framed
+from tests.support.costs import measured
 from tests.support.logs import Shop, event, rows_of, tombstone, upsert
 
 # Equal times are split between files, a change is back-dated, one file is empty and one lookup is repeated.
@@ -94,6 +96,41 @@ def test_a_partition_that_runs_ahead_releases_nothing_and_the_end_of_input_relea
     assert rows_of(shop.topic("out").read(spark, TAGGED_LOOKUPS), "tags") == [(["new"],)]
 
 
+def test_released_lookups_are_read_twice_and_unchanged_products_are_not_stored_again(spark, run, tmp_path):
+    shop, held = Shop(tmp_path), [event(offset, 50) for offset in range(4_000)]
+    topics = {"sessions": shop.topic("session_events"), "output": shop.topic("out")}
+    filling = replace(shop.topic("product_changes"), is_filling=True)
+    for number, tag in enumerate(["old", "new"]):
+        shop.append(session_events=held[number::2], product_changes=[upsert(number, number, [tag])])
+        enrich_events(spark, run, **topics, products=filling)
+    shop.append(product_changes=[upsert(2, 99, [], "q")])
+    with measured(spark) as costs:
+        enrich_events(spark, run, **topics, products=filling)
+    assert rows_of(shop.topic("out").read(spark, TAGGED_LOOKUPS), "tags") == [(["new"],)] * len(held)
+    assert costs["read_rows"] < 2.5 * len(held)
+    newest = max(tmp_path.glob("checkpoints/*/*/state/product-versions/0*"))
+    assert rows_of(spark.read.parquet(str(newest)), "record_key") == [("q",)]
+
+
+@pytest.mark.parametrize("max_parts", [2, stored.MAX_PARTS])
+def test_replaced_versions_never_return_whatever_is_repeated_or_null(spark, run, tmp_path, monkeypatch, max_parts):
+    monkeypatch.setattr(stored, "MAX_PARTS", max_parts)
+    first = [upsert(1, 0, ["old"]), upsert(2, 0, None, "q"), upsert(3, 0, ["keyless"], None)]
+    deliveries = [
+        first,
+        [upsert(4, 10, ["fleeting"]), upsert(5, 10, ["new", None]), upsert(5, 10, ["new", None])],
+        [*first, tombstone(6, 20)],
+        [upsert(7, 30, ["keyless"], None)],
+    ]
+    lookups = [event(seconds, seconds, "pq"[seconds % 2]) for seconds in range(40)] + [event(40, 5, metadata=None)]
+    shop = Shop(tmp_path)
+    for changes in deliveries:
+        shop.append(session_events=lookups, product_changes=changes)
+    topics = {"sessions": shop.topic("session_events"), "products": shop.topic("product_changes")}
+    enrich_events(spark, replace(run, batch_limit=1), **topics, output=shop.topic("out"))
+    shop.assert_stated("enrich_sessions", shop.topic("out").read(spark, TAGGED_LOOKUPS).drop("record_key"))
+
+
 def test_a_consumer_knows_its_backlog_also_after_spark_compacts_its_log(spark, run, tmp_path):
     shop, answers = Shop(tmp_path / "a folder"), []
     for offset in range(12):
