Gather short sessions before counting in session_tag_profiles

Symptom: session_tag_profiles wrote 415 MB and read 520 MB of shuffle for 0.06 GB of input.
Evidence: Tags were exploded before the shuffle. A session's lookups lie in different tasks and share few tags, so 1.0 million lookups gave 5.1 million partial counts, which were read twice and shuffled twice more. The spans took two shuffles of their own.
Fix: Lookups of short sessions are partitioned by session, in tasks sized by their rows, and are counted, ranked and joined where they land. Long sessions keep the counting in steps, so a crawler does not end up in one task.
Effect: at 1 GB of input CPU 1024 -> 812 s, shuffle 4.59 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.71 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 671 -> 218 MB; at 6 GB of input CPU 4243 -> 3346 s, shuffle 28.69 -> 16.05 GB, spill 6.36 -> 0.00 GB, read 7.61 -> 10.39 GB, longest task 66 -> 13 s, peak JVM execution memory of a task 973 -> 872 MB; with hot keys, at 1 GB of input CPU 997 -> 933 s, shuffle 4.39 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.68 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 638 -> 235 MB.

@@ -12,15 +12,53 @@ from tagtrail.functions.tags import each_tag, tag_list
 from tagtrail.operators.cooccurrence import count_pairs
 from tagtrail.operators.graphs import both_directions
 from tagtrail.operators.ordered import top_per_group
+from tagtrail.operators.sizing import tasks_for
 from tagtrail.sources.schemas import EVENT_ORDER
 from tagtrail.sources.scratch import materialize
 
+# A session is short, and summed up by one task, if it has at most this many lookups and tags together.
+MAX_SHORT_SESSION_ROWS = 50_000
+
 
 def tag_profiles(lookups: DataFrame, top_count: int) -> DataFrame:
-    """Each session's span, its first and last product, and the ``top_count`` tags on most of its lookups."""
-    lookups = materialize(lookups, "session-lookups")
+    """Each session's span, its first and last product, and the ``top_count`` tags on most of its lookups.
+
+    A short session's lookups share few tags, so its partial counts would be more to shuffle than the lookups are.
+    They are gathered first and counted where they land. A long session is counted and ranked by many tasks.
+    """
+    short, long = _split_by_length(materialize(lookups, "session-lookups"))
+    distinct_tags = F.count_if(F.col("count") > 0).alias("distinct_tags")
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "tag")))["tag"]
+    top_tags = F.slice(ranked, 1, max(top_count, 0)).alias("top_tags")
+
+    short_tags = _tag_counts(short).groupBy("session_id").agg(distinct_tags, top_tags)
+    carried = _tag_counts(long)
+    variety = carried.groupBy("session_id").agg(distinct_tags)
+    favourites = top_per_group(carried, ["session_id"], [F.desc("count"), "tag"], top_count)
+    long_tags = variety.join(favourites.groupBy("session_id").agg(top_tags), "session_id", "left")
+    return (
+        _spans(short)
+        .join(short_tags, "session_id", "left")
+        .unionByName(_spans(long).join(long_tags, "session_id", "left"))
+        .withColumns({"distinct_tags": F.coalesce("distinct_tags", F.lit(0)), "top_tags": tag_list("top_tags")})
+    )
+
+
+def _split_by_length(lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lookups of short sessions, partitioned by session, and those of long sessions, spread as they were."""
+    sizes = lookups.groupBy("session_id").agg(F.sum(1 + F.size(tag_list())).alias("rows"))
+    # One row for each long session, and one without an id for all short sessions together.
+    long_id = F.when(F.col("rows") > MAX_SHORT_SESSION_ROWS, F.col("session_id")).alias("session_id")
+    sizes = materialize(sizes.groupBy(long_id).agg(F.sum("rows").alias("rows")), "session-sizes")
+    # A task holds each tag twice, in the hash tables of the partial and of the final count.
+    tasks = tasks_for(sizes.where(F.col("session_id").isNull()), 2 * F.col("rows"))
+    short, long = (lookups.join(sizes, "session_id", how) for how in ("anti", "semi"))
+    return short.repartition(tasks, "session_id"), materialize(long, "long-sessions")
+
+
+def _spans(lookups: DataFrame) -> DataFrame:
     step = F.struct(*EVENT_ORDER, "product_id")
-    spans = lookups.groupBy("session_id").agg(
+    return lookups.groupBy("session_id").agg(
         F.min(step)["record_ts"].alias("first_ts"),
         F.max(step)["record_ts"].alias("last_ts"),
         F.count("*").alias("lookups"),
@@ -28,18 +66,10 @@ def tag_profiles(lookups: DataFrame, top_count: int) -> DataFrame:
         F.min(step)["product_id"].alias("first_product"),
         F.max(step)["product_id"].alias("last_product"),
     )
-    carried = lookups.select("session_id", each_tag()).groupBy("session_id", "tag").count()
-    variety = carried.groupBy("session_id").agg(F.count_if(F.col("count") > 0).alias("distinct_tags"))
-    favourites = (
-        top_per_group(carried, ["session_id"], [F.desc("count"), "tag"], top_count)
-        .groupBy("session_id")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "tag")))["tag"].alias("top_tags"))
-    )
-    return (
-        spans.join(variety, "session_id", "left")
-        .join(favourites, "session_id", "left")
-        .withColumns({"distinct_tags": F.coalesce("distinct_tags", F.lit(0)), "top_tags": tag_list("top_tags")})
-    )
+
+
+def _tag_counts(lookups: DataFrame) -> DataFrame:
+    return lookups.select("session_id", each_tag()).groupBy("session_id", "tag").count()
 
 
 def tag_associations(lookups: DataFrame, min_share: float) -> DataFrame:
